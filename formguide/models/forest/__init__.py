@@ -1,0 +1,38 @@
+"""The random forest goal classifier, in which every goal count is a class.
+
+A forest is grown as groves of trees, in one of two ways, chosen by counting the training rows:
+
+* ``by_rows`` uses MLlib, which spreads the rows over the cluster and suits any size.
+* ``by_trees`` spreads the groves over the cluster instead, one per task, for sets of at most
+  ``TASK_ROWS`` rows. MLlib shuffles a histogram for every tree node, and with few rows and millions
+  of nodes that takes ten times as long as the learning itself.
+"""
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+
+from formguide.models.forest.base import Forest, ForestSettings, TrainingSet
+from formguide.models.forest.by_rows import RowParallelForest
+from formguide.models.forest.by_trees import TreeParallelForest
+from formguide.sources import folders
+
+TASK_ROWS = 500_000
+
+
+def forest_kind(examples: TrainingSet, task_rows: int = TASK_ROWS) -> type[Forest]:
+    """The way of growing that suits the size of ``examples``."""
+    return TreeParallelForest if 0 < examples.size <= task_rows else RowParallelForest
+
+
+def fit_forest(training: DataFrame, settings: ForestSettings = ForestSettings(), task_rows: int = TASK_ROWS) -> Forest:
+    """Learn the label from the features. A forest fitted to no rows predicts null."""
+    examples = TrainingSet.of(training)
+    return forest_kind(examples, task_rows).grow(examples, settings)
+
+
+def load_forest(spark: SparkSession, path: str) -> Forest:
+    """Read what ``Forest.save`` wrote."""
+    saved = json.loads(folders.read_text(spark, f"{path}/forest.json"))
+    kind = {known.__name__: known for known in (RowParallelForest, TreeParallelForest)}[saved["kind"]]
+    return kind.read(spark, f"{path}/groves", ForestSettings(**saved["settings"]), saved["labels"])

@@ -1,0 +1,132 @@
+"""What the two ways of growing a forest have in common."""
+
+import json
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formguide.models.rows import feature_vector
+from formguide.schemas import DOUBLE, FEATURES, INT, LABEL, STRING, schema
+from formguide.sources import folders
+from formguide.sources.inputs import small_table
+
+GROVE_TREES = 200
+MAX_CLASSES = 100
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The defaults are the standing choice. A ``max_depth`` of None means no limit."""
+
+    trees: int = 1600
+    max_depth: int | None = 10
+    min_split: int = 5
+    min_leaf: int = 1
+    bootstrap: bool = True
+    seed: int = 42
+
+    def shape(self) -> "ForestSettings":
+        """The settings of a single tree; forests of one shape differ in their size only."""
+        return replace(self, trees=1)
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Rows with a ``features`` array and a ``label`` that is a position in ``labels``."""
+
+    rows: DataFrame
+    labels: list[float]
+    size: int
+
+    @classmethod
+    def of(cls, training: DataFrame, *keep: str) -> "TrainingSet":
+        """Find the classes of ``training`` and number them in ascending order."""
+        sizes = dict(training.groupBy(LABEL).count().limit(MAX_CLASSES + 1).collect())
+        if len(sizes) > MAX_CLASSES:
+            raise ValueError(f"{LABEL} has over {MAX_CLASSES} values, too many to be classes")
+        labels = sorted(sizes)
+        position = F.array_position(label_array(labels), F.col(LABEL)) - 1
+        rows = training.select("row_id", feature_vector(), position.alias("label"), *keep)
+        return cls(rows, labels, sum(sizes.values()))
+
+
+def label_array(labels: list[float]) -> Column:
+    """The classes as a constant array."""
+    return F.lit(labels).cast("array<double>")
+
+
+def top_class(scores: Column) -> Column:
+    """The position, from 0, of the first highest score."""
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+
+
+def grove_spans(sizes: Iterable[int]) -> list[tuple[int, int]]:
+    """Ranges of tree numbers, none longer than a grove, such that each of ``sizes`` ends one."""
+    ends = set(sizes)
+    return list(pairwise(sorted(ends.union(range(0, max(ends), GROVE_TREES)))))
+
+
+@dataclass(frozen=True)
+class Forest(ABC):
+    """A fitted forest, with the settings that took effect and the labels it learned."""
+
+    spark: SparkSession
+    settings: ForestSettings
+    labels: list[float]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``forest_scores``, the mean class shares in the order of ``labels``, and ``goal_pred``."""
+        prediction = F.get(label_array(self.labels), top_class(F.col("forest_scores")))
+        return self._with_scores(rows).withColumn("goal_pred", prediction)
+
+    def importances(self) -> DataFrame:
+        """The features ranked by their share of the impurity that the forest's splits remove."""
+        gains = self._gains()
+        ranking = sorted(zip(FEATURES, gains, strict=True), key=lambda pair: -pair[1])
+        rows = [(name, gain / (sum(gains) or 1), place) for place, (name, gain) in enumerate(ranking, 1)]
+        return small_table(self.spark, rows, schema(feature=STRING, importance=DOUBLE, importance_rank=INT))
+
+    def save(self, path: str) -> None:
+        """Write the forest to a new folder. Its description comes last and marks it complete."""
+        self._write(f"{path}/groves")
+        description = {"kind": type(self).__name__, "settings": asdict(self.settings), "labels": self.labels}
+        folders.write_text(self.spark, f"{path}/forest.json", json.dumps(description))
+
+    @staticmethod
+    def effective(settings: ForestSettings) -> ForestSettings:
+        """The settings that take effect when ``settings`` are asked for."""
+        return settings
+
+    @classmethod
+    @abstractmethod
+    def grow(cls, examples: TrainingSet, settings: ForestSettings) -> "Forest":
+        """Fit a forest to ``examples``."""
+
+    @classmethod
+    @abstractmethod
+    def validation_votes(
+        cls, examples: TrainingSet, folds: Sequence[int], sizes: dict[ForestSettings, Sequence[int]]
+    ) -> DataFrame:
+        """Grow groves without each fold in turn, and let them vote on the rows of that fold.
+
+        ``sizes`` lists the forest sizes wanted of each shape. The result has row_id, fold, label,
+        ``shape`` (a position in ``sizes``), ``trees`` (where the grove's span ends) and ``votes``.
+        """
+
+    @classmethod
+    @abstractmethod
+    def read(cls, spark: SparkSession, path: str, settings: ForestSettings, labels: list[float]) -> "Forest":
+        """The forest whose groves were written to ``path``."""
+
+    @abstractmethod
+    def _write(self, path: str) -> None: ...
+
+    @abstractmethod
+    def _with_scores(self, rows: DataFrame) -> DataFrame: ...
+
+    @abstractmethod
+    def _gains(self) -> list[float]: ...

@@ -1,0 +1,101 @@
+"""Forests grown by MLlib, with the training rows spread over the cluster.
+
+MLlib keeps a bootstrap count per row and tree, which for a whole forest would outweigh the features
+forty times over. It is therefore given one grove at a time.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import product
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formguide.models.forest.base import Forest, ForestSettings, TrainingSet, grove_spans
+from formguide.models.rows import feature_vector
+from formguide.schemas import FEATURES
+from formguide.sources.scratch import materialize, temporary_path
+
+MAX_DEPTH = 30
+
+
+def _vectors(examples: TrainingSet) -> DataFrame:
+    # Declaring the classes gives every grove the same ones, even in a fold that lacks a rare class.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(examples.labels), 2)}}
+    rows = materialize(examples.rows).withColumn("features", array_to_vector("features"))
+    return rows.withColumn("label", F.col("label").cast("double")).withMetadata("label", classes)
+
+
+def _fit_grove(vectors: DataFrame, shape: ForestSettings, span: tuple[int, int]) -> RandomForestClassificationModel:
+    learner = RandomForestClassifier(
+        numTrees=span[1] - span[0],
+        maxDepth=shape.max_depth,
+        minInstancesPerNode=shape.min_leaf,
+        featureSubsetStrategy="sqrt",
+        bootstrap=shape.bootstrap,
+        seed=shape.seed + span[0],
+        rawPredictionCol="votes",
+        probabilityCol="",
+        predictionCol="",
+    )
+    return learner.fit(vectors)
+
+
+@dataclass(frozen=True)
+class RowParallelForest(Forest):
+    """A forest made of MLlib forests, whose votes are added up."""
+
+    groves: list[RandomForestClassificationModel]
+
+    @staticmethod
+    def effective(settings: ForestSettings) -> ForestSettings:
+        """MLlib caps the depth, and splits any node that leaves both children large enough."""
+        depth = MAX_DEPTH if settings.max_depth is None else min(settings.max_depth, MAX_DEPTH)
+        return replace(settings, max_depth=depth, min_split=2)
+
+    @classmethod
+    def grow(cls, examples: TrainingSet, settings: ForestSettings) -> "RowParallelForest":
+        settings, vectors = cls.effective(settings), _vectors(examples)
+        spans = grove_spans([settings.trees]) if examples.size else []
+        return cls(vectors.sparkSession, settings, examples.labels, [_fit_grove(vectors, settings, span) for span in spans])
+
+    @classmethod
+    def validation_votes(
+        cls, examples: TrainingSet, folds: Sequence[int], sizes: dict[ForestSettings, Sequence[int]]
+    ) -> DataFrame:
+        vectors = _vectors(examples)
+        folder = temporary_path(vectors.sparkSession)
+        for fold, (position, shape) in product(folds, enumerate(sizes)):
+            held_out = F.col("fold") == fold
+            for span in grove_spans(sizes[shape]):
+                # Votes are written at once, so that only one grove at a time stays in memory.
+                voted = _fit_grove(vectors.where(~held_out), shape, span).transform(vectors.where(held_out))
+                votes = voted.select("row_id", "label", vector_to_array("votes").alias("votes"))
+                votes.write.parquet(f"{folder}/fold={fold}/shape={position}/trees={span[1]}")
+        return vectors.sparkSession.read.parquet(folder)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, settings: ForestSettings, labels: list[float]) -> "RowParallelForest":
+        numbers = range(len(grove_spans([settings.trees])) if labels else 0)
+        return cls(spark, settings, labels, [RandomForestClassificationModel.load(f"{path}/{n}") for n in numbers])
+
+    def _write(self, path: str) -> None:
+        for number, grove in enumerate(self.groves):
+            grove.save(f"{path}/{number}")
+
+    def _with_scores(self, rows: DataFrame) -> DataFrame:
+        scores = F.col("forest_scores")
+        scored = rows.withColumns(
+            {"features": array_to_vector(feature_vector()), "forest_scores": F.array_repeat(F.lit(0.0), len(self.labels))}
+        )
+        for grove in self.groves:
+            votes = F.slice(vector_to_array("votes"), 1, len(self.labels))
+            added = F.zip_with(scores, votes, lambda score, more: score + more / self.settings.trees)
+            scored = grove.transform(scored).withColumn("forest_scores", added).drop("votes")
+        return scored.drop("features")
+
+    def _gains(self) -> list[float]:
+        weighted = [grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves]
+        return [float(sum(gains[position] for gains in weighted)) for position in range(len(FEATURES))]

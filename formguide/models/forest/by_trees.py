@@ -1,0 +1,168 @@
+"""Forests whose groves each grow in one task, for training sets of a checked, small size.
+
+Spark shuffles a copy of the rows to every grove. The fitted forest stays a table, with a few trees
+per row, and predicts by meeting each block of rows in a cogroup.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil, inf
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
+
+from formguide.models.forest.base import GROVE_TREES, Forest, ForestSettings, TrainingSet, grove_spans
+from formguide.models.forest.trees import VOTES_PER_TREE, Limits, Nodes, grow_trees, tree_votes
+from formguide.models.rows import feature_vector
+from formguide.operators.blocks import to_lists, to_matrix
+from formguide.schemas import BIGINT, DOUBLE, FEATURES, INT, schema
+from formguide.session import ship_with_tasks
+from formguide.sources.scratch import materialize
+
+# The most that one task takes on: tree nodes, (tree, training row) pairs and rows to predict.
+GROVE_NODES = 2_000_000
+GROVE_PAIRS = 10_000_000
+BLOCK_ROWS = 200_000
+
+_INTS, _DOUBLES = ArrayType(INT), ArrayType(DOUBLE)
+_NODES = schema(grove=INT, depth=_INTS, feature=_INTS, threshold=_DOUBLES, left=_INTS, gain=_DOUBLES, counts=_INTS)
+_VOTES = schema(row_id=BIGINT, votes=ArrayType(BIGINT))
+_VALIDATION_VOTES = schema(_VOTES, fold=INT, label=BIGINT, shape=BIGINT, trees=BIGINT)
+
+
+class _Trial(NamedTuple):
+    """A grove to grow without one fold, and the limits, by shape number, to cut it back to."""
+
+    fold: int
+    span: tuple[int, int]
+    bootstrap: bool
+    seed: int
+    variants: dict[int, Limits]
+
+
+def _limits(settings: ForestSettings) -> Limits:
+    depth = inf if settings.max_depth is None else settings.max_depth
+    return Limits(depth, settings.min_split, settings.min_leaf)
+
+
+def _dealt(rows: DataFrame, tasks: int, receivers: Column | None = None) -> GroupedData:
+    """One group and partition per task. A row goes to the tasks in ``receivers``, or else to all."""
+    receivers = F.sequence(F.lit(0), F.lit(tasks - 1)) if receivers is None else receivers
+    return rows.withColumn("task", F.explode(receivers)).repartitionById(tasks, "task").groupBy("task")
+
+
+def _learning_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels in a fixed order, so that a retried task grows the same trees."""
+    in_order = rows.sort_by("row_id")
+    return to_matrix(in_order["features"]), in_order["label"].to_numpy()
+
+
+def _to_row(nodes: Nodes, grove: int) -> pa.Table:
+    arrays = {name: to_lists(values.reshape(1, -1)) for name, values in nodes._asdict().items()}
+    return pa.table({"grove": [grove], **arrays}).cast(to_arrow_schema(_NODES))
+
+
+def _from_row(grove: pa.Table, row: int) -> Nodes:
+    flat = Nodes(*(grove[name][row].values.to_numpy() for name in Nodes._fields))
+    return flat._replace(counts=flat.counts.reshape(len(flat.depth), -1))
+
+
+def _trials(folds: Sequence[int], sizes: dict[ForestSettings, Sequence[int]]) -> list[_Trial]:
+    """The groves that a search needs. Shapes that differ only in where they stop share theirs."""
+    families = defaultdict(dict)
+    for position, shape in enumerate(sizes):
+        families[shape.min_leaf, shape.bootstrap, shape.seed][position] = shape
+    trials = []
+    for (_, bootstrap, seed), shapes in sorted(families.items()):
+        for span in grove_spans(size for shape in shapes.values() for size in sizes[shape]):
+            variants = {position: _limits(shape) for position, shape in shapes.items() if max(sizes[shape]) >= span[1]}
+            trials += [_Trial(fold, span, bootstrap, seed, variants) for fold in folds]
+    return trials
+
+
+def _run_trial(trial: _Trial, rows: pa.Table, classes: int) -> pa.Table:
+    in_fold = rows["fold"].to_numpy() == trial.fold
+    held_out, variants = rows.filter(in_fold), list(trial.variants.values())
+    depths, splits, leaves = zip(*variants, strict=True)
+    loosest = Limits(max(depths), min(splits), leaves[0])
+    start, end = trial.span
+    grown = grow_trees(*_learning_arrays(rows.filter(~in_fold)), classes, end - start, loosest, trial.bootstrap, (trial.seed, start))
+    features = to_matrix(held_out["features"])
+    votes = sum(tree_votes(nodes, features, variants) for nodes in grown)
+    keys = {name: held_out[name] for name in ("row_id", "fold", "label")} | {"trees": pa.repeat(end, len(held_out))}
+    return pa.concat_tables(
+        pa.table({**keys, "shape": pa.repeat(shape, len(held_out)), "votes": to_lists(shape_votes)})
+        for shape, shape_votes in zip(trial.variants, votes, strict=True)
+    )
+
+
+@dataclass(frozen=True)
+class TreeParallelForest(Forest):
+    """A forest kept as a table of tree nodes."""
+
+    nodes: DataFrame
+
+    @classmethod
+    def grow(cls, examples: TrainingSet, settings: ForestSettings) -> "TreeParallelForest":
+        spark, classes, limits = examples.rows.sparkSession, len(examples.labels), _limits(settings)
+        total, bootstrap, seed = settings.trees, settings.bootstrap, settings.seed
+        nodes_per_tree = min(2 ** (limits.max_depth + 1), 2 * examples.size)
+        per_grove = max(min(GROVE_NODES // nodes_per_tree, GROVE_PAIRS // examples.size, GROVE_TREES), 1)
+
+        def grow_grove(key, rows):
+            grove = key[0].as_py()
+            wanted = min(per_grove, total - grove * per_grove)
+            grown = grow_trees(*_learning_arrays(rows), classes, wanted, limits, bootstrap, (seed, grove))
+            return pa.concat_tables(_to_row(nodes, grove) for nodes in grown)
+
+        groves = _dealt(examples.rows, ceil(total / per_grove)).applyInArrow(grow_grove, _NODES)
+        return cls(spark, settings, examples.labels, materialize(groves))
+
+    @classmethod
+    def validation_votes(
+        cls, examples: TrainingSet, folds: Sequence[int], sizes: dict[ForestSettings, Sequence[int]]
+    ) -> DataFrame:
+        trials, classes = _trials(folds, sizes), len(examples.labels)
+        return _dealt(examples.rows, len(trials)).applyInArrow(
+            lambda key, rows: _run_trial(trials[key[0].as_py()], rows, classes), _VALIDATION_VOTES
+        )
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, settings: ForestSettings, labels: list[float]) -> "TreeParallelForest":
+        return cls(spark, settings, labels, spark.read.schema(_NODES).parquet(path))
+
+    def _write(self, path: str) -> None:
+        self.nodes.write.parquet(path)
+
+    def _with_scores(self, rows: DataFrame) -> DataFrame:
+        limits = _limits(self.settings)
+
+        def vote(block: pa.Table, grove: pa.Table) -> pa.Table:
+            if not len(block):
+                return to_arrow_schema(_VOTES).empty_table()
+            features = to_matrix(block["features"])
+            votes = sum(tree_votes(_from_row(grove, row), features, [limits])[0] for row in range(len(grove)))
+            return pa.table({"row_id": block["row_id"], "votes": to_lists(votes)})
+
+        groves, blocks = self.nodes.agg(F.max("grove")).first()[0] + 1, rows.count() // BLOCK_ROWS + 1
+        tasks, block, first_task = groves * blocks, F.pmod(F.hash("row_id"), blocks), F.col("grove") * blocks
+        by_block = _dealt(rows.select("row_id", feature_vector()), tasks, F.sequence(block, F.lit(tasks - 1), F.lit(blocks)))
+        by_grove = _dealt(self.nodes, tasks, F.sequence(first_task, first_task + blocks - 1))
+        all_votes = VOTES_PER_TREE * self.settings.trees
+        shares = F.array(*(F.sum(F.col("votes")[label]) / all_votes for label in range(len(self.labels))))
+        scores = by_block.cogroup(by_grove).applyInArrow(vote, _VOTES).groupBy("row_id").agg(shares.alias("forest_scores"))
+        return rows.join(scores, "row_id")
+
+    def _gains(self) -> list[float]:
+        splits = self.nodes.select(F.inline(F.arrays_zip("feature", "gain")))
+        gains = dict(splits.groupBy("feature").sum("gain").collect())
+        return [gains.get(position, 0.0) for position in range(len(FEATURES))]
+
+
+ship_with_tasks(__name__)

@@ -1,0 +1,143 @@
+"""What one task does for a forest: grow a few Gini trees side by side and walk rows down them."""
+
+from collections.abc import Iterator, Sequence
+from itertools import count
+from math import isqrt
+from typing import NamedTuple
+
+import numpy as np
+
+from formguide.session import ship_with_tasks
+
+# Splits are looked for between this many quantiles of a feature, as in MLlib.
+BINS = 32
+# Trees are grown and walked in batches of about this many (tree, row) pairs, which stay in cache.
+BATCH_PAIRS = 50_000
+# A tree shares out this many votes. Whole numbers add up alike in any order, so equal rows tie.
+VOTES_PER_TREE = 2**20
+
+
+class Limits(NamedTuple):
+    """Where a tree stops: its depth, and the rows needed to split a node and to form a leaf."""
+
+    max_depth: float
+    min_split: int
+    min_leaf: int
+
+
+class Nodes(NamedTuple):
+    """Trees as parallel arrays. A leaf is its own ``left``; a right child follows its sibling."""
+
+    depth: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    gain: np.ndarray
+    counts: np.ndarray
+
+
+def _best_splits(binned, row, node, label, weight, counts, min_leaf, random):
+    """Each node's best feature and bin among sqrt(features) random ones, and the impurity it removes."""
+    classes, nodes = counts.shape
+    width = binned.shape[1]
+    tried = random.random((nodes, width)).argsort(axis=1)[:, : isqrt(width)]
+    tries = tried.shape[1]
+    # A cell is one bin of one tried feature of one node. Only occupied cells are scored.
+    cell = binned.take(tried.T.take(node, axis=1) + row * width) + node * (tries * BINS)
+    cell += np.arange(tries)[:, None] * BINS
+    occupied = np.zeros(nodes * tries * BINS, bool)
+    occupied[cell] = True
+    cells = np.flatnonzero(occupied)
+    slot = np.empty(len(occupied), np.int32)
+    slot[cells] = np.arange(len(cells))
+    left = np.bincount((slot.take(cell) + label * len(cells)).ravel(), np.tile(weight, tries), classes * len(cells))
+    left = left.reshape(classes, -1)
+
+    # Taking a node's counts off after each of its features restarts the running sum at zero.
+    starts = np.flatnonzero(np.diff(cells // BINS, prepend=-1))
+    left[:, starts[1:]] -= counts.repeat(tries, axis=1)[:, :-1]
+    np.cumsum(left, axis=1, out=left)
+    owner = cells // (tries * BINS)
+    right = counts.take(owner, axis=1) - left
+    left_rows, right_rows = left.sum(axis=0), right.sum(axis=0)
+    purity = np.einsum("kc,kc->c", left, left) / left_rows
+    purity += np.einsum("kc,kc->c", right, right) / np.maximum(right_rows, 1)
+    purity *= np.minimum(left_rows, right_rows) >= min_leaf
+
+    highest = np.maximum.reduceat(purity, starts[::tries])
+    winners = np.flatnonzero(purity == highest[owner])
+    best = cells[winners[np.diff(owner[winners], prepend=-1) > 0]]
+    return tried.take(best // BINS), best % BINS, highest - (counts**2).sum(axis=0) / counts.sum(axis=0)
+
+
+def _grow_batch(binned, cuts, labels, classes, draws, limits, random) -> Nodes:
+    """Grow one tree per row of ``draws``, which says how often each training row counts in it."""
+    node, row = np.nonzero(draws)
+    weight = draws[node, row].astype(float)
+    levels, first, width = [], 0, len(draws)
+    for depth in count():
+        counts = np.bincount(labels[row] * width + node, weight, classes * width).reshape(classes, width)
+        size = counts.sum(axis=0)
+        splits = (size >= max(limits.min_split, 2 * limits.min_leaf)) & (counts.max(axis=0) < size)
+        feature, edge, gain = np.zeros(width, int), np.zeros(width, int), np.zeros(width)
+        if depth < limits.max_depth and splits.any():
+            active = np.flatnonzero(splits[node])
+            node, row, weight = node[active], row[active], weight[active]
+            feature[splits], edge[splits], gain[splits] = _best_splits(
+                binned, row, (splits.cumsum() - 1)[node], labels[row], weight, counts[:, splits], limits.min_leaf, random
+            )
+        splits = gain > 1e-9
+        child = 2 * (splits.cumsum() - 1)
+        left = first + np.where(splits, width + child, np.arange(width))
+        threshold = np.where(splits, cuts[edge, feature], np.inf)
+        levels.append((np.full(width, depth), feature, threshold, left, gain * splits, counts.T))
+        if not splits.any():
+            return Nodes(*map(np.concatenate, zip(*levels)))
+        active = np.flatnonzero(splits[node])
+        node, row, weight = node[active], row[active], weight[active]
+        node = child[node] + (binned.take(row * binned.shape[1] + feature[node]) > edge[node])
+        first, width = first + width, 2 * int(splits.sum())
+
+
+def grow_trees(features, labels, classes: int, trees: int, limits: Limits, bootstrap: bool, seed) -> Iterator[Nodes]:
+    """Grow ``trees`` trees, a batch at a time, on rows whose labels run from 0 to ``classes`` - 1."""
+    random = np.random.default_rng(seed)
+    rows = len(labels)
+    cuts = np.quantile(features, np.arange(1, BINS + 1) / BINS, axis=0, method="lower")
+    binned = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts.T, features.T)]).astype(np.uint8)
+    batch = max(BATCH_PAIRS // rows, 1)
+    for done in range(0, trees, batch):
+        draws = np.ones((min(batch, trees - done), rows), int)
+        if bootstrap:
+            draws = np.array([np.bincount(random.integers(rows, size=rows), minlength=rows) for _ in draws])
+        yield _grow_batch(binned, cuts, labels, classes, draws, limits, random)
+
+
+def _node_votes(nodes: Nodes, limits: Limits) -> np.ndarray:
+    """Each node's votes per class, or those of the ancestor where ``limits`` would have stopped it."""
+    size = nodes.counts.sum(axis=1)
+    stop = np.arange(len(size))
+    cut = np.flatnonzero((nodes.left != stop) & ((nodes.depth >= limits.max_depth) | (size < limits.min_split)))
+    stop[nodes.left[cut]] = stop[nodes.left[cut] + 1] = cut
+    while not np.array_equal(higher := stop[stop], stop):
+        stop = higher
+    return (nodes.counts * (VOTES_PER_TREE / size)[:, None] + 0.5).astype(np.int64).take(stop, axis=0)
+
+
+def tree_votes(nodes: Nodes, features: np.ndarray, variants: Sequence[Limits]) -> np.ndarray:
+    """The trees' votes by variant, row and class. A variant cuts the trees back to tighter limits."""
+    tables = [_node_votes(nodes, limits) for limits in variants]
+    totals = np.zeros((len(variants), len(features), nodes.counts.shape[1]), np.int64)
+    roots, steps = np.flatnonzero(nodes.depth == 0), nodes.depth.max()
+    offsets = np.arange(len(features)) * features.shape[1]
+    batch = max(BATCH_PAIRS // len(features), 1)
+    for done in range(0, len(roots), batch):
+        at = roots[done : done + batch, None].repeat(len(features), axis=1)
+        for _ in range(steps):
+            at = nodes.left.take(at) + (features.take(offsets + nodes.feature.take(at)) > nodes.threshold.take(at))
+        for total, table in zip(totals, tables, strict=True):
+            total += table.take(at, axis=0).sum(axis=0)
+    return totals
+
+
+ship_with_tasks(__name__)

@@ -1,0 +1,50 @@
+"""Saving models together with the scaling that their input needs."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from formguide.models.forest import load_forest
+from formguide.models.forest.base import Forest
+from formguide.models.knn import DEFAULT_SEARCH, KnnClassifier
+from formguide.models.scaling import Scaler
+from formguide.operators.distances import Search
+from formguide.schemas import BIGINT, DOUBLE, FEATURES, LABEL, schema
+
+_EXAMPLES = schema(row_id=BIGINT, **dict.fromkeys((*FEATURES, LABEL), DOUBLE))
+
+
+@dataclass(frozen=True)
+class ScaledModel:
+    """A loaded model that takes numeric but unscaled features."""
+
+    scaler: Scaler
+    model: Forest | KnnClassifier
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Scale ``rows`` like the training rows, and add the model's prediction."""
+        return self.model.predict(self.scaler.transform(rows))
+
+
+def save_forest_model(forest: Forest, scaler: Scaler, path: str) -> None:
+    """Write a forest and the scaler of its training rows to a new folder."""
+    scaler.save(forest.spark, f"{path}/scaler")
+    forest.save(f"{path}/forest")
+
+
+def load_forest_model(spark: SparkSession, path: str) -> ScaledModel:
+    """Read what ``save_forest_model`` wrote."""
+    return ScaledModel(Scaler.load(spark, f"{path}/scaler"), load_forest(spark, f"{path}/forest"))
+
+
+def save_knn_model(training: DataFrame, path: str) -> None:
+    """Write the nearest-neighbour model of unscaled ``training`` rows: their scaler and the scaled rows."""
+    scaler = Scaler.fit(training)
+    scaler.save(training.sparkSession, f"{path}/scaler")
+    scaler.transform(training).select(*_EXAMPLES.names).write.parquet(f"{path}/examples")
+
+
+def load_knn_model(spark: SparkSession, path: str, search: Search = DEFAULT_SEARCH) -> ScaledModel:
+    """Read what ``save_knn_model`` wrote."""
+    examples = spark.read.schema(_EXAMPLES).parquet(f"{path}/examples")
+    return ScaledModel(Scaler.load(spark, f"{path}/scaler"), KnnClassifier(examples, search))
