@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formguide.models import ratings, rows
 from formguide.models.ensemble import GoalModels
-from formguide.models.forest.base import ForestSettings
+from formguide.models.forest import ForestSettings
 from formguide.models.scaling import Scaler
 from formguide.plans import form, totals
 from formguide.schemas import BIGINT, BOOLEAN, DOUBLE, FEATURES, INT, STRING, schema

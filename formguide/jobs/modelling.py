@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.jobs.features import EXPORT_ORDER
-from formguide.models import knn, metrics, regression, rows, saved
+from formguide.models import forest_search, knn, metrics, regression, rows, saved
 from formguide.models.ensemble import PREDICTIONS, GoalModels
-from formguide.models.forest import fit_forest, search
-from formguide.models.forest.base import ForestSettings
+from formguide.models.forest import Forest, ForestSettings
 from formguide.models.scaling import Scaler, scaled_per_split
 from formguide.models.splits import held_out_part, training_part, with_split
 from formguide.operators.distances import Search
@@ -78,24 +77,24 @@ def prepare(training_rows: DataFrame, store: Store) -> DataFrame:
 
 def train_forest(experiment: Experiment, store: Store, settings: ForestSettings = ForestSettings()) -> str:
     """Fit a forest to the training rows, save it with its scaling and return the model's path."""
-    forest, path = fit_forest(experiment.training, settings), store.new_model_path("forest")
+    forest, path = Forest.fit(experiment.training, settings), store.new_model_path("forest")
     saved.save_forest_model(forest, experiment.scaler, path)
-    store.report("forest_settings", search.settings_table(store.spark, [forest.settings]).drop("candidate"))
+    store.report("forest_settings", forest_search.settings_table(store.spark, [forest.settings]).drop("candidate"))
     log.info("saved a forest with %s to %s", forest.settings, path)
     return path
 
 
-def search_forest(experiment: Experiment, store: Store, name: str, candidates: Sequence[ForestSettings]) -> search.Outcome:
+def search_forest(experiment: Experiment, store: Store, name: str, candidates: Sequence[ForestSettings]) -> forest_search.Outcome:
     """Cross-validate ``candidates`` on the training rows, and report their scores under ``name``."""
-    outcome = search.cross_validate(experiment.training, candidates)
+    outcome = forest_search.cross_validate(experiment.training, candidates)
     store.report(name, outcome.scores)
     return outcome
 
 
 def tune_forest(experiment: Experiment, store: Store, candidates: Sequence[ForestSettings] | None = None) -> ForestSettings:
     """Search widely at random, then search a narrow grid around the winner; return the best of that."""
-    wide = search_forest(experiment, store, "forest_random_search", candidates or search.random_candidates())
-    return search_forest(experiment, store, "forest_grid_search", search.narrow_grid(wide.best)).best
+    wide = search_forest(experiment, store, "forest_random_search", candidates or forest_search.random_candidates())
+    return search_forest(experiment, store, "forest_grid_search", forest_search.narrow_grid(wide.best)).best
 
 
 def tune_knn(experiment: Experiment, store: Store) -> Search:

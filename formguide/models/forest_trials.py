@@ -1,0 +1,179 @@
+"""Letting throwaway groves vote on the validation fold that they did not learn from.
+
+A search grows tens of thousands of trees and keeps none. MLlib shuffles a histogram for each of
+their nodes, which pays off on many rows but takes minutes even on a thousand. So the rows are
+counted first. Up to ``TASK_ROWS`` of them, Spark spreads the groves instead of the rows, and each
+task splits nodes by MLlib's rules. Both ways give the same columns: row_id, fold, label, the
+grove's ``TREE_SETTINGS``, ``trees`` (where its span ends) and its ``votes`` for each class.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from formguide.models import forest
+from formguide.models.forest import BINS, FEATURES_PER_SPLIT, VOTES_PER_TREE, ForestSettings, TrainingSet
+from formguide.operators.blocks import to_lists, to_matrix
+from formguide.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema
+from formguide.session import concurrently, ship_with_tasks
+from formguide.sources.scratch import temporary_path
+
+TASK_ROWS = 200_000
+TREE_SETTINGS = ("max_depth", "min_leaf", "bootstrap")
+
+# A task grows its trees in batches of about this many (tree, row) pairs, which stay in cache.
+_BATCH_PAIRS = 50_000
+_GROVE = schema(max_depth=BIGINT, min_leaf=BIGINT, bootstrap=BOOLEAN, trees=BIGINT)
+_VOTES = schema(_GROVE, row_id=BIGINT, fold=INT, label=DOUBLE, votes=ArrayType(BIGINT))
+
+
+class _Trial(NamedTuple):
+    """A grove to grow without one fold, and the depths at which its votes are wanted."""
+
+    fold: int
+    span: range
+    depths: list[int]
+    min_leaf: int
+    bootstrap: bool
+    seed: int
+
+
+def validation_votes(
+    examples: TrainingSet, folds: Sequence[int], candidates: Sequence[ForestSettings], task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """The votes on each of ``folds`` of every grove that the effective ``candidates`` are made of."""
+    families = defaultdict(list)
+    for candidate in candidates:
+        families[candidate.min_leaf, candidate.bootstrap].append(candidate)
+    trials = []
+    for family, members in sorted(families.items()):
+        for span in forest.grove_spans(member.trees for member in members):
+            depths = sorted({member.max_depth for member in members if member.trees >= span.stop})
+            trials += [_Trial(fold, span, depths, *family, members[0].seed) for fold in folds]
+    return _spread_groves(examples, trials) if examples.size <= task_rows else _spread_rows(examples, trials)
+
+
+def _spread_rows(examples: TrainingSet, trials: list[_Trial]) -> DataFrame:
+    spark = examples.rows.sparkSession
+    folder = temporary_path(spark)
+
+    def run(number: int, trial: _Trial) -> None:
+        held_out = F.col("fold") == trial.fold
+        family = ForestSettings(trial.span.stop, min_leaf=trial.min_leaf, bootstrap=trial.bootstrap, seed=trial.seed)
+        for settings in (replace(family, max_depth=depth) for depth in trial.depths):
+            grove = forest.fit_grove(examples.rows.where(~held_out), settings, trial.span)
+            tags = {field.name: F.lit(getattr(settings, field.name)).cast(field.dataType) for field in _GROVE}
+            votes = forest.grove_votes(grove, examples.rows.where(held_out)).withColumns(tags)
+            votes.write.parquet(f"{folder}/{number}-{settings.max_depth}")
+
+    concurrently(spark, *(partial(run, *one) for one in enumerate(trials)), at_once=examples.fits_at_once)
+    return spark.read.schema(_VOTES).parquet(folder, recursiveFileLookup=True)
+
+
+def _spread_groves(examples: TrainingSet, trials: list[_Trial]) -> DataFrame:
+    classes = len(examples.labels)
+    return (
+        examples.rows.withColumn("features", vector_to_array("features"))
+        .withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1))))
+        .repartitionById(len(trials), "trial")
+        .groupBy("trial")
+        .applyInArrow(lambda key, rows: _run_in_task(trials[key[0].as_py()], rows, classes), _VOTES)
+    )
+
+
+def _run_in_task(trial: _Trial, rows: pa.Table, classes: int) -> pa.Table:
+    # A fixed order makes a retried task grow the same trees.
+    rows = rows.sort_by("row_id")
+    features, labels = to_matrix(rows["features"]), rows["label"].to_numpy().astype(int)
+    held_out = rows["fold"].to_numpy() == trial.fold
+    cuts = np.quantile(features[~held_out], np.arange(1, BINS) / BINS, axis=0, method="lower")
+    binned = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts.T, features.T)]).astype(np.uint8)
+
+    random = np.random.default_rng((trial.seed, trial.span.start))
+    learning, votes = (binned[~held_out], labels[~held_out]), 0
+    batch = max(_BATCH_PAIRS // len(learning[1]), 1)
+    for done in range(0, len(trial.span), batch):
+        shape = len(trial.span[done : done + batch]), len(learning[1])
+        draws = random.poisson(size=shape) if trial.bootstrap else np.ones(shape)
+        votes += _grow_and_vote(*learning, draws, binned[held_out], classes, trial, random)
+
+    voters = rows.filter(held_out).select(["row_id", "fold", "label"])
+    tables = []
+    for depth, at_depth in zip(trial.depths, votes, strict=True):
+        tags = [pa.repeat(value, len(voters)) for value in (depth, trial.min_leaf, trial.bootstrap, trial.span.stop)]
+        tables.append(pa.table([*tags, *voters.columns, to_lists(at_depth)], _VOTES.names))
+    return pa.concat_tables(tables)
+
+
+def _grow_and_vote(binned, labels, draws, held_out, classes: int, trial: _Trial, random) -> np.ndarray:
+    """Grow one tree per row of ``draws`` level by level, while the held-out rows move down with it."""
+    node, row = np.nonzero(draws)
+    weight, width = draws[node, row].astype(float), len(draws)
+    # Each (tree, held-out row) pair is a walker, and ``reached`` is its deepest node of all so far.
+    walker = np.arange(len(draws) * len(held_out))
+    at, reached, shares, votes = walker // len(held_out), np.zeros_like(walker), [], []
+    for depth in range(trial.depths[-1] + 1):
+        counts = np.bincount(labels[row] * width + node, weight, classes * width).reshape(classes, width)
+        size = counts.sum(axis=0)
+        reached[walker] = at + sum(map(len, shares))
+        shares.append(np.rint(counts * (VOTES_PER_TREE / np.maximum(size, 1))).T.astype(np.int64))
+        if depth in trial.depths:
+            votes.append(np.concatenate(shares).take(reached.reshape(len(draws), -1), axis=0).sum(axis=0))
+
+        splits = (size >= 2 * trial.min_leaf) & (counts.max(axis=0) < size) & (depth < trial.depths[-1])
+        feature, edge = np.zeros((2, width), int)
+        if splits.any():
+            mixed = np.flatnonzero(splits[node])
+            members = row[mixed], (splits.cumsum() - 1)[node[mixed]], labels[row[mixed]], weight[mixed]
+            found = _best_splits(binned, *members, counts[:, splits], trial.min_leaf, random)
+            feature[splits], edge[splits], splits[splits.copy()] = found
+        left, width = 2 * (splits.cumsum() - 1), 2 * int(splits.sum())
+        moving, walking = np.flatnonzero(splits[node]), np.flatnonzero(splits[at])
+        node, row, weight, at, walker = node[moving], row[moving], weight[moving], at[walking], walker[walking]
+        node = left[node] + (binned[row, feature[node]] > edge[node])
+        at = left[at] + (held_out[walker % len(held_out), feature[at]] > edge[at])
+    return np.array(votes)
+
+
+def _best_splits(binned, row, node, label, weight, counts, min_leaf: int, random):
+    """Each node's best feature and bin among a few random features, and whether it lowers Gini impurity."""
+    (classes, nodes), width, tries = counts.shape, binned.shape[1], FEATURES_PER_SPLIT
+    tried = random.random((nodes, width)).argsort(axis=1)[:, :tries]
+    # A cell is one bin of one tried feature of one node. Only occupied cells are scored.
+    cell = binned.take(tried.T.take(node, axis=1) + row * width) + node * (tries * BINS)
+    cell += np.arange(tries)[:, None] * BINS
+    occupied = np.zeros(nodes * tries * BINS, bool)
+    occupied[cell] = True
+    cells = np.flatnonzero(occupied)
+    slot = np.empty(len(occupied), np.int32)
+    slot[cells] = np.arange(len(cells))
+    left = np.bincount((slot.take(cell) + label * len(cells)).ravel(), np.tile(weight, tries), classes * len(cells))
+    left = left.reshape(classes, -1)
+
+    # Taking a node's counts off after each of its features restarts the running sum at zero.
+    starts = np.flatnonzero(np.diff(cells // BINS, prepend=-1))
+    left[:, starts[1:]] -= counts.repeat(tries, axis=1)[:, :-1]
+    np.cumsum(left, axis=1, out=left)
+    owner = cells // (tries * BINS)
+    right = counts.take(owner, axis=1) - left
+    left_rows, right_rows = left.sum(axis=0), right.sum(axis=0)
+    purity = np.einsum("kc,kc->c", left, left) / left_rows
+    purity += np.einsum("kc,kc->c", right, right) / np.maximum(right_rows, 1)
+    purity *= np.minimum(left_rows, right_rows) >= min_leaf
+
+    highest = np.maximum.reduceat(purity, starts[::tries])
+    winners = np.flatnonzero(purity == highest[owner])
+    best = cells[winners[np.diff(owner[winners], prepend=-1) > 0]]
+    return tried.take(best // BINS), best % BINS, highest > (counts**2).sum(axis=0) / counts.sum(axis=0) + 1e-9
+
+
+ship_with_tasks(__name__)

@@ -4,8 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formguide.models.forest import load_forest
-from formguide.models.forest.base import Forest
+from formguide.models.forest import Forest
 from formguide.models.knn import DEFAULT_SEARCH, KnnClassifier
 from formguide.models.scaling import Scaler
 from formguide.operators.distances import Search
@@ -34,7 +33,7 @@ def save_forest_model(forest: Forest, scaler: Scaler, path: str) -> None:
 
 def load_forest_model(spark: SparkSession, path: str) -> ScaledModel:
     """Read what ``save_forest_model`` wrote."""
-    return ScaledModel(Scaler.load(spark, f"{path}/scaler"), load_forest(spark, f"{path}/forest"))
+    return ScaledModel(Scaler.load(spark, f"{path}/scaler"), Forest.load(spark, f"{path}/forest"))
 
 
 def save_knn_model(training: DataFrame, path: str) -> None:

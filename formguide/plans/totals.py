@@ -42,9 +42,10 @@ def stat_lags(ranked_totals: DataFrame, measures: Sequence[str] = MEASURES, dept
     def earlier_values(older: WindowSpec) -> dict[str, Column]:
         return {lag: F.lead("values", back).over(older) for back, lag in enumerate(lags)}
 
+    # The measures travel through the window as one array, and only then become a row each.
     packed = ranked_totals.select("team", "match_rank", "match_id", F.array(*measures).alias("values"))
     return (
         looking_ahead(packed, ["team"], "match_rank", depth, earlier_values)
-        .withColumn("measure", F.lit(list(measures)))
-        .select("team", "match_rank", "match_id", F.inline(F.arrays_zip("measure", *lags)))
+        .select("*", F.posexplode(F.lit(list(measures))).alias("position", "measure"))
+        .select("team", "match_rank", "match_id", "measure", *(F.get(lag, "position").alias(lag) for lag in lags))
     )

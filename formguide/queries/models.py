@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from formguide.jobs import forecast, modelling, weekly
 from formguide.jobs.modelling import Experiment
-from formguide.models import backtests, knn, metrics, rows, saved
-from formguide.models.forest import fit_forest, search
-from formguide.models.forest.base import ForestSettings
+from formguide.models import backtests, forest_search, knn, metrics, rows, saved
+from formguide.models.forest import Forest, ForestSettings
 from formguide.models.knn import KnnClassifier
 from formguide.models.splits import held_out_part
 from formguide.schemas import HISTORY_TABLES, LABEL
@@ -71,7 +70,7 @@ def forest_goal_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by how much the trained forest relies on them."""
-    return fit_forest(_experiment(spark, data_dir).training).importances()
+    return Forest.fit(_experiment(spark, data_dir).training).importances()
 
 
 def _search_and_refit(spark: SparkSession, data_dir: str, candidates: Sequence[ForestSettings]) -> DataFrame:
@@ -83,12 +82,12 @@ def _search_and_refit(spark: SparkSession, data_dir: str, candidates: Sequence[F
 
 def forest_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation scores of 100 random forest settings. The best is refitted and saved."""
-    return _search_and_refit(spark, data_dir, search.random_candidates())
+    return _search_and_refit(spark, data_dir, forest_search.random_candidates())
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation scores of the 168 settings around the standing ones. The best is refitted and saved."""
-    return _search_and_refit(spark, data_dir, search.narrow_grid()).drop("candidate", "bootstrap")
+    return _search_and_refit(spark, data_dir, forest_search.narrow_grid()).drop("candidate", "bootstrap")
 
 
 def forest_tuned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +95,7 @@ def forest_tuned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     experiment, store = _experiment(spark, data_dir), Store.scratch(spark)
     path = modelling.train_forest(experiment, store, modelling.tune_forest(experiment, store))
     forest = saved.load_forest_model(spark, path).model
-    chosen = (F.lit(getattr(forest.settings, one.name)).cast(one.dataType).alias(one.name) for one in search.SETTINGS)
+    chosen = (F.lit(getattr(forest.settings, one.name)).cast(one.dataType).alias(one.name) for one in forest_search.SETTINGS)
     return forest.predict(experiment.held_out).select("row_id", *chosen, LABEL, "goal_pred")
 
 

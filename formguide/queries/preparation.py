@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.jobs import modelling
-from formguide.models import knn, rows
-from formguide.models.forest import search
+from formguide.models import forest_search, knn, rows
 from formguide.models.scaling import Scaler, scaled_per_split
 from formguide.models.splits import training_part, with_folds, with_split
 from formguide.plans import profiles
@@ -78,5 +77,5 @@ def standardize_each_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation folds with an even mix of labels: over all rows for neighbours, training rows for the forest."""
     split = with_split(_model_rows(spark, data_dir)).select("row_id", LABEL, "split")
-    folded = with_folds(with_folds(split, knn.SEARCH_FOLDS, "knn_fold"), search.FOLDS, "forest_fold", ["split", LABEL])
+    folded = with_folds(with_folds(split, knn.SEARCH_FOLDS, "knn_fold"), forest_search.FOLDS, "forest_fold", ["split", LABEL])
     return folded.withColumn("forest_fold", F.when(F.col("split") == "train", F.col("forest_fold")))

@@ -31,9 +31,9 @@ def start_session(app_name: str = "formguide") -> SparkSession:
     return spark
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_ACTIONS) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_ACTIONS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

@@ -47,3 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = temporary_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, keeping their partitions and their order."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
