@@ -1,6 +1,6 @@
 """Picking scripts, labels, titles and sitemap entries out of page text.
 
-The patterns use possessive quantifiers, so they neither backtrack nor recurse on long pages.
+Repetitions are possessive or atomic, so the patterns neither backtrack nor recurse on long pages.
 """
 
 import re
@@ -23,7 +23,7 @@ def _element(tag: str, attribute: str = "") -> str:
     """A pattern for a closed element, with its content as group 1."""
     name = rf"(?i:{tag})(?=[\s/>])"
     up_to_attribute = rf"(?:(?!{attribute}){_TAG_STEP})*+{attribute}" if attribute else ""
-    return rf"<{name}{up_to_attribute}{_TAG_STEP}*+>((?:[^<]++|<(?!/{name}))*+)</{name}[^>]*+>"
+    return rf"<{name}{up_to_attribute}{_TAG_STEP}*+>((?>[^<]+|<(?!/{name}))*+)</{name}[^>]*+>"
 
 
 def _contents(page: Column, pattern: str) -> Column:

@@ -11,7 +11,7 @@ JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 # Spark's casts also accept text such as ' 1 ', '1d' or '2021', so the spelling is checked first.
 _INTEGER = r"[+-]?[0-9]++"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_SPELLINGS = {
+SPELLINGS = {
     INT: _INTEGER,
     BIGINT: _INTEGER,
     DOUBLE: r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
@@ -29,7 +29,7 @@ def parse(text: Column, kind: DataType) -> Column:
     """``text`` as a value of ``kind``, or null if it does not spell a finite one."""
     if kind == STRING:
         return text
-    value = F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind.simpleString()))
+    value = F.when(text.rlike(rf"\A{SPELLINGS[kind]}\z"), text.try_cast(kind.simpleString()))
     return F.when(is_finite(value), value) if kind == DOUBLE else value
 
 

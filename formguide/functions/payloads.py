@@ -11,8 +11,8 @@ from formguide.functions.numbers import parse
 # Spark's JSON reader is more lenient than the standard unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_JSON_BACKSLASH = r"\u005C"
-_STRAY_BACKSLASH = r"""\\(?!x\p{XDigit}{2}|u\p{XDigit}{4}|['"nrt])"""
+# A doubled backslash, or a lone one that starts no escape. Either stands for one backslash.
+_PLAIN_BACKSLASH = r"""\\(?!x\p{XDigit}\p{XDigit}|u\p{XDigit}{4}|['"nrt])\\?"""
 
 
 def last_script_with(scripts: Column, marker: str | Column) -> Column:
@@ -22,22 +22,21 @@ def last_script_with(scripts: Column, marker: str | Column) -> Column:
 
 def quoted_argument(script: Column) -> Column:
     """The text between a script's first (' and first '); null if they are absent or reversed."""
-    pattern = r"\A(?:[^(']++|\((?!')|'(?!\)))*+\('(?!\))((?:[^']++|'(?!\)))*+)'\)"
+    pattern = r"\A(?>[^(']+|\((?!')|'(?!\)))*+\('(?!\))((?>[^']+|'(?!\)))*+)'\)"
     return F.get(F.regexp_extract_all(script, F.lit(pattern), 1), 0)
 
 
 def unescape(literal: Column) -> Column:
     r"""Decode \xNN, \uNNNN, \\, \', \", \n, \r and \t, once. Everything else stays.
 
-    The literal is respelled as a JSON string, which Spark's JSON reader then decodes. Doubled
-    backslashes are taken out first, so that their second half cannot start another escape.
+    The literal is respelled as a JSON string, which Spark's JSON reader then decodes. Plain
+    backslashes are respelled first, so that they cannot be taken for the start of an escape.
     """
-    text = F.replace(literal, F.lit("\\\\"), F.lit(_JSON_BACKSLASH))
-    text = F.regexp_replace(text, _STRAY_BACKSLASH, "\\" + _JSON_BACKSLASH)
-    for spelling, in_json in ((r"\'", "'"), (r"\"", '"'), ('"', r"\""), (r"\x", r"\u00")):
+    text = F.regexp_replace(literal, _PLAIN_BACKSLASH, r"\\u005C")
+    for spelling, in_json in ((r"\"", '"'), ('"', r"\""), (r"\x", r"\u00")):
         text = F.replace(text, F.lit(spelling), F.lit(in_json))
-    wrapped = F.concat(F.lit('["'), text, F.lit('"]'))
-    return F.get(F.from_json(wrapped, "array<string>", {"allowUnquotedControlChars": "true"}), 0)
+    lenient = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
+    return F.get(F.from_json(F.concat(F.lit('["'), text, F.lit('"]')), "array<string>", lenient), 0)
 
 
 def embedded_json(scripts: Column, marker: str | Column) -> Column:

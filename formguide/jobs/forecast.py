@@ -36,7 +36,7 @@ def predict_fixtures(
     def features() -> DataFrame:
         team_form = form.current_form(store.history("match_history").read(), store.history("table_history").read())
         sides = form.upcoming_features(announcements, team_form)
-        complete = ~rows.is_incomplete(sides, FEATURES)
+        complete = rows.is_complete(sides, FEATURES)
         return materialize(sides.withColumns({"row_id": F.monotonically_increasing_id(), "complete": complete}))
 
     learning = rows.model_rows(training_rows)

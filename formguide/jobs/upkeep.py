@@ -27,9 +27,19 @@ def merge_revisions(raw_pages: DataFrame, store: Store) -> DataFrame:
 
 
 def drop_repeated_rows(store: Store) -> DataFrame:
-    """Rewrite match history with one of each group of equal rows, and return the matches that shrank."""
+    """Rewrite match history with one of each group of equal rows, and return the matches that shrank.
+
+    Hashes show which matches may have repeats, so only the rows of those few are shuffled whole.
+    """
     history = store.history("match_history")
-    before = history.read()
+    stored = history.read()
+    hashes = stored.groupBy("match_id", F.hash(*MATCH_HISTORY.names)).count()
+    suspects = materialize(hashes.where(F.col("count") > 1).select("match_id").distinct())
+    if suspects.isEmpty():
+        return changes.shrunk_matches(stored.limit(0).withColumn("copies", F.lit(1)))
     # Maps cannot be compared, so of repeats that differ in their extra fields the greater JSON stays.
-    repaired = before.groupBy(*MATCH_HISTORY.names).agg(F.max(F.to_json("extra")).alias("extra"))
-    return changes.shrunk_matches(before, history.replace(repaired.withColumn("extra", payloads.fields(F.col("extra")))))
+    extra = payloads.fields(F.max(F.to_json("extra"))).alias("extra")
+    counted = lookup(stored, suspects, ["match_id"], "left_semi").groupBy(*MATCH_HISTORY.names)
+    singles = materialize(counted.agg(extra, F.count("*").alias("copies")))
+    history.replace(lookup(stored, suspects, ["match_id"], "left_anti").union(singles.drop("copies")))
+    return changes.shrunk_matches(singles)

@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from formguide.schemas import FEATURES, LABEL
 
-_MISSING = {
-    "string": "coalesce(`{0}` = '', true)",
-    "double": "coalesce(abs(`{0}`) >= double('inf'), true)",
-}
+# What a value must meet besides not being null. NaN counts as greater than infinity.
+_USABLE = {"string": "`{0}` != ''", "double": "abs(`{0}`) < double('inf')"}
 
 
-def _missing_tests(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+def _presence_tests(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     kinds = dict(rows.dtypes)
-    return [_MISSING.get(kinds[name], "isnull(`{0}`)").format(name) for name in columns]
+    return [f"(`{name}` IS NOT NULL AND {_USABLE.get(kinds[name], 'true').format(name)})" for name in columns]
 
 
-def is_incomplete(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """Whether any of ``columns`` is missing: null, NaN, infinite or the empty string."""
-    return F.expr(" OR ".join(_missing_tests(rows, columns)))
+def is_complete(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether none of ``columns`` is missing: null, NaN, infinite or the empty string."""
+    return F.expr(" AND ".join(_presence_tests(rows, columns)))
 
 
 def has_known_side() -> Column:
@@ -30,7 +28,7 @@ def has_known_side() -> Column:
 
 def fault(rows: DataFrame, columns: Sequence[str]) -> Column:
     """Why a row cannot be used, 'incomplete' or 'bad_side'; null if it can."""
-    return F.when(is_incomplete(rows, columns), "incomplete").when(~has_known_side(), "bad_side")
+    return F.when(~is_complete(rows, columns), "incomplete").when(~has_known_side(), "bad_side")
 
 
 def encoded(rows: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def encoded(rows: DataFrame) -> DataFrame:
 
 def model_rows(training_rows: DataFrame) -> DataFrame:
     """The complete rows with a known side: their keys, calendar year, numeric features and label."""
-    usable = training_rows.where(~is_incomplete(training_rows, training_rows.columns) & has_known_side())
+    usable = training_rows.where(is_complete(training_rows, training_rows.columns) & has_known_side())
     year = F.format_string("%04d", F.year("short_date")).alias("year")
     return encoded(usable).select("row_id", "match_id", "match_rank", "team", year, *FEATURES, LABEL)
 
@@ -53,7 +51,7 @@ def feature_vector() -> Column:
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """Per column, how many rows miss it, and how many would be complete but for it."""
-    flags = rows.selectExpr(f"array({', '.join(_missing_tests(rows, rows.columns))}) AS missing")
+    flags = rows.select(F.array(*(~F.expr(test) for test in _presence_tests(rows, rows.columns))).alias("missing"))
     # Rows are first counted by their pattern of gaps, of which there are few.
     patterns = flags.groupBy("missing").agg(F.count("*").alias("n"))
     no_gaps = rows.sparkSession.range(1).select(F.array_repeat(F.lit(False), len(rows.columns)), F.lit(0))

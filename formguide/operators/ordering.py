@@ -63,6 +63,7 @@ def placed(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], name: st
     Only the distinct scores of a group are sorted, so this suits scores with few possible values,
     such as points or goals, however many rows there are.
     """
+    rows = materialize(rows)
     ties = rows.groupBy(*keys, *scores).agg(F.count("*").alias("_tied"))
     best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, scores))
     place = F.sum("_tied").over(best_first) - F.col("_tied") + 1

@@ -157,8 +157,9 @@ def estimated_counts(match_history: DataFrame) -> DataFrame:
         whole_total("roster_rows").alias("roster_rows"),
         *(F.hll_union_agg(name).alias(name) for name in counted),
     )
+    # A sketch that was never merged estimates by the order of its input, so each is merged with itself.
     return (
         yearly.select(F.format_string("%04d", "year").alias("period"), "roster_rows", *counted)
         .unionByName(overall)
-        .withColumns({name: F.hll_sketch_estimate(name) for name in counted})
+        .withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted})
     )

@@ -72,17 +72,18 @@ def match_revisions(stored: DataFrame, extracted: DataFrame) -> DataFrame:
     )
 
 
-def shrunk_matches(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The matches that have fewer roster rows than before, with their rows and goals in each version."""
-
-    def per_match(rows: DataFrame, when: str) -> DataFrame:
-        return rows.groupBy("match_id").agg(F.count("*").alias(f"rows_{when}"), total("goals").alias(f"goals_{when}"))
-
+def shrunk_matches(singles: DataFrame) -> DataFrame:
+    """From distinct roster rows and their number of ``copies``, the matches that lose rows with the repeats."""
     return (
-        per_match(before, "before")
-        .join(per_match(after, "after"), "match_id")
+        singles.withColumn("copied_goals", F.col("goals") * F.col("copies"))
+        .groupBy("match_id")
+        .agg(
+            F.sum("copies").alias("rows_before"),
+            F.count("*").alias("rows_after"),
+            total("copied_goals").alias("goals_before"),
+            total("goals").alias("goals_after"),
+        )
         .where(F.col("rows_after") < F.col("rows_before"))
-        .select("match_id", "rows_before", "rows_after", "goals_before", "goals_after")
     )
 
 

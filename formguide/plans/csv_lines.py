@@ -1,56 +1,66 @@
 """Reading the lines of the CSV archive of roster entries into typed rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import DataType, NumericType
 
-from formguide.functions.numbers import parse
-from formguide.schemas import DOUBLE, MATCH_HISTORY
+from formguide.functions.numbers import SPELLINGS, parse
+from formguide.operators.filters import where_computed
+from formguide.schemas import BIGINT, DATE, DOUBLE, MATCH_HISTORY, STRING, schema
 
 _HEADER_START = "match_id,"
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(MATCH_HISTORY) - 1}}}\z"
-_AS_TEXT = ", ".join(f"{name} string" for name in MATCH_HISTORY.names)
+_FIELD = r'(?:"(?>[^"]+|"")*+"|[^",]*+)'
+
+
+def _spelling(kind: DataType) -> str:
+    """A pattern for a field that is empty or holds a value of ``kind``, bare or quoted."""
+    if not isinstance(kind, NumericType):
+        return _FIELD
+    number = f"(?:{SPELLINGS[kind]}|NaN)?" if kind == DOUBLE else f"(?:{SPELLINGS[kind]})?"
+    return f'(?:"{number}"|{number})'
 
 
-def _is_unreadable(field: StructField) -> Column:
-    text = F.col("_fields")[field.name]
-    given = text.isNotNull() & (text != "NaN") if field.dataType == DOUBLE else text.isNotNull()
-    return given & F.isnull(field.name)
+_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(MATCH_HISTORY) - 1}}}\z"
+_WELL_KEYED = rf"\A{_spelling(BIGINT)},"
+_WELL_SPELLED = r"\A" + ",".join(_spelling(field.dataType) for field in MATCH_HISTORY) + r"\z"
+
+_KINDS = {field.name: field.dataType for field in MATCH_HISTORY}
+_DOUBLES = [name for name, kind in _KINDS.items() if kind == DOUBLE]
+# The date is read as text, because the CSV reader raises an error for some that are not real.
+_LINE = schema(**_KINDS | {"match_date": STRING}, misfit=STRING).simpleString()
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Add to each data line in ``line_text`` the columns of match history and a ``reject_reason``.
 
-    Empty lines and headers are dropped. Spark's CSV reader would mend stray quotes and pad short
-    lines in silence, so shape, keys and numbers are checked here. A rejected line has no values.
+    Empty lines and headers are dropped. Spark's CSV reader would mend stray quotes and odd numbers
+    in silence, so a line's shape and spelling are checked too. A rejected line has no values.
     """
-    text = F.col("line_text")
-    values = {field.name: parse(F.col("_fields")[field.name], field.dataType) for field in MATCH_HISTORY}
-    values["team"] = F.coalesce(values["team"], F.lit(""))
-    numbers = [field for field in MATCH_HISTORY if isinstance(field.dataType, NumericType)]
+    text, read = F.col("line_text"), F.col("_read")
+    match_date = parse(read["match_date"], DATE)
+    overflows = read["misfit"].isNotNull() | F.lit(float("inf")).isin(*(F.abs(read[name]) for name in _DOUBLES))
     reason = (
         F.when(~text.rlike(_WELL_FORMED), "bad_shape")
-        .when(F.isnull("match_id") | F.isnull("match_date"), "bad_key")
-        .when(reduce(or_, map(_is_unreadable, numbers)), "bad_number")
+        .when(~text.rlike(_WELL_KEYED) | read["match_id"].isNull() | match_date.isNull(), "bad_key")
+        .when(~text.rlike(_WELL_SPELLED) | overflows, "bad_number")
     )
+    finish = {"match_date": "date({})", "team": "if(reject_reason IS NULL, coalesce({}, ''), NULL)"}
+    finish |= dict.fromkeys(_DOUBLES, "nanvl({}, NULL)")
+    values = (F.expr(finish.get(name, "{}").format(f"_read.{name}")).alias(name) for name in MATCH_HISTORY.names)
     return (
         lines.where((text != "") & ~text.startswith(_HEADER_START))
-        .withColumn("_fields", F.from_csv(text, _AS_TEXT, {"escape": '"'}))
-        .withColumns(values)
+        .withColumn("_read", F.from_csv(text, _LINE, {"escape": '"', "columnNameOfCorruptRecord": "misfit"}))
         .withColumn("reject_reason", reason)
-        .withColumns({name: F.expr(f"if(reject_reason IS NULL, {name}, NULL)") for name in values})
-        .drop("_fields")
+        .withColumn("_read", F.explode_outer(F.when(F.isnull("reject_reason"), F.array(read))))
+        .select(*lines.columns, *values, "reject_reason")
     )
 
 
 def accepted(typed: DataFrame) -> DataFrame:
     """The typed lines that fit, in the schema of match history."""
-    return typed.where(F.isnull("reject_reason")).select(*MATCH_HISTORY.names)
+    return where_computed(typed, F.isnull("reject_reason")).select(*MATCH_HISTORY.names)
 
 
 def column_maxima(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

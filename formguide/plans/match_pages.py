@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formguide.functions import markup, payloads
+from formguide.operators.filters import where_computed
 from formguide.schemas import MATCH_HISTORY, REJECTED_PAGES
 from formguide.site import ROSTERS_MARKER
 
@@ -79,9 +80,7 @@ def has_entries() -> Column:
 
 def rejected(parsed_pages: DataFrame) -> DataFrame:
     """The parsed pages that cannot be loaded, in the layout of the quarantine."""
-    # A filter would be pushed below the parsing steps, and repeat them for each test in the reason.
-    page = F.array(F.struct(*REJECTED_PAGES.names))
-    return parsed_pages.select(F.inline(F.when(F.col("reason").isNotNull(), page)))
+    return where_computed(parsed_pages, F.isnotnull("reason")).select(*REJECTED_PAGES.names)
 
 
 def roster_rows(parsed_pages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams over arriving pages."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,14 @@ from formguide.sources.store import Store
 from formguide.streaming.batches import catch_up, keep_current
 
 
-def _earliest_per_match(copies: DataFrame) -> DataFrame:
-    earliness = F.expr("TIMESTAMP_NTZ '1970-01-01' - fetched_at")
-    return greatest_per_key(copies.withColumn("earliness", earliness), ["match_id"], ["earliness", "html"]).drop("earliness")
+def _copies_that_count(parsed: DataFrame) -> DataFrame:
+    """The earliest usable copy of each match, and one copy of each failed fetch."""
+    roles = {
+        "usable": match_pages.has_entries(),
+        "failure": F.when(F.isnotnull("reason"), F.struct("url", "fetched_at", "reason")),
+    }
+    ranked = parsed.withColumns({**roles, "earliness": F.expr("TIMESTAMP_NTZ '1970-01-01' - fetched_at")})
+    return greatest_per_key(ranked, ["match_id", *roles], ["earliness", "html"]).select(*parsed.columns)
 
 
 def append_new_matches(arriving: DataFrame, store: Store) -> DataFrame:
@@ -26,25 +33,26 @@ def append_new_matches(arriving: DataFrame, store: Store) -> DataFrame:
     """
     history = store.history("match_history")
     waiting_listings = store.table("waiting/listings", schema(match_id=BIGINT))
-    stored_before = history.read()
+    appended = [history.read().limit(0)]
 
-    def handle(batch: DataFrame, tag: str) -> None:
+    def handle(batch: DataFrame, _: str) -> None:
         stored = materialize(history.read().select("match_id").distinct())
         listings = pages.of_kind(batch, "sitemap").select(F.explode(pages.listed_ids(F.col("html"))))
         listed = materialize(pages.without_stored(waiting_listings.read().union(listings).distinct(), stored))
-        unstored = pages.without_stored(pages.of_kind(batch, "match").select("match_id", *RAW_PAGES.names), stored)
-        copies = materialize(match_pages.parsed(unstored))
-        waiting_pages = store.table("waiting/pages", copies.schema)
-        usable = _earliest_per_match(waiting_pages.read().union(copies.where(match_pages.has_entries())))
+        fetched = pages.of_kind(batch, "match").select("match_id", *RAW_PAGES.names)
+        parsed = match_pages.parsed(pages.without_stored(fetched, stored))
+        waiting_pages = store.table("waiting/pages", parsed.schema)
+        copies = materialize(_copies_that_count(parsed.union(pages.without_stored(waiting_pages.read(), stored))))
+        usable = copies.where(match_pages.has_entries())
 
         # The waiting tables change last, so a batch that stops half way replays from the same ones.
-        store.rejected_pages("match").append(match_pages.rejected(copies), tag)
-        history.append(match_pages.roster_rows(usable.join(listed, "match_id", "left_semi")))
-        waiting_pages.replace(usable.join(listed.union(stored), "match_id", "left_anti"))
+        store.rejected_pages("match").upsert(match_pages.rejected(copies))
+        appended.append(history.append(match_pages.roster_rows(usable.join(listed, "match_id", "left_semi"))))
+        waiting_pages.replace(usable.join(listed, "match_id", "left_anti"))
         waiting_listings.replace(listed.join(usable, "match_id", "left_anti"))
 
     catch_up(arriving, store, "new_matches", handle)
-    return pages.without_stored(history.read(), stored_before)
+    return reduce(DataFrame.union, appended)
 
 
 def follow_league_pages(arriving: DataFrame, store: Store, competitions: Competitions = Competitions()) -> DataFrame:
@@ -58,7 +66,7 @@ def follow_league_pages(arriving: DataFrame, store: Store, competitions: Competi
 
     def handle(batch: DataFrame, tag: str) -> None:
         copies = materialize(league_pages.parsed(competitions.pages(batch)).drop("players"))
-        store.rejected_pages("league").append(copies.where(F.isnull("teams")).withColumn("reason", F.lit("bad_teams")), tag)
+        store.rejected_pages("league").upsert(copies.where(F.isnull("teams")).withColumn("reason", F.lit("bad_teams")))
         current = in_use.read().select("url", F.struct(*pages.NEWEST).alias("current"))
         newer = materialize(
             pages.newest_per_url(copies.where(F.isnotnull("teams")))
