@@ -18,7 +18,8 @@ def import_lines(lines: DataFrame, store: Store) -> DataFrame:
     """Type the archive's lines, store those that fit, quarantine the others and return them all."""
     typed = materialize(csv_lines.typed_lines(lines))
     store.keep("imported_rosters", csv_lines.accepted(typed))
-    store.keep("quarantine/csv_lines", typed.where(F.isnotnull("reject_reason")).select(*lines.columns, "reject_reason"))
+    rejected = typed.where(F.isnotnull("reject_reason"))
+    store.keep("quarantine/csv_lines", rejected.select(*lines.columns, "reject_reason"))
     return typed
 
 

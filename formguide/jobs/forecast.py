@@ -18,6 +18,7 @@ from formguide.sources.tables import StoredTable
 _PUBLISHED = schema(
     match_id=BIGINT, h_a=STRING, team=STRING, opponent=STRING, complete=BOOLEAN, goal_pred=DOUBLE, knn_goal_pred=DOUBLE
 )
+_RATING_FIT = schema(iterations=INT, converged=BOOLEAN)
 
 
 def published_predictions(store: Store) -> StoredTable:
@@ -41,7 +42,8 @@ def predict_fixtures(
 
     learning = rows.model_rows(training_rows)
     scaler = Scaler.fit(learning)
-    sides, models = concurrently(store.spark, features, lambda: GoalModels.fit(materialize(scaler.transform(learning)), settings))
+    scaled = materialize(scaler.transform(learning))
+    sides, models = concurrently(store.spark, features, lambda: GoalModels.fit(scaled, settings))
     usable = scaler.transform(rows.encoded(sides.where("complete").select("row_id", *FEATURES)))
     predicted = models.predict(usable).select("row_id", "goal_pred", "knn_goal_pred")
     forecast = materialize(sides.join(predicted, "row_id", "left").select(*_PUBLISHED.names))
@@ -49,8 +51,15 @@ def predict_fixtures(
     return forecast
 
 
-def rate_teams(store: Store) -> DataFrame:
+def rate_teams(store: Store) -> ratings.Ratings:
     """Rate every team's attack and defence from the match history, and report how the fit went."""
     fit = ratings.rate_teams(totals.team_totals(store.history("match_history").read(), ["goals"]))
-    store.report("rating_fit", small_table(store.spark, [(fit.iterations, fit.converged)], schema(iterations=INT, converged=BOOLEAN)))
-    return fit.teams
+    store.report("rating_fit", small_table(store.spark, [(fit.iterations, fit.converged)], _RATING_FIT))
+    return fit
+
+
+def publish_odds(announcements: DataFrame, store: Store) -> DataFrame:
+    """Price each announced match from the teams' ratings, upsert it by match_id and return it."""
+    odds = materialize(rate_teams(store).odds(form.standing_announcements(announcements)))
+    store.table("published_odds", odds.schema, key=("match_id",)).upsert(odds)
+    return odds

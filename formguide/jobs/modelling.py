@@ -23,6 +23,8 @@ from formguide.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+_TEST_RESULTS = ("row_id", "match_id", "team", *FEATURES, "goal_pred", LABEL, "knn_goal_pred")
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -75,25 +77,29 @@ def prepare(training_rows: DataFrame, store: Store) -> DataFrame:
     return rows.model_rows(training_rows)
 
 
-def train_forest(experiment: Experiment, store: Store, settings: ForestSettings = ForestSettings()) -> str:
-    """Fit a forest to the training rows, save it with its scaling and return the model's path."""
+def train_forest(
+    experiment: Experiment, store: Store, settings: ForestSettings = ForestSettings()
+) -> tuple[Forest, str]:
+    """Fit a forest to the training rows and save it with its scaling; return it and the model's path."""
     forest, path = Forest.fit(experiment.training, settings), store.new_model_path("forest")
     saved.save_forest_model(forest, experiment.scaler, path)
     store.report("forest_settings", forest_search.settings_table(store.spark, [forest.settings]).drop("candidate"))
     log.info("saved a forest with %s to %s", forest.settings, path)
-    return path
+    return forest, path
 
 
-def search_forest(experiment: Experiment, store: Store, name: str, candidates: Sequence[ForestSettings]) -> forest_search.Outcome:
+def search_forest(
+    experiment: Experiment, store: Store, name: str, candidates: Sequence[ForestSettings]
+) -> forest_search.Outcome:
     """Cross-validate ``candidates`` on the training rows, and report their scores under ``name``."""
     outcome = forest_search.cross_validate(experiment.training, candidates)
     store.report(name, outcome.scores)
     return outcome
 
 
-def tune_forest(experiment: Experiment, store: Store, candidates: Sequence[ForestSettings] | None = None) -> ForestSettings:
+def tune_forest(experiment: Experiment, store: Store) -> ForestSettings:
     """Search widely at random, then search a narrow grid around the winner; return the best of that."""
-    wide = search_forest(experiment, store, "forest_random_search", candidates or forest_search.random_candidates())
+    wide = search_forest(experiment, store, "forest_random_search", forest_search.random_candidates())
     return search_forest(experiment, store, "forest_grid_search", forest_search.narrow_grid(wide.best)).best
 
 
@@ -119,8 +125,8 @@ def train_and_evaluate(
         log.info("the searches favour %s and %s", tune_forest(experiment, store), tune_knn(experiment, store))
     scaled = materialize(scaled_per_split(with_split(model_rows)))
     predicted = materialize(GoalModels.fit(training_part(scaled), settings).predict(scaled))
-    results = held_out_part(predicted).select("row_id", "match_id", "team", *FEATURES, "goal_pred", LABEL, "knn_goal_pred")
-    return Evaluation(store.keep("test_results", results), store.report("model_errors", metrics.errors(predicted, PREDICTIONS)))
+    results = store.keep("test_results", held_out_part(predicted).select(*_TEST_RESULTS))
+    return Evaluation(results, store.report("model_errors", metrics.errors(predicted, PREDICTIONS)))
 
 
 def compare_models(experiment: Experiment, settings: ForestSettings = ForestSettings()) -> DataFrame:

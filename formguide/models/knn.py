@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formguide.models.metrics import with_best
+from formguide.models.metrics import accuracy, mean_squared_error, with_best
 from formguide.models.rows import feature_vector
 from formguide.models.splits import with_folds
 from formguide.operators.distances import Search
@@ -68,6 +68,16 @@ class KnnClassifier:
         )
 
 
+def calibration(predicted: DataFrame) -> DataFrame:
+    """Predictions grouped by their winning votes: the share of the vote beside how often they are right."""
+    return predicted.groupBy("votes").agg(
+        F.count("*").alias("n"),
+        F.avg(F.try_divide("votes", F.size("neighbour_labels"))).alias("vote_share"),
+        accuracy("knn_goal_pred").alias("accuracy"),
+        mean_squared_error("knn_goal_pred").alias("mse"),
+    )
+
+
 def search_settings(
     rows: DataFrame,
     max_k: int = SEARCH_MAX_K,

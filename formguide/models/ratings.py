@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formguide.functions.numbers import is_finite
+from formguide.functions.odds import outcome_chances
 from formguide.operators.joins import lookup
 from formguide.sources.scratch import materialize
 
@@ -23,12 +24,38 @@ _MEMORY = 10
 
 @dataclass(frozen=True)
 class Ratings:
-    """One row per team, and how the fit went."""
+    """One row per team, the mean goals of 'home' and of 'away' sides, and how the fit went."""
 
     teams: DataFrame
+    base: dict[str, float]
     iterations: int
     converged: bool
 
+    def odds(self, matches: DataFrame) -> DataFrame:
+        """Add each side's expected goals, the chance of each outcome and the likeliest score.
+
+        A home_team or away_team without a rating counts as average, and its match as not ``rated``.
+        """
+        rows = matches
+        for side in self.base:
+            rating = F.struct("attack", "defence").alias(side)
+            rows = lookup(rows, self.teams.select(F.col("team").alias(f"{side}_team"), rating), [f"{side}_team"])
+        for side, other in (("home", "away"), ("away", "home")):
+            strength = F.expr(f"coalesce({side}.attack, 1) * coalesce({other}.defence, 1)")
+            rows = rows.withColumn(f"{side}_xg", self.base[side] * strength)
+        win, draw = F.col("chances.win"), F.col("chances.draw")
+        return rows.withColumn("chances", outcome_chances(F.col("home_xg"), F.col("away_xg"))).select(
+            *matches.columns,
+            (F.isnotnull("home") & F.isnotnull("away")).alias("rated"),
+            "home_xg",
+            "away_xg",
+            win.alias("home_chance"),
+            draw.alias("draw_chance"),
+            (1 - win - draw).alias("away_chance"),
+            # A Poisson count is likeliest to be its mean, rounded down.
+            F.concat_ws("-", F.floor("home_xg"), F.floor("away_xg")).alias("likeliest_score"),
+        )
+
 
 def _meetings(totals: DataFrame) -> DataFrame:
     """Matches and goals per home and away team, over matches with one sound total for either side."""
@@ -51,10 +78,13 @@ def _meetings(totals: DataFrame) -> DataFrame:
     )
 
 
-def _links(meetings: DataFrame) -> DataFrame:
+def _mean_goals(meetings: DataFrame) -> dict[str, float]:
+    means = (f"coalesce(sum({side}_goals) / sum(matches), 0) AS {side}" for side in ("home", "away"))
+    return meetings.selectExpr(*means).first().asDict()
+
+
+def _links(meetings: DataFrame, base: dict[str, float]) -> DataFrame:
     """Per team and opponent: matches, goals either way, and the goals two average teams would give."""
-    means = meetings.agg(*(F.sum(name) / F.sum("matches") for name in ("home_goals", "away_goals"))).first()
-    base = dict(zip(("home", "away"), means, strict=True))
 
     def seen_by(own: str, other: str) -> DataFrame:
         return meetings.select(
@@ -63,8 +93,8 @@ def _links(meetings: DataFrame) -> DataFrame:
             "matches",
             F.col(f"{own}_goals").alias("scored"),
             F.col(f"{other}_goals").alias("conceded"),
-            (F.col("matches") * (base[own] or 0.0)).alias("base_scored"),
-            (F.col("matches") * (base[other] or 0.0)).alias("base_conceded"),
+            (F.col("matches") * base[own]).alias("base_scored"),
+            (F.col("matches") * base[other]).alias("base_conceded"),
         )
 
     both = seen_by("home", "away").union(seen_by("away", "home"))
@@ -91,7 +121,8 @@ def _sweep(links: DataFrame, guess: DataFrame) -> DataFrame:
 def _blend(products: np.ndarray) -> np.ndarray:
     """The weights, adding up to 1, under which moves with these inner products cancel out best."""
     lengths = np.sqrt(np.diag(products))
-    weights = np.linalg.solve(products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths)), 1 / lengths) / lengths
+    cosines = products / np.outer(lengths, lengths)
+    weights = np.linalg.solve(cosines + 1e-12 * np.eye(len(lengths)), 1 / lengths) / lengths
     return weights / weights.sum()
 
 
@@ -102,7 +133,9 @@ def rate_teams(totals: DataFrame, tolerance: float = 1e-8, max_iterations: int =
     Starting each from a blend of the last results (Anderson acceleration) needs a fifth as many.
     Ratings stay in tables throughout; only the inner products of the moves are collected.
     """
-    links = materialize(_links(materialize(_meetings(totals))))
+    meetings = materialize(_meetings(totals))
+    base = _mean_goals(meetings)
+    links = materialize(_links(meetings, base))
     records = links.groupBy("team").agg(*(F.sum(name).alias(name) for name in ("matches", "scored", "conceded")))
     nothing = F.array().cast("array<double>")
     guess = records.select("team", F.lit(1.0).alias("rating"), nothing.alias("results"), nothing.alias("moves"))
@@ -124,4 +157,4 @@ def rate_teams(totals: DataFrame, tolerance: float = 1e-8, max_iterations: int =
         guess = history.withColumn("rating", F.exp(F.expr(blended)))
     attacks = _best_response(links, guess, "scored").withColumnRenamed("rating", "attack")
     teams = records.join(attacks, "team").join(guess.selectExpr("team", "rating AS defence"), "team")
-    return Ratings(teams, iterations, converged)
+    return Ratings(materialize(teams), base, iterations, converged)

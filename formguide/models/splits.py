@@ -34,7 +34,11 @@ def _nth_smallest(tickets: DataFrame, nth: int, sort_rows: int) -> tuple[str, in
 
 
 def with_split(
-    rows: DataFrame, key: str = "row_id", test_percent: int = TEST_PERCENT, seed: int = SEED, sort_rows: int = _SORT_ROWS
+    rows: DataFrame,
+    key: str = "row_id",
+    test_percent: int = TEST_PERCENT,
+    seed: int = SEED,
+    sort_rows: int = _SORT_ROWS,
 ) -> DataFrame:
     """Add ``split``: 'test' for exactly ``test_percent`` of the rows, rounded up, else 'train'.
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -23,6 +23,8 @@ MAX_CELLS = 32_768
 
 _SAMPLE_PER_CELL = 50
 _TILE_ROWS = 256
+# One task compares one shard of a cell's examples with one party of its visitors.
+_PART = ("cell", "shard", "party")
 _VISITS = ArrayType(schema(cell=BIGINT, remoteness=DOUBLE))
 _CANDIDATES = schema(row_id=BIGINT, remoteness=DOUBLE, distance=DOUBLE, neighbour_id=BIGINT, label=DOUBLE)
 
@@ -82,7 +84,8 @@ class Cells:
             return visitors.select(columns).append_column("radius", pa.array(radius))
 
         one_shard = F.pmod(F.hash("row_id", "cell"), F.col("shards"))
-        return self._visit(housed.withColumn("cell", F.col("home")), one_shard, measure, schema(housed.schema, radius=DOUBLE))
+        at_home = housed.withColumn("cell", F.col("home"))
+        return self._visit(at_home, one_shard, measure, schema(housed.schema, radius=DOUBLE))
 
     def candidates(self, queries: DataFrame, reach: float) -> DataFrame:
         """The examples within each query's radius, at most k from any shard, with their cell's remoteness.
@@ -143,11 +146,11 @@ class Cells:
             .withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
         )
         tasks = max(sum(shards * parties for _, shards, parties in parts), 1)
-        sides = (
-            side.drop("shards", "parties").repartition(tasks, "cell", "shard", "party").groupBy("cell", "shard", "party")
-            for side in (visitors, examples)
-        )
-        return next(sides).cogroup(next(sides)).applyInArrow(compare, result)
+
+        def in_parts(side: DataFrame) -> GroupedData:
+            return side.drop("shards", "parties").repartition(tasks, *_PART).groupBy(*_PART)
+
+        return in_parts(visitors).cogroup(in_parts(examples)).applyInArrow(compare, result)
 
 
 ship_with_tasks(__name__)

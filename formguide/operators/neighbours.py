@@ -77,12 +77,14 @@ class NeighbourIndex:
             for batch in batches:
                 query, found = nearest_rows(batch, examples.value, search)
                 neighbours = pa.StructArray.from_arrays(list(found.values()), list(found))
-                yield batch.append_column("neighbours", group_into_lists(neighbours, np.bincount(query, None, len(batch))))
+                lengths = np.bincount(query, minlength=len(batch))
+                yield batch.append_column("neighbours", group_into_lists(neighbours, lengths))
 
         # A search costs far more per row than a scan does, so the scan's partitions are too coarse.
         cores = queries.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, ceil(queries.count() / self.sizes.task_rows))
-        return queries.repartition(tasks, "row_id").mapInArrow(add_neighbours, schema(queries.schema, neighbours=NEIGHBOURS))
+        result = schema(queries.schema, neighbours=NEIGHBOURS)
+        return queries.repartition(tasks, "row_id").mapInArrow(add_neighbours, result)
 
     def _by_cells(self, queries: DataFrame, recall: float) -> DataFrame:
         bounded = materialize(self._cells.with_radius(queries.select("row_id", *self._identity)))

@@ -118,4 +118,5 @@ def greatest_per_key(
     """
     others = [name for name in rows.columns if name not in keys and name not in order]
     greatest = F.max_by(F.struct(*order, *others), F.struct(*order)) if others else F.max(F.struct(*order))
-    return rows.groupBy(*keys).agg(greatest.alias("_greatest"), *aggregates).select("*", "_greatest.*").drop("_greatest")
+    groups = rows.groupBy(*keys).agg(greatest.alias("_greatest"), *aggregates)
+    return groups.select("*", "_greatest.*").drop("_greatest")

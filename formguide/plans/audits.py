@@ -1,14 +1,15 @@
 """Checks on the stored history, for faults that would distort features or labels unnoticed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formguide.functions.numbers import total, whole_total
 from formguide.functions.text import folded_name
 from formguide.operators.joins import lookup
 from formguide.plans import match_pages, pages
+from formguide.plans.form import league_days
 from formguide.plans.totals import TOTAL_KEY, sums_per_side
-from formguide.schemas import MEASURES, PLAYER_HISTORY
+from formguide.schemas import LEAGUE_VALUES, MEASURES, PLAYER_HISTORY
 from formguide.sources.scratch import materialize
 
 SEASON_START_MONTH = 8
@@ -119,6 +120,40 @@ def label_mismatches(match_history: DataFrame, table_history: DataFrame) -> Data
     )
 
 
+def mirror_mismatches(match_history: DataFrame, table_history: DataFrame) -> DataFrame:
+    """Matches whose two league rows contradict each other in their result or their pressing figures.
+
+    One side's win is the other's loss, and its pressing is what the other was subjected to. A breach
+    shows figures that were filed under the wrong team or date. Missing values contradict nothing.
+    """
+    sides = match_history.select(*TOTAL_KEY).where(F.col("h_a").isNotNull()).distinct()
+    sides = lookup(sides, league_days(table_history, ["team"]), ["team", "match_date"])
+    matches = sides.groupBy("match_id", "match_date").agg(
+        F.count("*").alias("sides"),
+        *(
+            F.max(F.when(F.col("h_a") == side[0], F.struct("team", *LEAGUE_VALUES))).alias(side)
+            for side in ("home", "away")
+        ),
+    )
+
+    def breached(*pairs: tuple[str, str]) -> Column:
+        tests = (f"home.{one} != away.{other} OR home.{other} != away.{one}" for one, other in pairs)
+        return F.expr(f"({' OR '.join(tests)}) IS TRUE")
+
+    return (
+        matches.where("sides = 2")
+        .select(
+            "match_id",
+            "match_date",
+            F.col("home.team").alias("home_team"),
+            F.col("away.team").alias("away_team"),
+            breached(("wins", "loses"), ("draws", "draws")).alias("results_differ"),
+            breached(("ppda_att", "ppda_allowed_att"), ("ppda_def", "ppda_allowed_def")).alias("pressing_differs"),
+        )
+        .where("results_differ OR pressing_differs")
+    )
+
+
 def player_reconciliation(player_history: DataFrame, match_history: DataFrame) -> DataFrame:
     """Each player's published games and goals per season beside those found in the rosters."""
     listed = (

@@ -95,10 +95,15 @@ def current_form(match_history: DataFrame, table_history: DataFrame) -> DataFram
     return totals.groupBy("team").agg(F.count("*").alias("matches")).join(form, "team")
 
 
+def standing_announcements(announcements: DataFrame) -> DataFrame:
+    """One announcement per match. A postponed match is announced again, so its latest kickoff stands."""
+    latest = greatest_per_key(announcements, ["match_id"], ["kickoff", "home_team", "away_team", "league"])
+    return latest.select(*announcements.columns)
+
+
 def upcoming_features(announcements: DataFrame, team_form: DataFrame) -> DataFrame:
-    """The model features of both sides of each announced match. Its latest kickoff stands."""
-    matches = greatest_per_key(announcements, ["match_id"], ["kickoff", "home_team", "away_team", "league"])
-    sides = matches.selectExpr(
+    """The model features of both sides of each announced match."""
+    sides = standing_announcements(announcements).selectExpr(
         "match_id",
         "league",
         "kickoff",

@@ -6,7 +6,7 @@ All functions take rows without missing values and profile every column they are
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -21,6 +21,8 @@ CURVE_POINTS = 200
 CURVE_MARGIN = 3
 SMALLEST_DENSITY = 1e-200
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
+# Drift is measured in bins one deviation wide: this many on either side of the mean, the outer ones open.
+DRIFT_BINS = 3
 
 # Beyond this many bandwidths the Gaussian kernel is exactly 0 in double precision.
 _KERNEL_REACH = 39
@@ -35,9 +37,10 @@ def numeric_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*(field.name for field in rows.schema if isinstance(field.dataType, NumericType)))
 
 
-def _values(rows: DataFrame) -> DataFrame:
-    doubles = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in rows.columns))
-    return doubles.unpivot([], None, "column_name", "value")
+def _values(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row of column_name and value for each cell, beside its row's columns in ``keep``."""
+    doubles = (f"double(`{name}`) AS `{name}`" for name in rows.columns if name not in keep)
+    return rows.selectExpr(*keep, *doubles).unpivot(list(keep), None, "column_name", "value")
 
 
 def _value_counts(rows: DataFrame) -> DataFrame:
@@ -187,8 +190,7 @@ def rough_quantiles(rows: DataFrame, percents: Sequence[int] = PERCENTS, rank_er
 
 def moments(rows: DataFrame, target: str) -> DataFrame:
     """Each column's range, mean, deviation and shape, and its correlation with column ``target``."""
-    doubles = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in rows.columns), f"`{target}` AS _target")
-    values = doubles.unpivot("_target", None, "column_name", "value")
+    values = _values(rows.withColumn("_target", F.col(target)), "_target")
     minima = values.groupBy("column_name").agg(F.min("value").alias("minimum"))
     # Measured from the minimum, large values with a small spread, such as ids, keep their precision.
     offset = F.col("value") - F.col("minimum")
@@ -213,3 +215,32 @@ def moments(rows: DataFrame, target: str) -> DataFrame:
     )
     names = small_table(rows.sparkSession, zip(rows.columns), schema(column_name=STRING))
     return names.join(figures, "column_name", "left").fillna({"n": 0})
+
+
+def drift(rows: DataFrame, period: str) -> DataFrame:
+    """How far each column that is not constant strays in each ``period`` from its overall distribution.
+
+    ``mean_shift`` is in overall deviations. ``displaced_share`` is the share of the period's rows
+    that would have to change bins for its histogram to match the overall one.
+    """
+    values = _values(rows, period)
+    overall = values.groupBy("column_name").agg(F.avg("value").alias("centre"), F.stddev_pop("value").alias("spread"))
+    z = (F.col("value") - F.col("centre")) / F.col("spread")
+    bin_of_value = F.least(F.greatest(F.floor(z + 1e-9), F.lit(-DRIFT_BINS)), F.lit(DRIFT_BINS - 1))
+
+    def size_of(*keys: str) -> Column:
+        return F.sum("n").over(Window.partitionBy("column_name", *keys))
+
+    return (
+        _with_summary(values, overall.where(F.col("spread") > 0))
+        .groupBy("column_name", period, bin_of_value.alias("bin"))
+        .agg(F.count("*").alias("n"), F.sum("value").alias("value"), F.sum(z).alias("z"))
+        .withColumn("surplus", F.col("n") / size_of(period) - size_of("bin") / size_of())
+        .groupBy("column_name", period)
+        .agg(
+            F.sum("n").alias("n"),
+            (F.sum("value") / F.sum("n")).alias("mean"),
+            (F.sum("z") / F.sum("n")).alias("mean_shift"),
+            F.sum(F.greatest("surplus", F.lit(0.0))).alias("displaced_share"),
+        )
+    )

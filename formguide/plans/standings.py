@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formguide.functions.numbers import total, whole_total
+from formguide.functions.odds import outcome_chances
+from formguide.operators.filters import where_computed
 from formguide.operators.ordering import placed
 from formguide.schemas import PLAYER_HISTORY, TABLE_HISTORY
 
@@ -12,6 +15,10 @@ POINTS_PER_WIN = 3
 _COMPETITION = ("league", "season")
 
 
+def _once_each(rows: DataFrame, table: StructType, key: str) -> DataFrame:
+    return rows.select(*table.names).where(F.col(key).isNotNull()).distinct()
+
+
 def league_tables(table_history: DataFrame) -> DataFrame:
     """One row per club and league season, placed by points, goal difference and goals scored."""
     counts = ("wins", "draws", "loses", "scored", "missed")
@@ -20,9 +27,7 @@ def league_tables(table_history: DataFrame) -> DataFrame:
         F.expr("sum(ppda_def) FILTER (WHERE ppda_att IS NOT NULL)"),
     )
     clubs = (
-        table_history.select(*TABLE_HISTORY.names)
-        .where(F.col("team_id").isNotNull())
-        .distinct()
+        _once_each(table_history, TABLE_HISTORY, "team_id")
         .groupBy(*_COMPETITION, "team_id")
         .agg(
             F.min("team").alias("team"),
@@ -38,12 +43,35 @@ def league_tables(table_history: DataFrame) -> DataFrame:
     return placed(clubs, _COMPETITION, ["points", "difference", "scored"], "place").drop("difference")
 
 
+def deserved_points(table_history: DataFrame) -> DataFrame:
+    """Each club's points per league season beside those that its expected goals were worth.
+
+    Only matches with a result and plausible expected goals count, so that the two compare.
+    """
+    points = POINTS_PER_WIN * F.col("wins") + F.col("draws")
+    worth = POINTS_PER_WIN * F.col("chances.win") + F.col("chances.draw")
+    matches = (
+        _once_each(table_history, TABLE_HISTORY, "team_id")
+        .where(points.isNotNull())
+        .withColumn("chances", outcome_chances(F.col("xg"), F.col("xga")))
+    )
+    return (
+        where_computed(matches, F.isnotnull("chances"))
+        .groupBy(*_COMPETITION, "team_id")
+        .agg(
+            F.min("team").alias("team"),
+            F.count("*").alias("matches"),
+            F.sum(points).alias("points"),
+            F.sum(worth).alias("expected_points"),
+        )
+        .withColumn("luck", F.col("points") - F.col("expected_points"))
+    )
+
+
 def best_scorers(player_history: DataFrame, places: int = 10) -> DataFrame:
     """The scorers in the first ``places`` places of each league season; ties can add rows."""
     scorers = (
-        player_history.select(*PLAYER_HISTORY.names)
-        .where(F.col("player_id").isNotNull())
-        .distinct()
+        _once_each(player_history, PLAYER_HISTORY, "player_id")
         .groupBy(*_COMPETITION, "player_id")
         .agg(
             F.min("player").alias("player"),

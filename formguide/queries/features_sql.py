@@ -19,7 +19,7 @@ def _totals(rosters: str = "match_history") -> str:
     """
 
 
-def _league_days(league_rows: str, keys: str) -> str:
+def league_days(league_rows: str, keys: str) -> str:
     return f"""
     SELECT {keys}, match_date, count(*) AS variants, {each("if(count(*) = 1, min({0}), NULL) AS {0}", LEAGUE_VALUES)}
     FROM (SELECT DISTINCT {keys}, kickoff::DATE AS match_date, {each("{0}", LEAGUE_VALUES)} FROM {league_rows})
@@ -52,7 +52,7 @@ def _steps(league: str | None = DEFAULT_LEAGUE, rosters: str = "match_history",
         UNION ALL SELECT league, match_id, match_date, other, anchor FROM pairs
     ), played AS MATERIALIZED (
         FROM ({_totals("rosters")}) JOIN league_teams USING (team)
-        LEFT JOIN ({_league_days("league_rows", "league, team")}) USING (league, team, match_date)
+        LEFT JOIN ({league_days("league_rows", "league, team")}) USING (league, team, match_date)
     ), form AS (
         SELECT now.league, now.team, now.match_rank, now.match_id, now.match_date AS played_on, now.h_a, now.goals,
                {_form_from("slot.match_rank - now.match_rank")}
@@ -146,7 +146,7 @@ FROM differing
 
 CURRENT_TEAM_FORM = f"""
 SELECT team, count(*) AS matches, max(match_date) AS last_match_date, {_form_from("match_rank")}
-FROM (FROM ({TEAM_MATCH_TOTALS}) LEFT JOIN ({_league_days("table_history", "team")}) USING (team, match_date)) AS slot
+FROM (FROM ({TEAM_MATCH_TOTALS}) LEFT JOIN ({league_days("table_history", "team")}) USING (team, match_date)) AS slot
 GROUP BY team
 """
 

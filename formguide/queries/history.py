@@ -28,6 +28,11 @@ def label_score_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.label_mismatches(*read_tables(spark, data_dir, "match_history", "table_history"))
 
 
+def league_mirror_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches whose home and away league rows contradict each other, and so feed wrong form."""
+    return audits.mirror_mismatches(*read_tables(spark, data_dir, "match_history", "table_history"))
+
+
 def player_season_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published season totals against stored roster entries, to find missing or doubled matches."""
     return audits.player_reconciliation(*read_tables(spark, data_dir, "player_history", "match_history"))
@@ -43,6 +48,11 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.league_tables(read_table(spark, data_dir, "table_history"))
 
 
+def expected_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many points each club's chances were worth per season, and how lucky it was."""
+    return standings.deserved_points(read_table(spark, data_dir, "table_history"))
+
+
 def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best scorers of each league season, and all who tie with them."""
     return standings.best_scorers(read_table(spark, data_dir, "player_history"))
@@ -50,4 +60,10 @@ def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's attack and defence, allowing for its opponents and for home advantage."""
-    return forecast.rate_teams(Store.scratch(spark).start_from(data_dir, "match_history"))
+    return forecast.rate_teams(Store.scratch(spark).start_from(data_dir, "match_history")).teams
+
+
+def upcoming_match_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of a home win, a draw and an away win in every match still to be played."""
+    store = Store.scratch(spark).start_from(data_dir, "match_history")
+    return forecast.publish_odds(read_table(spark, data_dir, "upcoming_fixtures"), store)

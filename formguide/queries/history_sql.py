@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries on the stored history."""
 
-from formguide.queries.features_sql import TEAM_MATCH_TOTALS, each
+from formguide.queries.features_sql import TEAM_MATCH_TOTALS, each, league_days
 from formguide.queries.pages_sql import total
 from formguide.schemas import MEASURES
 
@@ -58,6 +58,19 @@ WITH official AS (
 SELECT *, goals + opponent_own_goals = scored AS explained FROM differing
 """
 
+LEAGUE_MIRROR_MISMATCHES = f"""
+WITH sides AS (
+    FROM ({TEAM_MATCH_TOTALS}) LEFT JOIN ({league_days("table_history", "team")}) USING (team, match_date)
+    QUALIFY count(*) OVER (PARTITION BY match_id, match_date) = 2
+)
+SELECT match_id, match_date, home.team AS home_team, away.team AS away_team,
+       (home.wins <> away.loses OR home.loses <> away.wins OR home.draws <> away.draws) IS TRUE AS results_differ,
+       (home.ppda_att <> away.ppda_allowed_att OR home.ppda_allowed_att <> away.ppda_att
+        OR home.ppda_def <> away.ppda_allowed_def OR home.ppda_allowed_def <> away.ppda_def) IS TRUE AS pressing_differs
+FROM (FROM sides WHERE h_a = 'h') AS home JOIN (FROM sides WHERE h_a = 'a') AS away USING (match_id, match_date)
+WHERE results_differ OR pressing_differs
+"""
+
 PLAYER_SEASON_RECONCILIATION = f"""
 WITH listed AS (
     SELECT player_id, season,
@@ -89,6 +102,20 @@ SELECT *, rank() OVER (PARTITION BY league, season ORDER BY points DESC, scored
 FROM clubs
 """
 
+EXPECTED_POINTS = """
+WITH matches AS (
+    SELECT *, 3 * wins + draws AS won,
+           list_transform(range(61), lambda goals: exp(-xg) * pow(xg, goals) / gamma(goals + 1)) AS own,
+           list_transform(range(61), lambda goals: exp(-xga) * pow(xga, goals) / gamma(goals + 1)) AS other
+    FROM (SELECT DISTINCT * FROM table_history)
+    WHERE team_id IS NOT NULL AND won IS NOT NULL AND xg BETWEEN 0 AND 100 AND xga BETWEEN 0 AND 100
+)
+SELECT league, season, team_id, min(team) AS team, count(*) AS matches, sum(won)::BIGINT AS points,
+       sum(list_sum(list_transform(own, lambda chance, i: chance * (3 * list_sum(other[:i]) - 2 * other[i]))))
+       AS expected_points, points - expected_points AS luck
+FROM matches GROUP BY league, season, team_id
+"""
+
 TOP_SCORERS = f"""
 WITH players AS (
     SELECT league, season, player_id, min(player) AS player,

@@ -64,7 +64,8 @@ def goal_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_goal_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All model rows with the prediction of a forest that was trained, saved and loaded again."""
     experiment = _experiment(spark, data_dir)
-    forest = saved.load_forest_model(spark, modelling.train_forest(experiment, Store.scratch(spark))).model
+    _, path = modelling.train_forest(experiment, Store.scratch(spark))
+    forest = saved.load_forest_model(spark, path).model
     return forest.predict(experiment.rows).select("row_id", "split", LABEL, "goal_pred")
 
 
@@ -93,9 +94,8 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_tuned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out rows predicted by the forest that wins a random search and a grid around it."""
     experiment, store = _experiment(spark, data_dir), Store.scratch(spark)
-    path = modelling.train_forest(experiment, store, modelling.tune_forest(experiment, store))
-    forest = saved.load_forest_model(spark, path).model
-    chosen = (F.lit(getattr(forest.settings, one.name)).cast(one.dataType).alias(one.name) for one in forest_search.SETTINGS)
+    forest, _ = modelling.train_forest(experiment, store, modelling.tune_forest(experiment, store))
+    chosen = (F.lit(getattr(forest.settings, name)).alias(name) for name in forest_search.SETTINGS.names)
     return forest.predict(experiment.held_out).select("row_id", *chosen, LABEL, "goal_pred")
 
 
@@ -124,6 +124,12 @@ def knn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(KnnClassifier(experiment.training).predict(experiment.held_out), "knn_goal_pred")
 
 
+def knn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether held-out predictions with more votes are right more often, so votes can serve as confidence."""
+    experiment = _experiment(spark, data_dir)
+    return knn.calibration(KnnClassifier(experiment.training).predict(experiment.held_out))
+
+
 def knn_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation scores of every neighbour count and distance, on all model rows, unscaled."""
     return knn.search_settings(_model_rows(spark, data_dir))

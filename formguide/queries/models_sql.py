@@ -69,6 +69,14 @@ FROM ({predictions(STANDARDIZE_FEATURES, "split = 'test'")})
 GROUP BY goals, knn_goal_pred
 """
 
+KNN_CALIBRATION = f"""
+SELECT votes, count(*) AS n,
+       votes / (SELECT least(count(*), 26) FROM ({STANDARDIZE_FEATURES}) WHERE split = 'train') AS vote_share,
+       avg((knn_goal_pred = goals)::INT) AS accuracy, avg(pow(knn_goal_pred - goals, 2)) AS mse
+FROM ({predictions(STANDARDIZE_FEATURES, "split = 'test'")})
+GROUP BY votes
+"""
+
 KNN_PARAMETER_SEARCH = _search(PREPARE_MODEL_ROWS)
 
 _WITH_BEST_SETTING = f"""

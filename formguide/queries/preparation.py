@@ -56,6 +56,11 @@ def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.moments(_numeric(spark, data_dir), LABEL)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feature and the label move from year to year, which tells whether old rows still teach."""
+    return profiles.drift(_model_rows(spark, data_dir).select("year", *FEATURES, LABEL), "year")
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model row as a training or a test row."""
     return with_split(_model_rows(spark, data_dir)).select("row_id", "match_id", "team", LABEL, "split")
@@ -77,5 +82,6 @@ def standardize_each_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation folds with an even mix of labels: over all rows for neighbours, training rows for the forest."""
     split = with_split(_model_rows(spark, data_dir)).select("row_id", LABEL, "split")
-    folded = with_folds(with_folds(split, knn.SEARCH_FOLDS, "knn_fold"), forest_search.FOLDS, "forest_fold", ["split", LABEL])
+    folded = with_folds(split, knn.SEARCH_FOLDS, "knn_fold")
+    folded = with_folds(folded, forest_search.FOLDS, "forest_fold", ["split", LABEL])
     return folded.withColumn("forest_fold", F.when(F.col("split") == "train", F.col("forest_fold")))

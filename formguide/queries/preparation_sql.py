@@ -52,7 +52,7 @@ GROUP BY column_name
 """
 
 _VALUES = f"""
-SELECT unnest({list(_NUMERIC)}) AS column_name, unnest([{each("{0}::DOUBLE", _NUMERIC)}]) AS v, goals
+SELECT unnest({list(_NUMERIC)}) AS column_name, unnest([{each("{0}::DOUBLE", _NUMERIC)}]) AS v, goals, year
 FROM ({PREPARE_MODEL_ROWS})
 """
 
@@ -104,6 +104,21 @@ SELECT * REPLACE ({each("if(abs({0}) <= 1e-9, 0, {0}) AS {0}", ["skewness", "exc
 FROM figures
 """
 
+FEATURE_DRIFT = f"""
+WITH cells AS (
+    SELECT *, (v - avg(v) OVER own) / stddev_pop(v) OVER own AS z, least(greatest(floor(z + 1e-9), -3), 2) AS bin
+    FROM ({_VALUES}) WHERE column_name NOT IN ('match_id', 'match_rank')
+    WINDOW own AS (PARTITION BY column_name) QUALIFY min(v) OVER own < max(v) OVER own
+), shares AS (
+    SELECT *, count(*) OVER (PARTITION BY column_name, bin) / count(*) OVER (PARTITION BY column_name) AS usual,
+           count(*) OVER (PARTITION BY column_name, year, bin) / count(*) OVER (PARTITION BY column_name, year) AS seen
+    FROM cells
+)
+SELECT column_name, year, count(*) AS n, avg(v) AS mean, avg(z) AS mean_shift,
+       avg(greatest(1 - usual / seen, 0)) AS displaced_share
+FROM shares GROUP BY column_name, year
+"""
+
 SPLIT_ROWS = with_split(PREPARE_MODEL_ROWS)
 _SCALED_COLUMNS = f"row_id, split, {each('{0}', FEATURES)}, goals"
 

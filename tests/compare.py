@@ -1,14 +1,12 @@
 """Comparing Spark results with each other and with DuckDB, whatever their row order."""
 
-import inspect
 import math
 from importlib import import_module
 from pathlib import Path
-from pkgutil import iter_modules
 
 import duckdb
 
-from formguide import queries
+from formguide.queries.catalog import QUERIES
 from formguide.schemas import INPUT_TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -16,14 +14,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 def stated_queries():
     """Each ready-made query that has SQL beside it, with that SQL."""
-    stated = {}
-    for module in iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql"):
-            statements = import_module(module.name)
-            for name, query in inspect.getmembers(import_module(module.name.removesuffix("_sql")), inspect.isfunction):
-                if not name.startswith("_") and hasattr(statements, name.upper()):
-                    stated[query] = getattr(statements, name.upper())
-    return stated
+    modules = {query: vars(import_module(f"{query.__module__}_sql")) for query in QUERIES.values()}
+    return {query: sql for query, names in modules.items() if (sql := names.get(query.__name__.upper()))}
 
 
 def duck(data_dir):

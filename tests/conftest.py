@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from formguide.sources.store import Store
+from tests.odd_tables import odd_records, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
@@ -25,28 +27,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def settings(spark):
-    """Changes session settings for the length of one test."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
-
-
-@pytest.fixture
-def spread_out(settings):
-    """Makes small rows run like large ones: over many partitions, and with no automatic broadcasts."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.fixture(scope="session")
+def spread_out(spark):
+    """A session in which small rows run like large ones: in many partitions, with no automatic broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    return session
 
 
 @pytest.fixture
@@ -62,3 +51,8 @@ def small_tables():
 @pytest.fixture(scope="session")
 def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_records())

@@ -1,13 +1,33 @@
-"""Every query that SQL can state gives the same rows as DuckDB."""
+"""Every query that SQL can state gives the same columns and rows as DuckDB."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from formguide.schemas import INPUT_TABLES
 from tests.compare import assert_matches_sql, stated_queries
+from tests.odd_tables import write_tables
 
 STATED = stated_queries()
-every_stated_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
 
-@every_stated_query
-def test_on_the_sample_tables(spark, medium_tables, query):
-    assert_matches_sql(query(spark, medium_tables), STATED[query], medium_tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, spread_out, medium_tables, odd_tables, tmp_path_factory):
+    """The selected comparisons, started a few at a time because each keeps only a core or two busy."""
+    no_rows = write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_TABLES, []), files=1)
+    inputs = {"sample": (spark, medium_tables), "odd": (spread_out, odd_tables), "empty": (spark, no_rows)}
+
+    def compare(query, tables):
+        session, data_dir = inputs[tables]
+        assert_matches_sql(query(session, data_dir), STATED[query], data_dir)
+
+    pool = ThreadPoolExecutor(4)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_agrees_with_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
