@@ -126,12 +126,14 @@ GROUP BY ALL
 
 _AFTER_INGEST = _steps(rosters=f"({MATCH_HISTORY_AFTER_INGEST})", results=f"({TABLE_HISTORY_AFTER_INGEST})")
 
+TRAINING_DATA_AFTER_INGEST = f"SELECT * EXCLUDE (league) FROM ({_AFTER_INGEST} {_training_rows()})"
+
 UPDATE_TRAINING_DATA = f"""
 WITH versions AS (
     SELECT *, (match_date, h_a, {each("round({0}, 8)", [*LAGS, *RATES, "goals"])}, {each("{0}, {0}_opp", PRESSING)})
               AS content
     FROM (SELECT *, false AS is_new FROM ({BUILD_TRAINING_DATA})
-          UNION ALL BY NAME SELECT *, true AS is_new FROM ({_AFTER_INGEST} {_training_rows()}))
+          UNION ALL BY NAME SELECT *, true AS is_new FROM ({TRAINING_DATA_AFTER_INGEST}))
 ), differing AS (
     SELECT match_id, team, opponent,
            count(*) FILTER (NOT is_new) AS rows_before, count(*) FILTER (is_new) AS rows_after

@@ -1,7 +1,17 @@
 """DuckDB SQL for the nearest-neighbour queries. It measures every distance, so it suits small tables only."""
 
-from formguide.queries.features_sql import each
-from formguide.queries.preparation_sql import PREPARE_MODEL_ROWS, STANDARDIZE_FEATURES, fold, scaled, with_split
+from formguide.queries.features_sql import TRAINING_DATA_AFTER_INGEST, UPCOMING_FIXTURE_FEATURES, each
+from formguide.queries.pages_sql import MATCH_HISTORY_AFTER_INGEST
+from formguide.queries.preparation_sql import (
+    ENCODED_FEATURES,
+    PREPARE_MODEL_ROWS,
+    STANDARDIZE_EACH_SPLIT,
+    STANDARDIZE_FEATURES,
+    fold,
+    missing,
+    scaled,
+    with_split,
+)
 from formguide.schemas import FEATURES
 
 _EUCLIDEAN = f"sqrt({each('(asking.{0} - example.{0}) * (asking.{0} - example.{0})', FEATURES, ' + ')})"
@@ -118,3 +128,40 @@ SELECT match_id, home.team AS home_team, away.team AS away_team, home.goals AS h
        ['away', 'draw', 'home'][2 + sign(home_pred - away_pred)] AS outcome_pred
 FROM (FROM sides WHERE h_a = 1) AS home JOIN (FROM sides WHERE h_a = 0) AS away USING (match_id)
 """
+
+# The remaining statements cover queries that also run a forest, without the forest's columns.
+
+_EACH_SPLIT_PREDICTIONS = predictions(STANDARDIZE_EACH_SPLIT)
+
+KNN_TEST_RESULTS = f"""
+SELECT row_id, match_id, team, {each("{0}", FEATURES)}, goals, knn_goal_pred
+FROM ({STANDARDIZE_EACH_SPLIT}) JOIN ({_EACH_SPLIT_PREDICTIONS}) USING (row_id, split, goals)
+JOIN (SELECT row_id, match_id, team FROM training_rows) USING (row_id)
+WHERE split = 'test'
+"""
+
+UPCOMING_KNN_PREDICTIONS = f"""
+WITH upcoming AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS row_id, NOT ({" OR ".join(map(missing, FEATURES))}) AS complete
+    FROM ({UPCOMING_FIXTURE_FEATURES})
+), known_and_asked AS (
+    SELECT *, 'train' AS split FROM ({PREPARE_MODEL_ROWS})
+    UNION ALL BY NAME SELECT row_id, 'asked' AS split, {ENCODED_FEATURES} FROM upcoming WHERE complete
+)
+SELECT match_id, h_a, team, opponent, complete, knn_goal_pred
+FROM upcoming LEFT JOIN ({predictions(scaled("FROM known_and_asked"), "split = 'asked'")}) USING (row_id)
+"""
+
+WEEKLY_KNN_ERRORS = f"""
+WITH training_rows AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY match_id, match_date, team NULLS FIRST, opponent NULLS FIRST, match_rank)
+           AS row_id, *
+    FROM ({TRAINING_DATA_AFTER_INGEST})
+)
+SELECT (SELECT count(*) FROM ({MATCH_HISTORY_AFTER_INGEST})) AS history_rows,
+       (SELECT count(*) FROM training_rows) AS exported_rows,
+       count(*) FILTER (split = 'train') AS train_rows, count(*) FILTER (split = 'test') AS test_rows,
+       avg(pow(knn_goal_pred - goals, 2)) FILTER (split = 'test') AS knn_mse,
+       avg((knn_goal_pred = goals)::INT) FILTER (split = 'test') AS knn_accuracy
+FROM ({_EACH_SPLIT_PREDICTIONS})
+"""

@@ -106,6 +106,11 @@ class StoredTable:
         """The paths that hold the current rows; after a replacement there is exactly one."""
         return [write.path for write in self._live()]
 
+    def superseded(self) -> list[str]:
+        """The folders of writes before the last replacement. No new reader needs their data files."""
+        live = self._live()
+        return [write.path for write in self._writes() if write.number < live[0].number]
+
     def _writes(self) -> list[_Write]:
         writes = []
         for name in folders.finished_subfolders(self.spark, self.folder):

@@ -1,7 +1,9 @@
 """Comparing Spark results with each other and with DuckDB, whatever their row order."""
 
 import math
+from contextlib import redirect_stdout
 from importlib import import_module
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,19 @@ def tuples(rows, *columns):
     return _in_order(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def stored(store, name):
+    """The latest write to a table or report of a store."""
+    return store.spark.read.parquet(str(max(Path(store.folder, name).iterdir())))
+
+
+def final_plan(rows):
+    """The physical plan by which ``rows`` were computed, after adaptive execution."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _in_order(rows):
     def key(row):
         exact = [(1, value) if value is not None and not isinstance(value, float) else (0,) for value in row]
