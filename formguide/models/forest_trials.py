@@ -91,20 +91,20 @@ def _spread_groves(examples: TrainingSet, trials: list[_Trial]) -> DataFrame:
 
 
 def _run_in_task(trial: _Trial, rows: pa.Table, classes: int) -> pa.Table:
+    """Grow the trial's grove on the other folds, and return its votes on the trial's own."""
     # A fixed order makes a retried task grow the same trees.
     rows = rows.sort_by("row_id")
     features, labels = to_matrix(rows["features"]), rows["label"].to_numpy().astype(int)
     held_out = rows["fold"].to_numpy() == trial.fold
     cuts = np.quantile(features[~held_out], np.arange(1, BINS) / BINS, axis=0, method="lower")
-    binned = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts.T, features.T)]).astype(np.uint8)
+    bins = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts.T, features.T, strict=True)]).astype(np.uint8)
 
     random = np.random.default_rng((trial.seed, trial.span.start))
-    learning, votes = (binned[~held_out], labels[~held_out]), 0
-    batch = max(_BATCH_PAIRS // len(learning[1]), 1)
+    batch, votes = max(_BATCH_PAIRS // len(rows), 1), 0
     for done in range(0, len(trial.span), batch):
-        shape = len(trial.span[done : done + batch]), len(learning[1])
-        draws = random.poisson(size=shape) if trial.bootstrap else np.ones(shape)
-        votes += _grow_and_vote(*learning, draws, binned[held_out], classes, trial, random)
+        shape = len(trial.span[done : done + batch]), len(rows)
+        draws = (random.poisson(size=shape) if trial.bootstrap else np.ones(shape)) * ~held_out
+        votes += _grow_and_vote(bins, labels, draws, np.flatnonzero(held_out), classes, trial, random)
 
     voters = rows.filter(held_out).select(["row_id", "fold", "label"])
     tables = []
@@ -114,50 +114,55 @@ def _run_in_task(trial: _Trial, rows: pa.Table, classes: int) -> pa.Table:
     return pa.concat_tables(tables)
 
 
-def _grow_and_vote(binned, labels, draws, held_out, classes: int, trial: _Trial, random) -> np.ndarray:
-    """Grow one tree per row of ``draws`` level by level, while the held-out rows move down with it."""
+def _grow_and_vote(bins, labels, draws, held_out, classes: int, trial: _Trial, random) -> np.ndarray:
+    """Votes by depth, held-out row and class. ``draws`` says how often each row counts in each tree.
+
+    The trees grow side by side, one level at a time, and are never stored: a walker for each tree
+    and held-out row moves down along with the training rows, and keeps its last node's class shares.
+    """
     node, row = np.nonzero(draws)
-    weight, width = draws[node, row].astype(float), len(draws)
-    # Each (tree, held-out row) pair is a walker, and ``reached`` is its deepest node of all so far.
+    weight, nodes = draws[node, row].astype(float), len(draws)
     walker = np.arange(len(draws) * len(held_out))
-    at, reached, shares, votes = walker // len(held_out), np.zeros_like(walker), [], []
+    walker_node, walker_row = walker // len(held_out), np.tile(held_out, len(draws))
+    shares, votes = np.zeros((len(walker), classes), np.int64), []
     for depth in range(trial.depths[-1] + 1):
-        counts = np.bincount(labels[row] * width + node, weight, classes * width).reshape(classes, width)
+        counts = np.bincount(labels[row] * nodes + node, weight, classes * nodes).reshape(classes, nodes)
         size = counts.sum(axis=0)
-        reached[walker] = at + sum(map(len, shares))
-        shares.append(np.rint(counts * (VOTES_PER_TREE / np.maximum(size, 1))).T.astype(np.int64))
-        if depth in trial.depths:
-            votes.append(np.concatenate(shares).take(reached.reshape(len(draws), -1), axis=0).sum(axis=0))
-
         splits = (size >= 2 * trial.min_leaf) & (counts.max(axis=0) < size) & (depth < trial.depths[-1])
-        feature, edge = np.zeros((2, width), int)
+        feature, edge = np.zeros((2, nodes), int)
         if splits.any():
-            mixed = np.flatnonzero(splits[node])
-            members = row[mixed], (splits.cumsum() - 1)[node[mixed]], labels[row[mixed]], weight[mixed]
-            found = _best_splits(binned, *members, counts[:, splits], trial.min_leaf, random)
-            feature[splits], edge[splits], splits[splits.copy()] = found
-        left, width = 2 * (splits.cumsum() - 1), 2 * int(splits.sum())
-        moving, walking = np.flatnonzero(splits[node]), np.flatnonzero(splits[at])
-        node, row, weight, at, walker = node[moving], row[moving], weight[moving], at[walking], walker[walking]
-        node = left[node] + (binned[row, feature[node]] > edge[node])
-        at = left[at] + (held_out[walker % len(held_out), feature[at]] > edge[at])
+            tried, members = np.flatnonzero(splits), np.flatnonzero(splits[node])
+            level = row[members], (splits.cumsum() - 1)[node[members]], weight[members], counts[:, tried]
+            feature[tried], edge[tried], splits[tried] = _best_splits(bins, labels, *level, trial.min_leaf, random)
+
+        voting = np.flatnonzero(~splits[walker_node] | (depth in trial.depths))
+        shares[walker[voting]] = np.rint(counts * VOTES_PER_TREE / np.maximum(size, 1)).T[walker_node[voting]]
+        if depth in trial.depths:
+            votes.append(shares.reshape(len(draws), -1, classes).sum(axis=0))
+
+        left_child, nodes = 2 * (splits.cumsum() - 1), 2 * int(splits.sum())
+        moving, walking = np.flatnonzero(splits[node]), np.flatnonzero(splits[walker_node])
+        node, row, weight = node[moving], row[moving], weight[moving]
+        node = left_child[node] + (bins[row, feature[node]] > edge[node])
+        walker, walker_node = walker[walking], walker_node[walking]
+        walker_node = left_child[walker_node] + (bins[walker_row[walker], feature[walker_node]] > edge[walker_node])
     return np.array(votes)
 
 
-def _best_splits(binned, row, node, label, weight, counts, min_leaf: int, random):
+def _best_splits(bins, labels, row, node, weight, counts, min_leaf: int, random):
     """Each node's best feature and bin among a few random features, and whether it lowers Gini impurity."""
-    (classes, nodes), width, tries = counts.shape, binned.shape[1], FEATURES_PER_SPLIT
+    (classes, nodes), width, tries = counts.shape, bins.shape[1], FEATURES_PER_SPLIT
     tried = random.random((nodes, width)).argsort(axis=1)[:, :tries]
     # A cell is one bin of one tried feature of one node. Only occupied cells are scored.
-    cell = binned.take(tried.T.take(node, axis=1) + row * width) + node * (tries * BINS)
+    cell = bins.take(tried.T.take(node, axis=1) + row * width) + node * (tries * BINS)
     cell += np.arange(tries)[:, None] * BINS
     occupied = np.zeros(nodes * tries * BINS, bool)
     occupied[cell] = True
     cells = np.flatnonzero(occupied)
     slot = np.empty(len(occupied), np.int32)
     slot[cells] = np.arange(len(cells))
-    left = np.bincount((slot.take(cell) + label * len(cells)).ravel(), np.tile(weight, tries), classes * len(cells))
-    left = left.reshape(classes, -1)
+    class_and_cell = (slot.take(cell) + labels[row] * len(cells)).ravel()
+    left = np.bincount(class_and_cell, np.tile(weight, tries), classes * len(cells)).reshape(classes, -1)
 
     # Taking a node's counts off after each of its features restarts the running sum at zero.
     starts = np.flatnonzero(np.diff(cells // BINS, prepend=-1))

@@ -1,9 +1,11 @@
 """Checks on the stored history, for faults that would distort features or labels unnoticed."""
 
+from math import inf
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formguide.functions.numbers import total, whole_total
+from formguide.functions.numbers import is_finite, total, whole_total
 from formguide.functions.text import folded_name
 from formguide.operators.joins import lookup
 from formguide.plans import match_pages, pages
@@ -95,6 +97,23 @@ def unmatched_names(match_history: DataFrame, table_history: DataFrame) -> DataF
     return lookup(unknown, spellings, ["folded"], match_nulls=True).fillna({"candidates": 0}).drop("folded")
 
 
+def _own_goals_by_others(sides: DataFrame) -> DataFrame:
+    """Per match and team, the own goals of all other teams: those of the match less the team's own."""
+    own_goals = F.col("own_goals")
+    # Infinities cannot be taken off a sum again, so they are counted instead.
+    parts = {
+        "finite": F.when(is_finite(own_goals), own_goals).otherwise(0.0),
+        "above": (own_goals == inf).cast("int"),
+        "below": (own_goals == -inf).cast("int"),
+    }
+    of_team = sides.groupBy("match_id", "team").agg(*(F.sum(part).alias(name) for name, part in parts.items()))
+    of_match = of_team.groupBy("match_id").agg(*(F.sum(name).alias(f"all_{name}") for name in parts))
+    infinities = "if(all_above > above, double('inf'), 0) - if(all_below > below, double('inf'), 0)"
+    return lookup(of_team, of_match, ["match_id"], "inner").selectExpr(
+        "match_id", "team", f"all_finite - finite + {infinities} AS opponent_own_goals"
+    )
+
+
 def label_mismatches(match_history: DataFrame, table_history: DataFrame) -> DataFrame:
     """Totals whose goals differ from the official score, and whether own goals make up the difference."""
     official = (
@@ -103,19 +122,11 @@ def label_mismatches(match_history: DataFrame, table_history: DataFrame) -> Data
         .where(F.col("scored") == F.col("highest"))
     )
     sides = materialize(sums_per_side(match_history, ["goals", "own_goals"]))
-    mismatches = lookup(sides.where(F.col("h_a").isNotNull()), official, ["team", "match_date"], "inner").where(
-        F.col("goals") != F.col("scored")
-    )
-    gifts = (
-        sides.where(F.col("own_goals") != 0)
-        .groupBy(F.col("match_id").alias("gift_match"), F.col("team").alias("giver"))
-        .agg(total("own_goals").alias("gifted"))
-    )
-    from_opponent = (F.col("match_id") == F.col("gift_match")) & (F.col("team") != F.col("giver"))
     return (
-        mismatches.join(gifts, from_opponent, "left")
-        .groupBy(*TOTAL_KEY, "goals", "scored")
-        .agg(total("gifted").alias("opponent_own_goals"))
+        lookup(sides.where(F.col("h_a").isNotNull()), official, ["team", "match_date"], "inner")
+        .where(F.col("goals") != F.col("scored"))
+        .join(_own_goals_by_others(sides), ["match_id", "team"])
+        .select(*TOTAL_KEY, "goals", "scored", "opponent_own_goals")
         .withColumn("explained", F.col("goals") + F.col("opponent_own_goals") == F.col("scored"))
     )
 

@@ -45,6 +45,8 @@ def _match_history(dice):
                 player = {"roster_id": dice.maybe(dice.randrange(40)), "player_id": dice.maybe(dice.randrange(60))}
                 figures = {name: dice.maybe(dice.randrange(8) / 4, nan) for name in MEASURES}
                 goals = {name: dice.maybe(dice.choice([0.0, 0.0, 1.0]), nan) for name in ("goals", "own_goals")}
+                if len(records) % 23 == 0:
+                    goals["own_goals"] = inf
                 records.append(keys | player | figures | goals)
     return dice.with_repeats(records)
 
