@@ -29,8 +29,8 @@ def parse(text: Column, kind: DataType) -> Column:
     """``text`` as a value of ``kind``, or null if it does not spell a finite one."""
     if kind == STRING:
         return text
-    value = F.when(text.rlike(rf"\A{SPELLINGS[kind]}\z"), text.try_cast(kind.simpleString()))
-    return F.when(is_finite(value), value) if kind == DOUBLE else value
+    value, spelled = text.try_cast(kind.simpleString()), text.rlike(rf"\A{SPELLINGS[kind]}\z")
+    return F.when(spelled & is_finite(value) if kind == DOUBLE else spelled, value)
 
 
 def nan_to_null(name: str) -> Column:

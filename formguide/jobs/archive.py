@@ -47,7 +47,7 @@ class CsvArchive:
         Returns all records as read back from the files; ``appended`` marks those written now.
         """
         existing = materialize(self.records())
-        missing = pages.without_stored(pages.of_kind(raw_pages, "match"), existing)
+        missing = pages.newest_per_match(raw_pages).join(existing.select("match_id").distinct(), "match_id", "anti")
         added = self._appended.append(extract_rosters(missing, self.store))
         return existing.withColumn("appended", F.lit(False)).union(added.withColumn("appended", F.lit(True)))
 

@@ -8,9 +8,8 @@ from formguide.models.ensemble import GoalModels
 from formguide.models.forest import ForestSettings
 from formguide.models.scaling import Scaler
 from formguide.plans import form, totals
-from formguide.schemas import BIGINT, BOOLEAN, DOUBLE, FEATURES, INT, STRING, schema
+from formguide.schemas import BIGINT, BOOLEAN, DOUBLE, FEATURES, STRING, schema
 from formguide.session import concurrently
-from formguide.sources.inputs import small_table
 from formguide.sources.scratch import materialize
 from formguide.sources.store import Store
 from formguide.sources.tables import StoredTable
@@ -18,7 +17,6 @@ from formguide.sources.tables import StoredTable
 _PUBLISHED = schema(
     match_id=BIGINT, h_a=STRING, team=STRING, opponent=STRING, complete=BOOLEAN, goal_pred=DOUBLE, knn_goal_pred=DOUBLE
 )
-_RATING_FIT = schema(iterations=INT, converged=BOOLEAN)
 
 
 def published_predictions(store: Store) -> StoredTable:
@@ -54,7 +52,7 @@ def predict_fixtures(
 def rate_teams(store: Store) -> ratings.Ratings:
     """Rate every team's attack and defence from the match history, and report how the fit went."""
     fit = ratings.rate_teams(totals.team_totals(store.history("match_history").read(), ["goals"]))
-    store.report("rating_fit", small_table(store.spark, [(fit.iterations, fit.converged)], _RATING_FIT))
+    store.report_figures("rating_fit", iterations=fit.iterations, converged=fit.converged)
     return fit
 
 

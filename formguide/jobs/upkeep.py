@@ -18,7 +18,7 @@ def merge_revisions(raw_pages: DataFrame, store: Store) -> DataFrame:
     Only the matches that differ are written, all in one upsert.
     """
     history = store.history("match_history")
-    extracted = materialize(extract_rosters(pages.of_kind(raw_pages, "match"), store))
+    extracted = materialize(extract_rosters(pages.newest_per_match(raw_pages), store))
     revisions = store.report("match_revisions", changes.match_revisions(history.read(), extracted))
     changed = revisions.where(F.col("action") != "keep").select("match_id")
     if not changed.isEmpty():

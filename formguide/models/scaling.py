@@ -37,9 +37,9 @@ class Scaler:
             return rows.limit(0)
         scaled = {}
         for name, (mean, deviation) in self.figures.items():
-            z = f"({name} - double('{mean!r}')) / double('{deviation!r}')"
+            offset, unit = f"({name} - double('{mean!r}'))", f"double('{deviation!r}')"
             # A value equal to the mean would otherwise come out as rounding noise.
-            scaled[name] = F.expr(f"if(abs({z}) <= 1e-9, 0, {z})")
+            scaled[name] = F.expr(f"if(abs({offset}) <= 1e-9 * {unit}, 0, {offset} / {unit})")
         return rows.withColumns(scaled)
 
     def save(self, spark: SparkSession, path: str) -> None:

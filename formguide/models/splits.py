@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from formguide.operators.ordering import numbered
 from formguide.schemas import LABEL
+from formguide.sources.scratch import materialize
 
 TEST_PERCENT = 33
 SEED = 42
@@ -42,14 +43,15 @@ def with_split(
 ) -> DataFrame:
     """Add ``split``: 'test' for exactly ``test_percent`` of the rows, rounded up, else 'train'.
 
-    The test rows are those with the smallest MD5 of the seed and their unique ``key``. Once the
-    last of them is known, the split is a plain comparison that needs no shuffle.
+    The test rows are those with the smallest MD5 of the seed and their unique ``key``. The last of
+    them is found from the keys alone. After that, the split is a comparison that needs no shuffle.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    test_rows = -(-rows.count() * test_percent // 100)
+    keys = materialize(rows.select(key))
+    test_rows = -(-keys.count() * test_percent // 100)
     if test_rows == 0:
         return rows.withColumn("split", F.lit("train"))
-    tickets = rows.select(digest.alias("digest"), F.col(key).alias("key"))
+    tickets = keys.select(digest.alias("digest"), F.col(key).alias("key"))
     last_digest, last_key = _nth_smallest(tickets, test_rows, sort_rows)
     held_out = (digest < last_digest) | ((digest == last_digest) & (F.col(key) <= last_key))
     return rows.withColumn("split", F.when(held_out, "test").otherwise("train"))

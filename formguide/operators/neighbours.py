@@ -45,8 +45,10 @@ class NeighbourIndex:
         self.search, self.sizes = search, sizes
         self._identity = ["features", "fold"] if search.other_folds else ["features"]
         # Ties go to the smaller row_id, so of many identical examples only the first k can be found.
-        examples = examples.select("row_id", "label", *self._identity)
-        self._examples = materialize(first_few(examples, self._identity, ["row_id"], search.k, "copy").drop("copy"))
+        # The hash spares the sort from comparing whole arrays.
+        hashed = examples.select("row_id", "label", *self._identity, F.xxhash64(*self._identity).alias("hash"))
+        findable = first_few(hashed, ["hash", *self._identity], ["row_id"], search.k, "copy")
+        self._examples = materialize(findable.drop("hash", "copy"))
         self._size = self._examples.count()
 
     def nearest(self, queries: DataFrame, recall: float = 1.0) -> DataFrame:
@@ -102,7 +104,7 @@ class NeighbourIndex:
         return first_few(found, ["row_id"], ["distance", "neighbour_id"], self.search.k, "rank")
 
     def _reach_for(self, bounded: DataFrame, recall: float) -> float:
-        """How far out cells must be visited for ``recall``, judged by searching a sample exactly."""
+        """How far out cells must be visited for ``recall``, found by searching a sample exactly."""
         share = min(_CALIBRATION_QUERIES / max(bounded.count(), 1), 1.0)
         true_neighbours = self._best_within(bounded.sample(share, seed=0), 1.0)
         return true_neighbours.agg(F.percentile("remoteness", recall)).first()[0] or 0.0

@@ -22,7 +22,7 @@ _SKETCH_BITS = 14
 
 def ingest_completeness(raw_pages: DataFrame, match_history: DataFrame) -> DataFrame:
     """Matches counted by whether they are listed, whether they are stored and the state of their page."""
-    fetched = match_pages.parsed(pages.newest_per_match(pages.of_kind(raw_pages, "match"))).select(
+    fetched = match_pages.parsed(pages.newest_per_match(raw_pages)).select(
         "match_id", F.when(F.isnull("reason"), "accepted").otherwise("rejected").alias("page")
     )
     listed = pages.listed_matches(raw_pages).select("match_id", F.lit(True).alias("listed"))

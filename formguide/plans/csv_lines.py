@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
-from formguide.functions.numbers import SPELLINGS, parse
-from formguide.operators.filters import where_computed
+from formguide.functions.numbers import SPELLINGS, nan_to_null, parse
 from formguide.schemas import BIGINT, DATE, DOUBLE, MATCH_HISTORY, STRING, schema
 
 _HEADER_START = "match_id,"
@@ -46,21 +45,26 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         .when(~text.rlike(_WELL_KEYED) | read["match_id"].isNull() | match_date.isNull(), "bad_key")
         .when(~text.rlike(_WELL_SPELLED) | overflows, "bad_number")
     )
-    finish = {"match_date": "date({})", "team": "if(reject_reason IS NULL, coalesce({}, ''), NULL)"}
-    finish |= dict.fromkeys(_DOUBLES, "nanvl({}, NULL)")
-    values = (F.expr(finish.get(name, "{}").format(f"_read.{name}")).alias(name) for name in MATCH_HISTORY.names)
+    tidied = {
+        "match_date": F.to_date("match_date"),
+        "team": F.when(F.isnull("reject_reason"), F.coalesce("team", F.lit(""))),
+        **{name: nan_to_null(name) for name in _DOUBLES},
+    }
     return (
         lines.where((text != "") & ~text.startswith(_HEADER_START))
         .withColumn("_read", F.from_csv(text, _LINE, {"escape": '"', "columnNameOfCorruptRecord": "misfit"}))
         .withColumn("reject_reason", reason)
+        # Unlike a plain condition, a generator keeps later filters from parsing the line again.
         .withColumn("_read", F.explode_outer(F.when(F.isnull("reject_reason"), F.array(read))))
-        .select(*lines.columns, *values, "reject_reason")
+        .select(*lines.columns, "_read.*", "reject_reason")
+        .withColumns(tidied)
+        .drop("misfit")
     )
 
 
 def accepted(typed: DataFrame) -> DataFrame:
     """The typed lines that fit, in the schema of match history."""
-    return where_computed(typed, F.isnull("reject_reason")).select(*MATCH_HISTORY.names)
+    return typed.where(F.isnotnull("match_id")).select(*MATCH_HISTORY.names)
 
 
 def column_maxima(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

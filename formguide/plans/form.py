@@ -42,9 +42,9 @@ def conflicting_days(days: DataFrame) -> DataFrame:
     return days.where((F.col("variants") > 1) & F.col("match_date").isNotNull()).drop(*LEAGUE_VALUES)
 
 
-def per_league(team_rows: DataFrame, days: DataFrame) -> DataFrame:
+def per_league(team_rows: DataFrame, league_rows: DataFrame) -> DataFrame:
     """A copy of each row for every league in which its team has ever played."""
-    return lookup(team_rows, days.select("league", "team").distinct(), ["team"], "inner")
+    return lookup(team_rows, league_rows.select("league", "team").distinct(), ["team"], "inner")
 
 
 def with_league_values(ranked_totals: DataFrame, days: DataFrame) -> DataFrame:

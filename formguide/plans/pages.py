@@ -40,9 +40,12 @@ def newest_per_url(pages: DataFrame, *aggregates: Column) -> DataFrame:
     return greatest_per_key(pages, ["url"], [*NEWEST, *others], *aggregates)
 
 
-def newest_per_match(match_pages: DataFrame) -> DataFrame:
-    """The newest copy of every match, over all the URLs under which it was fetched."""
-    return greatest_per_key(match_pages.select("match_id", "url", *NEWEST), ["match_id"], [*NEWEST, "url"])
+def newest_per_match(pages: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The newest copy of each match's page over all its URLs, for the ids in ``among`` or for all."""
+    copies = of_kind(pages, "match").select("match_id", "url", *NEWEST)
+    if among is not None:
+        copies = lookup(copies, among, ["match_id"], "left_semi")
+    return greatest_per_key(copies, ["match_id"], [*NEWEST, "url"])
 
 
 def listed_ids(sitemap: Column) -> Column:

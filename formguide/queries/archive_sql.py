@@ -29,7 +29,7 @@ WITH split AS (
            list_transform(regexp_extract_all(line_text || ',', '({_FIELD}),', 1), lambda field:
                nullif(if(field[1] = '"', replace(field[2:-2], '""', '"'), field), '')) AS fields
     FROM match_csv WHERE line_text <> '' AND NOT starts_with(line_text, 'match_id,')
-), judged AS (
+), checked AS (
     SELECT * REPLACE (coalesce(team, '') AS team),
            CASE WHEN NOT well_formed THEN 'bad_shape'
                 WHEN match_id IS NULL OR match_date IS NULL THEN 'bad_key'
@@ -37,7 +37,7 @@ WITH split AS (
     FROM (SELECT *, {_TYPED} FROM split)
 )
 SELECT line_id, {", ".join(f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in _KINDS)}, reject_reason
-FROM judged
+FROM checked
 """
 
 MATCH_CSV_COLUMN_MAX = f"""

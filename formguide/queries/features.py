@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formguide.jobs import features, ingest
 from formguide.plans import form, totals
-from formguide.plans.training_table import FeatureBuild, OpponentLookup
+from formguide.plans.training_table import FeatureBuild, OpponentLookup, league_fixtures
 from formguide.schemas import HISTORY_TABLES, LEAGUE_VALUES, MEASURES, RATES
 from formguide.session import concurrently
 from formguide.site import DEFAULT_LEAGUE
@@ -51,7 +51,7 @@ def update_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixture_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match of the default league's teams, once from either side."""
-    return _build(spark, data_dir).fixtures.drop("league")
+    return league_fixtures(*read_tables(spark, data_dir, *_INPUTS), DEFAULT_LEAGUE)
 
 
 def team_match_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title, team names and date on the newest page of each match."""
-    newest = pages.newest_per_match(pages.of_kind(_pages(spark, data_dir), "match"))
+    newest = pages.newest_per_match(_pages(spark, data_dir))
     return match_pages.with_header(newest).select("match_id", "title", "home_team", "away_team", "match_date")
 
 

@@ -82,7 +82,7 @@ def _with_header(pages: str) -> str:
     """
 
 
-def with_verdict(pages: str) -> str:
+def with_reason(pages: str) -> str:
     """Match ``pages`` with their header, their payload and the ``reason`` to reject them."""
     return f"""
     SELECT *, CASE WHEN payload IS NULL THEN 'no_payload'
@@ -105,10 +105,10 @@ def _real(record: str, path: str) -> str:
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
-def roster_rows(judged: str) -> str:
-    """The match history in the accepted pages of ``with_verdict``."""
+def roster_rows(checked: str) -> str:
+    """The match history in the accepted pages of ``with_reason``."""
     return f"""
-    WITH accepted AS MATERIALIZED (FROM ({judged}) WHERE reason IS NULL)
+    WITH accepted AS MATERIALIZED (FROM ({checked}) WHERE reason IS NULL)
     SELECT match_id, match_date, team, entry ->> 'h_a' AS h_a,
            {_whole("entry", "id", "BIGINT")} AS roster_id, {_whole("entry", "player_id", "BIGINT")} AS player_id,
            entry ->> 'player' AS player, {_whole("entry", "time")} AS minutes_played,
@@ -192,11 +192,11 @@ GROUP BY marker, field
 
 MATCH_HEADERS = f"SELECT match_id, title, home_team, away_team, match_date FROM ({_with_header(_NEWEST_PER_MATCH)})"
 
-_JUDGED = with_verdict(_NEWEST_PER_MATCH)
+_CHECKED = with_reason(_NEWEST_PER_MATCH)
 
-MATCH_PAGE_REJECTS = f"SELECT match_id, fetched_at, reason FROM ({_JUDGED}) WHERE reason IS NOT NULL"
+MATCH_PAGE_REJECTS = f"SELECT match_id, fetched_at, reason FROM ({_CHECKED}) WHERE reason IS NOT NULL"
 
-EXTRACT_MATCH_ROSTERS = roster_rows(_JUDGED)
+EXTRACT_MATCH_ROSTERS = roster_rows(_CHECKED)
 
 SITEMAP_MATCH_IDS = f"SELECT match_id, count(*) AS listings FROM ({listings(_NEWEST_PER_URL)}) GROUP BY match_id"
 
@@ -215,7 +215,7 @@ INGEST_COMPLETENESS = f"""
 WITH sightings AS (
     SELECT match_id, true AS listed FROM ({SITEMAP_MATCH_IDS})
     UNION ALL BY NAME SELECT match_id, true AS stored FROM match_history
-    UNION ALL BY NAME SELECT match_id, if(reason IS NULL, 'accepted', 'rejected') AS page FROM ({_JUDGED})
+    UNION ALL BY NAME SELECT match_id, if(reason IS NULL, 'accepted', 'rejected') AS page FROM ({_CHECKED})
 ), matches AS (
     SELECT match_id, count(listed) > 0 AS listed, count(stored) > 0 AS stored, coalesce(max(page), 'none') AS page
     FROM sightings GROUP BY match_id

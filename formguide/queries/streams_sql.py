@@ -11,12 +11,12 @@ from formguide.queries.pages_sql import (
     roster_rows,
     total,
     with_payload,
-    with_verdict,
+    with_reason,
 )
 from formguide.queries.preparation_sql import ENCODED_FEATURES, SPLIT_ROWS, missing, scaled
 from formguide.schemas import FEATURES, LAGS, MEASURES
 
-_MATCH_COPIES = with_verdict(f"FROM ({KEYED_PAGES}) WHERE kind = 'match'")
+_MATCH_COPIES = with_reason(f"FROM ({KEYED_PAGES}) WHERE kind = 'match'")
 _UNSTORED_LISTINGS = f"FROM ({listings(KEYED_PAGES)}) ANTI JOIN match_history USING (match_id)"
 
 _EARLIEST_USABLE_COPIES = f"""
@@ -49,7 +49,7 @@ SELECT date_trunc('week', fetched_at)::DATE AS week_start, kind,
        CASE WHEN kind = 'match' THEN coalesce(reason, 'accepted') WHEN html <> '' THEN 'fetched' ELSE 'empty' END
        AS status,
        count(*) AS fetches, coalesce(sum(length(html)), 0)::BIGINT AS characters
-FROM ({with_verdict(KEYED_PAGES)})
+FROM ({with_reason(KEYED_PAGES)})
 GROUP BY ALL
 """
 

@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -63,6 +64,11 @@ class Store:
         """Keep ``rows`` as the latest report of this name, and return them as stored."""
         return self.keep(f"reports/{name}", rows)
 
+    def report_figures(self, name: str, **figures: float | str) -> None:
+        """Log a few figures, and keep them as a report of one row."""
+        log.info("%s: %s", name, figures)
+        self.report(name, self.spark.createDataFrame(pa.Table.from_pylist([figures])))
+
     def new_model_path(self, name: str) -> str:
         """A path for one more version of the named model."""
         return f"{self.folder}/models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"

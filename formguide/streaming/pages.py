@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formguide.operators.joins import lookup
 from formguide.operators.ordering import greatest_per_key
 from formguide.plans import league_pages, match_pages, pages
 from formguide.plans.league_pages import Competitions

@@ -1,4 +1,4 @@
-"""The modelling jobs, judged on held-out rows. Their forests are small, since size changes no code path."""
+"""The modelling jobs, measured on held-out rows. Their forests are small, since size changes no code path."""
 
 import hashlib
 
