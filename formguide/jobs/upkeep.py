@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formguide.functions import payloads
 from formguide.jobs.ingest import extract_rosters
-from formguide.operators.joins import lookup
+from formguide.operators.joins import lookup, sifted
 from formguide.plans import changes, pages
 from formguide.schemas import MATCH_HISTORY
 from formguide.sources.scratch import materialize
@@ -35,11 +35,11 @@ def drop_repeated_rows(store: Store) -> DataFrame:
     stored = history.read()
     hashes = stored.groupBy("match_id", F.hash(*MATCH_HISTORY.names)).count()
     suspects = materialize(hashes.where(F.col("count") > 1).select("match_id").distinct())
-    if suspects.isEmpty():
-        return changes.shrunk_matches(stored.limit(0).withColumn("copies", F.lit(1)))
+    doubtful, clean = sifted(stored, suspects, "match_id")
     # Maps cannot be compared, so of repeats that differ in their extra fields the greater JSON stays.
     extra = payloads.fields(F.max(F.to_json("extra"))).alias("extra")
-    counted = lookup(stored, suspects, ["match_id"], "left_semi").groupBy(*MATCH_HISTORY.names)
-    singles = materialize(counted.agg(extra, F.count("*").alias("copies")))
-    history.replace(lookup(stored, suspects, ["match_id"], "left_anti").union(singles.drop("copies")))
-    return changes.shrunk_matches(singles)
+    singles = materialize(doubtful.groupBy(*MATCH_HISTORY.names).agg(extra, F.count("*").alias("copies")))
+    shrunk = store.report("repaired_matches", changes.shrunk_matches(singles))
+    if not shrunk.isEmpty():
+        history.replace(clean.union(singles.drop("copies")))
+    return shrunk

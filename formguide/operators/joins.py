@@ -1,10 +1,13 @@
-"""Joins that adaptive execution can rebalance."""
+"""Joins for large rows with a hot key, and a sieve that keeps most such rows out of the shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A sieve never has more rows than this, however many keys it holds. Each row carries 64 bits.
+SIEVE_WORDS = 2**21
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
@@ -22,3 +25,16 @@ def lookup(
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def sifted(rows: DataFrame, table: DataFrame, key: str, words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose ``key`` may be in ``table`` and all others.
+
+    The table's keys are hashed into a bitmap of bounded size, which can be broadcast when the keys
+    themselves are too many. Ten million keys let about 7% of the other rows through.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 6), {words})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi"), rows.join(F.broadcast(sieve), passes, "left_anti")

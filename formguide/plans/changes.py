@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formguide.functions.numbers import nan_to_null, total
-from formguide.operators.joins import lookup
+from formguide.operators.joins import sifted
 from formguide.schemas import LEAGUE_VALUES, MATCH_HISTORY
 
 # Sums of the same doubles, added in another order, differ by far less than this.
@@ -55,7 +55,7 @@ def league_value_changes(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
 
 def match_revisions(stored: DataFrame, extracted: DataFrame) -> DataFrame:
     """For each extracted match, whether to insert it, keep the stored rows or replace them."""
-    affected = lookup(stored, extracted.select("match_id").distinct(), ["match_id"], "left_semi")
+    affected, _ = sifted(stored, extracted, "match_id")
     affected = affected.withColumns({name: nan_to_null(name) for name in _doubles(affected)})
     action = F.when(F.col("rows_before") == 0, "insert").when(F.col("same"), "keep").otherwise("replace")
     return (
@@ -68,6 +68,7 @@ def match_revisions(stored: DataFrame, extracted: DataFrame) -> DataFrame:
             total("xg_before").alias("xg_before"),
             total("xg_after").alias("xg_after"),
         )
+        .where(F.col("rows_after") > 0)
         .select("match_id", action.alias("action"), "rows_before", "rows_after", "xg_before", "xg_after")
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formguide.functions import markup, payloads, urls
 from formguide.functions.numbers import JSON_NUMBER
-from formguide.operators.joins import lookup
+from formguide.operators.joins import lookup, sifted
 from formguide.operators.ordering import greatest_per_key
 from formguide.schemas import RAW_PAGES
 from formguide.site import PLAYERS_MARKER, ROSTERS_MARKER, TEAMS_MARKER
@@ -41,11 +41,12 @@ def newest_per_url(pages: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def newest_per_match(pages: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """The newest copy of each match's page over all its URLs, for the ids in ``among`` or for all."""
+    """The newest copy of each match's page over all its URLs, for the distinct ids ``among`` or for all."""
     copies = of_kind(pages, "match").select("match_id", "url", *NEWEST)
     if among is not None:
-        copies = lookup(copies, among, ["match_id"], "left_semi")
-    return greatest_per_key(copies, ["match_id"], [*NEWEST, "url"])
+        copies, _ = sifted(copies, among, "match_id")
+    newest = greatest_per_key(copies, ["match_id"], [*NEWEST, "url"])
+    return newest if among is None else newest.join(among, "match_id")
 
 
 def listed_ids(sitemap: Column) -> Column:

@@ -20,16 +20,20 @@ _ROUNDED = f"round(if(asking.p = 1, {_MANHATTAN}, {_EUCLIDEAN}), 9)"
 
 
 def _neighbours(rows: str, asks: str, serves: str, distance: str = _EUCLIDEAN, k: str = "26") -> str:
-    """For each row that ``asks``, its ``k`` nearest among the rows that ``serves`` pairs it with."""
+    """For each row that ``asks``, its ``k`` nearest, 29 at most, among the rows that ``serves`` pairs it with."""
     return f"""
-    WITH points AS MATERIALIZED (SELECT *, row_number() OVER () AS point FROM ({rows}))
-    SELECT asking.* EXCLUDE ({each("{0}", FEATURES)}), neighbour_rank, neighbour_row_id, distance, neighbour_goals
-    FROM (SELECT asking.point, example.row_id AS neighbour_row_id, {distance} AS distance,
-                 example.goals AS neighbour_goals,
-                 row_number() OVER (PARTITION BY asking.point ORDER BY distance, example.row_id)::INT AS neighbour_rank
-          FROM (FROM points WHERE {asks}) AS asking JOIN points AS example ON {serves}
-          QUALIFY neighbour_rank <= {k})
+    WITH points AS MATERIALIZED (SELECT *, row_number() OVER () AS point FROM ({rows})),
+    lists AS (
+        SELECT asking.point, min(struct_pack(distance := {distance}, neighbour_row_id := example.row_id,
+                                             neighbour_goals := example.goals), 29) AS nearest
+        FROM (FROM points WHERE {asks}) AS asking JOIN points AS example ON {serves}
+        GROUP BY asking.point
+    )
+    SELECT * EXCLUDE ({each("{0}", FEATURES)})
+    FROM (SELECT point, generate_subscripts(nearest, 1)::INT AS neighbour_rank, unnest(nearest, recursive := true)
+          FROM lists)
     JOIN points AS asking USING (point)
+    WHERE neighbour_rank <= {k}
     """
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from formguide.operators import ordering
 from formguide.operators.filters import where_computed
-from formguide.operators.joins import lookup
+from formguide.operators.joins import lookup, sifted
 from tests.compare import assert_same_rows, final_plan, tuples
 
 
@@ -87,6 +87,14 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     assert "skew=true" not in final_plan(rows.join(table, "key", "left"))
 
 
+@pytest.mark.parametrize(("words", "most_strays"), [(4, 400), (2**21, 0)])
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spread_out, words, most_strays):
+    parts = sifted(spread_out.range(1000), spread_out.range(0, 1000, 10), "id", words)
+    doubtful, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(doubtful + others) == list(range(1000))
+    assert set(range(0, 1000, 10)) <= set(doubtful) and len(doubtful) <= 100 + most_strays
+
+
 def test_where_computed_derives_a_column_once(spark):
     rows = spark.range(10).selectExpr("reverse(concat(id, 'x')) AS costly")
     kept = where_computed(rows, F.col("costly").endswith("1") | F.col("costly").endswith("2"))
