@@ -1,9 +1,8 @@
 """The command line: one subcommand for each job that a scheduler or an analyst starts."""
 
 import argparse
-import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +16,7 @@ from formguide.schemas import HISTORY_TABLES
 from formguide.session import start_session
 from formguide.sources.inputs import read_files, stream_files
 from formguide.sources.store import Store
-from formguide.streaming import pages, rosters
+from formguide.streaming import pages, rosters, scoring
 
 Arguments = argparse.Namespace
 
@@ -41,6 +40,10 @@ def _pages(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_files(spark, args.pages, "raw_pages")
 
 
+def _exported(store: Store, args: Arguments) -> DataFrame:
+    return modelling.read_export(store.spark, args.export or features.export_path(store))
+
+
 def _competitions(args: Arguments) -> Competitions:
     return Competitions(tuple(args.leagues), tuple(args.seasons))
 
@@ -81,21 +84,33 @@ def run_features(spark: SparkSession, args: Arguments) -> DataFrame:
 def run_train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train and evaluate both models on a CSV export."""
     store = _store(spark, args)
-    export = args.export or features.export_path(store)
-    return modelling.train_and_evaluate(export, store, _forest(args), args.tune).errors
+    return modelling.train_and_evaluate(_exported(store, args), store, _forest(args), args.tune).errors
+
+
+def run_save_models(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fit both models to the training split of a CSV export, and save them with their scaling."""
+    store = _store(spark, args)
+    experiment = modelling.Experiment.on(modelling.prepare(_exported(store, args), store))
+    _, forest_path = modelling.train_forest(experiment, store, _forest(args))
+    return store.report_figures("saved_models", forest=forest_path, knn=modelling.train_knn(experiment, store))
 
 
 def run_forecast(spark: SparkSession, args: Arguments) -> DataFrame:
     """Learn from a CSV export and publish predictions for the announced matches."""
     store = _store(spark, args)
-    training_rows = modelling.read_export(spark, args.export or features.export_path(store))
     announcements = read_files(spark, args.fixtures, "upcoming_fixtures")
-    return forecast.predict_fixtures(announcements, training_rows, store, _forest(args))
+    return forecast.predict_fixtures(announcements, _exported(store, args), store, _forest(args))
+
+
+def run_score(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score the feature rows that have arrived since the last run with a saved nearest-neighbour model."""
+    arriving = stream_files(spark, args.source, "training_rows", args.files_per_batch)
+    return scoring.score_arriving_rows(arriving, args.model, _store(spark, args))
 
 
 def run_stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Catch up with the files that have arrived since the stream last ran."""
-    table, job = _STREAMS[args.name]
+    table, job = _STREAMS[args.stream]
     return job(stream_files(spark, args.source, table, args.files_per_batch), _store(spark, args))
 
 
@@ -109,54 +124,61 @@ def run_sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run_query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
-    return QUERIES[args.name](spark, args.data)
-
-
-def _option_group() -> argparse.ArgumentParser:
-    return argparse.ArgumentParser(add_help=False)
+    return QUERIES[args.query](spark, args.data)
+
+
+# Every argument of any command, as argparse takes it.
+_ARGUMENTS = {
+    "stream": {"choices": _STREAMS},
+    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "statement": {"help": "a SELECT statement"},
+    "--data": {"required": True, "help": "the folder of the input tables"},
+    "--store": {"required": True, "help": "the folder of the stored tables, reports and models"},
+    "--start-from": {"metavar": "DATA", "help": "a folder of history tables to begin an empty store with"},
+    "--pages": {"required": True, "help": "Parquet files of fetched pages"},
+    "--fixtures": {"required": True, "help": "Parquet files of announced matches"},
+    "--source": {"required": True, "help": "the folder in which Parquet files arrive"},
+    "--files-per-batch": {"type": int, "help": "by default, all waiting files form one batch"},
+    "--model": {"required": True, "help": "the folder of a saved model"},
+    "--export": {"help": "a CSV training table; by default the store's latest"},
+    "--leagues": {"nargs": "+", "default": site.LEAGUES, "help": "the leagues that a refresh must find"},
+    "--seasons": {"nargs": "+", "default": site.SEASONS, "help": "the seasons that a refresh must find"},
+    "--league": {"default": site.DEFAULT_LEAGUE, "help": "the league of the training table"},
+    "--opponent-lookup": {"choices": list(OpponentLookup), "default": OpponentLookup.PREVIOUS},
+    "--trees": {"type": int, "default": ForestSettings.trees},
+    "--max-depth": {"type": int, "default": ForestSettings.max_depth},
+    "--min-leaf": {"type": int, "default": ForestSettings.min_leaf},
+    "--tune": {"action": "store_true", "help": "also run the parameter searches and report them"},
+    "--output": {"help": "a new folder for the result as Parquet; by default its first rows are shown"},
+}
+_STORE = ("--store", "--start-from")
+_COVERED = ("--leagues", "--seasons")
+_FOREST = ("--trees", "--max-depth", "--min-leaf")
+_ARRIVALS = ("--source", "--files-per-batch")
+_COMMANDS = {
+    "weekly": (run_weekly, *_STORE, "--pages", *_COVERED, "--league", *_FOREST),
+    "ingest": (run_ingest, *_STORE, "--pages", *_COVERED),
+    "revise": (run_revise, *_STORE, "--pages"),
+    "repair": (run_repair, *_STORE),
+    "features": (run_features, *_STORE, "--league", "--opponent-lookup"),
+    "train": (run_train, *_STORE, "--export", *_FOREST, "--tune"),
+    "save-models": (run_save_models, *_STORE, "--export", *_FOREST),
+    "forecast": (run_forecast, *_STORE, "--fixtures", "--export", *_FOREST),
+    "score": (run_score, *_STORE, "--model", *_ARRIVALS),
+    "stream": (run_stream, "stream", *_STORE, *_ARRIVALS),
+    "sql": (run_sql, "statement", *_STORE),
+    "query": (run_query, "query", "--data"),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
-    result, store, fetched, covered, league, forest, export = (_option_group() for _ in range(7))
-    result.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")
-    store.add_argument("--store", required=True, help="the folder of the stored tables, reports and models")
-    store.add_argument("--start-from", metavar="DATA", help="a folder of history tables to begin an empty store with")
-    fetched.add_argument("--pages", required=True, help="Parquet files of fetched pages")
-    covered.add_argument("--leagues", nargs="+", default=site.LEAGUES, help="the leagues that a refresh must find")
-    covered.add_argument("--seasons", nargs="+", default=site.SEASONS, help="the seasons that a refresh must find")
-    league.add_argument("--league", default=site.DEFAULT_LEAGUE, help="the league of the training table")
-    forest.add_argument("--trees", type=int, default=ForestSettings.trees)
-    forest.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
-    forest.add_argument("--min-leaf", type=int, default=ForestSettings.min_leaf)
-    export.add_argument("--export", help="a CSV training table; by default the store's latest")
-
     parser = argparse.ArgumentParser(prog="formguide", description="Football history, team form and goal predictions.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, run: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        purpose = inspect.getdoc(run)
-        added = commands.add_parser(name, parents=[*options, result], help=purpose, description=purpose)
-        added.set_defaults(run=run)
-        return added
-
-    command("weekly", run_weekly, store, fetched, covered, league, forest)
-    command("ingest", run_ingest, store, fetched, covered)
-    command("revise", run_revise, store, fetched)
-    command("repair", run_repair, store)
-    building = command("features", run_features, store, league)
-    building.add_argument("--opponent-lookup", choices=list(OpponentLookup), default=OpponentLookup.PREVIOUS)
-    training = command("train", run_train, store, export, forest)
-    training.add_argument("--tune", action="store_true", help="also run the parameter searches and report them")
-    forecasting = command("forecast", run_forecast, store, export, forest)
-    forecasting.add_argument("--fixtures", required=True, help="Parquet files of announced matches")
-    streaming = command("stream", run_stream, store)
-    streaming.add_argument("name", choices=_STREAMS)
-    streaming.add_argument("--source", required=True, help="the folder in which Parquet files arrive")
-    streaming.add_argument("--files-per-batch", type=int)
-    command("sql", run_sql, store).add_argument("statement")
-    querying = command("query", run_query)
-    querying.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
-    querying.add_argument("--data", required=True, help="the folder of the input tables")
+    for name, (run, *arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in (*arguments, "--output"):
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 

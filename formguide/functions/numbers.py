@@ -46,3 +46,8 @@ def total(name: str) -> Column:
 def whole_total(name: str) -> Column:
     """The sum of an integer column, skipping null; 0 if nothing is left."""
     return F.coalesce(F.sum(name), F.lit(0))
+
+
+def varies(name: str) -> Column:
+    """Whether a group has different values. A deviation cannot tell: rounding may lift it above 0."""
+    return F.min(name) < F.max(name)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.jobs.features import EXPORT_ORDER
@@ -16,6 +16,7 @@ from formguide.models.splits import held_out_part, training_part, with_split
 from formguide.operators.distances import Search
 from formguide.operators.ordering import numbered
 from formguide.schemas import FEATURES, LABEL, TRAINING_DATA, TRAINING_ROWS
+from formguide.session import concurrently
 from formguide.sources.formats import CSV_WITH_HEADER
 from formguide.sources.scratch import materialize
 from formguide.sources.store import Store
@@ -66,12 +67,13 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def prepare(training_rows: DataFrame, store: Store) -> DataFrame:
     """The model rows. Dropped rows are counted, and those with an unknown side are quarantined."""
-    fault, tally = F.col("fault"), Observation()
-    counts = [F.count_if(fault == name).alias(f"{name}_rows") for name in ("incomplete", "bad_side")]
     checked = training_rows.withColumn("fault", rows.fault(training_rows, training_rows.columns))
-    checked = checked.observe(tally, F.count("*").alias("total_rows"), *counts)
-    store.keep("quarantine/training_rows", checked.where(fault == "bad_side"))
-    store.report_figures("dropped_rows", **tally.get)
+    counts = [F.count_if(F.col("fault") == fault).alias(f"{fault}_rows") for fault in ("incomplete", "bad_side")]
+    concurrently(
+        store.spark,
+        lambda: store.report("dropped_rows", checked.agg(F.count("*").alias("total_rows"), *counts)),
+        lambda: store.keep("quarantine/training_rows", checked.where(F.col("fault") == "bad_side")),
+    )
     return rows.model_rows(training_rows)
 
 
@@ -85,6 +87,13 @@ def train_forest(
     return forest, path
 
 
+def train_knn(experiment: Experiment, store: Store) -> str:
+    """Save the training rows, which are the nearest-neighbour model, with their scaling; return its path."""
+    path = store.new_model_path("knn")
+    saved.save_knn_model(experiment.training, experiment.scaler, path)
+    return path
+
+
 def search_forest(
     experiment: Experiment, store: Store, name: str, candidates: Sequence[ForestSettings]
 ) -> forest_search.Outcome:

@@ -36,11 +36,10 @@ def load_forest_model(spark: SparkSession, path: str) -> ScaledModel:
     return ScaledModel(Scaler.load(spark, f"{path}/scaler"), Forest.load(spark, f"{path}/forest"))
 
 
-def save_knn_model(training: DataFrame, path: str) -> None:
-    """Write the nearest-neighbour model of unscaled ``training`` rows: their scaler and the scaled rows."""
-    scaler = Scaler.fit(training)
-    scaler.save(training.sparkSession, f"{path}/scaler")
-    scaler.transform(training).select(*_EXAMPLES.names).write.parquet(f"{path}/examples")
+def save_knn_model(examples: DataFrame, scaler: Scaler, path: str) -> None:
+    """Write scaled training rows, and the scaler that scaled them, to a new folder."""
+    scaler.save(examples.sparkSession, f"{path}/scaler")
+    examples.select(*_EXAMPLES.names).write.parquet(f"{path}/examples")
 
 
 def load_knn_model(spark: SparkSession, path: str, search: Search = DEFAULT_SEARCH) -> ScaledModel:

@@ -22,14 +22,10 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame) -> "Scaler":
         """Measure the features of ``rows`` in one pass."""
-        measured = rows.selectExpr(*(f"array(min({name}), avg({name}), stddev_pop({name}))" for name in FEATURES))
-        return cls(
-            {
-                name: (mean, deviation) if deviation else (lowest, 1.0)
-                for name, (lowest, mean, deviation) in zip(FEATURES, measured.first(), strict=True)
-                if mean is not None
-            }
-        )
+        # Rounding can give equal values a tiny deviation, so their extremes are compared instead.
+        figures = "if(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), array(min({0}), 1)) AS {0}"
+        measured = rows.selectExpr(*map(figures.format, FEATURES)).first().asDict()
+        return cls({name: (mean, deviation) for name, (mean, deviation) in measured.items() if mean is not None})
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Scale the feature columns in place. A scaler that has seen no rows can scale none."""

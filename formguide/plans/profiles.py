@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from formguide.functions.numbers import varies
 from formguide.operators.ordering import running_total
 from formguide.schemas import STRING, schema
 from formguide.sources.inputs import small_table
@@ -118,11 +119,12 @@ def _curve_layout(rows: DataFrame) -> DataFrame:
     end = F.max("value") + CURVE_MARGIN * bandwidth
     layout = _values(rows).groupBy("column_name").agg(
         F.count("*").alias("n"),
+        varies("value").alias("varies"),
         bandwidth.alias("bandwidth"),
         start.alias("start"),
         ((end - start) / (CURVE_POINTS - 1)).alias("step"),
     )
-    return materialize(layout.where(F.col("bandwidth") > 0))
+    return materialize(layout.where("varies"))
 
 
 def _kernel_sums(counts: DataFrame, layout: DataFrame, reach: int) -> DataFrame:
@@ -210,7 +212,7 @@ def moments(rows: DataFrame, target: str) -> DataFrame:
             F.stddev_pop(offset).alias("deviation"),
             denoised(F.skewness(offset)).alias("skewness"),
             denoised(F.kurtosis(offset)).alias("excess_kurtosis"),
-            denoised(correlation).alias(f"{target}_correlation"),
+            F.when(varies("_target"), denoised(correlation)).alias(f"{target}_correlation"),
         )
     )
     names = small_table(rows.sparkSession, zip(rows.columns), schema(column_name=STRING))
@@ -224,7 +226,9 @@ def drift(rows: DataFrame, period: str) -> DataFrame:
     that would have to change bins for its histogram to match the overall one.
     """
     values = _values(rows, period)
-    overall = values.groupBy("column_name").agg(F.avg("value").alias("centre"), F.stddev_pop("value").alias("spread"))
+    overall = values.groupBy("column_name").agg(
+        F.avg("value").alias("centre"), F.stddev_pop("value").alias("spread"), varies("value").alias("varies")
+    )
     z = (F.col("value") - F.col("centre")) / F.col("spread")
     bin_of_value = F.least(F.greatest(F.floor(z + 1e-9), F.lit(-DRIFT_BINS)), F.lit(DRIFT_BINS - 1))
 
@@ -232,7 +236,7 @@ def drift(rows: DataFrame, period: str) -> DataFrame:
         return F.sum("n").over(Window.partitionBy("column_name", *keys))
 
     return (
-        _with_summary(values, overall.where(F.col("spread") > 0))
+        _with_summary(values, overall.where("varies"))
         .groupBy("column_name", period, bin_of_value.alias("bin"))
         .agg(F.count("*").alias("n"), F.sum("value").alias("value"), F.sum(z).alias("z"))
         .withColumn("surplus", F.col("n") / size_of(period) - size_of("bin") / size_of())

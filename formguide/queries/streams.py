@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formguide.models import rows, saved
-from formguide.models.splits import training_part, with_split
+from formguide.jobs.modelling import Experiment, train_knn
+from formguide.models import rows
 from formguide.sources.inputs import read_table, stream_table
 from formguide.sources.store import Store
 from formguide.streaming import pages, rosters, scoring
@@ -44,7 +44,6 @@ def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_goal_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving feature rows, scored by a nearest-neighbour model saved from the training split."""
     store = Store.scratch(spark)
-    model_path = store.new_model_path("knn")
-    model_rows = rows.model_rows(read_table(spark, data_dir, "training_rows"))
-    saved.save_knn_model(training_part(with_split(model_rows)), model_path)
+    experiment = Experiment.on(rows.model_rows(read_table(spark, data_dir, "training_rows")))
+    model_path = train_knn(experiment, store)
     return scoring.score_arriving_rows(stream_table(spark, data_dir, "training_rows"), model_path, store)

@@ -64,10 +64,10 @@ class Store:
         """Keep ``rows`` as the latest report of this name, and return them as stored."""
         return self.keep(f"reports/{name}", rows)
 
-    def report_figures(self, name: str, **figures: float | str) -> None:
+    def report_figures(self, name: str, **figures: float | str) -> DataFrame:
         """Log a few figures, and keep them as a report of one row."""
         log.info("%s: %s", name, figures)
-        self.report(name, self.spark.createDataFrame(pa.Table.from_pylist([figures])))
+        return self.report(name, self.spark.createDataFrame(pa.Table.from_pylist([figures])))
 
     def new_model_path(self, name: str) -> str:
         """A path for one more version of the named model."""

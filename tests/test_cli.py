@@ -16,7 +16,7 @@ def run(spark, tmp_path_factory):
     return command
 
 
-def test_from_pages_to_a_forecast(run, store, small_tables):
+def test_from_pages_to_forecasts_and_scores(run, store, small_tables):
     at = "--store", store.folder
     summary = run("ingest", *at, "--start-from", small_tables, "--pages", f"{small_tables}/raw_pages.parquet")
     stored_rows = tuples(run("sql", *at, "SELECT count(*) AS n FROM match_history"))
@@ -25,6 +25,9 @@ def test_from_pages_to_a_forecast(run, store, small_tables):
     assert tuples(run("train", *at, "--trees", "5"), "split") == [("test",), ("train",)]
     forecast = run("forecast", *at, "--trees", "5", "--fixtures", f"{small_tables}/upcoming_fixtures.parquet")
     assert not forecast.dropna().isEmpty()
+    model = run("save-models", *at, "--trees", "5").first().knn
+    scores = run("score", *at, "--model", model, "--source", f"{small_tables}/training_rows.parquet")
+    assert not scores.dropna().isEmpty()
 
 
 def test_an_ingest_that_stops_fails_the_command(run, store, small_tables):

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from formguide.models import rows, saved
-from formguide.models.splits import training_part, with_split
+from formguide.jobs.modelling import Experiment, train_knn
+from formguide.models import rows
 from formguide.plans.pages import without_stored
 from formguide.queries import streams_sql
 from formguide.sources.inputs import read_table, stream_files, table_path
@@ -90,9 +90,7 @@ def test_only_a_newer_good_league_page_replaces_rows(spark, store, tmp_path):
 
 
 def test_scoring_resumes_after_a_stop(spark, store, odd_tables):
-    model_path = store.new_model_path("knn")
-    model_rows = rows.model_rows(read_table(spark, odd_tables, "training_rows"))
-    saved.save_knn_model(training_part(with_split(model_rows)), model_path)
+    model_path = train_knn(Experiment.on(rows.model_rows(read_table(spark, odd_tables, "training_rows"))), store)
     arriving = file_by_file(spark, odd_tables, "training_rows")
     scores = stop_and_resume(scoring.score_arriving_rows, arriving, model_path, store)
     assert_matches_sql(scores, streams_sql.STREAM_GOAL_SCORING, odd_tables)
