@@ -135,6 +135,16 @@ FROM (FROM sides WHERE h_a = 1) AS home JOIN (FROM sides WHERE h_a = 0) AS away
 
 # The remaining statements cover queries that also run a forest, without the forest's columns.
 
+BASELINE_AND_KNN_ERRORS = f"""
+WITH predicted AS MATERIALIZED ({KNN_GOAL_PREDICTIONS}),
+commonest AS (SELECT goals FROM predicted WHERE split = 'train' GROUP BY goals ORDER BY count(*) DESC, goals LIMIT 1)
+SELECT split, count(*) AS n,
+       avg(pow(guess - goals, 2)) AS baseline_mse, avg((guess = goals)::INT) AS baseline_accuracy,
+       avg(pow(knn_goal_pred - goals, 2)) AS knn_mse, avg((knn_goal_pred = goals)::INT) AS knn_accuracy
+FROM (SELECT *, (FROM commonest) AS guess FROM predicted)
+GROUP BY split
+"""
+
 _EACH_SPLIT_PREDICTIONS = predictions(STANDARDIZE_EACH_SPLIT)
 
 KNN_TEST_RESULTS = f"""

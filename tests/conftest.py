@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from formguide.schemas import INPUT_TABLES
 from formguide.sources.store import Store
 from tests.odd_tables import odd_records, write_tables
 
@@ -58,3 +59,8 @@ def medium_tables():
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_records())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_TABLES, []), files=1)

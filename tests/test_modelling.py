@@ -76,6 +76,15 @@ def test_training_and_evaluating(training_rows, store, medium_tables):
     assert train.forest_mse < test.forest_mse
 
 
+@pytest.mark.slow
+def test_the_optional_searches_leave_reports_and_change_no_result(spark, store, odd_tables):
+    examples = read_table(spark, odd_tables, "training_rows")
+    plain, tuned = (modelling.train_and_evaluate(examples, store, SMALL, tune) for tune in (False, True))
+    assert_same_rows(tuned.test_results, plain.test_results)
+    for search in ("forest_random_search", "forest_grid_search", "knn_search"):
+        assert stored(store, f"reports/{search}").where("best").count() == 1
+
+
 def test_both_models_beat_a_constant_guess(experiment):
     test, train = modelling.compare_models(experiment, SMALL).orderBy("split").collect()
     for errors in (test, train):

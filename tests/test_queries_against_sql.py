@@ -4,18 +4,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from formguide.schemas import INPUT_TABLES
 from tests.compare import assert_matches_sql, stated_queries
-from tests.odd_tables import write_tables
 
 STATED = stated_queries()
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, spread_out, medium_tables, odd_tables, tmp_path_factory):
+def comparisons(request, spark, spread_out, medium_tables, odd_tables, empty_tables):
     """The selected comparisons, started a few at a time because each keeps only a core or two busy."""
-    no_rows = write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_TABLES, []), files=1)
-    inputs = {"sample": (spark, medium_tables), "odd": (spread_out, odd_tables), "empty": (spark, no_rows)}
+    inputs = {"sample": (spark, medium_tables), "odd": (spread_out, odd_tables), "empty": (spark, empty_tables)}
 
     def compare(query, tables):
         session, data_dir = inputs[tables]
