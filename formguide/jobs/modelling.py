@@ -121,7 +121,8 @@ def train_and_evaluate(
     """Clean, split and scale a training table or the CSV export at a path, then fit and score both models.
 
     Each split is scaled by its own figures. With ``tune``, the parameter searches run too; they only
-    leave reports, so a change of the final settings is always somebody's decision.
+    leave reports, so a change of the final settings is always somebody's decision. Without training
+    rows there are no test results, and the errors are null.
     """
     if isinstance(training_table, str):
         training_table = read_export(store.spark, training_table)
@@ -131,7 +132,7 @@ def train_and_evaluate(
         log.info("the searches favour %s and %s", tune_forest(experiment, store), tune_knn(experiment, store))
     scaled = materialize(scaled_per_split(with_split(model_rows)))
     predicted = materialize(GoalModels.fit(training_part(scaled), settings).predict(scaled))
-    results = store.keep("test_results", held_out_part(predicted).select(*_TEST_RESULTS))
+    results = store.keep("test_results", held_out_part(predicted).dropna(subset="goal_pred").select(*_TEST_RESULTS))
     return Evaluation(results, store.report("model_errors", metrics.errors(predicted, PREDICTIONS)))
 
 

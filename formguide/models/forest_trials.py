@@ -2,13 +2,13 @@
 
 A search grows tens of thousands of trees and keeps none. MLlib shuffles a histogram for each of
 their nodes, which pays off on many rows but takes minutes even on a thousand. So the rows are
-counted first. Up to ``TASK_ROWS`` of them, Spark spreads the groves instead of the rows, and each
-task splits nodes by MLlib's rules. Both ways give the same columns: row_id, fold, label, the
-grove's ``TREE_SETTINGS``, ``trees`` (where its span ends) and its ``votes`` for each class.
+counted first. Up to ``BROADCAST_ROWS`` of them are broadcast, and Spark spreads the groves instead;
+each task then splits nodes by MLlib's rules. Both ways give the same columns: row_id, fold, label,
+the grove's ``TREE_SETTINGS``, ``trees`` (where its span ends) and its ``votes`` for each class.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -27,7 +27,7 @@ from formguide.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema
 from formguide.session import concurrently, ship_with_tasks
 from formguide.sources.scratch import temporary_path
 
-TASK_ROWS = 200_000
+BROADCAST_ROWS = 200_000
 TREE_SETTINGS = ("max_depth", "min_leaf", "bootstrap")
 
 # A task grows its trees in batches of about this many (tree, row) pairs, which stay in cache.
@@ -48,9 +48,11 @@ class _Trial(NamedTuple):
 
 
 def validation_votes(
-    examples: TrainingSet, folds: Sequence[int], candidates: Sequence[ForestSettings], task_rows: int = TASK_ROWS
+    examples: TrainingSet, folds: Sequence[int], candidates: Sequence[ForestSettings], broadcast_rows: int
 ) -> DataFrame:
     """The votes on each of ``folds`` of every grove that the effective ``candidates`` are made of."""
+    if len({candidate.seed for candidate in candidates}) > 1:
+        raise ValueError("candidates share their groves, so they must share their seed")
     families = defaultdict(list)
     for candidate in candidates:
         families[candidate.min_leaf, candidate.bootstrap].append(candidate)
@@ -59,10 +61,11 @@ def validation_votes(
         for span in forest.grove_spans(member.trees for member in members):
             depths = sorted({member.max_depth for member in members if member.trees >= span.stop})
             trials += [_Trial(fold, span, depths, *family, members[0].seed) for fold in folds]
-    return _spread_groves(examples, trials) if examples.size <= task_rows else _spread_rows(examples, trials)
+    return _spread_groves(examples, trials) if examples.size <= broadcast_rows else _spread_rows(examples, trials)
 
 
 def _spread_rows(examples: TrainingSet, trials: list[_Trial]) -> DataFrame:
+    """Let MLlib grow each grove. Its votes are written at once, so that it need not stay in memory."""
     spark = examples.rows.sparkSession
     folder = temporary_path(spark)
 
@@ -80,20 +83,20 @@ def _spread_rows(examples: TrainingSet, trials: list[_Trial]) -> DataFrame:
 
 
 def _spread_groves(examples: TrainingSet, trials: list[_Trial]) -> DataFrame:
-    classes = len(examples.labels)
-    return (
-        examples.rows.withColumn("features", vector_to_array("features"))
-        .withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1))))
-        .repartitionById(len(trials), "trial")
-        .groupBy("trial")
-        .applyInArrow(lambda key, rows: _run_in_task(trials[key[0].as_py()], rows, classes), _VOTES)
-    )
+    """Broadcast the rows, whose number has been checked, and run each trial as one task."""
+    spark, classes = examples.rows.sparkSession, len(examples.labels)
+    rows = spark.sparkContext.broadcast(examples.rows.withColumn("features", vector_to_array("features")).toArrow())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield from _run_in_task(trials[number], rows.value, classes).to_batches()
+
+    return spark.range(len(trials), numPartitions=len(trials)).mapInArrow(run, _VOTES)
 
 
 def _run_in_task(trial: _Trial, rows: pa.Table, classes: int) -> pa.Table:
     """Grow the trial's grove on the other folds, and return its votes on the trial's own."""
-    # A fixed order makes a retried task grow the same trees.
-    rows = rows.sort_by("row_id")
     features, labels = to_matrix(rows["features"]), rows["label"].to_numpy().astype(int)
     held_out = rows["fold"].to_numpy() == trial.fold
     cuts = np.quantile(features[~held_out], np.arange(1, BINS) / BINS, axis=0, method="lower")

@@ -51,11 +51,7 @@ class Scaler:
 
 
 def scaled_per_split(rows: DataFrame) -> DataFrame:
-    """Each split scaled by its own figures, so that neither influences the other.
-
-    Test rows are of no use without training rows, so the result is then empty.
-    """
+    """Each split scaled by its own figures, so that neither influences the other."""
     train, test = training_part(rows), held_out_part(rows)
     of_train, of_test = concurrently(rows.sparkSession, lambda: Scaler.fit(train), lambda: Scaler.fit(test))
-    scaled = of_train.transform(train)
-    return scaled.union(of_test.transform(test)) if of_train.figures else scaled
+    return of_train.transform(train).union(of_test.transform(test))

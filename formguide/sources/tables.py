@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formguide.operators.joins import sifted
 from formguide.schemas import BOOLEAN, schema
 from formguide.sources import folders
 from formguide.sources.formats import PARQUET, FileFormat
@@ -33,7 +34,8 @@ class StoredTable:
 
     Appends and upserts take an optional ``tag``. A write whose tag the table already has is
     skipped, which makes a replayed stream batch harmless. Once a read would have to combine more
-    than ``compact_after`` writes, they are rewritten as one.
+    than ``compact_after`` writes, they are rewritten as one. Beyond ``sift_after`` upserted rows,
+    a read sets the untouched rows aside first, so that they are not shuffled.
     """
 
     spark: SparkSession
@@ -43,6 +45,7 @@ class StoredTable:
     partition_by: tuple[str, ...] = ()
     file_format: FileFormat = PARQUET
     compact_after: int = 64
+    sift_after: int = 1_000_000
 
     def start_from(self, path: str) -> "StoredTable":
         """Make a table that has no writes yet a working copy of the files at ``path``.
@@ -66,11 +69,7 @@ class StoredTable:
             return reduce(DataFrame.union, (self._scan(write.path) for write in live))
         rows = self._scan_numbered(live).where(F.col("_deleted").isNull())
         if len(live) > 1:
-            rewritten = self._scan_numbered(upserts).select(
-                F.struct(*self.key).alias("_key"), F.col("_write").alias("_rewritten_by")
-            )
-            outdated = (F.struct(*self.key) == F.col("_key")) & (F.col("_write") < F.col("_rewritten_by"))
-            rows = rows.join(rewritten.distinct(), outdated, "left_anti")
+            rows = self._without_outdated(rows, self._scan_numbered(upserts))
         return rows.select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -146,6 +145,16 @@ class StoredTable:
         writer.save(path, partitionBy=list(self.partition_by) or None)
         return path
 
+    def _without_outdated(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
+        """Drop the rows whose key a later write has upserted."""
+        rows, upserted = (side.withColumn("_key", F.struct(*self.key)) for side in (rows, upserted))
+        rewritten = upserted.selectExpr("_key AS _rewritten", "_write AS _rewritten_by").distinct()
+        outdated = F.expr("_key = _rewritten AND _write < _rewritten_by")
+        if upserted.count() <= self.sift_after:
+            return rows.join(rewritten, outdated, "left_anti")
+        doubtful, untouched = sifted(rows, upserted, "_key")
+        return untouched.union(doubtful.join(rewritten, outdated, "left_anti"))
+
     def _compact_if_due(self) -> None:
         if len(self._live()) > self.compact_after:
             self.replace(self.read())

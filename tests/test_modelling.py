@@ -116,7 +116,9 @@ def test_jobs_cope_with_one_training_row_or_none(training_rows, store, size, hel
     few = training_rows.join(rows.model_rows(training_rows).orderBy("row_id").limit(size), "row_id", "left_semi")
     few = few.sparkSession.createDataFrame(few.toArrow())
     experiment = Experiment.on(rows.model_rows(few))
-    assert modelling.train_and_evaluate(few, store, SMALL).test_results.dropna().count() == held_out
+    evaluation = modelling.train_and_evaluate(few, store, SMALL)
+    assert evaluation.test_results.count() == evaluation.test_results.dropna().count() == held_out
+    assert tuples(evaluation.errors, "n", F.isnull("knn_mse")) == [(1, not held_out)] * size
     assert modelling.evaluate_ensemble(experiment, store, SMALL).dropna().count() == held_out
     assert modelling.evaluate_regression(experiment, store).dropna().count() == 2 * held_out
 

@@ -41,7 +41,9 @@ def test_a_reader_keeps_the_rows_it_started_with(table, rows):
     assert [Path(path).name[:15] for path in table.superseded()] == ["00000001-append", "00000002-append"]
 
 
-def test_upserts_replace_whole_groups(table, rows):
+@pytest.mark.parametrize("sift_after", [0, 100])
+def test_upserts_replace_whole_groups(table, rows, sift_after):
+    table = replace(table, sift_after=sift_after)
     table.replace(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
     table.upsert(rows(("a", 6), (None, 7), ("d", 8), ("d", 8)), delete=rows(("b", 0), ("a", 0)))
     table.append(rows(("b", 9)))
