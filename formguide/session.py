@@ -9,6 +9,8 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
+# Fitting or shipping a model takes room in the application's JVM, so a small heap runs fewer at once.
+_HEAP_PER_ACTION = 400 * 2**20
 
 SETTINGS = {
     # A hot join key is split even where that costs the next step a shuffle.
@@ -33,7 +35,8 @@ def start_session(app_name: str = "formguide") -> SparkSession:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_ACTIONS) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_ACTIONS)) as pool:
+    room = max(spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // _HEAP_PER_ACTION, 1)
+    with ThreadPoolExecutor(min(at_once, room, MAX_CONCURRENT_ACTIONS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

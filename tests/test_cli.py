@@ -3,6 +3,7 @@
 import pytest
 
 from formguide.cli import main
+from formguide.session import SETTINGS
 from tests.compare import tuples
 
 
@@ -13,7 +14,9 @@ def run(spark, tmp_path_factory):
         main([*arguments, "--output", output])
         return spark.read.parquet(output)
 
-    return command
+    yield command
+    for key in SETTINGS:
+        spark.conf.unset(key)
 
 
 def test_from_pages_to_forecasts_and_scores(run, store, small_tables):
