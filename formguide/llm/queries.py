@@ -11,6 +11,9 @@ from formguide.llm.pii import BASE_KINDS, find_personal_data
 from formguide.llm.quality import assess_quality
 from formguide.llm.simhash import near_duplicate_groups
 from formguide.llm.tables import read_text_table
+from formguide.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
+
+TOXICITY_THRESHOLD = 0.7
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -80,3 +83,12 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word counts and perplexity, and whether the quality rules keep it."""
     return assess_quality(read_text_table(spark, data_dir, "documents")).drop("lang", "text_hash")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, learnt without the labels of the third that is held out."""
+    documents, labels = (read_text_table(spark, data_dir, table) for table in ("documents", "labels"))
+    held_out = _in_fold(1, 3)
+    scores = score_toxicity(documents, fit_toxicity(labelled_texts(documents, labels.where(~held_out))))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
