@@ -8,6 +8,7 @@ dense text elsewhere, such as a reader's comment, goes.
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -109,36 +110,51 @@ def _heads_an_article(element: Element) -> bool:
 
 
 def _article_region(lines: list[Line], content: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-    """Marks the lines of the container with the most content, of its look-alike neighbours and of its headline."""
+    """Marks the lines of the element with the most content, of its look-alike neighbours and of its headline."""
     headlines = [at for at, line in enumerate(lines) if eligible[at] and line.block.tag == "h1"]
     headed = {at + step for at in headlines for step in range(_HEADLINE_REACH + 1)}
-    weights = Counter()
+    holders, weights = [_holder(line.block) for line in lines], Counter()
     for at in np.flatnonzero(content):
-        holder = lines[at].block.article or lines[at].block.container
-        weights[holder] += len(lines[at].text) * _ARTICLE_WEIGHT ** ((holder.tag == "article") + (holder.first in headed))
+        marks = (holders[at].tag == "article") + (holders[at].first in headed)
+        weights[holders[at]] += len(lines[at].text) * _ARTICLE_WEIGHT**marks
     core = max(weights, key=weights.get)
-    parts = [holder for holder in weights if _alike(holder, core)]
-    first, end = min(part.first for part in parts), max(part.end for part in parts)
-    region = np.array([_alike(line.block.container, core) for line in lines])
-    region[first:end] |= content[first:end] | np.array([line.block.tag in HEADINGS for line in lines[first:end]], bool)
+
+    parts = [holder for holder in dict.fromkeys(holders) if _alike(holder, core)]
+    span = slice(min(part.first for part in parts), max(part.end for part in parts))
+    region = np.zeros(len(lines), bool)
+    region[span] = [line.block.tag in HEADINGS or line.block.container is core.parent for line in lines[span]]
     for part in parts:
         region[part.first : part.end] = True
-    above = [at for at in headlines if 0 < region.argmax() - at <= _HEADLINE_REACH]
+    # An article within an article is a comment on it.
+    region &= np.array([line.block.article in (None, core.article) for line in lines])
+    if core.parent is None:
+        region &= _around_content(lines, content)
+    start = region.argmax()
+    above = [at for at in headlines if 0 < start - at <= _HEADLINE_REACH]
     if above and not region[headlines].any():
         region[above[-1]] = True
     return region
 
 
+def _holder(block: Element) -> Element:
+    """The article or container of a block. A ``div`` of one line is a paragraph by another name."""
+    is_paragraph = block.tag == "div" and block.end - block.first == 1
+    return block.article or (block.parent if is_paragraph else block).container
+
+
+def _around_content(lines: list[Line], content: np.ndarray) -> np.ndarray:
+    """Marks the lines from the first content to the last, and the paragraphs that stand directly in the page."""
+    between = np.logical_or.accumulate(content) & np.logical_or.accumulate(content[::-1])[::-1]
+    return between | np.array([line.block.container.parent is None for line in lines])
+
+
 def _alike(one: Element, other: Element) -> bool:
-    """Whether two containers are parts of one text: the same, or siblings or cousins of the same tag and class."""
-    for _ in range(3):
-        if one is other:
-            return True
-        if not (one and other) or (one.tag, one.classes, one.name) != (other.tag, other.classes, other.name):
-            return False
-        if one.tag in ("article", "td"):
-            return False
-        one, other = one.parent, other.parent
+    """Whether two containers are parts of one text: the same, or sibling or cousin sections of one name."""
+    if not (one.tag == "section" or (one.tag == "div" and (one.classes or one.name))):
+        return one is other
+    for mine, theirs in islice(zip(one.lineage(), other.lineage()), 3):
+        if mine is theirs or (mine.tag, mine.classes, mine.name) != (theirs.tag, theirs.classes, theirs.name):
+            return mine is theirs
     return False
 
 

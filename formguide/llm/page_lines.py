@@ -37,6 +37,7 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE_NAME = re.compile(r"(?:has|no|with|without|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile("<[A-Za-z/!?]")
 _FEED_CHARACTERS = 2**20
 
 
@@ -119,7 +120,14 @@ class _LineReader(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(" ".join(data.split())) if self._current.in_link else 0
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...]>`` as a browser does; the base class raises on a keyword that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self):
+        # A page that was cut off within a tag or a comment would have the stump passed on as text.
+        if _TAG_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
         for element in self._current.lineage():
