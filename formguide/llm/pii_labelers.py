@@ -189,7 +189,7 @@ PROPOSERS = (
         cues="|".join([*TITLES, "author", "dear", "heiße", "m'appelle", "me llamo", "name", "regards", "signed"]),
     ),
 )
-LABELERS = ("format", "filler", "gazetteer", "surname", "impersonal", "cue", "counter_cue")
+LABELERS = ("strict_format", "loose_format", "filler", "gazetteer", "surname", "impersonal", "cue", "counter_cue")
 
 
 def triggers(text: Column) -> Column:
@@ -204,7 +204,7 @@ def votes(proposer: Proposer, value: Column, before: Column) -> Column:
         return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?:\P{{L}}+\p{{L}}{{1,6}}){{0,2}}\P{{L}}*$")
 
     opinions = {
-        "format": proposer.well_formed(value).cast("int") * 2 - 1,
+        "strict_format" if proposer.base else "loose_format": proposer.well_formed(value).cast("int") * 2 - 1,
         "filler": F.when(value.rlike(r"^(\p{L}+) \1\b|^\W*+(\w)(?:\W*+\2)++$"), -1),
         "gazetteer": F.when(value.rlike(proposer.listed), 1),
         "surname": F.when(value.rlike(f" {_any_of(SURNAMES)}$"), 1),
@@ -212,4 +212,4 @@ def votes(proposer: Proposer, value: Column, before: Column) -> Column:
         "cue": F.when(follows(proposer.cues), 1),
         "counter_cue": F.when(follows(_any_of(COUNTER_CUES)), -1),
     }
-    return F.array(*(F.coalesce(opinions[labeler], F.lit(0)) for labeler in LABELERS))
+    return F.array(*(F.coalesce(opinions.get(labeler, F.lit(0)), F.lit(0)) for labeler in LABELERS))
