@@ -46,8 +46,8 @@ class KnnClassifier:
         self._index = NeighbourIndex(_examples(training), search, sizes)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace the features by ``neighbour_labels``, ``knn_goal_pred`` and its ``votes``."""
-        found = self._index.nearest(rows.select("*", feature_vector()).drop(*FEATURES))
+        """Add ``neighbour_labels``, ``knn_goal_pred`` and its ``votes``."""
+        found = self._index.nearest(rows.select("*", feature_vector()))
         labels = F.col("neighbour_labels")
         return (
             found.withColumn("neighbour_labels", F.col("neighbours.label"))
@@ -87,15 +87,15 @@ def search_settings(
 ) -> DataFrame:
     """Score every neighbour count ``k`` and distance ``p`` by stratified cross-validation.
 
-    One search per distance finds each row's ``max_k`` nearest rows outside its own fold. Every
-    smaller k and every fold is then read off that one list.
+    One search of a shared index per distance finds each row's ``max_k`` nearest rows
+    outside its own fold. Every smaller k and every fold is then read off that one list.
     """
     spark = rows.sparkSession
     examples = materialize(_examples(with_folds(rows.select("row_id", *FEATURES, LABEL), folds), "fold"))
+    index = NeighbourIndex(examples, Search(max_k, decimals=SEARCH_DECIMALS, other_folds=True), sizes)
 
     def outcomes(power: int) -> DataFrame:
-        index = NeighbourIndex(examples, Search(max_k, power, SEARCH_DECIMALS, other_folds=True), sizes)
-        lists = index.nearest(examples).select("fold", "label", F.col("neighbours.label").alias("labels"))
+        lists = index.nearest(examples, power=power).select("fold", "label", F.col("neighbours.label").alias("labels"))
         hit = _winner(F.slice("labels", 1, F.col("k"))).eqNullSafe(F.col("label"))
         each_k = lists.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(max_k))))
         return each_k.select("k", F.lit(power).alias("p"), "fold", hit.alias("hit"))

@@ -1,4 +1,8 @@
-"""Examples split into Voronoi cells, so that a neighbour search is a join on the cell."""
+"""Examples split into Voronoi cells, so that a neighbour search is a join.
+
+Cells are small, so that many can be ruled out. They are stored in large regions, and a query travels
+to a region once, however many of its cells it searches there.
+"""
 
 from collections.abc import Callable
 from math import ceil
@@ -18,15 +22,14 @@ from formguide.session import ship_with_tasks
 from formguide.sources.inputs import small_table
 from formguide.sources.scratch import materialize
 
-# This bounds all that is collected or broadcast here: a centre and two counts per cell.
+# This bounds all that is collected or broadcast here: a centre and a few figures per cell.
 MAX_CELLS = 32_768
 
 _SAMPLE_PER_CELL = 50
 _TILE_ROWS = 256
-# One task compares one shard of a cell's examples with one party of its visitors.
-_PART = ("cell", "shard", "party")
-_VISITS = ArrayType(schema(cell=BIGINT, remoteness=DOUBLE))
-_CANDIDATES = schema(row_id=BIGINT, remoteness=DOUBLE, distance=DOUBLE, neighbour_id=BIGINT, label=DOUBLE)
+# One task compares one shard of a region's examples with one party of its visitors.
+_PART = ("region", "shard", "party")
+_FOUND = schema(row_id=BIGINT, found=ArrayType(schema(distance=DOUBLE, neighbour_id=BIGINT, label=DOUBLE, remoteness=DOUBLE)))
 
 
 def _tiles(rows: int) -> list[slice]:
@@ -38,110 +41,138 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1), 0)
 
 
-def _remoteness(points: np.ndarray, home: np.ndarray, radius: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _remoteness(points: np.ndarray, homes: np.ndarray, radius: np.ndarray, centres: np.ndarray, extents: np.ndarray):
     """For each point and cell, a lower bound on their distance, as a share of the point's radius.
 
-    A cell lies beyond the plane halfway between its centre and the home centre. The Euclidean
-    distance to that plane is a bound for Manhattan distances too, which are never shorter.
+    A cell lies within its extent of its centre, and beyond the plane halfway between that and the
+    point's home centre. These Euclidean bounds hold for Manhattan distances too, which are never shorter.
     """
-    squares = _squared_distances(points, centres)
-    beyond = squares - np.take_along_axis(squares, home[:, None], 1) - 1e-9 * squares.max(axis=1, keepdims=True)
-    span = 2 * np.sqrt(_squared_distances(centres[home], centres))
+    squares, spans = _squared_distances(points, centres), _squared_distances(homes, centres)
+    error = 1e-9 * (squares + spans).max(axis=1, keepdims=True)
+    beyond = squares - ((points - homes) ** 2).sum(axis=1, keepdims=True) - error
     with np.errstate(divide="ignore", invalid="ignore"):
-        return np.fmax(beyond / (span * radius[:, None]), 0)
+        bound = np.fmax(beyond / (2 * np.sqrt(spans + error)), np.sqrt(squares - error) - extents)
+        return np.fmax(bound / radius[:, None], 0)
+
+
+def _search_cells(visitors: pa.Table, examples: pa.Table, search: Search, remoteness: dict, reach: float) -> pa.Array:
+    """Each visitor's k nearest examples, among those of the cells whose ``remoteness`` from it is within ``reach``."""
+    examples, parts = examples.sort_by("row_id"), []
+    for cell, distances in remoteness.items():
+        near = np.flatnonzero(distances <= reach)
+        query, found = nearest_rows(visitors.take(near), examples.filter(examples["cell"].to_numpy() == cell), search)
+        parts.append(pa.table({"query": near[query], **found, "remoteness": distances[near[query]]}))
+    found = pa.concat_tables(parts).sort_by([(name, "ascending") for name in ("query", "distance", "neighbour_id")])
+    query = found["query"].to_numpy()
+    best = np.arange(len(query)) - np.searchsorted(query, query) < search.k
+    names = found.column_names[1:]
+    nearest = pa.StructArray.from_arrays([found[name].to_numpy()[best] for name in names], names)
+    return group_into_lists(nearest, np.bincount(query[best], minlength=len(visitors)))
 
 
 class Cells:
-    """Examples grouped around k-means centres. A crowded cell is cut into shards of bounded size."""
+    """Examples grouped around ``count`` k-means centres. A region with a crowded cell is cut into shards."""
 
-    def __init__(self, examples: DataFrame, size: int, search: Search, cell_rows: int, task_rows: int):
-        self._spark, self._search, self._task_rows = examples.sparkSession, search, task_rows
-        wanted = min(max(ceil(size / cell_rows), 2), MAX_CELLS)
-        sample = examples.sample(min(wanted * _SAMPLE_PER_CELL / size, 1.0), seed=0)
-        clustering = KMeans(k=wanted, initMode="random", maxIter=10, seed=0, solver="block").fit(
+    def __init__(self, examples: DataFrame, size: int, count: int, region_rows: int, task_rows: int):
+        self._spark, self._region_rows, self._task_rows = examples.sparkSession, region_rows, task_rows
+        count = min(count, MAX_CELLS)
+        sample = examples.sample(min(count * _SAMPLE_PER_CELL / size, 1.0), seed=0)
+        clustering = KMeans(k=count, initMode="random", maxIter=10, seed=0, solver="block").fit(
             materialize(sample.select("features")).select(array_to_vector("features").alias("features"))
         )
         self._centres = self._spark.sparkContext.broadcast(np.array(clustering.clusterCenters()))
-        every_cell = range(len(self._centres.value))
-        self._examples = materialize(examples.withColumn("cell", self._closest(list(every_cell))))
-        self._sizes = dict(self._examples.groupBy("cell").count().collect())
-
-    def with_radius(self, queries: DataFrame) -> DataFrame:
+        placed = examples.withColumn("place", self._closest(np.arange(len(self._centres.value))))
+        placed = materialize(placed.select(*examples.columns, "place.*"))
+        self._sizes, self._extents = np.zeros((2, len(self._centres.value)))
+        for cell, *figures in placed.groupBy("cell").agg(F.count("*"), F.max("offset")).collect():
+            self._sizes[cell], self._extents[cell] = figures
+        earlier = (self._sizes.cumsum() - self._sizes).astype(int)
+        self._regions = np.minimum(earlier, size - 1) * ceil(size / region_rows) // size
+        self._examples = placed.drop("offset").withColumn("region", self._region_of("cell"))
+
+    def with_radius(self, queries: DataFrame, search: Search) -> DataFrame:
         """Add each query's ``home`` cell and a ``radius`` within which its neighbours must lie.
 
         The radius is the distance to the k-th nearest example in one shard of the home cell.
         """
-        search = self._search
-        roomy = [cell for cell, size in self._sizes.items() if size >= 2 * search.k] or list(self._sizes)
-        housed = materialize(queries.withColumn("home", self._closest(sorted(roomy))))
+        roomy = self._sizes >= min(2 * search.k, self._sizes.max())
+        housed = materialize(queries.withColumn("home", self._closest(np.flatnonzero(roomy))["cell"]))
         columns = housed.columns
 
         def measure(visitors: pa.Table, examples: pa.Table) -> pa.Table:
-            query, found = nearest_rows(visitors, examples.sort_by("row_id"), search)
-            lengths = np.bincount(query, minlength=len(visitors))
-            radius = np.full(len(visitors), np.inf)
-            radius[lengths == search.k] = found["distance"][lengths.cumsum()[lengths == search.k] - 1]
+            homes = visitors["home"].to_numpy()
+            away = {cell: (homes != cell).astype(float) for cell in np.unique(homes)}
+            found = _search_cells(visitors, examples, search, away, 0.0)
+            full, radius = found.value_lengths().to_numpy() == search.k, np.full(len(visitors), np.inf)
+            radius[full] = found.values.field("distance").to_numpy()[found.offsets.to_numpy()[1:][full] - 1]
             return visitors.select(columns).append_column("radius", pa.array(radius))
 
-        one_shard = F.pmod(F.hash("row_id", "cell"), F.col("shards"))
-        at_home = housed.withColumn("cell", F.col("home"))
+        one_shard = F.pmod(F.hash("row_id", "home"), F.col("shards"))
+        at_home = housed.withColumn("region", self._region_of("home"))
         return self._visit(at_home, one_shard, measure, schema(housed.schema, radius=DOUBLE))
 
-    def candidates(self, queries: DataFrame, reach: float) -> DataFrame:
-        """The examples within each query's radius, at most k from any shard, with their cell's remoteness.
+    def nearest(self, queries: DataFrame, search: Search, reach: float) -> DataFrame:
+        """Per ``row_id``, the k nearest examples ``found``, each with the remoteness of its cell.
 
-        Only cells nearer than ``reach`` times the radius are visited; a reach of 1 misses nothing.
+        Only cells nearer than ``reach`` times the query's radius are searched; a reach of 1 misses nothing.
         """
-        search, centres = self._search, self._centres
+        centres, extents, regions = self._centres, self._extents, self._regions
+        names, first_cells = np.unique(regions, return_index=True)
 
-        @F.arrow_udf(_VISITS)
+        def remoteness(visitors: pa.Table, cells: np.ndarray | slice) -> np.ndarray:
+            homes, radii = centres.value[visitors["home"].to_numpy()], visitors["radius"].to_numpy() + search.rounding
+            return _remoteness(to_matrix(visitors["features"]), homes, radii, centres.value[cells], extents[cells])
+
+        @F.arrow_udf(ArrayType(BIGINT))
         def itinerary(features: pa.Array, home: pa.Array, radius: pa.Array) -> pa.Array:
-            points, homes, radii = to_matrix(features), home.to_numpy(), radius.to_numpy() + search.rounding
-            lists = []
-            for tile in _tiles(len(points)):
-                remoteness = _remoteness(points[tile], homes[tile], radii[tile], centres.value)
-                near = remoteness <= reach
-                visits = pa.StructArray.from_arrays([near.nonzero()[1], remoteness[near]], ["cell", "remoteness"])
-                lists.append(group_into_lists(visits, near.sum(axis=1)))
-            return pa.concat_arrays(lists)
+            visitors = pa.table({"features": features, "home": home, "radius": radius})
+            least = (np.minimum.reduceat(remoteness(visitors[tile], slice(None)), first_cells, 1) for tile in _tiles(len(home)))
+            near = np.vstack([tile <= reach for tile in least])
+            return group_into_lists(pa.array(names[near.nonzero()[1]]), near.sum(axis=1))
 
         def gather(visitors: pa.Table, examples: pa.Table) -> pa.Table:
-            query, found = nearest_rows(visitors, examples.sort_by("row_id"), search)
-            return pa.table({name: visitors[name].to_numpy()[query] for name in ("row_id", "remoteness")} | found)
+            cells = np.flatnonzero(regions == visitors["region"][0].as_py())
+            found = _search_cells(visitors, examples, search, dict(zip(cells, remoteness(visitors, cells).T)), reach)
+            return pa.table({"row_id": visitors["row_id"], "found": found}).filter(found.value_lengths().to_numpy() > 0)
+
+        planned = materialize(queries.withColumn("region", itinerary("features", "home", "radius")))
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        lists = self._visit(planned.withColumn("region", F.explode("region")), every_shard, gather, _FOUND)
+        merged = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, search.k)
+        return lists.groupBy("row_id").agg(merged.alias("found"))
 
-        planned = materialize(queries.withColumn("visits", itinerary("features", "home", "radius")))
-        visits = planned.select("*", F.inline("visits")).drop("visits", "home")
-        return self._visit(visits, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)), gather, _CANDIDATES)
+    def _region_of(self, cell: str) -> Column:
+        return F.get(F.split(F.lit(" ".join(map(str, self._regions))), " ").cast("array<bigint>"), F.col(cell).cast("int"))
 
-    def _closest(self, cells: list[int]) -> Column:
-        """The one of ``cells`` whose centre is nearest to a row's features."""
+    def _closest(self, cells: np.ndarray) -> Column:
+        """The one of ``cells`` whose centre is nearest to a row's features, and the row's ``offset`` from it."""
         centres = self._centres
 
-        @F.arrow_udf(BIGINT)
+        @F.arrow_udf(schema(cell=BIGINT, offset=DOUBLE))
         def closest(features: pa.Array) -> pa.Array:
             points, among = to_matrix(features), centres.value[cells]
-            picks = [_squared_distances(points[tile], among).argmin(axis=1) for tile in _tiles(len(points))]
-            return pa.array(np.take(cells, np.concatenate(picks)))
+            picks = np.concatenate([_squared_distances(points[tile], among).argmin(axis=1) for tile in _tiles(len(points))])
+            return pa.StructArray.from_arrays([cells[picks], np.linalg.norm(points - among[picks], axis=1)], ["cell", "offset"])
 
         return closest("features")
 
     def _visit(
         self, visits: DataFrame, shard: Column, compare: Callable[[pa.Table, pa.Table], pa.Table], result: StructType
     ) -> DataFrame:
-        """Run ``compare`` on the visitors and examples of each cell, both in parts of bounded size."""
+        """Run ``compare`` on the visitors and examples of each region, both in parts of bounded size."""
+        sizes = np.bincount(self._regions, self._sizes)
         parts = [
-            (cell, ceil(self._sizes[cell] / self._task_rows), ceil(visitors / self._task_rows))
-            for cell, visitors in visits.groupBy("cell").count().collect()
-            if cell in self._sizes
+            (region, max(round(sizes[region] / self._region_rows), 1), ceil(visitors / self._task_rows))
+            for region, visitors in visits.groupBy("region").count().collect()
         ]
-        layout = F.broadcast(small_table(self._spark, parts, schema(cell=BIGINT, shards=INT, parties=INT)))
+        layout = F.broadcast(small_table(self._spark, parts, schema(region=BIGINT, shards=INT, parties=INT)))
         visitors = (
-            visits.join(layout, "cell")
+            visits.join(layout, "region")
             .withColumn("shard", shard)
             .withColumn("party", F.pmod(F.hash("row_id"), F.col("parties")))
         )
         examples = (
-            self._examples.join(layout, "cell")
+            self._examples.join(layout, "region")
             .withColumn("shard", F.pmod(F.hash("row_id"), F.col("shards")))
             .withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
         )
@@ -150,7 +181,10 @@ class Cells:
         def in_parts(side: DataFrame) -> GroupedData:
             return side.drop("shards", "parties").repartition(tasks, *_PART).groupBy(*_PART)
 
-        return in_parts(visitors).cogroup(in_parts(examples)).applyInArrow(compare, result)
+        def compare_if_visited(party: pa.Table, shard_examples: pa.Table) -> pa.Table:
+            return compare(party, shard_examples) if len(party) else pa.table({})
+
+        return in_parts(visitors).cogroup(in_parts(examples)).applyInArrow(compare_if_visited, result)
 
 
 ship_with_tasks(__name__)

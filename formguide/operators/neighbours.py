@@ -2,17 +2,15 @@
 
 Queries have a unique ``row_id`` and an array of ``features``; examples also have a ``label``.
 Examples that are few enough are broadcast. Beyond that they are split into Voronoi cells, and a
-query is sent only to the cells that can hold one of its neighbours (Lu, Shen, Chen and Ooi,
+query searches only the cells that can hold one of its neighbours (Lu, Shen, Chen and Ooi,
 "Efficient processing of k nearest neighbor joins using MapReduce", VLDB 2012).
 """
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -27,6 +25,7 @@ from formguide.sources.scratch import materialize
 NEIGHBOURS = ArrayType(schema(distance=DOUBLE, neighbour_id=BIGINT, label=DOUBLE))
 
 _CALIBRATION_QUERIES = 1000
+_LEAST_CELLS = 16
 
 
 @dataclass(frozen=True)
@@ -36,6 +35,7 @@ class Sizes:
     broadcast_rows: int = 200_000
     cell_rows: int = 8_000
     task_rows: int = 50_000
+    region_rows: int = 200_000
 
 
 class NeighbourIndex:
@@ -50,30 +50,32 @@ class NeighbourIndex:
         findable = first_few(hashed, ["hash", *self._identity], ["row_id"], search.k, "copy")
         self._examples = materialize(findable.drop("hash", "copy"))
         self._size = self._examples.count()
+        self._broadcast = self._cells = None
+        if self._size > sizes.broadcast_rows:
+            self._cells = self._split_into_cells()
+        elif self._size:
+            self._broadcast = examples.sparkSession.sparkContext.broadcast(self._examples.toArrow().sort_by("row_id"))
 
-    def nearest(self, queries: DataFrame, recall: float = 1.0) -> DataFrame:
+    def nearest(self, queries: DataFrame, recall: float = 1.0, power: int | None = None) -> DataFrame:
         """Add ``neighbours``: each query's k nearest examples, by distance and then row_id.
 
         With a ``recall`` below 1, about that share of the true neighbours is found and the rest of
-        each list is filled with slightly farther examples. Broadcast examples are always searched
-        exactly, since that is then the cheaper way.
+        each list is filled with slightly farther examples; such a search goes by cells at any size.
+        ``power`` picks another distance than that of the index's own search.
         """
         if self._size == 0:
             return queries.withColumn("neighbours", F.array().cast(NEIGHBOURS))
-        if self._size <= self.sizes.broadcast_rows:
-            return self._by_broadcast(queries)
-        return self._by_cells(materialize(queries), recall)
+        queries, search = materialize(queries), replace(self.search, power=power or self.search.power)
+        if self._broadcast and recall >= 1:
+            return self._by_broadcast(queries, search)
+        return self._by_cells(self._cells or self._split_into_cells(), queries, search, recall)
 
-    @cached_property
-    def _broadcast(self) -> Broadcast:
-        return self._examples.sparkSession.sparkContext.broadcast(self._examples.toArrow().sort_by("row_id"))
+    def _split_into_cells(self) -> Cells:
+        count = max(ceil(self._size / self.sizes.cell_rows), min(self._size // (4 * self.search.k), _LEAST_CELLS), 2)
+        return Cells(self._examples, self._size, count, self.sizes.region_rows, self.sizes.task_rows)
 
-    @cached_property
-    def _cells(self) -> Cells:
-        return Cells(self._examples, self._size, self.search, self.sizes.cell_rows, self.sizes.task_rows)
-
-    def _by_broadcast(self, queries: DataFrame) -> DataFrame:
-        examples, search = self._broadcast, self.search
+    def _by_broadcast(self, queries: DataFrame, search: Search) -> DataFrame:
+        examples = self._broadcast
 
         def add_neighbours(batches):
             for batch in batches:
@@ -88,23 +90,14 @@ class NeighbourIndex:
         result = schema(queries.schema, neighbours=NEIGHBOURS)
         return queries.repartition(tasks, "row_id").mapInArrow(add_neighbours, result)
 
-    def _by_cells(self, queries: DataFrame, recall: float) -> DataFrame:
-        bounded = materialize(self._cells.with_radius(queries.select("row_id", *self._identity)))
-        reach = 1.0 if recall >= 1 else self._reach_for(bounded, recall)
-        lists = (
-            self._best_within(bounded, reach)
-            .groupBy("row_id")
-            .agg(F.sort_array(F.collect_list(F.struct(*NEIGHBOURS.elementType.names))).alias("neighbours"))
-        )
-        none = F.array().cast(NEIGHBOURS)
-        return queries.join(lists, "row_id", "left").withColumn("neighbours", F.coalesce("neighbours", none))
-
-    def _best_within(self, bounded: DataFrame, reach: float) -> DataFrame:
-        found = self._cells.candidates(bounded, reach)
-        return first_few(found, ["row_id"], ["distance", "neighbour_id"], self.search.k, "rank")
-
-    def _reach_for(self, bounded: DataFrame, recall: float) -> float:
-        """How far out cells must be visited for ``recall``, found by searching a sample exactly."""
-        share = min(_CALIBRATION_QUERIES / max(bounded.count(), 1), 1.0)
-        true_neighbours = self._best_within(bounded.sample(share, seed=0), 1.0)
-        return true_neighbours.agg(F.percentile("remoteness", recall)).first()[0] or 0.0
+    def _by_cells(self, cells: Cells, queries: DataFrame, search: Search, recall: float) -> DataFrame:
+        bounded = materialize(cells.with_radius(queries.select("row_id", *self._identity), search))
+        reach = 1.0
+        if recall < 1:
+            # Searching a sample exactly shows how far out cells must be visited for this recall.
+            sample = bounded.sample(min(_CALIBRATION_QUERIES / max(bounded.count(), 1), 1.0), seed=0)
+            true_neighbours = cells.nearest(sample, search, reach).select(F.inline("found"))
+            reach = true_neighbours.agg(F.percentile("remoteness", recall)).first()[0] or 0.0
+        neighbours = F.coalesce(F.transform("found", lambda one: one.dropFields("remoteness")), F.array())
+        found = queries.join(cells.nearest(bounded, search, reach), "row_id", "left")
+        return found.withColumn("neighbours", neighbours).drop("found")

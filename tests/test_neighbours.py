@@ -8,7 +8,8 @@ from formguide.operators.blocks import to_lists
 from formguide.operators.distances import Search, nearest_rows
 from formguide.operators.neighbours import NeighbourIndex, Sizes
 
-PARTITIONED = Sizes(broadcast_rows=0, cell_rows=60, task_rows=80)
+PARTITIONED = Sizes(broadcast_rows=0, cell_rows=60, task_rows=80, region_rows=70)
+SHARDED = Sizes(broadcast_rows=0, cell_rows=60, task_rows=200, region_rows=12)
 
 
 def points(features, first_id=0):
@@ -43,7 +44,7 @@ def joined(spark, queries, examples, search, sizes, recall=1.0):
     return {row_id: [(one.distance, one.neighbour_id) for one in neighbours] for row_id, neighbours in lists}
 
 
-@pytest.mark.parametrize("sizes", [Sizes(), PARTITIONED], ids=["broadcast", "partitioned"])
+@pytest.mark.parametrize("sizes", [Sizes(), PARTITIONED, SHARDED], ids=["broadcast", "partitioned", "sharded"])
 @pytest.mark.parametrize("search", [Search(7), Search(5, power=1, decimals=9, other_folds=True)], ids=["l2", "l1"])
 def test_the_join_is_exact(spark, search, sizes):
     queries, examples = points(awkward_features(300, 1), first_id=200), points(awkward_features(500, 2))
@@ -59,7 +60,7 @@ def test_few_examples_are_all_found(spark, examples, sizes):
 def test_the_approximate_join_gives_full_lists_of_mostly_true_neighbours(spark):
     random = np.random.default_rng(0)
     queries, examples = points(random.normal(size=(1500, 18))), points(random.normal(size=(4000, 18)))
-    found = joined(spark, queries, examples, Search(26), Sizes(0, 200, 50_000), recall=0.95)
+    found = joined(spark, queries, examples, Search(26), Sizes(cell_rows=200), recall=0.95)
     exact = all_pairs(queries, examples, Search(26))
     assert all(len(set(found[row_id])) == 26 and found[row_id] == sorted(found[row_id]) for row_id in exact)
     hits = np.mean([distance <= exact[row_id][-1][0] + 1e-9 for row_id in exact for distance, _ in found[row_id]])

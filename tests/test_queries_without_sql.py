@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from formguide.models import forest_search
+from formguide.models.forest import ForestSettings
 from formguide.queries import history, models, models_sql, preparation, preparation_sql
 from formguide.queries.catalog import QUERIES
 from formguide.schemas import FEATURES
@@ -46,12 +48,21 @@ def test_model_errors(spark, odd_tables):
     assert_matches_sql(errors.drop("forest_mse", "forest_accuracy"), models_sql.BASELINE_AND_KNN_ERRORS, odd_tables)
 
 
-@pytest.mark.slow
+@pytest.fixture
+def small_search_spaces(monkeypatch):
+    """The full spaces take MLlib many minutes; ``test_the_search_spaces`` checks what they hold."""
+    few = [ForestSettings(20, None), ForestSettings(30, 40), ForestSettings(20, 10, min_leaf=4, bootstrap=False)]
+    monkeypatch.setattr(forest_search, "random_candidates", lambda: few)
+    monkeypatch.setattr(forest_search.narrow_grid, "__defaults__", (ForestSettings(20),))
+    monkeypatch.setattr(forest_search, "NARROW_STEPS", {"max_depth": (-4, 0), "min_split": (0, 1), "trees": (-10, 0)})
+
+
+@pytest.mark.usefixtures("small_search_spaces")
 @pytest.mark.parametrize(
     ("query", "size", "ties"),
     [
-        pytest.param(models.forest_random_search, 100, ["candidate"], id="random"),
-        pytest.param(models.forest_grid_search, 168, ["max_depth", "min_leaf", "min_split", "trees"], id="grid"),
+        pytest.param(models.forest_random_search, 3, ["candidate"], id="random"),
+        pytest.param(models.forest_grid_search, 8, ["max_depth", "min_leaf", "min_split", "trees"], id="grid"),
     ],
 )
 def test_a_search_scores_every_setting_and_flags_the_first_best(spark, odd_tables, query, size, ties):
@@ -62,7 +73,7 @@ def test_a_search_scores_every_setting_and_flags_the_first_best(spark, odd_table
     assert list(ranked.best) == [True] + [False] * (size - 1)
 
 
-@pytest.mark.slow
+@pytest.mark.usefixtures("small_search_spaces")
 def test_the_tuned_forest_predicts_every_held_out_row_with_one_setting(spark, odd_tables):
     predicted = models.forest_tuned_predictions(spark, odd_tables)
     assert_matches_sql(predicted.select("row_id", "goals"), f"SELECT row_id, goals {HELD_OUT}", odd_tables)
@@ -81,8 +92,19 @@ def test_the_regression_copes_with_a_constant_feature(spark, odd_tables):
     assert_matches_sql(estimated.drop("goals_estimate"), f"SELECT row_id, goals {HELD_OUT}", odd_tables)
 
 
-def test_approximate_neighbours_are_exact_among_few_examples(spark, odd_tables):
-    assert_matches_sql(models.approx_knn_neighbours(spark, odd_tables), models_sql.KNN_NEIGHBOURS, odd_tables)
+@pytest.mark.slow
+def test_the_full_forest_beats_the_constant_guess(spark, medium_tables):
+    predicted = models.forest_goal_predictions(spark, medium_tables).toPandas()
+    learned, tested = (predicted[predicted.split == split] for split in ("train", "test"))
+    assert ((tested.goals - tested.goal_pred) ** 2).mean() < ((tested.goals - learned.goals.mode()[0]) ** 2).mean()
+
+
+def test_approximate_neighbours_are_mostly_but_not_all_exact(spark, medium_tables):
+    found = models.approx_knn_neighbours(spark, medium_tables).toPandas()
+    with duck(medium_tables) as connection:
+        farthest = connection.sql(models_sql.KNN_NEIGHBOURS).df().groupby("row_id").distance.max()
+    assert found.groupby("row_id").neighbour_row_id.nunique().to_dict() == dict.fromkeys(farthest.index, 26)
+    assert 0.9 <= (found.distance <= found.row_id.map(farthest) + 1e-9).mean() < 1
 
 
 def test_approximate_densities_follow_the_exact_curves(spark, odd_tables):
