@@ -66,6 +66,7 @@ def title_date(title: Column) -> Column:
 
 
 def sitemap_locations(page: Column) -> Column:
-    """The URLs in a sitemap's complete loc elements, without surrounding white space."""
+    """The URLs in a sitemap's complete loc elements outside comments, without surrounding white space."""
+    page = F.regexp_replace(F.regexp_replace(page, _COMMENT, ""), "(?i)&#(?:0*47|x0*2f);", "/")
     contents = _contents(page, r"<loc(?:\s[^>]*+)?>(?:\s*+<!\[CDATA\[)?([^<]*?)(?:]]>\s*+)?</loc\s*+>")
     return F.transform(contents, lambda url: F.btrim(url, F.lit(" \t\r\n\f")))

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from formguide.functions.numbers import parse
 
-# Spark's JSON reader is more lenient than the standard unless told otherwise.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Unless told otherwise, Spark's JSON reader gives up on long strings and is more lenient than the standard.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_ANY_LENGTH}
 
 # A doubled backslash, or a lone one that starts no escape. Either stands for one backslash.
 _PLAIN_BACKSLASH = r"""\\(?!x\p{XDigit}\p{XDigit}|u\p{XDigit}{4}|['"nrt])\\?"""
@@ -35,7 +36,7 @@ def unescape(literal: Column) -> Column:
     text = F.regexp_replace(literal, _PLAIN_BACKSLASH, r"\\u005C")
     for spelling, in_json in ((r"\"", '"'), ('"', r"\""), (r"\x", r"\u00")):
         text = F.replace(text, F.lit(spelling), F.lit(in_json))
-    lenient = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
+    lenient = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true", **_ANY_LENGTH}
     return F.get(F.from_json(F.concat(F.lit('["'), text, F.lit('"]')), "array<string>", lenient), 0)
 
 

@@ -149,7 +149,7 @@ def listings(pages: str) -> str:
     return rf"""
     SELECT TRY_CAST(regexp_extract(split_part(trim(location, E' \t\r\n'), '?', 1), '/match/(\d{{1,18}})$', 1)
                     AS BIGINT) AS match_id, fetched_at
-    FROM (SELECT unnest(regexp_extract_all(html, '<loc>([^<]*)</loc>', 1)) AS location, fetched_at
+    FROM (SELECT unnest(regexp_extract_all(html, '(?s)<!--.*?-->|<loc>([^<]*)</loc>', 1)) AS location, fetched_at
           FROM ({pages}) WHERE kind = 'sitemap')
     WHERE match_id IS NOT NULL
     """
@@ -290,6 +290,12 @@ FROM ({REFRESH_TABLE_HISTORY}) WHERE (SELECT teams_done FROM progress)
 UNION ALL FROM table_history WHERE NOT (SELECT teams_done FROM progress)
 """
 
+PLAYER_HISTORY_AFTER_INGEST = f"""
+WITH progress AS MATERIALIZED ({_PROGRESS})
+FROM ({REFRESH_PLAYER_HISTORY}) WHERE (SELECT players_done FROM progress)
+UNION ALL FROM player_history WHERE NOT (SELECT players_done FROM progress)
+"""
+
 MATCH_HISTORY_AFTER_INGEST = f"""
 FROM match_history UNION ALL FROM ({LOAD_NEW_MATCHES}) WHERE (SELECT players_done FROM ({_PROGRESS}))
 """
