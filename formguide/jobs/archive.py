@@ -13,6 +13,9 @@ from formguide.sources.scratch import materialize
 from formguide.sources.store import Store
 from formguide.sources.tables import StoredTable
 
+# A line may hold quoted line breaks, so its end is marked by a Unicode non-character as well.
+_RESTORED_LINE_END = "\ufdd0\n"
+
 
 def import_lines(lines: DataFrame, store: Store) -> DataFrame:
     """Type the archive's lines, store those that fit, quarantine the others and return them all."""
@@ -27,19 +30,21 @@ def import_lines(lines: DataFrame, store: Store) -> DataFrame:
 class CsvArchive:
     """The files under ``legacy_path``, which are never changed, plus the files appended in ``store``.
 
-    Legacy files are read line by line, so that a stray quote spoils one record only. Appended files
-    are known to be well formed and are read as CSV, so their text may hold line breaks.
+    Legacy files are cut at ``line_end``, by default at any line break, so that a stray quote spoils
+    one record only. Appended files are known to be well formed and are read as CSV.
     """
 
     legacy_path: str
     store: Store
+    line_end: str | None = None
 
     @classmethod
     def restore(cls, lines: DataFrame, store: Store) -> "CsvArchive":
-        """Write a table of archive lines back out as text, in order of file and line."""
+        """Write a table of archive lines back out as text, in order and in a folder per file."""
         path = f"{store.folder}/csv_archive/legacy"
-        lines.orderBy("file_name", "line_id").select("line_text").write.text(path, lineSep="\n")
-        return cls(path, store)
+        in_order = lines.orderBy("file_name", "line_id").select("file_name", "line_text")
+        in_order.write.partitionBy("file_name").text(path, lineSep=_RESTORED_LINE_END)
+        return cls(path, store, _RESTORED_LINE_END)
 
     def append_fetched(self, raw_pages: DataFrame) -> DataFrame:
         """Append the fetched matches that have no record yet.
@@ -53,8 +58,8 @@ class CsvArchive:
 
     def records(self) -> DataFrame:
         """The archive's sound records, in the schema of match history."""
-        lines = self.store.spark.read.text(self.legacy_path, recursiveFileLookup=True).toDF("line_text")
-        return csv_lines.accepted(csv_lines.typed_lines(lines)).union(self._appended.read())
+        lines = self.store.spark.read.text(self.legacy_path, lineSep=self.line_end, recursiveFileLookup=True)
+        return csv_lines.accepted(csv_lines.typed_lines(lines.toDF("line_text"))).union(self._appended.read())
 
     @property
     def _appended(self) -> StoredTable:

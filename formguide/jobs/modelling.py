@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formguide.jobs.features import EXPORT_ORDER
@@ -15,9 +15,10 @@ from formguide.models.scaling import Scaler, scaled_per_split
 from formguide.models.splits import held_out_part, training_part, with_split
 from formguide.operators.distances import Search
 from formguide.operators.ordering import numbered
+from formguide.plans import csv_tables
 from formguide.schemas import FEATURES, LABEL, TRAINING_DATA, TRAINING_ROWS
 from formguide.session import concurrently
-from formguide.sources.formats import CSV_WITH_HEADER
+from formguide.sources.csv_files import read_fields
 from formguide.sources.scratch import materialize
 from formguide.sources.store import Store
 
@@ -59,10 +60,21 @@ class Evaluation:
     errors: DataFrame
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV export of the training table, with its rows numbered from 1 as ``row_id``."""
-    exported = materialize(CSV_WITH_HEADER.read(spark, path, TRAINING_DATA))
-    return numbered(exported, [], EXPORT_ORDER, "row_id").select(*TRAINING_ROWS.names)
+def import_export(path: str, store: Store) -> DataFrame:
+    """Store and return the training table in a CSV file or folder, with its rows numbered from 1 as ``row_id``.
+
+    The header must be that of the current export or of earlier ones. Records with the wrong number
+    of fields or an unreadable value are quarantined with their reason, and their count is logged.
+    """
+    header, records = read_fields(store.spark, path)
+    if header not in csv_tables.TRAINING_HEADERS:
+        raise ValueError(f"{path} is no training table, since its header is {header}")
+    typed = materialize(csv_tables.typed_training_records(records))
+    rejected = typed.where(F.isnotnull("reject_reason")).select("record", "reject_reason")
+    if count := store.keep("quarantine/training_records", rejected).count():
+        log.warning("%d records of %s are unreadable; see %s/quarantine/training_records", count, path, store.folder)
+    accepted = typed.where(F.isnull("reject_reason")).select(*TRAINING_DATA.names)
+    return store.keep("training_rows", numbered(accepted, [], EXPORT_ORDER, "row_id").select(*TRAINING_ROWS.names))
 
 
 def prepare(training_rows: DataFrame, store: Store) -> DataFrame:
@@ -125,7 +137,7 @@ def train_and_evaluate(
     rows there are no test results, and the errors are null.
     """
     if isinstance(training_table, str):
-        training_table = read_export(store.spark, training_table)
+        training_table = import_export(training_table, store)
     model_rows = prepare(training_table, store)
     if tune:
         experiment = Experiment.on(model_rows)
