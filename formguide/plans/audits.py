@@ -1,8 +1,9 @@
 """Checks on the stored history, for faults that would distort features or labels unnoticed."""
 
+from functools import reduce
 from math import inf
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.functions.numbers import is_finite, total, whole_total
@@ -11,7 +12,7 @@ from formguide.operators.joins import lookup
 from formguide.plans import match_pages, pages
 from formguide.plans.form import league_days
 from formguide.plans.totals import TOTAL_KEY, sums_per_side
-from formguide.schemas import LEAGUE_VALUES, MEASURES, PLAYER_HISTORY
+from formguide.schemas import HISTORY_TABLES, LEAGUE_VALUES, MEASURES, PLAYER_HISTORY
 from formguide.sources.scratch import materialize
 
 SEASON_START_MONTH = 8
@@ -165,6 +166,22 @@ def mirror_mismatches(match_history: DataFrame, table_history: DataFrame) -> Dat
     )
 
 
+def _season_of_match() -> Column:
+    first_year = F.year("match_date") - (F.month("match_date") < SEASON_START_MONTH).cast("int")
+    return first_year.cast("string").alias("season")
+
+
+def stock_by_season(spark: SparkSession, database: str) -> DataFrame:
+    """The rows, teams and expected goals per season of the three history tables of a catalog database."""
+
+    def named(table: str) -> DataFrame:
+        season = _season_of_match() if table == "match_history" else "season"
+        return spark.table(f"{database}.{table}").select(F.lit(table).alias("table_name"), season, "team", "xg")
+
+    figures = F.count("*").alias("stored_rows"), F.count_distinct("team").alias("teams"), total("xg").alias("total_xg")
+    return reduce(DataFrame.union, map(named, HISTORY_TABLES)).groupBy("table_name", "season").agg(*figures)
+
+
 def player_reconciliation(player_history: DataFrame, match_history: DataFrame) -> DataFrame:
     """Each player's published games and goals per season beside those found in the rosters."""
     listed = (
@@ -174,8 +191,7 @@ def player_reconciliation(player_history: DataFrame, match_history: DataFrame) -
         .groupBy("player_id", "season")
         .agg(whole_total("games").alias("listed_games"), whole_total("goals").alias("listed_goals"))
     )
-    season = F.year("match_date") - (F.month("match_date") < SEASON_START_MONTH).cast("int")
-    played = match_history.groupBy("player_id", season.cast("string").alias("season")).agg(
+    played = match_history.groupBy("player_id", _season_of_match()).agg(
         F.count("*").alias("roster_games"), total("goals").alias("roster_goals")
     )
     status = (

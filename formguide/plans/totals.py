@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from formguide.functions.numbers import total
+from formguide.operators.joins import lookup, sifted
 from formguide.operators.ordering import looking_ahead, numbered
 from formguide.schemas import MEASURES
 
@@ -23,6 +24,12 @@ def sums_per_side(match_history: DataFrame, measures: Sequence[str]) -> DataFram
     return match_history.groupBy(*TOTAL_KEY).agg(F.count("*").alias("entries"), *sums)
 
 
+def sums_of_teams(match_history: DataFrame, teams: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The sums per side of the given ``teams``. A sieve drops nearly all other rosters before they are added up."""
+    rosters, _ = sifted(match_history, teams, "team")
+    return lookup(sums_per_side(rosters, measures), teams.select("team").distinct(), ["team"], "left_semi")
+
+
 def team_totals(match_history: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Each team's totals in each match. Entries without a side are left out. Takes streams too."""
     return sums_per_side(match_history.where(F.col("h_a").isNotNull()), measures)

@@ -1,7 +1,9 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
 import re
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +58,15 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+
+
+@contextmanager
+def short_lived(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder of a random name under ``parent``, which goes away with all in it when the block ends."""
+    folder = f"{parent}/{uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)

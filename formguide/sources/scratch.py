@@ -1,6 +1,9 @@
 """Working space in the shared folder that the session names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from uuid import uuid4
 
@@ -8,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formguide.sources import folders
 
+_scope: ContextVar[str | None] = ContextVar("scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -35,7 +40,18 @@ def _intermediates(spark: SparkSession, shared: str) -> str:
 
 def temporary_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, whose content lasts until the application ends."""
-    return f"{_intermediates(spark, shared_folder(spark))}/{uuid4().hex}"
+    return f"{_scope.get() or _intermediates(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Let what this thread materialises within the block last only until the block ends."""
+    with folders.short_lived(spark, _intermediates(spark, shared_folder(spark))) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from formguide import schemas
 from formguide.schemas import EXTRA_FIELDS, schema
+from formguide.sources import folders, views
 from formguide.sources.formats import CSV_WITH_HEADER
 from formguide.sources.inputs import table_path
 from formguide.sources.scratch import new_folder
@@ -41,9 +42,22 @@ class Store:
         return StoredTable(self.spark, f"{self.folder}/{name}", table_schema, **options)
 
     def history(self, name: str) -> StoredTable:
-        """match_history, table_history or player_history. Matches can be upserted whole."""
-        key = ("match_id",) if name == "match_history" else ()
-        return self.table(name, schema(schemas.INPUT_TABLES[name], EXTRA_FIELDS), key=key)
+        """match_history, table_history or player_history. Matches can be upserted whole; the others lie by season."""
+        layout = {"key": ("match_id",)} if name == "match_history" else {"partition_by": ("league", "season")}
+        columns = schema(schemas.INPUT_TABLES[name], EXTRA_FIELDS)
+        return self.table(name, columns, after_write=views.refresh_views, **layout)
+
+    def name_history(self, database: str) -> None:
+        """List the three history tables in a database of the catalog, as views that follow every write."""
+        location = folders.qualified(self.spark, f"{self.folder}/catalog")
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])
+        for name in schemas.HISTORY_TABLES:
+            views.name_table(self.history(name), f"{database}.{name}")
+
+    def stored_match_ids(self) -> DataFrame:
+        """The ``match_id`` of every stored match, from a table of ids that follows the history."""
+        ids = self.table("stored_match_ids", schema(match_id=schemas.BIGINT))
+        return ids.follow(self.history("match_history"), lambda rosters: rosters.select("match_id").distinct())
 
     def rejected_pages(self, kind: str) -> StoredTable:
         """The quarantine for pages of one kind that could not be loaded."""

@@ -5,6 +5,7 @@ A write that stops early is thus ignored, and a reader keeps the rows it started
 renamed or deleted, so this holds on object stores too. A table has one writer at a time.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -21,7 +22,9 @@ from formguide.sources.formats import PARQUET, FileFormat
 from formguide.sources.inputs import small_table
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """A completed write; its ``kind`` is 'link', 'replace', 'append' or 'upsert'."""
+
     number: int
     kind: str
     tag: str
@@ -35,7 +38,8 @@ class StoredTable:
     Appends and upserts take an optional ``tag``. A write whose tag the table already has is
     skipped, which makes a replayed stream batch harmless. Once a read would have to combine more
     than ``compact_after`` writes, they are rewritten as one. Beyond ``sift_after`` upserted rows,
-    a read sets the untouched rows aside first, so that they are not shuffled.
+    a read sets the untouched rows aside first, so that they are not shuffled. ``after_write`` is
+    called with the table whenever a write has been completed.
     """
 
     spark: SparkSession
@@ -46,6 +50,7 @@ class StoredTable:
     file_format: FileFormat = PARQUET
     compact_after: int = 64
     sift_after: int = 1_000_000
+    after_write: Callable[["StoredTable"], None] | None = None
 
     def start_from(self, path: str) -> "StoredTable":
         """Make a table that has no writes yet a working copy of the files at ``path``.
@@ -57,11 +62,12 @@ class StoredTable:
             link = self._next_path("link")
             folders.write_text(self.spark, f"{link}/target", folders.qualified(self.spark, path))
             folders.write_text(self.spark, f"{link}/_SUCCESS", "")
+            self._announce()
         return self
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the result."""
-        live = self._live()
+        live = self.live_writes()
         if not live:
             return self._empty()
         upserts = [write for write in live if write.kind == "upsert"]
@@ -72,9 +78,9 @@ class StoredTable:
             rows = self._without_outdated(rows, self._scan_numbered(upserts))
         return rows.select(*self.schema.names)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._scan(self._write(rows.select(*self.schema.names), "replace"))
+        return self._scan(self._write(rows.select(*self.schema.names), "replace", tag))
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add ``rows`` and return what was added. Nothing is written if there are none."""
@@ -97,28 +103,44 @@ class StoredTable:
         self._write(changes, "upsert", tag)
         self._compact_if_due()
 
+    def appended(self, tag_prefix: str) -> DataFrame:
+        """The rows of every append whose tag starts with ``tag_prefix``, as they were written."""
+        writes = (write for write in self._writes() if write.kind == "append" and write.tag.startswith(tag_prefix))
+        return reduce(DataFrame.union, (self._scan(write.path) for write in writes), self._empty())
+
+    def follow(self, source: "StoredTable", derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Keep this table at what ``derive`` makes of ``source``, reading only what was appended there if that is all."""
+        seen = max((int(write.tag) for write in self._writes() if write.tag), default=0)
+        new = [write for write in source._writes() if write.number > seen]
+        if any(write.kind != "append" for write in new):
+            self.replace(derive(source.read()), str(new[-1].number))
+        elif new:
+            self.append(derive(reduce(DataFrame.union, (source._scan(write.path) for write in new))), str(new[-1].number))
+        return self.read()
+
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has been completed."""
         return bool(tag) and any(write.tag == tag for write in self._writes())
 
     def locations(self) -> list[str]:
         """The paths that hold the current rows; after a replacement there is exactly one."""
-        return [write.path for write in self._live()]
+        return [write.path for write in self.live_writes()]
 
     def superseded(self) -> list[str]:
         """The folders of writes before the last replacement. No new reader needs their data files."""
-        live = self._live()
+        live = self.live_writes()
         return [write.path for write in self._writes() if write.number < live[0].number]
 
-    def _writes(self) -> list[_Write]:
+    def _writes(self) -> list[Write]:
         writes = []
         for name in folders.finished_subfolders(self.spark, self.folder):
             number, kind, _, *tag = name.split("-", 3)
-            writes.append(_Write(int(number), kind, "".join(tag), f"{self.folder}/{name}"))
+            writes.append(Write(int(number), kind, "".join(tag), f"{self.folder}/{name}"))
         return writes
 
-    def _live(self) -> list[_Write]:
-        live: list[_Write] = []
+    def live_writes(self) -> list[Write]:
+        """The last replacement and the writes since, oldest first."""
+        live: list[Write] = []
         for write in self._writes():
             if write.kind == "link":
                 live = [write._replace(path=folders.read_text(self.spark, f"{write.path}/target"))]
@@ -140,11 +162,16 @@ class StoredTable:
         if misfits:
             raise TypeError(f"{misfits} do not fit the schema of {self.folder}")
         path = self._next_path(kind, tag)
-        writer = self.file_format.writer(rows)
+        writer = self.file_format.writer(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(path, partitionBy=list(self.partition_by) or None)
+        self._announce()
         return path
 
+    def _announce(self) -> None:
+        if self.after_write:
+            self.after_write(self)
+
     def _without_outdated(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
         """Drop the rows whose key a later write has upserted."""
         rows, upserted = (side.withColumn("_key", F.struct(*self.key)) for side in (rows, upserted))
@@ -156,7 +183,7 @@ class StoredTable:
         return untouched.union(doubtful.join(rewritten, outdated, "left_anti"))
 
     def _compact_if_due(self) -> None:
-        if len(self._live()) > self.compact_after:
+        if len(self.live_writes()) > self.compact_after:
             self.replace(self.read())
 
     def _empty(self) -> DataFrame:
@@ -165,7 +192,7 @@ class StoredTable:
     def _scan(self, path: str) -> DataFrame:
         return self.file_format.read(self.spark, path, self.schema).select(*self.schema.names)
 
-    def _scan_numbered(self, writes: list[_Write]) -> DataFrame:
+    def _scan_numbered(self, writes: list[Write]) -> DataFrame:
         with_flag = schema(self.schema, _deleted=BOOLEAN)
         scans = (
             self.file_format.read(self.spark, write.path, with_flag).withColumn("_write", F.lit(write.number))

@@ -2,10 +2,14 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from formguide.plans import csv_lines, form, match_pages, pages, totals
 from formguide.queries import pages as page_queries
 from formguide.sources.inputs import read_table
 from tests.compare import final_plan
+from tests.samples import frame
 
 
 def scanned_columns(rows):
@@ -38,3 +42,19 @@ def test_copies_are_reduced_before_the_shuffle_and_parsed_once_after_it(spark, s
 def test_filtering_archive_lines_does_not_parse_them_again(spark, small_tables):
     accepted = csv_lines.accepted(csv_lines.typed_lines(read_table(spark, small_tables, "match_csv")))
     assert final_plan(accepted).count("from_csv(") == 1
+
+
+def test_other_leagues_rosters_are_dropped_before_they_are_summed(spark, small_tables):
+    teams = read_table(spark, small_tables, "table_history").where("league = 'EPL'")
+    plan = final_plan(totals.sums_of_teams(read_table(spark, small_tables, "match_history"), teams, ["goals"]))
+    below_the_sum = plan[plan.index("partial_sum") : plan.index("FileScan")]
+    assert "LeftSemi" in below_the_sum and "Exchange" not in below_the_sum
+
+
+@pytest.mark.parametrize("table", ["table_history", "player_history"])
+def test_one_league_is_read_from_its_own_files(spark, store, table):
+    rows = frame(spark, table, [{"league": league, "season": "2021"} for league in ("EPL", "RFPL")])
+    stored = store.history(table).replace(rows.withColumn("extra", F.lit(None).cast("map<string, string>")))
+    one_league = stored.where("league = 'EPL'")
+    assert re.search(r"PartitionFilters: \[[^]]*= EPL", final_plan(one_league))
+    assert [row.season for row in one_league.collect()] == ["2021"]

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from formguide.schemas import INT, STRING, schema
-from formguide.sources import scratch
+from formguide.sources import scratch, views
 from formguide.sources.formats import CSV_WITH_HEADER, CSV_WITHOUT_HEADER
 from formguide.sources.inputs import small_table
 from tests.compare import assert_same_rows, tuples
+from tests.stops import stopped_at_write
 
 LAYOUT = schema(name=STRING, number=INT)
 
@@ -93,3 +94,32 @@ def test_text_survives_csv(table, rows, file_format):
 def test_intermediate_results_lie_in_the_shared_folder(spark, rows):
     files = scratch.materialize(rows(("a", 1))).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+
+
+def test_a_catalog_name_follows_every_complete_write(spark, table, rows):
+    table = replace(table, after_write=views.refresh_views)
+    for _ in range(2):
+        views.name_table(table, "default.things")
+    writes = [
+        lambda: table.replace(rows(("a", 1), ("b", 2), (None, 3))),
+        lambda: table.append(rows(("a", 4))),
+        lambda: table.upsert(rows((None, 5)), delete=rows(("a", 0))),
+        lambda: table.append(rows(("a", 6))),
+        lambda: stopped_at_write(1, table.replace, rows(("c", 7))),
+        lambda: table.replace(rows()),
+    ]
+    for write, total in zip(writes, (6, 10, 7, 13, 13, None), strict=True):
+        write()
+        assert spark.sql("SELECT sum(number) FROM things").first()[0] == total
+
+
+def test_a_derived_table_follows_appends_and_replacements(store, table, rows):
+    def names():
+        return tuples(store.table("names", schema(name=STRING)).follow(table, lambda some: some.select("name")))
+
+    assert names() == []
+    table.append(rows(("a", 1)))
+    table.append(rows(("b", 2)))
+    assert names() == names() == [("a",), ("b",)]
+    table.replace(rows(("c", 3)))
+    assert names() == [("c",)]
