@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from formguide.sources.scratch import releasing_intermediates
 from formguide.sources.store import Store
 
 
@@ -12,11 +13,17 @@ def catch_up(
 ) -> None:
     """Give each waiting batch to ``handle``, along with a tag that a replay of the batch has too.
 
-    The checkpoint lies in the store, because the tags in its tables only make sense beside it.
+    The checkpoint lies in the store, because the tags in its tables only make sense beside it. The
+    intermediate results of a batch are removed once it has been handled.
     """
+
+    def handle_and_release(batch: DataFrame, number: int) -> None:
+        with releasing_intermediates(store.spark):
+            handle(batch, f"{name}_{number}")
+
     (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: handle(batch, f"{name}_{number}"))
+        .foreachBatch(handle_and_release)
         .option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
         .trigger(availableNow=True)
         .start()

@@ -1,14 +1,13 @@
 """Streams over arriving pages."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formguide.operators.joins import sifted
 from formguide.operators.ordering import greatest_per_key
 from formguide.plans import league_pages, match_pages, pages
 from formguide.plans.league_pages import Competitions
-from formguide.schemas import BIGINT, EXTRA_FIELDS, RAW_PAGES, STRING, TABLE_HISTORY, TIMESTAMP, schema
+from formguide.schemas import BIGINT, BOOLEAN, EXTRA_FIELDS, RAW_PAGES, STRING, TABLE_HISTORY, TIMESTAMP, schema
 from formguide.sources.scratch import materialize
 from formguide.sources.store import Store
 from formguide.streaming.batches import catch_up, keep_current
@@ -24,34 +23,41 @@ def _copies_that_count(parsed: DataFrame) -> DataFrame:
     return greatest_per_key(ranked, ["match_id", *roles], ["earliness", "html"]).select(*parsed.columns)
 
 
+def _stored_among(matches: DataFrame, store: Store) -> DataFrame:
+    """The stored ids that ``matches`` mentions, and perhaps a few more. The others are never shuffled."""
+    return materialize(sifted(store.stored_match_ids(), matches, "match_id")[0])
+
+
 def append_new_matches(arriving: DataFrame, store: Store) -> DataFrame:
-    """Append each listed, unstored match once, from its earliest usable copy; return the rows appended.
+    """Append each listed, unstored match once, from its earliest usable copy; return all runs' rows.
 
     A listing and its page may come in either order and any time apart, so each waits for the other
     in a table. Both tables drop a match once it is stored, and stay as small as the backlog.
     """
     history = store.history("match_history")
     waiting_listings = store.table("waiting/listings", schema(match_id=BIGINT))
-    appended = [history.read().limit(0)]
+    fetch = ("match_id", *RAW_PAGES.names)
+    waiting_pages = store.table("waiting/pages", match_pages.parsed(pages.of_kind(arriving, "match").select(*fetch)).schema)
 
-    def handle(batch: DataFrame, _: str) -> None:
-        stored = materialize(history.read().select("match_id").distinct())
+    def handle(batch: DataFrame, tag: str) -> None:
         listings = pages.of_kind(batch, "sitemap").select(F.explode(pages.listed_ids(F.col("html"))))
-        listed = materialize(pages.without_stored(waiting_listings.read().union(listings).distinct(), stored))
-        fetched = pages.of_kind(batch, "match").select("match_id", *RAW_PAGES.names)
+        listings = materialize(waiting_listings.read().union(listings).distinct())
+        fetched = pages.of_kind(batch, "match").select(*fetch)
+        with_page = fetched.select("match_id").union(waiting_pages.read().select("match_id"))
+        stored = _stored_among(listings.union(with_page), store)
+        listed = materialize(pages.without_stored(listings, stored))
         parsed = match_pages.parsed(pages.without_stored(fetched, stored))
-        waiting_pages = store.table("waiting/pages", parsed.schema)
         copies = materialize(_copies_that_count(parsed.union(pages.without_stored(waiting_pages.read(), stored))))
         usable = copies.where(match_pages.has_entries())
 
         # The waiting tables change last, so a batch that stops half way replays from the same ones.
         store.rejected_pages("match").upsert(match_pages.rejected(copies))
-        appended.append(history.append(match_pages.roster_rows(usable.join(listed, "match_id", "left_semi"))))
+        history.append(match_pages.roster_rows(usable.join(listed, "match_id", "left_semi")), tag)
         waiting_pages.replace(usable.join(listed, "match_id", "left_anti"))
         waiting_listings.replace(listed.join(usable, "match_id", "left_anti"))
 
     catch_up(arriving, store, "new_matches", handle)
-    return reduce(DataFrame.union, appended)
+    return history.appended("new_matches_")
 
 
 def follow_league_pages(arriving: DataFrame, store: Store, competitions: Competitions = Competitions()) -> DataFrame:
@@ -90,19 +96,27 @@ def track_backlog(arriving: DataFrame, store: Store) -> DataFrame:
     """Keep a table of listed, unstored matches: whether each still waits for a usable page, or how long it did."""
     is_sitemap = F.col("kind") == "sitemap"
     concerned = F.when(is_sitemap, pages.listed_ids(F.col("text"))).when(F.isnull("reason"), F.array("match_id"))
-    events = _with_reject_reason(arriving).select("kind", "fetched_at", F.explode(concerned).alias("match_id"))
     wait = F.timestamp_diff("SECOND", F.least("first_listed_at", "first_accepted_at"), "first_accepted_at")
-    backlog = (
-        pages.without_stored(events, store.history("match_history").read())
-        .groupBy("match_id")
-        .agg(
-            F.min(F.when(is_sitemap, F.col("fetched_at"))).alias("first_listed_at"),
-            F.min(F.when(~is_sitemap, F.col("fetched_at"))).alias("first_accepted_at"),
-        )
-        .where(F.isnotnull("first_listed_at"))
-        .withColumns({"waiting": F.isnull("first_accepted_at"), "wait_seconds": wait})
-    )
-    return keep_current(backlog, store, "match_backlog", ("match_id",))
+    firsts = {"first_listed_at": is_sitemap, "first_accepted_at": ~is_sitemap}
+    seen = schema(match_id=BIGINT, **dict.fromkeys(firsts, TIMESTAMP))
+    # Pages that nothing lists yet are remembered too. Minima do not change when a batch is replayed.
+    sightings = store.table("match_sightings", seen, key=("match_id",))
+    backlog = store.table("match_backlog", schema(seen, waiting=BOOLEAN, wait_seconds=BIGINT), key=("match_id",))
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy("match_id").agg(*(F.min(name).alias(name) for name in firsts)))
+
+    def handle(batch: DataFrame, _: str) -> None:
+        times = (F.when(applies, F.col("fetched_at")).alias(name) for name, applies in firsts.items())
+        events = earliest(_with_reject_reason(batch).select(F.explode(concerned).alias("match_id"), *times))
+        events = pages.without_stored(events, _stored_among(events, store))
+        merged = earliest(events.union(sightings.read().join(events, "match_id", "left_semi")))
+        sightings.upsert(merged)
+        listed = merged.where(F.isnotnull("first_listed_at"))
+        backlog.upsert(listed.withColumns({"waiting": F.isnull("first_accepted_at"), "wait_seconds": wait}))
+
+    catch_up(arriving, store, "match_backlog", handle)
+    return backlog.read()
 
 
 def count_weekly_fetches(arriving: DataFrame, store: Store) -> DataFrame:

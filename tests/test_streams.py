@@ -1,6 +1,7 @@
 """Streams end in the same tables whatever the batches, and wherever they were stopped on the way."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from formguide.sources.inputs import read_table, stream_files, table_path
 from formguide.streaming import pages, rosters, scoring
 from tests.compare import assert_matches_sql, tuples
 from tests.odd_tables import odd_records
-from tests.samples import club, league_page, match_page, page, sitemap, write_file
+from tests.samples import club, entry, league_page, match_page, page, sitemap, write_file
 from tests.stops import stopped_at_write
 
 
@@ -60,7 +61,9 @@ def test_new_matches_arrive_once_through_stops_at_every_write(spark, store, odd_
     for number, crawl in enumerate([*crawls, crawls[0]]):
         deliver(tmp_path, number, [copy for copy in fetched if copy["fetched_at"] == crawl])
     store.start_from(odd_tables, "match_history")
-    stop_and_resume(pages.append_new_matches, file_by_file(spark, tmp_path, "raw_pages"), store, stops=(2, 3, 3))
+    arriving = file_by_file(spark, tmp_path, "raw_pages")
+    returned = stop_and_resume(pages.append_new_matches, arriving, store, stops=(1, 3, 3, 4, 5))
+    assert_matches_sql(returned.drop("extra"), streams_sql.STREAM_NEW_MATCHES, odd_tables)
     added = without_stored(store.history("match_history").read(), read_table(spark, odd_tables, "match_history"))
     assert_matches_sql(added.drop("extra"), streams_sql.STREAM_NEW_MATCHES, odd_tables)
     quarantined = tuples(store.rejected_pages("match").read(), "url", "fetched_at", "reason")
@@ -76,6 +79,24 @@ def test_a_page_and_its_listing_wait_for_each_other_between_runs(spark, store, t
     assert appended(0, sitemap(1), match_page(1, {"h": {}, "a": {}}), match_page(2, home="First")) == []
     later = sitemap(2, week=500), match_page(1, week=500), match_page(2, week=500, home="Second")
     assert appended(1, *later) == [(1, "Ash"), (2, "First")]
+    assert appended(2, sitemap(3), match_page(3, home="Elm")) == [(1, "Ash"), (2, "First"), (3, "Elm")]
+
+
+def test_batches_leave_no_intermediates_and_do_not_read_old_rosters_again(spark, store, tmp_path):
+    def intermediates():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("intermediates-*/*"))
+
+    def run(number, *records):
+        deliver(tmp_path, number, list(records))
+        added = pages.append_new_matches(file_by_file(spark, tmp_path, "raw_pages"), store)
+        return tuples(added.select("match_id").distinct())
+
+    seed, before = write_file(tmp_path, "match_history", [entry(1, "Ash", "h")]), intermediates()
+    store.start_from(str(tmp_path), "match_history")
+    assert run(0, sitemap(1, 2, 3), match_page(2)) == [(2,)]
+    seed.write_text("spoilt for the test, so that reading it would fail")
+    assert run(1, *(match_page(number) for number in (1, 2, 3)), sitemap(1, 2)) == [(2,), (3,)]
+    assert intermediates() == before
 
 
 def test_only_a_newer_good_league_page_replaces_rows(spark, store, tmp_path):
