@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from formguide import site
 from formguide.jobs import features, forecast, ingest, modelling, upkeep, weekly
 from formguide.models.forest import ForestSettings
+from formguide.plans import audits, csv_tables
 from formguide.plans.league_pages import Competitions
 from formguide.plans.training_table import OpponentLookup
 from formguide.queries.catalog import QUERIES
 from formguide.schemas import HISTORY_TABLES
 from formguide.session import start_session
+from formguide.sources.csv_files import read_fields
 from formguide.sources.inputs import read_files, stream_files
 from formguide.sources.store import Store
 from formguide.streaming import pages, rosters, scoring
@@ -41,7 +43,7 @@ def _pages(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _exported(store: Store, args: Arguments) -> DataFrame:
-    return modelling.read_export(store.spark, args.export or features.export_path(store))
+    return modelling.import_export(args.export or features.export_path(store), store)
 
 
 def _competitions(args: Arguments) -> Competitions:
@@ -122,6 +124,22 @@ def run_sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def run_name_tables(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the store's three history tables in the catalog, and take stock of them by those names."""
+    _store(spark, args).name_history(args.database)
+    return audits.stock_by_season(spark, args.database)
+
+
+def run_settle(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score the odds of the matches that the next ingest would append against their results."""
+    return forecast.settle_odds(_pages(spark, args), _store(spark, args))
+
+
+def run_inspect(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Find the kind and the greatest value of the columns of any CSV file with a header."""
+    return csv_tables.describe_columns(*read_fields(spark, args.path), args.column)
+
+
 def run_query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
     return QUERIES[args.query](spark, args.data)
@@ -132,6 +150,9 @@ _ARGUMENTS = {
     "stream": {"choices": _STREAMS},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "statement": {"help": "a SELECT statement"},
+    "path": {"help": "a CSV file or a folder of them"},
+    "--column": {"help": "by default, all columns"},
+    "--database": {"default": "default", "help": "the catalog database that gets the names"},
     "--data": {"required": True, "help": "the folder of the input tables"},
     "--store": {"required": True, "help": "the folder of the stored tables, reports and models"},
     "--start-from": {"metavar": "DATA", "help": "a folder of history tables to begin an empty store with"},
@@ -167,6 +188,9 @@ _COMMANDS = {
     "score": (run_score, *_STORE, "--model", *_ARRIVALS),
     "stream": (run_stream, "stream", *_STORE, *_ARRIVALS),
     "sql": (run_sql, "statement", *_STORE),
+    "name-tables": (run_name_tables, *_STORE, "--database"),
+    "settle": (run_settle, *_STORE, "--pages"),
+    "inspect": (run_inspect, "path", "--column"),
     "query": (run_query, "query", "--data"),
 }
 

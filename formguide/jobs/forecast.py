@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formguide.models import ratings, rows
+from formguide.jobs import ingest
+from formguide.models import outlook, ratings, rows
 from formguide.models.ensemble import GoalModels
 from formguide.models.forest import ForestSettings
 from formguide.models.scaling import Scaler
-from formguide.plans import form, totals
+from formguide.plans import form, pages, totals
 from formguide.schemas import BIGINT, BOOLEAN, DOUBLE, FEATURES, STRING, schema
 from formguide.session import concurrently
 from formguide.sources.scratch import materialize
@@ -56,8 +57,29 @@ def rate_teams(store: Store) -> ratings.Ratings:
     return fit
 
 
+def _settled_ratings(store: Store) -> ratings.Ratings:
+    fit = rate_teams(store)
+    if not fit.converged:
+        raise ArithmeticError(f"the ratings did not converge in {fit.iterations} sweeps, so no match is priced")
+    return fit
+
+
 def publish_odds(announcements: DataFrame, store: Store) -> DataFrame:
     """Price each announced match from the teams' ratings, upsert it by match_id and return it."""
-    odds = materialize(rate_teams(store).odds(form.standing_announcements(announcements)))
+    odds = materialize(_settled_ratings(store).odds(form.standing_announcements(announcements)))
     store.table("published_odds", odds.schema, key=("match_id",)).upsert(odds)
     return odds
+
+
+def settle_odds(raw_pages: DataFrame, store: Store) -> DataFrame:
+    """Price the matches that the next load would append, and upsert them with their results into the scorecard.
+
+    Run this before that load: the history is left as it is, so no match influences its own odds.
+    """
+    new = materialize(pages.unloaded_matches(raw_pages, store.history("match_history").read()))
+    rosters = ingest.extract_rosters(pages.newest_per_match(raw_pages, among=new), store)
+    card = materialize(outlook.scorecard(_settled_ratings(store).odds(outlook.final_scores(rosters))))
+    store.table("odds_scorecard", card.schema, key=("match_id",)).upsert(card)
+    unscored = rosters.select("match_id").distinct().count() - F.count("brier")
+    store.report("odds_scores", card.agg(F.avg("brier").alias("mean_brier"), unscored.alias("unscored_matches")))
+    return card

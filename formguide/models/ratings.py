@@ -35,6 +35,7 @@ class Ratings:
         """Add each side's expected goals, the chance of each outcome and the likeliest score.
 
         A home_team or away_team without a rating counts as average, and its match as not ``rated``.
+        Where the expected goals are not plausible, the chances are null and ``priced`` is false.
         """
         rows = matches
         for side in self.base:
@@ -47,6 +48,7 @@ class Ratings:
         return rows.withColumn("chances", outcome_chances(F.col("home_xg"), F.col("away_xg"))).select(
             *matches.columns,
             (F.isnotnull("home") & F.isnotnull("away")).alias("rated"),
+            F.isnotnull("chances").alias("priced"),
             "home_xg",
             "away_xg",
             win.alias("home_chance"),

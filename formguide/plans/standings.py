@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from formguide.functions.numbers import total, whole_total
 from formguide.functions.odds import outcome_chances
-from formguide.operators.filters import where_computed
 from formguide.operators.ordering import placed
 from formguide.schemas import PLAYER_HISTORY, TABLE_HISTORY
 
@@ -46,24 +45,27 @@ def league_tables(table_history: DataFrame) -> DataFrame:
 def deserved_points(table_history: DataFrame) -> DataFrame:
     """Each club's points per league season beside those that its expected goals were worth.
 
-    Only matches with a result and plausible expected goals count, so that the two compare.
+    Only matches with a result and plausible expected goals count, so that the two compare. All
+    others are counted in ``unpriced_matches``, and the points won in them in ``unpriced_points``.
     """
     points = POINTS_PER_WIN * F.col("wins") + F.col("draws")
     worth = POINTS_PER_WIN * F.col("chances.win") + F.col("chances.draw")
     matches = (
         _once_each(table_history, TABLE_HISTORY, "team_id")
-        .where(points.isNotNull())
         .withColumn("chances", outcome_chances(F.col("xg"), F.col("xga")))
     )
+    priced = F.isnotnull("chances") & points.isNotNull()
     return (
-        where_computed(matches, F.isnotnull("chances"))
-        .groupBy(*_COMPETITION, "team_id")
+        matches.groupBy(*_COMPETITION, "team_id")
         .agg(
             F.min("team").alias("team"),
-            F.count("*").alias("matches"),
-            F.sum(points).alias("points"),
-            F.sum(worth).alias("expected_points"),
+            F.count_if(priced).alias("matches"),
+            F.sum(F.when(priced, points)).alias("points"),
+            F.sum(F.when(priced, worth)).alias("expected_points"),
+            F.count_if(~priced).alias("unpriced_matches"),
+            F.sum(F.when(~priced, points)).alias("unpriced_points"),
         )
+        .fillna(0, ["points", "expected_points", "unpriced_points"])
         .withColumn("luck", F.col("points") - F.col("expected_points"))
     )
 

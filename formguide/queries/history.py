@@ -1,10 +1,16 @@
 """Queries on the stored history: audits, repairs, standings and ratings."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from formguide.jobs import forecast, upkeep
+from formguide.jobs import forecast, ingest, upkeep
+from formguide.models import outlook
 from formguide.plans import audits, standings
+from formguide.schemas import HISTORY_TABLES
 from formguide.sources.inputs import read_table, read_tables
+from formguide.sources.scratch import materialize
 from formguide.sources.store import Store
 
 
@@ -67,3 +73,27 @@ def upcoming_match_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a home win, a draw and an away win in every match still to be played."""
     store = Store.scratch(spark).start_from(data_dir, "match_history")
     return forecast.publish_odds(read_table(spark, data_dir, "upcoming_fixtures"), store)
+
+
+def season_points_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's expected points from its announced matches, with the range that nine seasons in ten stay in."""
+    return outlook.points_outlook(upcoming_match_odds(spark, data_dir))
+
+
+def settle_match_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each newly fetched match with the odds that the stored history gave it, its result and their Brier score."""
+    store = Store.scratch(spark).start_from(data_dir, "match_history")
+    return forecast.settle_odds(read_table(spark, data_dir, "raw_pages"), store)
+
+
+def query_history_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each history table per season, read through its catalog name before and after a weekly ingest."""
+    store, database = Store.scratch(spark).start_from(data_dir, *HISTORY_TABLES), f"history_{uuid4().hex}"
+
+    def stock(stage: str) -> DataFrame:
+        return materialize(audits.stock_by_season(spark, database).select(F.lit(stage).alias("stage"), "*"))
+
+    store.name_history(database)
+    before = stock("before")
+    ingest.weekly_ingest(read_table(spark, data_dir, "raw_pages"), store)
+    return before.union(stock("after"))

@@ -1,7 +1,12 @@
 """DuckDB SQL for the queries on the stored history."""
 
 from formguide.queries.features_sql import TEAM_MATCH_TOTALS, each, league_days
-from formguide.queries.pages_sql import total
+from formguide.queries.pages_sql import (
+    MATCH_HISTORY_AFTER_INGEST,
+    PLAYER_HISTORY_AFTER_INGEST,
+    TABLE_HISTORY_AFTER_INGEST,
+    total,
+)
 from formguide.schemas import MEASURES
 
 MATCH_HISTORY_AUDIT = f"""
@@ -105,14 +110,16 @@ FROM clubs
 EXPECTED_POINTS = """
 WITH matches AS (
     SELECT *, 3 * wins + draws AS won,
-           list_transform(range(61), lambda goals: exp(-xg) * pow(xg, goals) / gamma(goals + 1)) AS own,
-           list_transform(range(61), lambda goals: exp(-xga) * pow(xga, goals) / gamma(goals + 1)) AS other
-    FROM (SELECT DISTINCT * FROM table_history)
-    WHERE team_id IS NOT NULL AND won IS NOT NULL AND xg BETWEEN 0 AND 100 AND xga BETWEEN 0 AND 100
+           coalesce(won IS NOT NULL AND xg BETWEEN 0 AND 100 AND xga BETWEEN 0 AND 100, false) AS priced,
+           list_transform(range(if(priced, 61, 0)), lambda n: exp(-xg) * pow(xg, n) / gamma(n + 1)) AS own,
+           list_transform(range(if(priced, 61, 0)), lambda n: exp(-xga) * pow(xga, n) / gamma(n + 1)) AS other
+    FROM (SELECT DISTINCT * FROM table_history) WHERE team_id IS NOT NULL
 )
-SELECT league, season, team_id, min(team) AS team, count(*) AS matches, sum(won)::BIGINT AS points,
-       sum(list_sum(list_transform(own, lambda chance, i: chance * (3 * list_sum(other[:i]) - 2 * other[i]))))
-       AS expected_points, points - expected_points AS luck
+SELECT league, season, team_id, min(team) AS team, count(*) FILTER (priced) AS matches,
+       coalesce(sum(won) FILTER (priced), 0)::BIGINT AS points,
+       coalesce(sum(list_sum(list_transform(own, lambda p, i: p * (3 * list_sum(other[:i]) - 2 * other[i])))), 0)
+       AS expected_points, count(*) FILTER (NOT priced) AS unpriced_matches,
+       coalesce(sum(won) FILTER (NOT priced), 0)::BIGINT AS unpriced_points, points - expected_points AS luck
 FROM matches GROUP BY league, season, team_id
 """
 
@@ -127,3 +134,23 @@ SELECT league, season, player_id, player, rank() OVER (PARTITION BY league, seas
        goals, minutes_played, xg, 90 * goals / nullif(minutes_played, 0) AS goals_per_90
 FROM players QUALIFY place <= 10 AND goals >= 1
 """
+
+
+def _stock(stage: str, table: str, rows: str) -> str:
+    season = "year(match_date - INTERVAL 7 MONTH)::VARCHAR" if table == "match_history" else "season"
+    return f"""
+    SELECT '{stage}' AS stage, '{table}' AS table_name, {season} AS season, count(*) AS stored_rows,
+           count(DISTINCT team) AS teams, {total("xg")} AS total_xg
+    FROM ({rows}) GROUP BY 3
+    """
+
+
+_AFTER_INGEST = {
+    "table_history": TABLE_HISTORY_AFTER_INGEST,
+    "player_history": PLAYER_HISTORY_AFTER_INGEST,
+    "match_history": MATCH_HISTORY_AFTER_INGEST,
+}
+QUERY_HISTORY_BY_NAME = " UNION ALL ".join(
+    f"{_stock('before', table, f'FROM {table}')} UNION ALL {_stock('after', table, rows)}"
+    for table, rows in _AFTER_INGEST.items()
+)
