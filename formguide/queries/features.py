@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formguide.jobs import features, ingest
-from formguide.plans import form, totals
+from formguide.plans import form, lineups, totals
+from formguide.plans.lookups import Lookup, fixture_lookups
 from formguide.plans.training_table import FeatureBuild, OpponentLookup, league_fixtures
 from formguide.schemas import HISTORY_TABLES, LEAGUE_VALUES, MEASURES, RATES
 from formguide.session import concurrently
@@ -13,6 +14,14 @@ from formguide.sources.store import Store
 
 _INPUTS = ("match_history", "table_history")
 _RANKED_MATCH = ("team", "match_rank", "match_id", "match_date")
+STANDING_LOOKUPS = (
+    *(Lookup("totals", measure, lag, opponent=True) for measure in ("xg", "goals") for lag in (1, 2, 3)),
+    Lookup("totals", "shots", 10),
+    Lookup("league", "missed", 0),
+    Lookup("league", "xga", 1),
+    Lookup("league", "xga", 1, opponent=True),
+    Lookup("league", "missed", 2, opponent=True),
+)
 
 
 def _build(spark: SparkSession, data_dir: str) -> FeatureBuild:
@@ -89,3 +98,13 @@ def current_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def upcoming_fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features of both sides of every match still to be played."""
     return form.upcoming_features(read_table(spark, data_dir, "upcoming_fixtures"), current_team_form(spark, data_dir))
+
+
+def fixture_stat_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default league's fixtures with the opponent's recent goals and expected goals, and other past figures."""
+    return fixture_lookups(*read_tables(spark, data_dir, *_INPUTS), DEFAULT_LEAGUE, STANDING_LOOKUPS)
+
+
+def lineup_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each side of each match, the recent minutes, goals, expected goals and assists of those who played."""
+    return lineups.lineup_form(read_table(spark, data_dir, "match_history"))

@@ -165,3 +165,40 @@ announced AS (
 SELECT sides.*, {_features("own", "rival")}
 FROM sides LEFT JOIN team_form AS own ON own.team = sides.team LEFT JOIN team_form AS rival ON rival.team = opponent
 """
+
+
+def _past(column: str, lag: int, ending: str = "") -> str:
+    team, rank = ("opponent", "opponent_rank") if ending else ("team", "match_rank")
+    found = f"SELECT {column} FROM past WHERE past.team = sides.{team} AND past.match_rank = sides.{rank} + {lag}"
+    return f"({found}) AS {column}_lag_{lag}{ending}"
+
+
+FIXTURE_STAT_LOOKUP = f"""
+{_steps()}, agreed AS (
+    SELECT team, kickoff::DATE AS match_date,
+           {each("if(count(DISTINCT [{0}]) = 1 AND NOT isnan(min({0})), min({0}), NULL) AS {0}", ["xga", "missed"])}
+    FROM league_rows GROUP BY ALL
+), past AS (FROM played LEFT JOIN agreed USING (team, match_date))
+SELECT match_id, match_date, team, opponent, match_rank,
+       {", ".join(_past(measure, lag, "_opp") for measure, lag in LAGS.values())}, {_past("shots", 10)},
+       {_past("missed", 0)}, {_past("xga", 1)}, {_past("xga", 1, "_opp")}, {_past("missed", 2, "_opp")}
+FROM sides
+"""
+
+LINEUP_FORM_FEATURES = f"""
+WITH appearances AS (
+    SELECT player_id, match_id, match_date, team, h_a, coalesce(sum(minutes_played), 0) AS minutes,
+           {each(total("{0}") + " AS {0}", ["goals", "xg", "xa"])}
+    FROM match_history WHERE player_id IS NOT NULL AND h_a IS NOT NULL GROUP BY ALL
+), earlier AS (
+    SELECT days.match_date AS day, past.*
+    FROM (SELECT DISTINCT player_id, match_date FROM appearances) AS days
+    JOIN appearances AS past ON past.player_id = days.player_id AND past.match_date < days.match_date
+    QUALIFY row_number() OVER (PARTITION BY past.player_id, day ORDER BY past.match_date DESC, match_id, team, h_a) <= 5
+)
+SELECT now.match_id, now.match_date, now.team, now.h_a, count(DISTINCT now.player_id) AS players,
+       count(*) FILTER (day IS NULL) AS newcomers,
+       {each("coalesce(sum(earlier.{0}), 0) / 5 AS form_{0}", ["minutes", "goals", "xg", "xa"])}
+FROM appearances AS now LEFT JOIN earlier ON earlier.player_id = now.player_id AND day = now.match_date
+GROUP BY ALL
+"""
