@@ -15,9 +15,11 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from formguide.sources.scratch import materialize
 SYMBOLS = b"#*$%&|<>"
 WORD_BITS = 22
 SHARD_BYTES = 24 * 2**20
+WAVES = 2
 # Discounts for counts of 0, 1, 2 and more, where a corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
@@ -141,15 +144,24 @@ def count_bigrams(texts: DataFrame, word_bits: int = WORD_BITS, shard_bytes: int
     occurrences, *counts_of_counts = (figure or 0 for figure in shards.agg(*sums).first())
     lanes = shards.select("part", F.floor(F.col("occurrences") / max(occurrences / keys.shards, 1)).alias("lanes"))
     smoothing = texts.sparkSession.sparkContext.broadcast(_smoothing(shards, np.array(counts_of_counts), word_bits))
-    return BigramModel(keys, shards.select("part", "keys", "values"), smoothing, dict(lanes.where("lanes > 1").collect()))
+    shared = dict(lanes.where("lanes > 1").collect())
+    return BigramModel(keys, shards.select("part", "keys", "values"), smoothing, shared)
 
 
-def log_perplexities(texts: DataFrame, model: BigramModel) -> DataFrame:
+def log_perplexities(texts: DataFrame, model: BigramModel, waves: int = WAVES) -> DataFrame:
     """The mean surprisal of a word in nats, for each ``doc_id`` that has a word.
 
     ``log_perplexity`` is by the whole model and ``word_log_perplexity`` by its lower order alone.
     ``texts`` are those that the model was counted on, with non-null ids. Rows that share an id are pooled.
+    They are scored in ``waves``, each of which frees its shuffle files before the next begins.
     """
+    wave = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
+    with _releasing_shuffles(texts.sparkSession):
+        scores = [materialize(_scores(texts.where(wave == number), model)) for number in range(waves)]
+    return reduce(DataFrame.union, scores)
+
+
+def _scores(texts: DataFrame, model: BigramModel) -> DataFrame:
     keys, smoothing, lanes = model.keys, model.smoothing, model.lanes
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,13 +170,14 @@ def log_perplexities(texts: DataFrame, model: BigramModel) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(requests)
 
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+        figures = _with_word_arrays(smoothing.value)
         listed, (counts,) = gather(shard)
         listed, counts = np.append(listed, np.iinfo(np.int64).max), np.append(counts, 1)
         doc_ids, sums = [np.empty(0, np.int64)], [np.empty((3, 0), np.int64)]
         for request in requests.to_pylist():
             bigrams, owners = unpack_sorted(request["keys"]), unpack(request["owners"])
             at = np.searchsorted(listed, bigrams)
-            chances = _chances(*keys.words(bigrams), np.where(listed[at] == bigrams, counts[at], 1), smoothing.value)
+            chances = _chances(*keys.words(bigrams), np.where(listed[at] == bigrams, counts[at], 1), figures)
             surprisals = [np.bincount(owners, np.rint(-np.log(by_order) * _UNITS_PER_NAT)) for by_order in chances]
             doc_ids.append(unpack_sorted(request["doc_ids"]))
             sums.append(np.stack([np.bincount(owners), *surprisals]).astype(np.int64))
@@ -215,29 +228,32 @@ def _word_figures(firsts: np.ndarray, seconds: np.ndarray, counts: np.ndarray) -
 
 
 def _smoothing(shards: DataFrame, counts_of_counts: np.ndarray, word_bits: int) -> dict:
-    """The discounts of both orders, and three arrays with a place for every word hash."""
+    """The discounts of both orders, and three compressed arrays with a place for every word hash."""
 
     def add_up(parcels: pa.Table) -> pa.Table:
         words, figures = gather(parcels, _WORD_MEASURES)
         return scatter(np.full(len(words), parcels["part"][0].as_py()), words, figures)
 
     bigram_discounts = discounts(counts_of_counts)
-    uses, reserves, contexts = np.zeros((3, 2**word_bits), np.float32)
+    uses, reserves, contexts = word_arrays = np.zeros((3, 2**word_bits), np.float32)
     for parcel in shards.select(F.inline("words")).groupBy("part").applyInArrow(add_up, PARCELS).collect():
         words, figures = unpack_sorted(parcel["keys"]), unpack(parcel["values"]).reshape(_WORD_MEASURES, -1)
         uses[words], reserves[words], contexts[words] = figures[0], bigram_discounts[1:] @ figures[1:4], figures[4]
     word_discounts = discounts(np.array([(contexts == times).sum() for times in range(1, 5)]))
     return {
         "bigram_discounts": bigram_discounts,
-        "uses": uses,
-        "reserves": reserves,
         "word_discounts": word_discounts,
-        "contexts": contexts,
+        "word_arrays": zstandard.compress(word_arrays.tobytes(), 1),
         "distinct_bigrams": contexts.sum(dtype=float),
         "word_reserve": word_discounts[np.minimum(contexts, 3).astype(np.uint8)].sum(),
     }
 
 
+def _with_word_arrays(smoothing: dict) -> dict:
+    arrays = np.frombuffer(zstandard.decompress(smoothing["word_arrays"]), np.float32).reshape(3, -1)
+    return smoothing | dict(zip(("uses", "reserves", "contexts"), arrays))
+
+
 def _chances(firsts: np.ndarray, seconds: np.ndarray, counts: np.ndarray, smoothing: dict) -> np.ndarray:
     """The chances of each second word after the first and on its own, with one of the bigram's ``counts`` left out."""
     contexts, even_share = smoothing["contexts"][seconds].astype(np.int64), 1 / len(smoothing["contexts"])
