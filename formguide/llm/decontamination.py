@@ -158,11 +158,13 @@ def _windows(texts: DataFrame, keys: tuple[str, ...], lengths: list[int]) -> Dat
     def window(form: str, length: int) -> Column:
         return F.xxhash64(F.lit(length), *(F.get(f"{form}_hashes", F.col("position") + step) for step in range(length)))
 
-    positions = texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - lengths[0], F.lit(0)))))
+    last_position = F.greatest(F.size("words") - lengths[0], F.lit(0))
+    positions = texts.withColumn("position", F.explode(F.sequence(F.lit(0), last_position)))
     hashes = F.array(*(window(form, length) for form in forms for length in lengths))
     windows = positions.select("*", F.posexplode(hashes).alias("variant", "window"))
     variant = F.col("variant")
-    return windows.withColumns({"literal": variant < len(lengths), "length": F.get(F.lit(lengths), variant % len(lengths))})
+    length = F.get(F.lit(lengths), variant % len(lengths))
+    return windows.withColumns({"literal": variant < len(lengths), "length": length})
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:

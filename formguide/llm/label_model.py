@@ -50,7 +50,9 @@ def estimate_reliabilities(
     return reliabilities, expectation(np.clip(shares, *SHARE_RANGE), reliabilities)
 
 
-def fit_logistic(features: np.ndarray, size: int, chances: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, size: int, chances: np.ndarray, counts: np.ndarray, penalty: float
+) -> np.ndarray:
     """The ``size`` weights of a ridge logistic regression on soft labels, by coordinate-wise Newton steps.
 
     Each column of ``features`` holds the number of the weight that applies, and no two columns share one.

@@ -47,7 +47,9 @@ def fit_dictionaries(
     return {language: f" {content} ".encode() for language, content in contents}
 
 
-def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
+def identify_languages(
+    documents: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN
+) -> DataFrame:
     """For each row of ``doc_id`` and ``text``: ``doc_id``, ``language``, ``best_language`` and ``margin``.
 
     The best language compresses the text's lower-cased words to the fewest bytes, and the margin is
@@ -67,7 +69,8 @@ def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes], min
         for block in text_blocks(batches):
             has_letter = pc.match_substring_regex(block["text"], r"\pL").to_pylist()
             texts = utf8_texts(pc.utf8_lower(block["text"]))
-            verdicts = [_best(text, languages, compressors if lettered else []) for text, lettered in zip(texts, has_letter)]
+            rivals = (compressors if lettered else [] for lettered in has_letter)
+            verdicts = [_best(text, languages, among) for text, among in zip(texts, rivals)]
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],

@@ -80,7 +80,8 @@ _TEXTS = [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions:",
     ),
     (
         "MPL-2.0",
@@ -95,5 +96,10 @@ _TEXTS = [
 TEMPLATES = (
     *_TEXTS,
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
-    *((spdx, phrasing.format(name)) for spdx, names in _NAMES.items() for name in (spdx, *names) for phrasing in _PHRASINGS),
+    *(
+        (spdx, phrasing.format(name))
+        for spdx, names in _NAMES.items()
+        for name in (spdx, *names)
+        for phrasing in _PHRASINGS
+    ),
 )

@@ -102,7 +102,7 @@ def similarities(passages: DataFrame, templates: Sequence[tuple[str, str]] = TEM
         raise ValueError(f"the templates must have from 1 to {MAX_TEMPLATE_CHARS} characters")
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     wordings = passages.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "pair"))
-    terms = _term_weights(wordings.select("template", F.col("pair")[0].alias("license"), F.col("pair")[1].alias("passage")))
+    terms = _term_weights(wordings.selectExpr("template", "pair[0] AS license", "pair[1] AS passage"))
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     terms = terms.withColumn("rarity", 1 + F.log(len({name for name, _ in templates}) / users))
     weight = F.col("frequency") * F.coalesce("rarity", F.lit(1.0))
@@ -113,7 +113,7 @@ def similarities(passages: DataFrame, templates: Sequence[tuple[str, str]] = TEM
     vectors = vectors.select("passage_hash", "term", weight.alias("weight"))
     norms = vectors.groupBy("passage_hash").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     products = vectors.join(F.broadcast(terms), "term").groupBy("passage_hash", "license", "template")
-    products = products.agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product")).join(norms, "passage_hash")
+    products = products.agg(F.expr("sum(weight * template_weight) AS product")).join(norms, "passage_hash")
     # Rounded, so that the order of summing cannot decide a tie.
     cosine = F.round(F.col("product") / F.col("norm"), 9)
     return products.groupBy("passage_hash", "license").agg(F.max(cosine).alias("similarity"))

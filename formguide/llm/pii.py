@@ -66,7 +66,9 @@ def find_personal_data(documents: DataFrame, model: SpanModel | None = None, thr
     return documents.select("doc_id", computed_once(spans).alias("spans"))
 
 
-def redact_personal_data(documents: DataFrame, model: SpanModel | None = None, threshold: float = THRESHOLD) -> DataFrame:
+def redact_personal_data(
+    documents: DataFrame, model: SpanModel | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
     """The same rows and columns, with each span of :func:`find_personal_data` in ``text`` replaced, as by [EMAIL].
 
     Overlapping spans are replaced together under the kind of the first. Other texts, null too, stay as they are.
@@ -168,4 +170,5 @@ def _redacted(text: Column, spans: Column) -> Column:
 
         return F.array_join(F.transform(indices(F.size(spans) + 1), piece), "")
 
-    return bind(F.encode(text, "UTF-32"), lambda wide: bind(F.sort_array(spans["end"]), lambda ends: rebuild(wide, ends)))
+    sorted_ends = F.sort_array(spans["end"])
+    return bind(F.encode(text, "UTF-32"), lambda wide: bind(sorted_ends, lambda ends: rebuild(wide, ends)))

@@ -31,7 +31,9 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr
 STREETS = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street Terrace Way".split()
 KEY_PREFIXES = "AKIA ASIA AIza ghp_ gho_ sk-live- sk_live_ xoxb- xoxp-".split()
 # Words after which a number or name is seldom personal.
-COUNTER_CUES = "article build chapter figure invoice isbn order part release section serial sku tracking version".split()
+COUNTER_CUES = (
+    "article build chapter figure invoice isbn order part release section serial sku tracking version"
+).split()
 
 
 def _any_of(words: list[str]) -> str:
@@ -182,7 +184,8 @@ PROPOSERS = (
     ),
     Proposer(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{_any_of(TITLES)}|Dear)\b){_CAPITALISED}(?: \p{{Lu}}\.)?(?: {_CAPITALISED}){{1,2}}",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{_any_of(TITLES)}|Dear)\b)"
+        rf"{_CAPITALISED}(?: \p{{Lu}}\.)?(?: {_CAPITALISED}){{1,2}}",
         trigger="anything",
         well_formed=lambda value: F.when(value.contains("."), True),
         listed=rf"(?:^| ){_any_of(GIVEN_NAMES)} ",
@@ -194,7 +197,8 @@ LABELERS = ("strict_format", "loose_format", "filler", "gazetteer", "surname", "
 
 def triggers(text: Column) -> Column:
     """A struct of the cheap tests by which most texts skip most patterns."""
-    return F.struct(text.contains("@").alias("at_sign"), text.rlike("[0-9]").alias("digit"), F.lit(True).alias("anything"))
+    tests = {"at_sign": text.contains("@"), "digit": text.rlike("[0-9]"), "anything": F.lit(True)}
+    return F.struct(*(test.alias(name) for name, test in tests.items()))
 
 
 def votes(proposer: Proposer, value: Column, before: Column) -> Column:

@@ -51,7 +51,8 @@ def thread_messages(messages: DataFrame, min_passage_chars: int = MIN_PASSAGE_CH
 
     order = depth_first(replies)
     parents = order.select("conv_id", F.col("message").alias("parent"), F.col("position").alias("reply_to"))
-    replies = lookup(lookup(replies, order, _MESSAGE, match_nulls=True), parents, ["conv_id", "parent"], match_nulls=True)
+    replies = lookup(replies, order, _MESSAGE, match_nulls=True)
+    replies = lookup(replies, parents, ["conv_id", "parent"], match_nulls=True)
     own_texts = rows.select(*row_keys, _own_text(_lines(F.col("text"))).alias("text")).distinct()
     return lookup(own_texts, replies, row_keys, "inner", match_nulls=True).select(
         "conv_id", "position", "turn", "role", "text", "depth", "reply_to", F.col("quoted").isNotNull().alias("linked")
@@ -112,7 +113,7 @@ def _passages(lines: Column) -> Column:
         normalised = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"[^\p{L}\p{N}]++", ""))
         return F.transform(
             normalised,
-            lambda piece: F.struct(level.alias("level"), F.xxhash64(piece).alias("passage"), F.length(piece).alias("chars")),
+            lambda one: F.struct(level.alias("level"), F.xxhash64(one).alias("passage"), F.length(one).alias("chars")),
         )
 
     return F.flatten(F.transform(F.array_distinct(lines["level"]), at_level))
@@ -124,4 +125,5 @@ def _quoted_messages(passages: DataFrame) -> DataFrame:
     originals = passages.where("level = 0").groupBy(*same_passage).agg(F.min("message").alias("quoted"))
     traced = lookup(passages.where("level > 0"), originals, same_passage, "inner", match_nulls=True)
     sources = traced.where("quoted < message").groupBy(*_MESSAGE, "level", "quoted").agg(F.sum("chars").alias("chars"))
-    return sources.groupBy(*_MESSAGE).agg(F.max_by("quoted", F.struct(-F.col("level"), "chars", "quoted")).alias("quoted"))
+    preference = F.struct(-F.col("level"), "chars", "quoted")
+    return sources.groupBy(*_MESSAGE).agg(F.max_by("quoted", preference).alias("quoted"))

@@ -45,7 +45,7 @@ def text_logits(weights: Weights, inputs: WordInputs) -> np.ndarray:
     logits = []
     for start in range(0, inputs.windows.shape[1], _WINDOWS_AT_ONCE):
         windows = inputs.windows[:, start : start + _WINDOWS_AT_ONCE]
-        passes = [_steps(gates[way], weights["recurrent"][way], windows[order]) for way, order in enumerate(_DIRECTIONS)]
+        passes = map(_steps, gates, weights["recurrent"], (windows[order] for order in _DIRECTIONS))
         logits.append(_pool(weights, _states([[step[0] for step in steps] for steps in passes]), windows)[0])
     return np.logaddexp.reduceat(np.concatenate(logits).astype(float), inputs.first_windows)
 
@@ -54,7 +54,8 @@ def gradients(weights: Weights, inputs: WordInputs, labels: np.ndarray) -> Weigh
     """The slope of the texts' mean cross-entropy with respect to every weight."""
     windows, vectors = inputs.windows, _word_vectors(weights, inputs)
     gates = vectors @ weights["input"] + weights["input_bias"]
-    passes = [list(_steps(gates[way], weights["recurrent"][way], windows[order])) for way, order in enumerate(_DIRECTIONS)]
+    readings = (windows[order] for order in _DIRECTIONS)
+    passes = [list(steps) for steps in map(_steps, gates, weights["recurrent"], readings)]
     states = _states([[step[0] for step in steps] for steps in passes])
     logits, attention, opinions = _pool(weights, states, windows)
 

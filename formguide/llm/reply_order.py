@@ -42,7 +42,8 @@ def _steps(replies: DataFrame) -> DataFrame:
     siblings = ["conv_id", "parent"]
     youngest_first = numbered(replies.select(*siblings, "message"), siblings, [F.desc("message")], "birth")
     rows = looking_ahead(youngest_first, siblings, "birth", 1, lambda window: {"elder": F.lead("message").over(window)})
-    last_replies = replies.groupBy("conv_id", F.col("parent").alias("message")).agg(F.max("message").alias("last_reply"))
+    by_parent = replies.groupBy("conv_id", F.col("parent").alias("message"))
+    last_replies = by_parent.agg(F.max("message").alias("last_reply"))
     rows = lookup(rows, last_replies, ["conv_id", "message"], match_nulls=True)
     message = F.col("message")
     entry = F.struct(message.alias("step"), F.coalesce(-F.col("elder"), "parent").alias("before"))
@@ -54,7 +55,7 @@ def _steps(replies: DataFrame) -> DataFrame:
 
 def _doubled(steps: DataFrame) -> DataFrame:
     """Let each step reach back as far as the step it now reaches, and add that one's counts to its own."""
-    reached = steps.select("conv_id", F.col("step").alias("before"), F.struct("before", "entered", "left").alias("there"))
+    reached = steps.selectExpr("conv_id", "step AS before", "struct(before, entered, `left`) AS there")
     return lookup(steps, reached, ["conv_id", "before"], match_nulls=True).select(
         "conv_id",
         "step",

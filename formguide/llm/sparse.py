@@ -21,7 +21,8 @@ def pack(numbers: np.ndarray) -> bytes:
     """Compress 64-bit integers one byte position at a time, so that small ones cost little."""
     planes = np.ascontiguousarray(numbers, "<i8").reshape(-1, 1).view(np.uint8).T
     compressor = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    chunks = [compressor.compress(plane.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    block_end = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    chunks = [compressor.compress(plane.tobytes()) + compressor.flush(block_end) for plane in planes]
     return b"".join(chunks) + compressor.flush()
 
 
@@ -56,7 +57,8 @@ def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def scatter(parts: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
     """A parcel for each part, holding its share of the ascending ``keys`` and of each row of ``values``."""
-    parcels = [{"part": part, "keys": pack_sorted(keys[at]), "values": pack(values[:, at])} for part, at in by_part(parts)]
+    shares = by_part(parts)
+    parcels = [{"part": part, "keys": pack_sorted(keys[at]), "values": pack(values[:, at])} for part, at in shares]
     return pa.Table.from_pylist(parcels, _PARCEL_TYPES)
 
 

@@ -89,7 +89,7 @@ def _scores(texts: pa.Array, model: Weights) -> np.ndarray:
 
 
 def _evidence(uses: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The log of how much likelier each hash is in a toxic text, given the texts of each label that use it; at least 0."""
+    """The log of how much likelier each hash is in a toxic text, given its ``uses`` per label; at least 0."""
     clean, toxic = np.maximum(uses, 0) / shares + _NEUTRAL_TEXTS
     return np.maximum(np.log(toxic / clean), 0).astype(np.float32)
 
@@ -110,7 +110,8 @@ def _train(by_label: list[list[WordInputs]], training: Training) -> Weights:
     labels = np.repeat([0, 1], training.batch_per_label)
     for step in range(1, training.steps + 1):
         batch = [texts[at] for texts in by_label for at in random.integers(len(texts), size=training.batch_per_label)]
-        rate = training.rate * min(1.0, 2 * (1 - step / (training.steps + 1))) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        decay = min(1.0, 2 * (1 - step / (training.steps + 1)))
+        rate = training.rate * decay * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for name, slope in gradients(weights, side_by_side(batch), labels).items():
             means[name] += 0.1 * (slope - means[name])
             squares[name] += 0.01 * (slope * slope - squares[name])

@@ -24,11 +24,11 @@ LAYOUTS = {
     f"<footer>{OTHER}</footer>",
     "named": f"<div id='cookieNotice'>{OTHER}</div><div class='post'>{BODY}</div>"
     f"<div class='comments'><p>{prose(900, 4)}</p></div>",
-    "unnamed": f"<div class='a'>{MENU}</div><div class='b'>{BODY}</div><div class='c'>{REMARK * 8}</div><div>© 2020</div>",
+    "unnamed": f"<div class=a>{MENU}</div><div class=b>{BODY}</div><div class=c>{REMARK * 8}</div><div>© 2020</div>",
     "bare": f"<div>{MENU}</div><div>Accept our terms.</div><div>{BODY}</div><div>{REMARK * 3}</div><div>© 2020</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{OTHER}<tr><td>Imprint</table>",
     "interrupted": f"<article>{HEAD}{OPENING}<div class='ad-slot'>{OTHER}</div><form>Your mail <input></form>"
-    f"<p hidden>{OTHER}</p><p><a href='/x'>Read this too</a></p>{REST}<section id='comments'>{OTHER}</section></article>",
+    f"<p hidden>{OTHER}</p><p><a href='/x'>Read this too</a></p>{REST}<section id=comments>{OTHER}</section></article>",
     "split": f"<div>{MENU}</div><div>{HEAD}<div class='text'>{OPENING}</div><div class='promo'>{OTHER}</div>"
     f"<div class='text'>{REST}</div></div>",
     "headed": f"<article><header>{HEAD}<p>By someone</p></header><div>{OPENING}{REST}</div></article>"

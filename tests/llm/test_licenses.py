@@ -64,7 +64,8 @@ def test_similarities_are_tf_idf_cosines(spark):
         weights = {term: (1 + math.log(n)) * (1 + math.log(2 / users[term])) for term, n in terms(text).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    cosines = {name: sum(w * vector(passage).get(term, 0) for term, w in vector(text).items()) for name, text in templates}
+    own = vector(passage)
+    cosines = {name: sum(w * own.get(term, 0) for term, w in vector(text).items()) for name, text in templates}
     found = similarities(spark.createDataFrame([(1, passage)], "passage_hash long, passage string"), templates)
     assert dict(tuples(found, "license", "similarity")) == pytest.approx(cosines)
 

@@ -78,11 +78,12 @@ def test_bands_reject_junk_and_keep_copied_and_foreign_texts(spark):
     draw = random.Random(0)
     common = [word for word, _ in Counter(prose(5000, 0).split()).most_common(8)]
     rich = [" ".join(f"{word}{draw.randrange(40)}" for word in prose(150, seed, "bb").split()) for seed in range(40)]
-    clean = [*((1, prose(150, seed)) for seed in range(90)), *[(1, prose(150, 0))] * 60, *((1, text, "bb") for text in rich)]
+    clean = [(1, prose(150, seed)) for seed in [*range(90), *[0] * 60]] + [(1, text, "bb") for text in rich]
+    gibberish = " ".join(str(draw.random()) for _ in range(150))
     junk = {
         "too_short": ["few words"],
         "repetitive": [prose(20, 1) * 5],
-        "high_perplexity": [prose(150, 91).replace(" ", " | "), *[" ".join(str(draw.random()) for _ in range(150))] * 9],
+        "high_perplexity": [prose(150, 91).replace(" ", " | "), *[gibberish] * 9],
     }
     rows = [*(row[1:] for row in clean), *((text,) for texts in junk.values() for text in texts)]
     rows.append((" ".join(draw.choices(common, k=150)), "bb"))
@@ -100,7 +101,8 @@ def test_odd_rows(spread_out):
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no_rows", "no_words"])
 def test_a_corpus_without_words(spark, rows):
     judged = assess_quality(documents(spark, rows))
-    assert tuples(judged, *COUNTS, "base_failed", "kept", "perplexity") == [(0, 0, 0, 0, 0, True, False, None)] * len(rows)
+    expected = [(0, 0, 0, 0, 0, True, False, None)] * len(rows)
+    assert tuples(judged, *COUNTS, "base_failed", "kept", "perplexity") == expected
 
 
 def test_the_query_agrees_with_its_sql_and_with_the_labels(spark, medium_tables):
@@ -109,5 +111,6 @@ def test_the_query_agrees_with_its_sql_and_with_the_labels(spark, medium_tables)
         connection.sql(f"CREATE VIEW documents AS FROM '{medium_tables}/documents.parquet'")
         expected = connection.sql(queries_sql.BASE_QUALITY_COUNTS)
         assert_same_rows(judged.select(*expected.columns), expected.fetchall())
-    verdicts = Counter(tuples(judged.join(read_text_table(spark, medium_tables, "labels"), "doc_id"), "quality", "kept"))
+    labels = read_text_table(spark, medium_tables, "labels")
+    verdicts = Counter(tuples(judged.join(labels, "doc_id"), "quality", "kept"))
     assert verdicts[1, True] > 20 * verdicts[1, False] and verdicts[0, False] > 10 * verdicts[0, True]

@@ -80,7 +80,8 @@ def test_a_half_visits_exactly_the_anchors_within_the_radius_plus_the_threshold(
         return all(sum(bit >> digit & word >> bit & 1 for bit in range(32)) % 2 == 0 for digit in range(5))
 
     half = 0x9ABC1234
-    nearby = {half ^ one ^ other for one in [0, *(1 << bit for bit in range(32))] for other in (1 << n for n in range(32))}
+    flips = [0, *(1 << bit for bit in range(32))]
+    nearby = {half ^ one ^ other for one in flips for other in flips}
     visits = anchor_visits(spark.range(1).select(F.lit(half).alias("fingerprint"))).where(F.col("anchor") < 2**32)
     assert tuples(visits.where("NOT resides"), "anchor") == [(word,) for word in sorted(nearby) if is_anchor(word)]
     ((home,),) = tuples(visits.where("resides"), "anchor")
@@ -96,6 +97,6 @@ def test_a_long_chain_and_a_star_are_joined_across_groups(spark):
 
 def test_one_row_of_each_group_stays(spread_out):
     one, other, third = (prose(80, seed) for seed in range(3))
-    rows = [(3, one), (2, one.upper()), (None, one), (5, other), (5, other), (None, third), (None, third), (7, None), (8, "")]
+    rows = [(3, one), (2, one.upper()), (None, one), *[(5, other), (None, third)] * 2, (7, None), (8, "")]
     expected = documents(spread_out, [(2, one.upper()), (5, other), (None, third), (7, None)])
     assert_same_rows(drop_near_duplicates(documents(spread_out, rows)), expected)
