@@ -67,7 +67,7 @@ def _quantile(share: float) -> Column:
         return F.aggregate("waves", count.cast("double"), add_wave) / period
 
     strides = F.transform(F.sequence(F.floor(F.log2(period)), F.lit(0)), lambda power: F.pow(2, power).cast("long"))
-    below = F.aggregate(strides, least - 1, lambda at, stride: F.when(up_to(at + stride) < share, at + stride).otherwise(at))
+    below = F.aggregate(strides, least - 1, lambda at, stride: at + stride * (up_to(at + stride) < share).cast("long"))
     return F.least(F.greatest(below + 1, F.lit(0)), POINTS_PER_WIN * F.col("matches"))
 
 
@@ -83,7 +83,7 @@ def final_scores(rosters: DataFrame) -> DataFrame:
         "away.team AS away_team",
         "home.goals + away.own_goals AS home_score",
         "away.goals + home.own_goals AS away_score",
-        "CASE WHEN home_score > away_score THEN 'home' WHEN home_score = away_score THEN 'draw' ELSE 'away' END AS outcome",
+        "CASE sign(home_score - away_score) WHEN 1 THEN 'home' WHEN -1 THEN 'away' ELSE 'draw' END AS outcome",
     )
 
 

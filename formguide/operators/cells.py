@@ -29,7 +29,8 @@ _SAMPLE_PER_CELL = 50
 _TILE_ROWS = 256
 # One task compares one shard of a region's examples with one party of its visitors.
 _PART = ("region", "shard", "party")
-_FOUND = schema(row_id=BIGINT, found=ArrayType(schema(distance=DOUBLE, neighbour_id=BIGINT, label=DOUBLE, remoteness=DOUBLE)))
+_NEIGHBOUR = schema(distance=DOUBLE, neighbour_id=BIGINT, label=DOUBLE, remoteness=DOUBLE)
+_FOUND = schema(row_id=BIGINT, found=ArrayType(_NEIGHBOUR))
 
 
 def _tiles(rows: int) -> list[slice]:
@@ -126,7 +127,8 @@ class Cells:
         @F.arrow_udf(ArrayType(BIGINT))
         def itinerary(features: pa.Array, home: pa.Array, radius: pa.Array) -> pa.Array:
             visitors = pa.table({"features": features, "home": home, "radius": radius})
-            least = (np.minimum.reduceat(remoteness(visitors[tile], slice(None)), first_cells, 1) for tile in _tiles(len(home)))
+            by_cell = (remoteness(visitors[tile], slice(None)) for tile in _tiles(len(visitors)))
+            least = (np.minimum.reduceat(tile, first_cells, axis=1) for tile in by_cell)
             near = np.vstack([tile <= reach for tile in least])
             return group_into_lists(pa.array(names[near.nonzero()[1]]), near.sum(axis=1))
 
@@ -142,7 +144,8 @@ class Cells:
         return lists.groupBy("row_id").agg(merged.alias("found"))
 
     def _region_of(self, cell: str) -> Column:
-        return F.get(F.split(F.lit(" ".join(map(str, self._regions))), " ").cast("array<bigint>"), F.col(cell).cast("int"))
+        regions = F.from_json(F.lit(str(self._regions.tolist())), "array<bigint>")
+        return F.get(regions, F.col(cell).cast("int"))
 
     def _closest(self, cells: np.ndarray) -> Column:
         """The one of ``cells`` whose centre is nearest to a row's features, and the row's ``offset`` from it."""
@@ -151,8 +154,9 @@ class Cells:
         @F.arrow_udf(schema(cell=BIGINT, offset=DOUBLE))
         def closest(features: pa.Array) -> pa.Array:
             points, among = to_matrix(features), centres.value[cells]
-            picks = np.concatenate([_squared_distances(points[tile], among).argmin(axis=1) for tile in _tiles(len(points))])
-            return pa.StructArray.from_arrays([cells[picks], np.linalg.norm(points - among[picks], axis=1)], ["cell", "offset"])
+            picks = np.hstack([_squared_distances(points[tile], among).argmin(axis=1) for tile in _tiles(len(points))])
+            offsets = np.linalg.norm(points - among[picks], axis=1)
+            return pa.StructArray.from_arrays([cells[picks], offsets], ["cell", "offset"])
 
         return closest("features")
 

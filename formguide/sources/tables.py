@@ -109,13 +109,14 @@ class StoredTable:
         return reduce(DataFrame.union, (self._scan(write.path) for write in writes), self._empty())
 
     def follow(self, source: "StoredTable", derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Keep this table at what ``derive`` makes of ``source``, reading only what was appended there if that is all."""
+        """Keep this table at what ``derive`` makes of ``source``. After appends, only their rows are read."""
         seen = max((int(write.tag) for write in self._writes() if write.tag), default=0)
         new = [write for write in source._writes() if write.number > seen]
         if any(write.kind != "append" for write in new):
             self.replace(derive(source.read()), str(new[-1].number))
         elif new:
-            self.append(derive(reduce(DataFrame.union, (source._scan(write.path) for write in new))), str(new[-1].number))
+            added = reduce(DataFrame.union, (source._scan(write.path) for write in new))
+            self.append(derive(added), str(new[-1].number))
         return self.read()
 
     def has(self, tag: str) -> bool:

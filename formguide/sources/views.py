@@ -30,7 +30,8 @@ def _define(table: StoredTable, view: str) -> None:
     kinds = {field.name: field.dataType.simpleString() for field in table.schema}
 
     def columns(present: list[str]) -> str:
-        return ", ".join(f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in kinds.items())
+        values = {name: name if name in present else "NULL" for name in kinds}
+        return ", ".join(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in kinds.items())
 
     same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in table.key)
     selects, not_rewritten = [f"SELECT {columns([])} WHERE false"], []

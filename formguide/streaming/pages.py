@@ -37,7 +37,8 @@ def append_new_matches(arriving: DataFrame, store: Store) -> DataFrame:
     history = store.history("match_history")
     waiting_listings = store.table("waiting/listings", schema(match_id=BIGINT))
     fetch = ("match_id", *RAW_PAGES.names)
-    waiting_pages = store.table("waiting/pages", match_pages.parsed(pages.of_kind(arriving, "match").select(*fetch)).schema)
+    parsed_columns = match_pages.parsed(pages.of_kind(arriving, "match").select(*fetch)).schema
+    waiting_pages = store.table("waiting/pages", parsed_columns)
 
     def handle(batch: DataFrame, tag: str) -> None:
         listings = pages.of_kind(batch, "sitemap").select(F.explode(pages.listed_ids(F.col("html"))))

@@ -33,15 +33,18 @@ def test_an_export_written_by_pandas_gives_the_same_model_rows(spark, store, med
     table = pd.read_parquet(table_path(medium_tables, "training_rows")).drop(columns="row_id")
     table.rename(columns=EARLIER_NAMES).to_csv(tmp_path / "earlier.csv", index=False)
     imported = model_rows(import_export(str(tmp_path / "earlier.csv"), store))
-    assert_same_rows(imported.drop("row_id"), model_rows(read_table(spark, medium_tables, "training_rows")).drop("row_id"))
+    expected = model_rows(read_table(spark, medium_tables, "training_rows"))
+    assert_same_rows(imported.drop("row_id"), expected.drop("row_id"))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_unreadable_records_are_quarantined_with_their_reason(store, tmp_path, line_end):
     sound = record(match_id="1", team='" A ""b"",\nc "', match_rank="3.0", ppda_att="4", goals="-inf")
-    faulty = [record(match_rank="3.5"), record(match_date="2021-02-30"), record(goals="many"), "1,2", f"{record()},9", HEADER]
+    faulty = [record(match_rank="3.5"), record(match_date="2021-02-30"), record(goals="many")]
+    faulty += ["1,2", f"{record()},9", HEADER]
     imported = import_export(written(tmp_path, HEADER, sound, *faulty, line_end=line_end), store)
-    assert tuples(imported, "team", "opponent", "match_rank", "ppda_att", "goals") == [(' A "b",\nc ', None, 3, 4, -inf)]
+    expected = [(' A "b",\nc ', None, 3, 4, -inf)]
+    assert tuples(imported, "team", "opponent", "match_rank", "ppda_att", "goals") == expected
     reasons = [reason for (reason,) in tuples(stored(store, "quarantine/training_records"), "reject_reason")]
     assert reasons == ["bad_goals", "bad_match_date", "bad_match_id", "bad_match_rank", "bad_shape", "bad_shape"]
 
@@ -57,7 +60,8 @@ def test_a_wrong_header_in_any_file_fails_the_import(store, tmp_path):
 
 def test_columns_get_the_narrowest_kind_that_fits(spark, tmp_path):
     header, records = read_fields(
-        spark, written(tmp_path, "a.b,real,huge,name,none", '+9,1e1,9223372036854775808,"z,\n",', "10,inf,1, é,", "10,,2,3,")
+        spark,
+        written(tmp_path, "a.b,real,huge,name,none", '+9,1e1,9223372036854775808,"z,\n",', "10,inf,1, é,", "10,,2,3,"),
     )
     assert tuples(describe_columns(header, records)) == [
         ("a.b", "integer", 3, 3, 10, None, None),

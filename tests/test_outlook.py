@@ -36,7 +36,8 @@ def test_quantiles_follow_the_exact_distribution_of_points(spark):
 def test_new_matches_are_settled_once_and_only_by_converged_ratings(spark, store, tmp_path):
     write_file(tmp_path, "match_history", [entry(1, "Ash", "h", goals=2.0), entry(1, "Birch", "a", goals=0.0)])
     store.start_from(str(tmp_path), "match_history")
-    fetched = [match_page(1), match_page(2, rosters(1, 1, own_goals="1")), match_page(3, away="Ash"), match_page(4, away="New")]
+    fetched = [match_page(1), match_page(2, rosters(1, 1, own_goals="1"))]
+    fetched += [match_page(3, away="Ash"), match_page(4, away="New")]
     raw_pages = frame(spark, "raw_pages", [sitemap(1, 2, 3, 4), *fetched])
     # Home sides expect two goals and away sides none, so a draw means that nobody scores.
     draw = float(np.exp(-2))

@@ -55,7 +55,7 @@ def test_calibration_groups_predictions_by_their_votes(spark):
 def test_each_year_is_predicted_from_earlier_ones(spark):
     # All rows are equally far apart, so the first 26 vote. Their tie between 1 and 2 goes to 1.
     rows = on_a_plane(spark, [(0, 0)] * 29, [2] * 13 + [1] * 13 + [1, 4, 0])
-    years = "CASE WHEN row_id < 20 THEN '2018' WHEN row_id < 26 THEN '2019' WHEN row_id < 28 THEN '2020' ELSE '2021' END"
+    years = "string(2018 + int(row_id >= 20) + int(row_id >= 26) + int(row_id >= 28))"
     tested = backtests.year_by_year(rows.selectExpr("*", f"{years} AS year"))
     assert tuples(tested) == [("2020", 26, 2, 4.5, 0.5), ("2021", 28, 1, 1.0, 0.0)]
 
@@ -89,7 +89,8 @@ def test_drift_is_measured_in_overall_deviations(spark):
 def test_clubs_that_tie_share_a_place(spark):
     win, narrow_win = {"wins": 1, "scored": 2, "missed": 0}, {"wins": 1, "scored": 3, "missed": 2}
     rows = [*[result("Ash", **win)] * 2, result("Birch", **win), result("Cedar", **narrow_win), result("Elm", draws=1)]
-    table = standings.league_tables(frame(spark, "table_history", [*rows, result("Elm", 2), result("Yew", team_id=None)]))
+    rows += [result("Elm", 2), result("Yew", team_id=None)]
+    table = standings.league_tables(frame(spark, "table_history", rows))
     expected = [("Ash", 1, 3, 1), ("Birch", 1, 3, 1), ("Cedar", 1, 3, 3), ("Elm", 2, 1, 4)]
     assert tuples(table, "team", "played", "points", "place") == expected
 
@@ -98,7 +99,8 @@ def test_scorers_who_tie_for_the_last_place_all_stay(spark):
     figures = [(1, 4, 180), (1, 4, 180), (1, 1, 45), (2, 3, None), (3, 3, 90), (4, 2, 90), (None, 9, 90), (5, None, 90)]
     rows = [dict(zip(("player_id", "goals", "minutes_played"), one), **SEASON) for one in figures]
     best = standings.best_scorers(frame(spark, "player_history", rows), places=2)
-    assert tuples(best, "player_id", "place", "goals", "goals_per_90") == [(1, 1, 5, 2.0), (2, 2, 3, None), (3, 2, 3, 3.0)]
+    expected = [(1, 1, 5, 2.0), (2, 2, 3, None), (3, 2, 3, 3.0)]
+    assert tuples(best, "player_id", "place", "goals", "goals_per_90") == expected
 
 
 def test_expected_points_account_for_every_match(spark):
@@ -126,7 +128,8 @@ def test_each_fault_of_a_match_is_named(spark):
 
 def test_own_goals_explain_some_label_mismatches(spark):
     rosters = [entry(1, "Ash", "h", goals=1.0), entry(1, "Birch", "a", own_goals=1.0), entry(2, "Elm", "h", goals=9.0)]
-    scores = [result(team, scored=goals) for team, goals in (("Ash", 2), ("Ash", None), ("Birch", 1), ("Elm", 0), ("Elm", 1))]
+    official = [("Ash", 2), ("Ash", None), ("Birch", 1), ("Elm", 0), ("Elm", 1)]
+    scores = [result(team, scored=goals) for team, goals in official]
     found = audits.label_mismatches(frame(spark, "match_history", rosters), frame(spark, "table_history", scores))
     expected = [("Ash", 1.0, 2, 1.0, True), ("Birch", 0.0, 1, 0.0, False)]
     assert tuples(found, "team", "goals", "scored", "opponent_own_goals", "explained") == expected
@@ -142,7 +145,8 @@ def test_league_rows_of_one_match_must_mirror_each_other(spark):
 
 def test_a_season_runs_from_august_to_july(spark):
     listed = [{**SEASON, "player_id": player, "games": 1, "goals": 1} for player in (1, 1, 2, 3, 4, None)]
-    played = [(1, date(2022, 7, 31), 1.0), (2, date(2021, 7, 31), 1.0), *[(3, date(2021, 8, 1), 0.5)] * 2, (4, date(2021, 8, 1), nan)]
+    played = [(1, date(2022, 7, 31), 1.0), (2, date(2021, 7, 31), 1.0), (4, date(2021, 8, 1), nan)]
+    played += [(3, date(2021, 8, 1), 0.5)] * 2
     rosters = [entry(1, "Ash", "h", player_id=player, match_date=day, goals=goals) for player, day, goals in played]
     found = audits.player_reconciliation(frame(spark, "player_history", listed), frame(spark, "match_history", rosters))
     assert tuples(found, "player_id", "status") == [(1, "ok"), (2, "missing"), (3, "extra"), (4, "goals_differ")]
@@ -168,9 +172,11 @@ def test_a_commented_out_location_lists_nothing_and_an_escaped_one_counts(spark,
 
 def test_a_lookup_counts_back_from_each_teams_own_rank(spark):
     # Match 3 is the latest of Ash, but Birch has played since.
-    sides = [(1, "Ash", 0.1), (2, "Birch", 0.2), (3, "Ash", 0.3), (3, "Birch", 0.4), (4, "Birch", 0.5), (4, "Guest", 0.6)]
+    sides = [(1, "Ash", 0.1), (2, "Birch", 0.2), (3, "Ash", 0.3), (3, "Birch", 0.4)]
+    sides += [(4, "Birch", 0.5), (4, "Guest", 0.6)]
     rosters = frame(spark, "match_history", [entry(day, team, "h", day, xg=xg) for day, team, xg in sides])
-    results = frame(spark, "table_history", [*[result("Ash", 1, missed=7)] * 2, result("Birch", 2, missed=1), result("Birch", 2)])
+    repeated, conflicting = [result("Ash", 1, missed=7)] * 2, [result("Birch", 2, missed=1), result("Birch", 2)]
+    results = frame(spark, "table_history", repeated + conflicting)
     lookups = [Lookup("totals", "xg", 2), Lookup("totals", "xg", 1, True), Lookup("league", "missed", 1, True)]
     assert tuples(fixture_lookups(rosters, results, "EPL", lookups).where("match_id > 2").drop("match_date")) == [
         (3, "Ash", "Birch", 1, None, 0.2, None),
@@ -184,7 +190,8 @@ def test_a_lookup_counts_back_from_each_teams_own_rank(spark):
 
 def test_a_line_ups_form_follows_players_across_clubs_and_skips_the_same_date(spark):
     earlier = [entry(match, "Elm", "h", max(match, 2), player_id=1, goals=2.0**match) for match in range(1, 7)]
-    today = [entry(match, "Ash", "h", 9, player_id=player, goals=nan) for match, player in ((8, 1), (9, 1), (9, 2), (9, None))]
+    fielded = [(8, 1), (9, 1), (9, 2), (9, None)]
+    today = [entry(match, "Ash", "h", 9, player_id=player, goals=nan) for match, player in fielded]
     form = lineups.lineup_form(frame(spark, "match_history", earlier + today)).where("team = 'Ash'")
     goals = (64 + 32 + 16 + 8 + 2) / 5
     assert tuples(form, "match_id", "players", "newcomers", "form_goals") == [(8, 1, 0, goals), (9, 2, 1, goals)]
