@@ -7,8 +7,8 @@ dense text elsewhere, such as a reader's comment, goes.
 """
 
 from collections import Counter
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,10 @@ SIGMA = 1.0
 # A line with a greater share of link text leads elsewhere, and is no part of the article.
 MAX_LINK_SHARE = 0.7
 
-# Text counts this many times over where it follows the headline or stands in an article element.
-_ARTICLE_WEIGHT = 4
+# Content counts this many times over where it stands in an article element, and where it follows the headline.
+_ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 4, 8
+# A box within the article is a list of teasers or of comments if this share of its lines are links or labels.
+_BOX_SHARE = 0.3
 # A headline may stand this many lines above the text, with a byline or a date in between.
 _HEADLINE_REACH = 4
 
@@ -52,14 +54,17 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 def main_text(html: str, sigma: float = SIGMA) -> str:
     """The article of one page."""
     lines, landmarks = read_lines(html)
-    eligible = _outside_furniture(lines, landmarks) & np.array([not _is_link(line) for line in lines], bool)
+    links = np.array([_is_link(line) for line in lines], bool)
+    eligible = _outside_furniture(lines, landmarks) & ~links
     if not eligible.any():
         return ""
     ratios = eligible * np.array([max(len(line.text) - line.link_chars, 1) / max(line.tags, 1) for line in lines])
     # The root keeps one very long paragraph from forming the upper cluster all by itself.
     density = smoothed(np.sqrt(ratios), sigma) * eligible
-    content = density >= cluster_threshold(density)
-    kept = eligible & _article_region(lines, content, eligible)
+    threshold = cluster_threshold(density)
+    region = _article_region(lines, density >= threshold, eligible)
+    # The upper cluster's centre lies at twice the threshold.
+    kept = eligible & region & ~_insets(lines, region & eligible, links, np.sqrt(ratios) < 2 * threshold)
     return "\n".join(line.text for line, keep in zip(lines, kept) if keep)
 
 
@@ -82,26 +87,36 @@ def _is_link(line: Line) -> bool:
     return line.link_chars > MAX_LINK_SHARE * len(line.text) and line.block.tag != "h1"
 
 
+def _covered(elements: Iterable[Element], size: int) -> np.ndarray:
+    """Marks the lines that stand in any of ``elements``."""
+    depth = np.zeros(size + 1, int)
+    for element in elements:
+        depth[element.first] += 1
+        depth[element.end] -= 1
+    return depth.cumsum()[:-1] > 0
+
+
+def _totals(per_line: np.ndarray) -> Callable[[Element], float]:
+    """A function that sums a figure over the lines of an element."""
+    running = np.append(0, np.cumsum(per_line))
+    return lambda element: running[element.end] - running[element.first]
+
+
 def _outside_furniture(lines: list[Line], landmarks: list[Element]) -> np.ndarray:
     """Marks the lines that stand in no menu, advert or the like.
 
-    An element with the headline or the main content and most of the page's text is only a wrapper,
-    whatever it is called. The header of an article or section keeps its headings.
+    An element with the headline or the main content, and with more text than stands free, is only a
+    wrapper, whatever it is called. The header of an article or section keeps its headings.
     """
-    chars = np.cumsum([0, *(len(line.text) for line in lines)])
+    furniture = [element for element in landmarks if element.furniture]
+    plain = np.array([len(line.text) - line.link_chars for line in lines], int)
     central = np.array([line.block.tag == "h1" for line in lines], bool)
     central[[element.first for element in landmarks if element.is_main and element.first < element.end]] = True
-    centres = np.append(0, central.cumsum())
-    depth, header_depth = np.zeros((2, len(lines) + 1), int)
-    for element in landmarks:
-        first, end = element.first, element.end
-        wraps_page = centres[end] > centres[first] and chars[end] - chars[first] > chars[-1] / 2
-        if element.furniture and not (wraps_page and element.tag != "header"):
-            counter = header_depth if _heads_an_article(element) else depth
-            counter[first] += 1
-            counter[end] -= 1
+    free, plain_in, central_in = plain[~_covered(furniture, len(lines))].sum(), _totals(plain), _totals(central)
+    furniture = [one for one in furniture if one.tag == "header" or not (central_in(one) and plain_in(one) > free)]
+    in_header = _covered(filter(_heads_an_article, furniture), len(lines))
     is_heading = np.array([line.block.tag in HEADINGS for line in lines], bool)
-    return (depth.cumsum()[:-1] == 0) & ((header_depth.cumsum()[:-1] == 0) | is_heading)
+    return ~_covered(filterfalse(_heads_an_article, furniture), len(lines)) & (~in_header | is_heading)
 
 
 def _heads_an_article(element: Element) -> bool:
@@ -110,36 +125,55 @@ def _heads_an_article(element: Element) -> bool:
 
 
 def _article_region(lines: list[Line], content: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-    """Marks the lines of the element with the most content, of its look-alike neighbours and of its headline."""
+    """Marks the lines of the element with the most content, of the other parts of its text and of its headline."""
     headlines = [at for at, line in enumerate(lines) if eligible[at] and line.block.tag == "h1"]
-    headed = {at + step for at in headlines for step in range(_HEADLINE_REACH + 1)}
     holders, weights = [_holder(line.block) for line in lines], Counter()
+    below = (at + 1 + np.flatnonzero(content[at + 1 : at + 1 + _HEADLINE_REACH])[:1] for at in headlines)
+    headed = {holders[at] for at in chain(headlines, *below)}
     for at in np.flatnonzero(content):
-        marks = (holders[at].tag == "article") + (holders[at].first in headed)
-        weights[holders[at]] += len(lines[at].text) * _ARTICLE_WEIGHT**marks
+        holder = holders[at]
+        favour = _ARTICLE_WEIGHT ** (holder.tag == "article") * _HEADLINE_WEIGHT ** (holder in headed)
+        weights[holder] += len(lines[at].text) * favour
     core = max(weights, key=weights.get)
 
-    parts = [holder for holder in dict.fromkeys(holders) if _alike(holder, core)]
-    span = slice(min(part.first for part in parts), max(part.end for part in parts))
-    region = np.zeros(len(lines), bool)
-    region[span] = [line.block.tag in HEADINGS or line.block.container is core.parent for line in lines[span]]
-    for part in parts:
-        region[part.first : part.end] = True
-    # An article within an article is a comment on it.
-    region &= np.array([line.block.article in (None, core.article) for line in lines])
+    # A headline that stands beside the core, and not in it, heads the core's siblings too.
+    shared_headline = core.tag == "div" and any(holders[at] is core.parent for at in headlines)
+    siblings = {holder for holder in weights if shared_headline and holder.parent is core.parent}
+    parts = [holder for holder in dict.fromkeys(holders) if holder in siblings or _alike(holder, core)]
+    region = _covered(parts, len(lines))
     if core.parent is None:
         region &= _around_content(lines, content)
-    start = region.argmax()
-    above = [at for at in headlines if 0 < start - at <= _HEADLINE_REACH]
-    if above and not region[headlines].any():
-        region[above[-1]] = True
-    return region
+    first, end = region.argmax(), max(part.end for part in parts)
+    if not region[headlines].any():
+        first = max((at for at in headlines if 0 < first - at <= _HEADLINE_REACH), default=first)
+    for at in range(first, end):
+        region[at] |= lines[at].block.tag == "h1" or lines[at].block.container is core.parent
+    # An article within an article is a comment on it.
+    return region & np.array([line.block.article in (None, core.article) for line in lines])
+
+
+def _insets(lines: list[Line], article: np.ndarray, links: np.ndarray, thin: np.ndarray) -> np.ndarray:
+    """Marks what was slipped into the ``article``: labels among its paragraphs, and boxes of links and labels.
+
+    A label is a thin line that stands loose in a ``div``, like an advert's slogan or a commenter's name.
+    """
+    lengths = article * np.array([len(line.text) for line in lines])
+    loose = np.array([line.block.tag == "div" for line in lines])
+    labels = loose & thin & article
+    opening = next((at for at in np.flatnonzero(article & ~labels) if lines[at].block.tag not in HEADINGS), len(lines))
+    clutter_in = _totals(links | labels)
+    boxes = {box for line in lines for box in islice(line.block.lineage(), 4) if box.tag in ("div", "section")}
+    boxes = (box for box in boxes if opening < box.first < box.end - 1)
+    boxes = (box for box in boxes if clutter_in(box) >= _BOX_SHARE * (box.end - box.first))
+    return _covered(boxes, len(lines)) | (labels & (lengths[loose].sum() < lengths.sum() / 3))
 
 
 def _holder(block: Element) -> Element:
     """The article or container of a block. A ``div`` of one line is a paragraph by another name."""
-    is_paragraph = block.tag == "div" and block.end - block.first == 1
-    return block.article or (block.parent if is_paragraph else block).container
+    holder = block.article or block.container
+    while holder.tag == "div" and holder.end - holder.first == 1:
+        holder = holder.parent.container
+    return holder
 
 
 def _around_content(lines: list[Line], content: np.ndarray) -> np.ndarray:

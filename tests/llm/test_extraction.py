@@ -36,6 +36,10 @@ LAYOUTS = {
     "wrapped": f"<form><div class='page sidebar-left'><div>{BODY}</div><div class='sidebar'>{OTHER}</div></div></form>",
     "scripted": f"<head><title>Title</title><style>p {{}}</style></head><!-- {OTHER} --><main>{HEAD}"
     f"<script>s = '</p>{OTHER}'</script><svg><text>{OTHER}</text></svg>{OPENING}{REST}</main>",
+    "inset": f"<div class=k>{HEAD}{OPENING}<div class=l>Buy now, pay later</div><div><h3>See also</h3>{MENU}</div>"
+    f"{REST}<div><h3>Readers say</h3>{REMARK * 3}</div></div>",
+    "parted": f"<div>{MENU}</div><div>{HEAD}<div class=k>{OPENING}</div><div class=l>{REST}</div></div>",
+    "paragraphs": f"<div>{MENU}</div><div>{''.join(f'<div><div>{line}</div></div>' for line in ARTICLE)}</div>",
     "nested": f"<article>{BODY}<section><article><p>{OTHER}</p></article></section></article>",
 }
 
