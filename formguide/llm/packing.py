@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from formguide.llm.batches import places_within, text_blocks
 from formguide.llm.tables import id_and_text
-from formguide.llm.tokens import ID_TYPE, WordEncoder, splits_at_word_ends
+from formguide.llm.tokens import ID_TYPE, Encoder, merge_ranks
 from formguide.session import ship_with_tasks
 
 SEQUENCE_TOKENS = 2048
@@ -79,34 +79,31 @@ def pack_documents(
         raise ValueError("capacity must be at least 1")
     texts = id_and_text(documents)
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids", "copy"), F.lit(math.ceil(size / group_bytes)))
+    groups = math.ceil(size / group_bytes)
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids", "copy"), F.lit(groups)).cast("int")
 
     def pack(pieces: pa.Table) -> pa.Table:
         order = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids"))]
         pieces = pieces.sort_by(order)
         bins, offsets = np.array(first_fit(pieces["length"].to_pylist(), capacity), np.int64).T
-        sequences = (pieces["group"].to_numpy() << 32) + bins
+        sequences = (pieces["group"][0].as_py() << 32) + bins
         return pieces.drop_columns("group").append_column("sequence_id", [sequences]).append_column("offset", [offsets])
 
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     pieces = _cut_into_pieces(texts, path.read_text(encoding="utf-8"), capacity, end_id)
-    groups = pieces.withColumn("group", group).drop("copy").groupBy("group")
-    return groups.applyInArrow(pack, f"{_PIECES}, sequence_id BIGINT, offset BIGINT")
+    dealt = pieces.withColumn("group", group).drop("copy").repartitionById(groups, "group")
+    return dealt.groupBy("group").applyInArrow(pack, f"{_PIECES}, sequence_id BIGINT, offset BIGINT")
 
 
 def _cut_into_pieces(texts: DataFrame, definition: str, capacity: int, end_id: int) -> DataFrame:
     """The pieces of each text. ``copy`` numbers a batch's identical rows, so that they spread over the groups."""
-    by_word = splits_at_word_ends(definition)
-    shared_definition = texts.sparkSession.sparkContext.broadcast(definition)
+    tokenizer = texts.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = WordEncoder(shared_definition.value, by_word)
+        encoder = Encoder(*tokenizer.value)
         for block in text_blocks(batches):
             ids, bounds = encoder.encode(block["text"])
-            ids = np.insert(ids, bounds[1:], end_id)
-            doc_tokens = np.diff(bounds) + 1
+            ids, doc_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-doc_tokens // capacity)
             row, start = np.repeat(np.arange(len(block)), counts), places_within(counts) * capacity
             length = np.minimum(doc_tokens[row] - start, capacity)

@@ -1,32 +1,43 @@
-"""Encoding texts with a byte-level BPE tokenizer, asking it about each distinct word only once."""
+"""Encoding texts to the ids that a ``tokenizers`` JSON file defines, working out each distinct word only once."""
 
 import json
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from formguide.llm.batches import utf8_buffers
 from formguide.session import ship_with_tasks
 
 ID_TYPE = np.dtype("<u4")
+
+# How byte-level BPE splits a text before merging, and the bytes that its vocabulary spells as themselves.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_LONG_RUN = 500
 _CACHE_BYTES = 32 * 2**20
 _WORDS_PER_STRING = 128
 
 
-def splits_at_word_ends(definition: str) -> bool:
-    """Whether a tokenizer, given as its JSON, encodes what follows a word without regard to that word."""
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The vocabulary of a tokenizer's JSON as bytes, if it is plain byte-level BPE with ids in merge order."""
     settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
-    return (
-        settings.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and all(map(_is_plain, settings["added_tokens"]))
-    )
+    model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
+    options = (settings.get("normalizer"), splitter.get("add_prefix_space"), model.get("dropout"))
+    affixes = (model.get("continuing_subword_prefix"), model.get("end_of_word_suffix"))
+    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    plain = not any(options) and not any(affixes) and all(map(_is_plain, settings["added_tokens"]))
+    if not (byte_level and plain and "merges" in model):
+        return None
+    others = [byte for byte in range(256) if byte not in _PRINTABLE]
+    byte_of = {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + at): byte for at, byte in enumerate(others)}
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(set(ids)) or not byte_of.keys() <= model["vocab"].keys():
+        return None
+    return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in (*byte_of, *merged)}
 
 
 def _is_plain(token: dict) -> bool:
@@ -46,18 +57,20 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return stop & np.roll(letter, 1)
 
 
-class WordEncoder:
-    """Gives the ids that a byte-level tokenizer gives for whole texts, from a bounded cache of words.
+class Encoder:
+    """Gives the ids that ``tokenizers`` gives for whole texts, and does so quickly if there are :func:`merge_ranks`.
 
-    A word runs from one word end to the next. Such words can be strung together in any order without
-    changing their ids, so the unseen ones are sent to the tokenizer many to a string.
+    A word then runs from one word end to the next, and its ids are kept in a bounded cache. Such words
+    can be strung together in any order without changing their ids, so unseen ones are encoded many
+    to a string, by ``tiktoken`` from the same merges.
     """
 
-    def __init__(self, definition: str, by_word: bool):
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._quick = ranks and tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -66,7 +79,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start and the last one's end."""
         data, bounds = utf8_buffers(texts)
-        is_word_end = np.append(_word_ends(data) & self._by_word, False)
+        is_word_end = np.append(_word_ends(data) & bool(self._quick), False)
         is_word_end[bounds] = False
         is_cut = is_word_end.copy()
         is_cut[bounds] = True
@@ -75,7 +88,7 @@ class WordEncoder:
         is_word = is_word_end[cuts[:-1]] & is_word_end[cuts[1:]]
         places = np.empty(len(stretches), np.int64)
         places[is_word] = self._cached_places(stretches.filter(is_word))
-        edges = [np.array(ids, ID_TYPE).tobytes() for ids in self._ask(stretches.filter(~is_word))]
+        edges = [ids.tobytes() for ids in self._ask(stretches.filter(~is_word))]
         places[~is_word] = len(self._ids) + np.arange(len(edges))
         ids, id_bounds = utf8_buffers(pa.concat_arrays([self._ids, pa.array(edges, pa.large_binary())]).take(places))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
@@ -91,15 +104,18 @@ class WordEncoder:
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         data, bounds = utf8_buffers(numbered.dictionary[known:])
         strings = _slices(data, np.append(bounds[:-1:_WORDS_PER_STRING], bounds[-1]))
-        ids = np.fromiter(chain.from_iterable(self._ask(strings)), ID_TYPE)
+        ids = np.concatenate([np.empty(0, ID_TYPE), *self._ask(strings)])
         id_bounds = np.searchsorted(self._token_bytes[ids].cumsum(), bounds, "right")
         self._words = numbered.dictionary
         self._ids = pa.concat_arrays([self._ids, _slices(ids, id_bounds * ID_TYPE.itemsize)])
         return numbered.indices.to_numpy()[known:]
 
-    def _ask(self, strings: pa.Array) -> Iterator[list[int]]:
-        for string in strings.to_pylist():
-            yield self._tokenizer.encode_batch_fast([string.decode()], add_special_tokens=False)[0].ids
+    def _ask(self, strings: pa.Array) -> Iterator[np.ndarray]:
+        for string in map(bytes.decode, strings.to_pylist()):
+            if self._quick and not _has_long_run(string) and not any(token in string for token in self._added):
+                yield self._quick.encode_to_numpy(string, disallowed_special=())
+            else:
+                yield np.array(self._tokenizer.encode(string, add_special_tokens=False).ids, ID_TYPE)
 
 
 def _slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -107,4 +123,10 @@ def _slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
+def _has_long_run(text: str) -> bool:
+    """Whether a text may hold a word or a gap so long that ``tiktoken`` would take quadratic time over it."""
+    ends = range(_LONG_RUN, len(text) + 1, _LONG_RUN)
+    return any(len(text[end - _LONG_RUN : end].split(maxsplit=1)) < 2 for end in ends)
+
+
 ship_with_tasks(__name__)
