@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formguide.llm.batches import text_blocks, utf8_texts
-from formguide.llm.tables import id_and_text, labelled_sample
-from formguide.operators.ordering import first_few
+from formguide.llm.tables import first_per_label, id_and_text, labelled_sample
 from formguide.session import ship_with_tasks
 
 UNDETERMINED = "und"
@@ -41,7 +40,7 @@ def fit_dictionaries(
     sample = labelled_sample(examples.where(F.col("text").rlike(r"\p{L}")), "lang", sample_documents)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_DICTIONARY_WORD), 0))
     uses = sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
-    common = first_few(uses, ["lang"], [F.desc("count"), F.xxhash64("word")], dictionary_words, "place")
+    common = first_per_label(uses, "lang", [F.desc("count"), F.xxhash64("word")], dictionary_words)
     rarest_first = F.sort_array(F.collect_list(F.struct("place", "word")), asc=False)["word"]
     contents = common.groupBy("lang").agg(F.array_join(rarest_first, " ")).collect()
     return {language: f" {content} ".encode() for language, content in contents}

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formguide.operators.ordering import first_few
+from formguide.operators.ordering import numbered
 from formguide.sources.inputs import table_path
 
 SCHEMAS = {
@@ -31,6 +31,11 @@ def id_and_text(documents: DataFrame, *others: str | Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), valid_text(), *others)
 
 
+def first_per_label(rows: DataFrame, label: str, order: list[str | Column], count: int) -> DataFrame:
+    """The first ``count`` rows of each ``label`` in ``order``, with their ``place``. No task gets a whole label."""
+    return numbered(rows, [label], order, "place").where(F.col("place") <= count)
+
+
 def labelled_sample(examples: DataFrame, label: str, per_label: int) -> DataFrame:
     """Up to ``per_label`` distinct texts for each non-null value of ``label``, to fit a classifier on.
 
@@ -38,7 +43,7 @@ def labelled_sample(examples: DataFrame, label: str, per_label: int) -> DataFram
     partitioning, and a much-copied text counts once. Returns ``label``, ``draw`` and ``text``.
     """
     drawn = examples.dropna(subset=[label, "text"]).select(label, F.xxhash64("text").alias("draw"), valid_text())
-    smallest = first_few(drawn.select(label, "draw").distinct(), [label], ["draw"], per_label, "place")
+    smallest = first_per_label(drawn.select(label, "draw").distinct(), label, ["draw"], per_label)
     last_draws = smallest.groupBy(label).agg(F.max("draw")).head(MAX_LABELS + 1)
     if len(last_draws) > MAX_LABELS:
         raise ValueError(f"{label} has more than {MAX_LABELS} values")

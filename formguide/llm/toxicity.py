@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from formguide.llm.batches import text_blocks
 from formguide.llm.recurrent import Weights, gradients, initial_weights, sigmoid, text_logits
-from formguide.llm.tables import id_and_text, labelled_sample
+from formguide.llm.tables import first_per_label, id_and_text, labelled_sample
 from formguide.llm.word_inputs import HASH_BITS, PADDING, WordInputs, read_words, side_by_side
-from formguide.operators.ordering import first_few
 from formguide.session import ship_with_tasks
 from formguide.sources.scratch import materialize
 
@@ -46,7 +45,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, training: Training =
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    drawn = first_few(known, ["toxic"], [F.xxhash64("doc_id")], 2 * training.texts_per_label, "place")
+    drawn = first_per_label(known, "toxic", [F.xxhash64("doc_id")], 2 * training.texts_per_label)
     return materialize(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic"))
 
 
