@@ -25,7 +25,7 @@ _PENALTY = 0.05
 _CONTEXT_CHARS = 40
 _LENGTH_CLASSES, _WORD_CLASSES = 4, 16
 # How many values each feature takes: the proposer, each vote, the span's length and the word before it.
-# One format labeler votes on a span and the others vote one way only, so at most 122,880 combinations can occur.
+# One format labeler votes on a span and the others vote one way only, so at most 135,168 combinations can occur.
 _FEATURE_SIZES = (len(PROPOSERS), *(3 for _ in LABELERS), _LENGTH_CLASSES, _WORD_CLASSES)
 _FIRST_WEIGHTS = np.cumsum([0, *_FEATURE_SIZES[:-1]])
 

@@ -100,6 +100,8 @@ class Proposer:
 # patterns find, without their quadratic time and deep recursion on long runs of digits or letters.
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_CARD_ISSUERS = "^(?:3[47]|4|5[1-5]|6011)"
+_CARD_CUES = "amex|card|carte|karte|kreditkarte|mastercard|tarjeta|visa"
 _PHONE_CUES = "call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone|telephone"
 _SECRET_CUES = "api_?key|key|passwd|password|pwd|secret|token"
 PROPOSERS = (
@@ -126,8 +128,8 @@ PROPOSERS = (
         r"[0-9](?:[ -]?[0-9])++",
         trigger="digit",
         well_formed=_passes_luhn,
-        listed="^(?:3[47]|4|5[1-5]|6011)",
-        cues="amex|card|carte|karte|kreditkarte|mastercard|tarjeta|visa",
+        listed=_CARD_ISSUERS,
+        cues=_CARD_CUES,
         plausible=_has_digits(12, 19),
         base=True,
     ),
@@ -141,6 +143,15 @@ PROPOSERS = (
         plausible=_has_digits(9, 15),
         base=True,
     ),
+    # A card number beside another number, such as its expiry date, which the base pattern takes for one.
+    Proposer(
+        "card",
+        r"(?=[0-9]{13})(?:(?<=[0-9] )[0-9]{13,19}+(?![0-9])|(?<![0-9])[0-9]{13,19}+(?= [0-9]))",
+        trigger="digit",
+        well_formed=_passes_luhn,
+        listed=_CARD_ISSUERS,
+        cues=_CARD_CUES,
+    ),
     Proposer(
         "phone",
         r"(?=[(0-9])(?<![\w.+-])(?<![0-9] )(?:\([0-9]{3,4}\) ?|[0-9]{3,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![\w-])",

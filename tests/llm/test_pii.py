@@ -38,6 +38,7 @@ REDACTIONS = {
     "both: +1.202.55.101@host.example!": "both: [EMAIL]!",
     "Ask Mrs. Alice Johnson about it.": "Ask Mrs. [NAME] about it.",
     "Please call (202) 555-0143 now.": "Please call [PHONE] now.",
+    "4111111111111111 12/30": "[CARD] 12/30",
     "SSN: 123-45-6789": "SSN: [NATIONAL_ID]",
     "Pay to DE89 3704 0044 0532 0130 00 soon.": "Pay to [IBAN] soon.",
     "She lives at 12 Maple Street, upstairs.": "She lives at [ADDRESS], upstairs.",
