@@ -144,8 +144,7 @@ class Cells:
         return lists.groupBy("row_id").agg(merged.alias("found"))
 
     def _region_of(self, cell: str) -> Column:
-        regions = F.from_json(F.lit(str(self._regions.tolist())), "array<bigint>")
-        return F.get(regions, F.col(cell).cast("int"))
+        return F.get(F.lit(self._regions), F.col(cell).cast("int"))
 
     def _closest(self, cells: np.ndarray) -> Column:
         """The one of ``cells`` whose centre is nearest to a row's features, and the row's ``offset`` from it."""
@@ -165,9 +164,12 @@ class Cells:
     ) -> DataFrame:
         """Run ``compare`` on the visitors and examples of each region, both in parts of bounded size."""
         sizes = np.bincount(self._regions, self._sizes)
+        crowds = dict(visits.groupBy("region").count().collect())
+        # Large parties copy the examples least often, but there must be enough of them to keep all cores busy.
+        party_rows = min(self._task_rows, ceil(sum(crowds.values()) / self._spark.sparkContext.defaultParallelism))
         parts = [
-            (region, max(round(sizes[region] / self._region_rows), 1), ceil(visitors / self._task_rows))
-            for region, visitors in visits.groupBy("region").count().collect()
+            (region, max(round(sizes[region] / self._region_rows), 1), ceil(visitors / party_rows))
+            for region, visitors in crowds.items()
         ]
         layout = F.broadcast(small_table(self._spark, parts, schema(region=BIGINT, shards=INT, parties=INT)))
         visitors = (
@@ -180,7 +182,8 @@ class Cells:
             .withColumn("shard", F.pmod(F.hash("row_id"), F.col("shards")))
             .withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
         )
-        tasks = max(sum(shards * parties for _, shards, parties in parts), 1)
+        # Spare partitions keep the parts, which are dealt by their hash, from meeting in one task.
+        tasks = 4 * max(sum(shards * parties for _, shards, parties in parts), 1)
 
         def in_parts(side: DataFrame) -> GroupedData:
             return side.drop("shards", "parties").repartition(tasks, *_PART).groupBy(*_PART)
