@@ -110,7 +110,7 @@ def fingerprint_roots(
 
     # Each fingerprint is about to be copied many times, so the partitions must not be merged by their size.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = rows.select("fingerprint").distinct().repartition(partitions, "fingerprint")
+    distinct = rows.select("fingerprint").distinct().repartition(partitions, F.xxhash64("fingerprint"))
     links = _tiles(anchor_visits(distinct, max_distance), tile_side).mapInArrow(compare, LINKS)
     return connected_roots(links, links_per_group).withColumnRenamed("node", "fingerprint")
 
