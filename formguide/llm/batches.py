@@ -5,11 +5,23 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from formguide.session import ship_with_tasks
 
 BLOCK_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a block at a time, unless its submitter has chosen a batch size.
+
+    Each batch is buffered on both sides, outside the JVM's heap. Results do not depend on the size.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
+
 
 def text_blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
@@ -18,10 +30,18 @@ def text_blocks(
 
     No text is cut, so a batch exceeds the size by at most its last text.
     """
+    release_memory()
     for batch in batches:
         lengths = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
         for rows in runs((lengths.cumsum() - lengths) // size):
             yield batch[rows]
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would otherwise each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8_texts(texts: pa.Array) -> list[bytes]:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from formguide.llm.batches import text_blocks, utf8_texts
+from formguide.llm.batches import send_small_batches, text_blocks, utf8_texts
 from formguide.llm.sparse import PARCELS, by_part, gather, pack, pack_sorted, scatter, sum_by_key, unpack, unpack_sorted
 from formguide.session import ship_with_tasks
 from formguide.sources.scratch import materialize
@@ -43,6 +43,7 @@ _MIXER = 0x9E3779B97F4A7C15
 _UNITS_PER_NAT = 1024
 # Per word: bigrams that start with it; distinct ones of these seen once, twice and more; distinct ones that end in it.
 _WORD_MEASURES = 5
+_KEYS_AT_ONCE = 2**18
 _REQUESTS = "part BIGINT, lane BIGINT, keys BINARY, doc_ids BINARY, owners BINARY"
 
 
@@ -114,6 +115,7 @@ def count_bigrams(texts: DataFrame, word_bits: int = WORD_BITS, shard_bytes: int
     """The model of every word of the non-null column ``text``, with a shard per ``shard_bytes`` of it."""
     if not 8 <= word_bits <= 26:
         raise ValueError("word_bits must be from 8 to 26")
+    send_small_batches(texts.sparkSession)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     keys = Keys(word_bits, math.ceil(size / shard_bytes))
 
@@ -124,7 +126,7 @@ def count_bigrams(texts: DataFrame, word_bits: int = WORD_BITS, shard_bytes: int
 
     def merge(parcels: pa.Table) -> pa.Table:
         bigrams, (counts,) = gather(parcels)
-        words, figures = _word_figures(*keys.words(bigrams), counts)
+        words, figures = _word_figures(keys, bigrams, counts)
         shard = {
             "part": parcels["part"][0].as_py(),
             "keys": pack_sorted(bigrams[counts > 1]),
@@ -219,12 +221,20 @@ def _spread(numbers: np.ndarray, parts: int) -> np.ndarray:
     return ((numbers.view(np.uint64) * np.uint64(_MIXER) >> 32) % parts).view(np.int64)
 
 
-def _word_figures(firsts: np.ndarray, seconds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_figures(keys: Keys, bigrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words of some distinct bigrams, and what those bigrams add to each word's measures."""
-    words, places = np.unique(np.append(firsts, seconds), return_inverse=True)
-    starts, ends = places.reshape(2, -1)
-    measures = [(starts, counts), (starts, counts == 1), (starts, counts == 2), (starts, counts > 2), (ends, None)]
-    return words, np.stack([np.bincount(at, weights, len(words)).astype(np.int64) for at, weights in measures])
+    stretches = [slice(start, start + _KEYS_AT_ONCE) for start in range(0, len(bigrams), _KEYS_AT_ONCE)]
+    present = np.zeros(2**keys.word_bits, bool)
+    for stretch in stretches:
+        present[np.hstack(keys.words(bigrams[stretch]))] = True
+    words, places = np.flatnonzero(present), present.cumsum(dtype=np.int32) - 1
+    figures = np.zeros((_WORD_MEASURES, len(words)), np.int64)
+    for stretch in stretches:
+        firsts, seconds = (places[hashes] for hashes in keys.words(bigrams[stretch]))
+        np.add.at(figures[0], firsts, counts[stretch])
+        np.add.at(figures, (np.minimum(counts[stretch], 3), firsts), 1)
+        np.add.at(figures[4], seconds, 1)
+    return words, figures
 
 
 def _smoothing(shards: DataFrame, counts_of_counts: np.ndarray, word_bits: int) -> dict:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formguide.llm.batches import places_within, text_blocks
+from formguide.llm.batches import places_within, send_small_batches, text_blocks
 from formguide.llm.tables import id_and_text
 from formguide.llm.tokens import ID_TYPE, Encoder, merge_ranks
 from formguide.session import ship_with_tasks
@@ -77,6 +77,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
+    send_small_batches(documents.sparkSession)
     texts = id_and_text(documents)
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     groups = math.ceil(size / group_bytes)

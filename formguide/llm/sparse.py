@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from formguide.llm.batches import run_starts, runs
+from formguide.llm.batches import release_memory, run_starts, runs
 from formguide.session import ship_with_tasks
 
 PARCELS = "part BIGINT, keys BINARY, values BINARY"
@@ -64,9 +64,11 @@ def scatter(parts: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table
 
 def gather(parcels: pa.Table, measures: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Open parcels and sum their values by key."""
-    keys = [unpack_sorted(packed.as_py()) for packed in parcels["keys"]]
+    release_memory()
+    keys = np.hstack([np.empty(0, np.int64), *(unpack_sorted(packed.as_py()) for packed in parcels["keys"])])
     values = [unpack(packed.as_py()).reshape(measures, -1) for packed in parcels["values"]]
-    keys, values = np.hstack([np.empty(0, np.int64), *keys]), np.hstack([np.empty((measures, 0), np.int64), *values])
+    values = np.hstack([np.empty((measures, 0), np.int64), *values])
+    release_memory()
     return sum_by_key(keys, values)
 
 

@@ -17,7 +17,7 @@ ID_TYPE = np.dtype("<u4")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _LONG_RUN = 500
-_CACHE_BYTES = 32 * 2**20
+_CACHE_BYTES = 12 * 2**20
 _WORDS_PER_STRING = 128
 
 
@@ -66,13 +66,11 @@ class Encoder:
     """
 
     def __init__(self, definition: str, ranks: dict[bytes, int] | None):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._definition, self._tokenizer = definition, None
         self._quick = ranks and tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._added = {token["content"]: token["id"] for token in json.loads(definition)["added_tokens"]}
+        vocabulary = {**(ranks or {}), **self._added}
+        self._token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
@@ -115,7 +113,15 @@ class Encoder:
             if self._quick and not _has_long_run(string) and not any(token in string for token in self._added):
                 yield self._quick.encode_to_numpy(string, disallowed_special=())
             else:
-                yield np.array(self._tokenizer.encode(string, add_special_tokens=False).ids, ID_TYPE)
+                yield np.array(self._full_tokenizer().encode(string, add_special_tokens=False).ids, ID_TYPE)
+
+    def _full_tokenizer(self) -> Tokenizer:
+        """It is large and seldom needed, so it is loaded on first use."""
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return self._tokenizer
 
 
 def _slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
