@@ -72,8 +72,8 @@ def pack_documents(
 
     Each document ends with ``end_id``, so a null or empty text is a piece of one token. A long text
     becomes full pieces and a remainder. Repeated rows are packed as often as they occur, and a null
-    id is carried as it is. Equal lengths are placed in order of id, start and tokens, which makes
-    the result independent of the partitioning. An empty table gives no pieces.
+    id is carried as it is. Equal lengths are placed in order of id, start and tokens, so unless rows
+    repeat, the result is independent of the partitioning. An empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
