@@ -87,8 +87,8 @@ def search_settings(
 ) -> DataFrame:
     """Score every neighbour count ``k`` and distance ``p`` by stratified cross-validation.
 
-    One search of a shared index per distance finds each row's ``max_k`` nearest rows
-    outside its own fold. Every smaller k and every fold is then read off that one list.
+    For each distance, one search of the same index finds each row's ``max_k`` nearest rows outside
+    its own fold. Every smaller k and every fold is then read off that one list.
     """
     spark = rows.sparkSession
     examples = materialize(_examples(with_folds(rows.select("row_id", *FEATURES, LABEL), folds), "fold"))
