@@ -1,0 +1,80 @@
+"""Scoring with the groves that MLlib has grown and saved.
+
+MLlib's own scoring serialises every tree into every task. Here the saved nodes are broadcast once,
+as flat arrays, so that all groves vote in one pass over the rows.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from formguide.operators.blocks import to_lists, to_matrix
+from formguide.schemas import BIGINT
+from formguide.session import ship_with_tasks
+from formguide.sources import folders
+
+# A tree shares out this many votes. Whole numbers add up alike in any order, so equal rows tie.
+VOTES_PER_TREE = 2**20
+
+
+def read_nodes(spark: SparkSession, grove: str) -> DataFrame:
+    """The nodes of the grove saved at a path, with the ``weight`` of the rows that reached each.
+
+    A tree's nodes have ids from 0, which is its root. A leaf has -1 as its children and its feature.
+    """
+    nodes = spark.read.parquet(f"{folders.glob_literal(grove)}/data").select("treeID", "nodeData.*")
+    return nodes.select(
+        F.lit(grove).alias("grove"),
+        F.col("treeID").alias("tree"),
+        "id",
+        F.array("rightChild", "leftChild").alias("children"),
+        F.col("split.featureIndex").alias("feature"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        "gain",
+        F.col("impurityStats").alias("class_weights"),
+        F.aggregate("impurityStats", F.lit(0.0), lambda so_far, weight: so_far + weight).alias("weight"),
+    )
+
+
+def broadcast_grove(spark: SparkSession, grove: str) -> Broadcast:
+    """Send a saved grove to the executors. A node takes 20 bytes, and 4 more for each class."""
+    votes = F.transform("class_weights", lambda one: F.rint(one / F.col("weight") * VOTES_PER_TREE).cast("int"))
+    # A tree whose bootstrap drew no row abstains.
+    votes = F.when(F.col("weight") > 0, votes).otherwise(F.col("class_weights").cast("array<int>"))
+    nodes = read_nodes(spark, grove).select("tree", "id", "children", "feature", "threshold", votes.alias("votes"))
+    nodes = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+    ids, children = nodes["id"].to_numpy(), to_matrix(nodes["children"])
+    # A leaf leads to itself, so that rows can wait there while others descend.
+    children = np.where(children < 0, ids[:, None], children)
+    columns = nodes["feature"].to_numpy(), nodes["threshold"].to_numpy(), children, to_matrix(nodes["votes"])
+    later_roots = np.flatnonzero(ids == 0)[1:]
+    return spark.sparkContext.broadcast(list(zip(*(np.split(column, later_roots) for column in columns))))
+
+
+def summed_votes(groves: Sequence[Broadcast], features: Column) -> Column:
+    """For each class, the votes that the trees of all ``groves`` give an array of ``features``."""
+
+    @F.arrow_udf(ArrayType(BIGINT))
+    def vote(batch: pa.Array) -> pa.Array:
+        points = to_matrix(batch)
+        return to_lists(sum(_tree_votes(points, *tree) for grove in groves for tree in grove.value))
+
+    return vote(features)
+
+
+def _tree_votes(
+    points: np.ndarray, features: np.ndarray, thresholds: np.ndarray, children: np.ndarray, votes: np.ndarray
+) -> np.ndarray:
+    row_starts, at = np.arange(0, points.size, points.shape[1]), np.zeros(len(points), int)
+    while (asked := features.take(at)).max() >= 0:
+        goes_left = points.take(row_starts + asked) <= thresholds.take(at)
+        at = children.take(2 * at + goes_left).astype(int)
+    return votes.take(at, axis=0).astype(np.int64)
+
+
+ship_with_tasks(__name__)

@@ -51,6 +51,16 @@ def read_text(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder; fails if the target exists."""
+    if exists(spark, target):
+        raise FileExistsError(target)
+    file_system, path = _resolve(spark, source)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        file_system, path, *_resolve(spark, target), False, file_system.getConf()
+    )
+
+
 def make_temporary(spark: SparkSession, folder: str) -> None:
     """Create a folder that goes away when the application ends; fails if it exists."""
     file_system, path = _resolve(spark, folder)
