@@ -1,7 +1,7 @@
 """Quality rules: plain counts reject the shortest and most repetitive texts, and perplexity bands judge the rest."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ from formguide.llm.batches import text_blocks, utf8_texts
 from formguide.llm.kneser_ney import SHARD_BYTES, SYMBOLS, WORD_BITS, count_bigrams, log_perplexities, word_hashes
 from formguide.llm.selection import text_hash, without
 from formguide.llm.tables import id_and_text
-from formguide.operators.joins import lookup
+from formguide.operators.joins import lookup, sifted
 from formguide.session import ship_with_tasks
 from formguide.sources.scratch import materialize
 
@@ -22,7 +22,6 @@ MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_NULL_ID = -(2**63)
 _WHITE_SPACE = b" \t\n\v\f\r"
 _UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
 _WINDOW_MIXER = np.uint64(0xD6E8FEB86659FD93)
@@ -83,7 +82,7 @@ def assess_quality(
 
     A null text has no words: its counts are 0, its perplexities null, and it fails the base rules.
     Texts of any length are read whole. A null language has bands of its own. Repeated rows are all
-    counted and all returned; rows with the same id, null included, share their perplexities. An
+    counted and all returned, and rows with a null or repeated id are judged by their own text. An
     empty table gives no rows.
     """
 
@@ -97,12 +96,12 @@ def assess_quality(
     columns = "doc_id BIGINT, lang STRING, text_hash BIGINT, " + ", ".join(f"{name} BIGINT" for name in COUNTS)
     words = F.col("n_words")
     too_short, repetitive = words < MIN_WORDS, 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words
-    key = F.coalesce("doc_id", F.lit(_NULL_ID))
-    counted = texts.mapInArrow(add_counts, columns).withColumns({"base_failed": too_short | repetitive, "key": key})
+    counted = materialize(texts.mapInArrow(add_counts, columns).withColumn("base_failed", too_short | repetitive))
 
-    keyed = texts.select(key.alias("doc_id"), "text")
-    scores = log_perplexities(keyed, count_bigrams(keyed, word_bits, shard_bytes)).withColumnRenamed("doc_id", "key")
-    rows = _with_excess(materialize(lookup(counted, scores, ["key"])), bands.quantile)
+    with_key = _keying(counted)
+    keyed = with_key(texts).select(F.col("key").alias("doc_id"), "text")
+    scores = log_perplexities(keyed, count_bigrams(texts, word_bits, shard_bytes)).withColumnRenamed("doc_id", "key")
+    rows = _with_excess(materialize(lookup(with_key(counted), scores, ["key"])), bands.quantile)
 
     allowance = bands.word_noise / F.sqrt(F.greatest(words, F.lit(1)))
     reason = (
@@ -124,6 +123,23 @@ def assess_quality(
     )
 
 
+def _keying(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds a ``key`` which no two different texts of ``rows`` share.
+
+    Ids compress far better than hashes, so ``text_hash`` stands in only where the id may be null or ambiguous.
+    """
+    ids = rows.groupBy("doc_id").agg((F.min("text_hash") < F.max("text_hash")).alias("ambiguous"))
+    unfit = materialize(ids.where(F.col("ambiguous") | F.isnull("doc_id")))
+    if unfit.isEmpty():
+        return lambda some: some.withColumn("key", F.col("doc_id"))
+
+    def with_key(some: DataFrame) -> DataFrame:
+        suspects, others = sifted(some, unfit, "doc_id")
+        return suspects.withColumn("key", F.col("text_hash")).union(others.withColumn("key", F.col("doc_id")))
+
+    return with_key
+
+
 def _with_excess(rows: DataFrame, quantile: float) -> DataFrame:
     """Add ``excess``: by how many nats the higher of a row's two perplexities exceeds its language's typical one."""
     measures = ("log_perplexity", "word_log_perplexity")

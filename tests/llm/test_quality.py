@@ -114,3 +114,16 @@ def test_the_query_agrees_with_its_sql_and_with_the_labels(spark, medium_tables)
     labels = read_text_table(spark, medium_tables, "labels")
     verdicts = Counter(tuples(judged.join(labels, "doc_id"), "quality", "kept"))
     assert verdicts[1, True] > 20 * verdicts[1, False] and verdicts[0, False] > 10 * verdicts[0, True]
+
+
+def test_texts_under_a_null_or_repeated_id_are_judged_as_under_an_id_of_their_own(spark):
+    # The junk is made up for the test.
+    junk = [" ".join(f"x{seed}#{n}" for n in range(400)) for seed in range(2)]
+    texts = [prose(100, 50), junk[0], prose(100, 51), junk[1], *(prose(100, seed) for seed in range(30))]
+
+    def verdicts(ids):
+        return assess_quality(documents(spark, list(zip(ids, texts)))).drop("doc_id")
+
+    shared = verdicts([None, None, 2, 2, *range(4, len(texts))])
+    assert_same_rows(shared, verdicts(range(len(texts))))
+    assert tuples(shared.where("not kept"), "n_words") == [(400,)] * 2
