@@ -53,8 +53,10 @@ def thread_messages(messages: DataFrame, min_passage_chars: int = MIN_PASSAGE_CH
     parents = order.select("conv_id", F.col("message").alias("parent"), F.col("position").alias("reply_to"))
     replies = lookup(replies, order, _MESSAGE, match_nulls=True)
     replies = lookup(replies, parents, ["conv_id", "parent"], match_nulls=True)
-    own_texts = rows.select(*row_keys, _own_text(_lines(F.col("text"))).alias("text")).distinct()
-    return lookup(own_texts, replies, row_keys, "inner", match_nulls=True).select(
+    # One key serves both to drop repeated rows and to join, so the texts are shuffled once.
+    row = F.struct(*row_keys).alias("row")
+    own_texts = rows.select(row, _own_text(_lines(F.col("text"))).alias("text")).dropDuplicates(["row"])
+    return own_texts.join(replies.select("*", row), "row").select(
         "conv_id", "position", "turn", "role", "text", "depth", "reply_to", F.col("quoted").isNotNull().alias("linked")
     )
 
