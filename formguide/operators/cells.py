@@ -89,7 +89,7 @@ class Cells:
             self._sizes[cell], self._extents[cell] = figures
         earlier = (self._sizes.cumsum() - self._sizes).astype(int)
         self._regions = np.minimum(earlier, size - 1) * ceil(size / region_rows) // size
-        self._examples = placed.drop("offset").withColumn("region", self._region_of("cell"))
+        self._examples = placed.drop("offset")
 
     def with_radius(self, queries: DataFrame, search: Search) -> DataFrame:
         """Add each query's ``home`` cell and a ``radius`` within which its neighbours must lie.
@@ -109,8 +109,9 @@ class Cells:
             return visitors.select(columns).append_column("radius", pa.array(radius))
 
         one_shard = F.pmod(F.hash("row_id", "home"), F.col("shards"))
-        at_home = housed.withColumn("region", self._region_of("home"))
-        return self._visit(at_home, one_shard, measure, schema(housed.schema, radius=DOUBLE))
+        # A query needs one cell only, so each cell is a region of its own and its examples travel once.
+        at_home, regions = housed.withColumn("region", F.col("home")), np.arange(len(self._sizes))
+        return self._visit(at_home, regions, one_shard, measure, schema(housed.schema, radius=DOUBLE))
 
     def nearest(self, queries: DataFrame, search: Search, reach: float) -> DataFrame:
         """Per ``row_id``, the k nearest examples ``found``, each with the remoteness of its cell.
@@ -139,13 +140,10 @@ class Cells:
 
         planned = materialize(queries.withColumn("region", itinerary("features", "home", "radius")))
         every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        lists = self._visit(planned.withColumn("region", F.explode("region")), every_shard, gather, _FOUND)
+        lists = self._visit(planned.withColumn("region", F.explode("region")), regions, every_shard, gather, _FOUND)
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, search.k)
         return lists.groupBy("row_id").agg(merged.alias("found"))
 
-    def _region_of(self, cell: str) -> Column:
-        return F.get(F.lit(self._regions), F.col(cell).cast("int"))
-
     def _closest(self, cells: np.ndarray) -> Column:
         """The one of ``cells`` whose centre is nearest to a row's features, and the row's ``offset`` from it."""
         centres = self._centres
@@ -160,10 +158,15 @@ class Cells:
         return closest("features")
 
     def _visit(
-        self, visits: DataFrame, shard: Column, compare: Callable[[pa.Table, pa.Table], pa.Table], result: StructType
+        self,
+        visits: DataFrame,
+        regions: np.ndarray,
+        shard: Column,
+        compare: Callable[[pa.Table, pa.Table], pa.Table],
+        result: StructType,
     ) -> DataFrame:
-        """Run ``compare`` on the visitors and examples of each region, both in parts of bounded size."""
-        sizes = np.bincount(self._regions, self._sizes)
+        """Run ``compare`` on the visitors and examples of each of the cells' ``regions``, in parts of bounded size."""
+        sizes = np.bincount(regions, self._sizes)
         crowds = dict(visits.groupBy("region").count().collect())
         # Large parties copy the examples least often, but there must be enough of them to keep all cores busy.
         party_rows = min(self._task_rows, ceil(sum(crowds.values()) / self._spark.sparkContext.defaultParallelism))
@@ -178,7 +181,8 @@ class Cells:
             .withColumn("party", F.pmod(F.hash("row_id"), F.col("parties")))
         )
         examples = (
-            self._examples.join(layout, "region")
+            self._examples.withColumn("region", F.get(F.lit(regions), F.col("cell").cast("int")))
+            .join(layout, "region")
             .withColumn("shard", F.pmod(F.hash("row_id"), F.col("shards")))
             .withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
         )
