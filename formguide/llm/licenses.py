@@ -1,16 +1,16 @@
 """Licence scans with Spark's own expressions only: TF-IDF cosine to templates, then inheritance along paths.
 
-Every passage of a file that speaks of licensing is compared, as a sparse vector of words and word
-pairs, with the templates. A file without a licence of its own takes that of the licence files in
-the nearest directory above it.
+The passages of a file are compared, as sparse vectors of words and word pairs, with the templates.
+Only those that cannot be similar enough to any template are passed over. A file without a licence of
+its own takes that of the licence files in the nearest directory above it.
 """
 
 import json
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formguide.llm.arrays import bind, computed_once
@@ -24,15 +24,19 @@ MIN_SIMILARITY = 0.7
 UNRECOGNISED = "NOASSERTION"
 # The templates' terms are broadcast, so their text is bounded.
 MAX_TEMPLATE_CHARS = 10_000_000
-# Words by which a passage speaks of licensing.
-CUES = ("licen", "copyright", "rights reserved", "redistribut", "public domain", "creative commons", "cc by", "cc0 ")
 
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:-[\w.-]*)?(?:\.(?:txt|md|rst|lesser))?$"
 # The comment with which a source file opens, in the commonest syntaxes.
 _HEADER = r"\A\s*+(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->|(?:[ \t]*+(?:#|//|--|;)[^\n]*+\n?)++)"
 _WORD = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
 _IGNORED_WORD = "^(?:the|[0-9]{4})$"
+# Beside these, a word such as 'mit' names a licence in whatever case it is written.
+_LICENSING = "(?i)licen|copyright|rights reserved|redistribut|public domain|creative commons|cc by|cc0 "
 _DIRECTORY = ["repository", "directory"]
+# Cosines are rounded, so that the order of summing cannot decide a tie.
+_DECIMALS = 9
+# The prefilter rounds weights to powers of this, so that a few hash sets hold them. Spark searches maps one by one.
+_STEP = 1.25
 
 
 def scan_licenses(
@@ -48,10 +52,15 @@ def scan_licenses(
     licence file that matches nothing is 'NOASSERTION' and hides those above it. The licences of
     several such files in one directory are joined by ' AND '.
 
+    A wording of one word may also be an ordinary word, as 'MIT' is in German. Unless the file is a
+    licence file or the passage speaks of licensing, it is told from that word by its case.
+
     A null or empty text has no licence of its own, and texts of any length are read whole. A null
     path inherits nothing, and null repositories count as one. Repeated rows and null ids are
     returned as they come, and an empty table gives no rows.
     """
+    terms = _template_terms(files.sparkSession, templates)
+    may_match = _prefilter(terms, min_similarity)
     names = F.filter(F.split("path", r"[/\\]"), lambda name: ~name.isin("", "."))
     rows = id_and_text(files, "repository", "path", text_hash()).withColumn("names", names)
     rows = materialize(
@@ -64,16 +73,18 @@ def scan_licenses(
             F.try_element_at("names", F.lit(-1)).rlike(_LICENSE_FILE).alias("is_license_file"),
             "text",
         )
-        .withColumn("passages", computed_once(_passages(F.col("text"), F.col("is_license_file"))))
+        .withColumn("passages", computed_once(_passages(F.col("text"), F.col("is_license_file"), may_match)))
         .drop("text")
     )
     same_text = ["text_hash", "is_license_file"]
     passages = rows.select(*same_text, F.posexplode("passages").alias("place", "passage"))
     passages = passages.withColumn("passage_hash", F.xxhash64("passage"))
-    matches = similarities(passages.select("passage_hash", "passage").distinct(), templates)
+    matches = _cosines(passages.select("passage_hash", "passage").distinct(), terms)
     matches = matches.where(F.col("similarity") >= min_similarity)
+    passages = passages.withColumn("named", _named(F.col("passage"), F.col("is_license_file"), terms)).drop("passage")
+    meant = F.isnull("lone_word") | F.array_contains("named", F.col("lone_word"))
     rank = F.struct(F.col("license") == NO_GRANT, -F.col("similarity"), "place", "license")
-    best = lookup(passages.drop("passage"), matches, ["passage_hash"], "inner").groupBy(*same_text)
+    best = lookup(passages, matches, ["passage_hash"], "inner").where(meant).groupBy(*same_text)
     best = materialize(best.agg(F.min_by(F.struct("license", "similarity"), rank).alias("own")))
 
     unrecognised = F.struct(F.lit(UNRECOGNISED).alias("license"), F.lit(None).cast("double").alias("similarity"))
@@ -98,50 +109,110 @@ def similarities(passages: DataFrame, templates: Sequence[tuple[str, str]] = TEM
     A term weighs (1 + ln count) * (1 + ln(licences / licences that use it)). One that no licence
     uses, such as an author's name, weighs as little as one that all use.
     """
+    cosines = _cosines(passages, _template_terms(passages.sparkSession, templates))
+    return cosines.groupBy("passage_hash", "license").agg(F.max("similarity").alias("similarity"))
+
+
+def _template_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each ``term`` of each template, with its ``rarity`` and its weight in a unit vector.
+
+    ``lone_word`` is the word, as it is spelled there, of a template that has just one.
+    """
     if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates must have from 1 to {MAX_TEMPLATE_CHARS} characters")
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
-    wordings = passages.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "pair"))
-    terms = _term_weights(wordings.selectExpr("template", "pair[0] AS license", "pair[1] AS passage"))
+    wordings = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "pair"))
+    wordings = wordings.selectExpr("template", "pair[0] AS license", "pair[1] AS passage")
+    spelled = F.regexp_extract_all("passage", F.lit(_WORD), 0)
+    wordings = wordings.withColumn("lone_word", F.when(F.size(spelled) == 1, F.get(spelled, 0)))
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    terms = terms.withColumn("rarity", 1 + F.log(len({name for name, _ in templates}) / users))
-    weight = F.col("frequency") * F.coalesce("rarity", F.lit(1.0))
+    terms = _term_weights(wordings).withColumn("rarity", 1 + F.log(len({name for name, _ in templates}) / users))
+    weight = F.col("frequency") * F.col("rarity")
     unit_weight = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    terms = materialize(terms.select("term", "rarity", "template", "license", unit_weight.alias("template_weight")))
+    return materialize(terms.withColumn("template_weight", unit_weight).drop("frequency"))
+
+
+def _prefilter(terms: DataFrame, min_similarity: float) -> Callable[[Column], Column]:
+    """A test, without a shuffle, that no passage fails if it reaches ``min_similarity`` with any template.
+
+    It bounds all cosines from above. Each term adds to the product the most that it can add with any
+    template, rounded up, and to the passage's norm its weight with the rarity rounded down.
+    """
+    gain = F.max(F.col("rarity") * F.col("template_weight"))
+    steps = F.ceil(F.log(_STEP, gain)).alias("gain"), F.floor(F.log(_STEP, F.min("rarity"))).alias("rarity")
+    listed = terms.groupBy("term").agg(*steps).collect()
+
+    def rounded(figure: str, term: Column) -> Column:
+        groups = groupby(sorted(listed, key=itemgetter(figure)), itemgetter(figure))
+        return F.coalesce(*(F.when(term.isin([row.term for row in rows]), _STEP**step) for step, rows in groups))
+
+    def figures(known: Column) -> Column:
+        def of_term(term: Column) -> Column:
+            frequency = (1 + F.log(F.size(known) - F.size(F.array_remove(known, term)))).alias("frequency")
+            return F.struct(frequency, *(rounded(figure, term).alias(figure) for figure in ("gain", "rarity")))
+
+        return F.transform(F.array_distinct(known), of_term)
+
+    def may_reach(own: Column) -> Column:
+        def compare(shared: Column) -> Column:
+            unknown = (F.size(F.array_distinct(own)) - F.size(shared)).cast("double")
+            product = F.aggregate(shared, F.lit(0.0), lambda so_far, one: so_far + one["frequency"] * one["gain"])
+            squares = F.aggregate(shared, unknown, lambda so_far, one: so_far + (one["frequency"] * one["rarity"]) ** 2)
+            return (product > 0) & (product >= (min_similarity - 10**-_DECIMALS) * F.sqrt(squares))
 
+        return bind(bind(F.filter(own, lambda term: term.isin([row.term for row in listed])), figures), compare)
+
+    return lambda passage: bind(_terms(passage), may_reach) if listed else F.lit(False)
+
+
+def _cosines(passages: DataFrame, terms: DataFrame) -> DataFrame:
+    weight = F.col("frequency") * F.coalesce("rarity", F.lit(1.0))
     vectors = _term_weights(passages).join(F.broadcast(terms.select("term", "rarity").distinct()), "term", "left")
     vectors = vectors.select("passage_hash", "term", weight.alias("weight"))
     norms = vectors.groupBy("passage_hash").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = vectors.join(F.broadcast(terms), "term").groupBy("passage_hash", "license", "template")
+    products = vectors.join(F.broadcast(terms), "term").groupBy("passage_hash", "license", "lone_word", "template")
     products = products.agg(F.expr("sum(weight * template_weight) AS product")).join(norms, "passage_hash")
-    # Rounded, so that the order of summing cannot decide a tie.
-    cosine = F.round(F.col("product") / F.col("norm"), 9)
-    return products.groupBy("passage_hash", "license").agg(F.max(cosine).alias("similarity"))
+    cosine = F.round(F.col("product") / F.col("norm"), _DECIMALS)
+    return products.groupBy("passage_hash", "license", "lone_word").agg(F.max(cosine).alias("similarity"))
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The paragraphs, lines and opening comment that have a cue, and the whole text of a licence file."""
+def _named(passage: Column, is_license_file: Column, terms: DataFrame) -> Column:
+    """Those lone words of the templates that would be names in a passage. In a line of capitals, case tells nothing."""
 
-    def has_cue(lowered: Column) -> Column:
-        return reduce(or_, (lowered.contains(cue) for cue in CUES))
+    def cased_words(line: Column) -> Column:
+        words = F.regexp_extract_all(line, F.lit(_WORD), 0)
+        return F.when((line != F.upper(line)) | (F.size(words) == 1), words).otherwise(F.array())
 
-    def cued(lowered: Column) -> Column:
-        whole = F.when(is_license_file, lowered).otherwise(F.regexp_extract(lowered, _HEADER, 0))
-        pieces = F.concat(F.array(whole), F.split(lowered, r"\n[^\p{L}\p{N}\n]*+\n"), F.split(lowered, "\n"))
-        return F.when(has_cue(lowered), F.array_distinct(F.filter(pieces, has_cue)))
+    lone_words = F.lit(terms.agg(F.collect_set("lone_word")).first()[0]).cast("array<string>")
+    by_case = F.array_intersect(F.flatten(F.transform(F.split(passage, "\n"), cased_words)), lone_words)
+    return F.when(is_license_file | passage.rlike(_LICENSING), lone_words).otherwise(by_case)
 
-    return bind(F.lower(text), cued)
 
+def _passages(text: Column, is_license_file: Column, may_match: Callable[[Column], Column]) -> Column:
+    """The whole text of a licence file or else the opening comment, then the paragraphs and lines that may match."""
 
-def _term_weights(passages: DataFrame) -> DataFrame:
-    """In place of ``passage``, a row with the hash and the damped ``frequency`` of each of its words and word pairs."""
+    def candidates(text: Column) -> Column:
+        whole = F.when(is_license_file, text).otherwise(F.regexp_extract(text, _HEADER, 0))
+        pieces = F.array_union(F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"), F.split(text, "\n"))
+        return F.array_union(F.array_remove(F.array(whole), ""), F.filter(pieces, may_match))
+
+    return bind(text, candidates)
+
+
+def _terms(passage: Column) -> Column:
+    """The hash of each word and each word pair."""
 
     def terms(words: Column) -> Column:
         pairs = F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.xxhash64(F.get(words, at), word))
         return F.concat(F.transform(words, lambda word: F.xxhash64(word)), pairs)
 
-    words = F.filter(F.regexp_extract_all(F.lower("passage"), F.lit(_WORD), 0), lambda word: ~word.rlike(_IGNORED_WORD))
-    occurrences = passages.withColumn("term", F.explode(bind(words, terms))).drop("passage")
+    words = F.filter(F.regexp_extract_all(F.lower(passage), F.lit(_WORD), 0), lambda word: ~word.rlike(_IGNORED_WORD))
+    return bind(words, terms)
+
+
+def _term_weights(passages: DataFrame) -> DataFrame:
+    """In place of ``passage``, a row with the hash and the damped ``frequency`` of each of its words and word pairs."""
+    occurrences = passages.withColumn("term", F.explode(_terms(F.col("passage")))).drop("passage")
     return occurrences.groupBy(*occurrences.columns).agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 

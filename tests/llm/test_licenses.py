@@ -52,6 +52,37 @@ def test_files_have_their_own_licence_or_that_of_the_nearest_directory(spread_ou
     assert not re.search("Python|Arrow|Cartesian", final_plan(scanned))
 
 
+def test_notices_need_not_speak_of_licensing(spark):
+    cases = [
+        ("LICENSE", wording("MIT"), "MIT", "own"),
+        ("a.py", f"# Released under GPL v3\n{prose(50, 1)}", "GPL-3.0", "own"),
+        ("essay", f"{prose(50, 1)}\nCC0-1.0\n{prose(50, 2)}", "CC0-1.0", "own"),
+        ("art/LICENSE", "CC-BY-NC-4.0", "CC-BY-NC-4.0", "own"),
+        ("art/poem", prose(50, 3), "CC-BY-NC-4.0", "inherited"),
+        ("art/lied", "Komm mit.\nMit.\nKOMM MIT!", "CC-BY-NC-4.0", "inherited"),
+        ("art/b.py", f"# MIT\n{prose(50, 1)}", "MIT", "own"),
+        ("art/card", "license: mit", "MIT", "own"),
+        ("art/tools/LICENSE", "mit", "MIT", "own"),
+    ]
+    scanned = scan_licenses(files(spark, [(doc_id, "one", *case[:2]) for doc_id, case in enumerate(cases)]))
+    assert tuples(scanned, "doc_id", "license", "origin") == [(doc_id, *case[2:]) for doc_id, case in enumerate(cases)]
+
+
+@pytest.mark.parametrize(
+    ("templates", "min_similarity"),
+    [(TEMPLATES, 0.7), ([("A", "use it freely"), ("B", "use it with care and with credit")], 0.3)],
+    ids=["standard", "custom"],
+)
+def test_no_line_that_is_similar_enough_is_passed_over(spark, templates, min_similarity):
+    parts = (slice(None), slice(1, None), slice(-1), slice(1, -1), slice(-2, None), slice(None, None, 2))
+    lines = list(enumerate(sorted({" ".join(text.split()[part]) for _, text in templates for part in parts})))
+    cosines = similarities(table(spark, lines, passage_hash="int64", passage="string"), templates)
+    best = tuples(cosines.groupBy("passage_hash").max("similarity"))
+    given = files(spark, [(doc_id, None, None, f"qq\n\n{line}") for doc_id, line in lines])
+    found = scan_licenses(given, templates, min_similarity).where("origin = 'own'")
+    assert tuples(found, "doc_id") == [(doc_id,) for doc_id, cosine in best if cosine >= min_similarity]
+
+
 def test_similarities_are_tf_idf_cosines(spark):
     templates, passage = [("A", "use it freely"), ("B", "use it with care and with credit")], "Use it, use it with joy"
 
