@@ -1,15 +1,18 @@
 """Finding benchmark items in documents, also with other numbers, names or units, with Spark's own expressions only.
 
 Items and documents are reduced to templates, in which those values are typed placeholders. Hashed
-windows of the templates are joined. The matches that line up with an item at one offset then show
-which value took the place of which, and they count only if that substitution is consistent.
+windows of the templates are joined to find the offsets at which an item may stand. There the whole
+item is compared, which shows how much of it is covered and which value took the place of which.
+Other values count only if that substitution is consistent.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formguide.llm.arrays import bind, computed_once, indices
 from formguide.llm.selection import text_hash, without
 from formguide.llm.tables import id_and_text, valid_text
 from formguide.operators.joins import lookup, sifted
@@ -37,6 +40,7 @@ FUNCTION_WORDS = (
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%°$€£¥]"
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 _DOCUMENT, _ITEM = ("doc_id", "text_hash"), ("item_id", "item_hash", "item_tokens")
+_FORMS = ("words", "template")
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,8 @@ class Matching:
 
     Matching windows of ``window`` tokens must cover ``enough_tokens`` of the item, or ``enough_share``
     of it. A shorter item is one window, unless it has fewer than ``min_words`` tokens: those cannot
-    be told from ordinary text. Likewise a window with fewer plain words than that must match
+    be told from ordinary text. Likewise a match with other values must cover that many plain words,
+    or else the whole item. An item without a plain word is nothing but its values, so it must match
     literally. A substitution is consistent if the item's distinct values number at least
     ``min_consistency`` times the distinct pairs of a value and its replacement.
     """
@@ -100,33 +105,88 @@ def item_matches(
     max_broadcast_windows: int = MAX_BROADCAST_WINDOWS,
 ) -> DataFrame:
     """``doc_id``, ``text_hash``, ``item_id``, ``coverage`` and ``reparameterised`` for each item in a document."""
-    index = materialize(_item_windows(benchmark, matching))
+    items = benchmark.select("item_id", valid_text()).distinct().withColumn("item_hash", F.xxhash64("text"))
+    items = materialize(_tokenised(items).withColumn("item_tokens", F.size("words")))
+    index = materialize(_item_windows(items, matching))
     sizes = dict(index.groupBy("length").count().collect())
-    lengths = sorted(sizes) or [matching.window]
-    windows = _windows(id_and_text(documents, text_hash()), _DOCUMENT, lengths).select(
-        *_DOCUMENT, "position", "window", F.slice("tokens", F.col("position") + 1, lengths[-1]).alias("found")
-    )
+    texts = id_and_text(documents, text_hash())
+    windows = _windows(_tokenised(texts), sorted(sizes) or [matching.window]).select(*_DOCUMENT, "position", "window")
+    items = items.withColumnsRenamed({form: f"item_{form}" for form in _FORMS})
     if sum(sizes.values()) <= max_broadcast_windows:
-        matches = windows.join(F.broadcast(index), "window")
+        matches, items = windows.join(F.broadcast(index), "window"), F.broadcast(items)
     else:
         matches = lookup(sifted(windows, index, "window")[0], index, ["window"], "inner")
 
-    def replacement(slot: Column) -> Column:
-        return F.struct(slot["value"].alias("old"), F.lower(F.get("found", slot["at"])).alias("new"))
-
-    offset = (F.col("position") - F.col("item_position")).alias("offset")
-    alignments = matches.groupBy(*_DOCUMENT, *_ITEM, offset).agg(
-        _union(F.sequence("item_position", F.col("item_position") + F.col("length") - 1)).alias("covered"),
-        _union(F.transform("slots", replacement)).alias("replacements"),
+    place = F.struct(*_ITEM, (F.col("position") - F.col("item_position")).alias("offset"))
+    candidates = materialize(matches.groupBy(*_DOCUMENT).agg(F.collect_set(place).alias("places")))
+    alignments = _compared(lookup(_stretches(texts, candidates), items, _ITEM, "inner", match_nulls=True), matching)
+    found = alignments.groupBy(*_DOCUMENT, *_ITEM).agg(
+        *(F.size(_union(F.col(places))).alias(places) for places in ("covered", "plain", "literal")),
+        F.max("reparameterised").alias("reparameterised"),
     )
+    whole = F.col("covered") == F.col("item_tokens")
+    telling = F.col("plain") >= F.when(whole, 1).otherwise(matching.min_words)
+    covered = F.when(telling, F.col("covered")).otherwise(F.col("literal"))
+    coverage, reparameterised = covered / F.col("item_tokens"), telling & F.col("reparameterised")
+    found = found.where((covered >= matching.enough_tokens) | (coverage >= matching.enough_share))
+    return found.select(*_DOCUMENT, "item_id", coverage.alias("coverage"), reparameterised.alias("reparameterised"))
+
+
+def _stretches(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each of the candidates' ``places``, those ``words`` and ``template`` tokens that the item would lie on."""
+    suspects = lookup(sifted(texts, candidates, "text_hash")[0], candidates, _DOCUMENT, "inner", match_nulls=True)
+    places = _tokenised(suspects).select(*_DOCUMENT, *_FORMS, F.inline("places"))
+    start, length = F.greatest("offset", F.lit(0)) + 1, F.col("item_tokens") + F.least("offset", F.lit(0))
+    return places.withColumns({form: F.slice(form, start, length) for form in _FORMS})
+
+
+def _compared(stretches: DataFrame, matching: Matching) -> DataFrame:
+    """The places of the item that each stretch has ``covered``, and those of them that are ``plain`` or ``literal``.
+
+    Where the substitution is inconsistent, only what matches literally is covered.
+    """
+
+    def found(form: str, at: Column) -> Column:
+        return F.get(form, at + F.least("offset", F.lit(0)))
+
+    def same(form: str, at: Column) -> Column:
+        return found(form, at).eqNullSafe(F.get(f"item_{form}", at))
+
+    def is_slot(at: Column) -> Column:
+        return F.get("item_template", at).startswith("<")
+
+    def replacement(at: Column) -> Column:
+        return F.struct(F.get("item_words", at).alias("old"), found("words", at).alias("new"))
+
+    tokens = F.col("item_tokens")
+    window = F.least(tokens, F.lit(matching.window))
+    literal = _in_runs(tokens, window, lambda at: same("words", at))
+    alike = _in_runs(tokens, window, lambda at: same("words", at) | same("template", at))
+    rows = stretches.withColumn("literal", computed_once(literal)).withColumn("alike", computed_once(alike))
+    rows = rows.withColumn("replacements", F.array_distinct(F.transform(F.filter("alike", is_slot), replacement)))
     consistent = F.size(F.array_distinct("replacements.old")) >= matching.min_consistency * F.size("replacements")
-    items = alignments.where(consistent).groupBy(*_DOCUMENT, *_ITEM).agg(
-        F.size(_union(F.col("covered"))).alias("covered"),
-        F.max(F.exists("replacements", lambda pair: pair["old"] != pair["new"])).alias("reparameterised"),
+    covered = F.when(consistent, F.col("alike")).otherwise(F.col("literal"))
+    return rows.select(
+        *_DOCUMENT,
+        *_ITEM,
+        "literal",
+        covered.alias("covered"),
+        F.filter(covered, lambda at: ~is_slot(at)).alias("plain"),
+        (consistent & F.exists("replacements", lambda pair: pair["old"] != pair["new"])).alias("reparameterised"),
     )
-    items = items.withColumn("coverage", F.col("covered") / F.col("item_tokens"))
-    enough = (F.col("covered") >= matching.enough_tokens) | (F.col("coverage") >= matching.enough_share)
-    return items.where(enough).select(*_DOCUMENT, "item_id", "coverage", "reparameterised")
+
+
+def _in_runs(count: Column, length: Column, agrees: Callable[[Column], Column]) -> Column:
+    """Those places from 0 to ``count`` - 1 that lie in a run of at least ``length`` of which each ``agrees``."""
+
+    def between(ends: Column) -> Column:
+        def run(end: Column, number: Column) -> Column:
+            start = F.coalesce(F.get(ends, number - 1) + 1, F.lit(0))
+            return F.when(end - start >= length, F.sequence(start, end - 1)).otherwise(F.array())
+
+        return F.flatten(F.transform(ends, run))
+
+    return bind(F.concat(F.filter(indices(count), lambda at: ~agrees(at)), F.array(count)), between)
 
 
 def _union(arrays: Column) -> Column:
@@ -144,38 +204,41 @@ def _canonical(token: Column, word: Column) -> Column:
     )
 
 
-def _windows(texts: DataFrame, keys: tuple[str, ...], lengths: list[int]) -> DataFrame:
-    """The hash of each ``window`` of the given lengths at each ``position``, beside the text's tokens.
+def _tokenised(texts: DataFrame) -> DataFrame:
+    """In place of ``text``, its tokens as lower-case ``words`` and as a ``template``."""
+    tokens = F.regexp_extract_all(F.replace("text", F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
+    texts = texts.withColumn("tokens", tokens).withColumn("words", F.transform("tokens", lambda t: F.lower(t)))
+    return texts.withColumn("template", F.zip_with("tokens", "words", _canonical)).drop("text", "tokens")
+
+
+def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """The hash of each ``window`` of the given lengths at each ``position`` of tokenised texts.
 
     A change of case hides which words are names, so the ``literal`` words are hashed as well as the ``template``.
     """
-    tokens = F.regexp_extract_all(F.replace("text", F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
-    texts = texts.select(*keys, tokens.alias("tokens")).withColumn("words", F.transform("tokens", lambda t: F.lower(t)))
-    texts = texts.withColumn("template", F.zip_with("tokens", "words", _canonical))
-    forms = ("words", "template")
-    texts = texts.withColumns({f"{form}_hashes": F.transform(form, lambda word: F.xxhash64(word)) for form in forms})
+    texts = texts.withColumns({f"{form}_hashes": F.transform(form, lambda word: F.xxhash64(word)) for form in _FORMS})
 
     def window(form: str, length: int) -> Column:
         return F.xxhash64(F.lit(length), *(F.get(f"{form}_hashes", F.col("position") + step) for step in range(length)))
 
     last_position = F.greatest(F.size("words") - lengths[0], F.lit(0))
     positions = texts.withColumn("position", F.explode(F.sequence(F.lit(0), last_position)))
-    hashes = F.array(*(window(form, length) for form in forms for length in lengths))
+    hashes = F.array(*(window(form, length) for form in _FORMS for length in lengths))
     windows = positions.select("*", F.posexplode(hashes).alias("variant", "window"))
     variant = F.col("variant")
     length = F.get(F.lit(lengths), variant % len(lengths))
     return windows.withColumns({"literal": variant < len(lengths), "length": length})
 
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of every item, each with its ``slots``: where in it a value stands, and which."""
-    items = benchmark.select("item_id", valid_text()).distinct().withColumn("item_hash", F.xxhash64("text"))
-    lengths = list(range(min(matching.min_words, matching.window), matching.window + 1))
-    windows = _windows(items, ("item_id", "item_hash"), lengths).withColumn("item_tokens", F.size("words"))
+def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
+    """The windows by which tokenised items are looked for.
+
+    One of placeholders alone would match every list of values, and is not needed: a match with other
+    values covers a plain word, and is found by the windows around that.
+    """
+    windows = _windows(items, list(range(min(matching.min_words, matching.window), matching.window + 1)))
     position, length = F.col("position"), F.col("length")
-    places = F.filter(F.sequence(F.lit(0), length - 1), lambda at: F.get("template", position + at).startswith("<"))
-    slots = F.transform(places, lambda at: F.struct(at.alias("at"), F.get("words", position + at).alias("value")))
     whole = (length == F.least("item_tokens", F.lit(matching.window))) & (position + length <= F.col("item_tokens"))
-    telling = F.col("literal") | (length - F.size("slots") >= matching.min_words)
-    windows = windows.withColumn("slots", slots).where(whole & telling)
-    return windows.select("window", *_ITEM, position.alias("item_position"), "length", "slots").distinct()
+    worded = F.exists(F.slice("template", position + 1, length), lambda token: ~token.startswith("<"))
+    windows = windows.where(whole & (F.col("literal") | worded))
+    return windows.select("window", *_ITEM, position.alias("item_position"), "length").distinct()

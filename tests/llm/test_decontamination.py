@@ -49,6 +49,36 @@ def test_items_are_found_as_they_are_and_with_consistent_other_values(spread_out
     assert_same_rows(found.drop("coverage"), expected)
 
 
+@pytest.mark.parametrize("broadcast_windows", [10**6, 0], ids=["broadcast", "shuffled"])
+def test_items_that_are_dense_in_values_are_compared_whole(spread_out, broadcast_windows):
+    race = "{} walks {} {} in {} hours and {} walks {} {} in {} {}. Who is faster?".format
+    recast = race("Ines", 7, "km", 6, "Bo", 9, "km", 8, "hours")
+    numbers, others = (" ".join(map(str, range(start, start + 20))) for start in (1, 51))
+    items = [
+        (1, race("Tom", 3, "miles", 2, "Ann", 5, "miles", 4, "hours")),
+        (2, "What is 12 times 7?"),
+        (3, f"add {numbers}"),
+        (4, "Give the next term of this plain row: " + "1 2 " * 10),
+        (5, "11 13 17 19"),
+    ]
+    cases = [
+        (within(recast), [1], 1.0, True),
+        (recast.removeprefix("Ines walks 7"), [1], 15 / 18, True),
+        (recast.removesuffix("Who is faster?"), [1], 15 / 18, True),
+        (within("What is 9 times 31?"), [2], 1.0, True),
+        (within("What is 9 plus 31?"), [], 0.0, False),
+        (within(f"add {others}"), [3], 1.0, True),
+        (within(others), [], 0.0, False),
+        (within(numbers), [3], 20 / 21, False),
+        ("Give the next term of this plain row: " + "5 6 " * 10, [4], 1.0, True),
+        ("Give the next term of this plain row: " + "5 6 " * 4 + others, [], 0.0, False),
+        (within("11, 13, 17, 19"), [5], 1.0, False),
+    ]
+    given = documents(spread_out, [(doc_id, case[0]) for doc_id, case in enumerate(cases)])
+    found = find_contamination(given, benchmark(spread_out, items), max_broadcast_windows=broadcast_windows)
+    assert_same_rows(found.drop("contaminated"), [(doc_id, *case[1:]) for doc_id, case in enumerate(cases)])
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     kept = drop_contaminated(documents(spark, [*odd_rows(), (4, RECAST), (None, RECAST)]), benchmark(spark))
     assert_same_rows(kept, documents(spark, odd_rows()))
