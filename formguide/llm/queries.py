@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formguide.llm.byte_pairs import decode_documents, encode_documents, read_vocabulary
 from formguide.llm.decontamination import find_contamination
 from formguide.llm.extraction import extract_main_text
 from formguide.llm.language import fit_dictionaries, identify_languages
+from formguide.llm.lexical_search import LexicalIndex
+from formguide.llm.manifest import Manifest
 from formguide.llm.packing import pack_documents
 from formguide.llm.pii import BASE_KINDS, find_personal_data
 from formguide.llm.quality import assess_quality
@@ -14,6 +17,7 @@ from formguide.llm.tables import read_text_table
 from formguide.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 
 TOXICITY_THRESHOLD = 0.7
+RESULTS_PER_ITEM = 50
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -92,3 +96,34 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_toxicity(documents, fit_toxicity(labelled_texts(documents, labels.where(~held_out))))
     predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the Merkle manifest, and whether it still folds to the root.
+
+    As a drill, one document in seven is presented with ``n_chars`` raised by 1, and must fail.
+    """
+    documents = read_text_table(spark, data_dir, "documents")
+    raised = F.col("n_chars").cast("decimal(20, 0)") + F.when(_in_fold(0, 7), 1).otherwise(0)
+    folded = Manifest.build(documents).verify(documents.withColumn("n_chars", raised))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    proof = F.sha2(siblings, 256).alias("proof_sha256")
+    return folded.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of byte-level BPE tokens, with digests of their ids and of what these decode to."""
+    vocabulary = read_vocabulary(spark)
+    encoded = encode_documents(read_text_table(spark, data_dir, "documents"), vocabulary)
+    return decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best by BM25, with their ranks and scores."""
+    documents, benchmark = (read_text_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return LexicalIndex.build(documents, workload=benchmark).search(benchmark, RESULTS_PER_ITEM)

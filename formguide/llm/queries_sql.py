@@ -25,3 +25,30 @@ SELECT doc_id, len(words) AS n_words,
     n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM lined LEFT JOIN repeats USING (doc_id)
 """
+
+BENCHMARK_SEARCH_RESULTS = r"""
+WITH texts AS (
+    SELECT false AS asks, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+), split AS (
+    SELECT asks, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), counts AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM split WHERE NOT asks GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf) AS n FROM counts GROUP BY doc_id
+), norms AS (
+    SELECT doc_id, 50 + 50 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM counts GROUP BY term
+), scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM split WHERE asks)
+    JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
