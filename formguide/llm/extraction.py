@@ -2,13 +2,15 @@
 
 Each line of a page gets the ratio of its plain text to its tags. The ratios are smoothed with a
 Gaussian and clustered in two, and the lines above the threshold between the clusters are content.
-The element that holds most of that content bounds the article, so that its short lines stay and
-dense text elsewhere, such as a reader's comment, goes.
+Markup that looks like a menu, an advert or a comment only lowers the ratios of its lines; whether
+they go is up to the threshold. The element with most of the content is the article's region, and
+the short lines between its content lines stay with them.
 """
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, filterfalse, islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,18 @@ from formguide.llm.tables import valid_text
 from formguide.session import ship_with_tasks
 
 SIGMA = 1.0
-# A line with a greater share of link text leads elsewhere, and is no part of the article.
-MAX_LINK_SHARE = 0.7
+# The upper cluster is content only from this density on, so a page of furniture alone has none.
+MIN_DENSITY = 0.05
 
+# What is left of the density of a line that looks like furniture, and of one that only might be.
+_UNLIKELY, _DOUBTFUL = 0.0004, 0.7
+# Further tags before a line only show how deeply the page is nested.
+_MAX_TAGS = 20
 # Content counts this many times over where it stands in an article element, and where it follows the headline.
 _ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 4, 8
-# A box within the article is a list of teasers or of comments if this share of its lines are links or labels.
+# A box within the article is a list of teasers or of comments if this share of its lines are links or signatures.
 _BOX_SHARE = 0.3
+_LABEL_CHARS = 60
 # A headline may stand this many lines above the text, with a byline or a date in between.
 _HEADLINE_REACH = 4
 
@@ -39,7 +46,8 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
     joined by line feeds; ``br`` ends a block too. A null or empty page, or one of furniture only,
     gives the empty text. Pages of any length or depth are read whole, and unclosed tags are
     tolerated. Of two equally weighty regions the first is taken. Repeated rows, null ids and null
-    URLs are returned as they come, and an empty table gives no rows. Nothing is shuffled.
+    URLs are returned as they come, and an empty table gives no rows. Further columns are ignored,
+    whatever they are called. Nothing is shuffled.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,18 +62,33 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 def main_text(html: str, sigma: float = SIGMA) -> str:
     """The article of one page."""
     lines, landmarks = read_lines(html)
-    links = np.array([_is_link(line) for line in lines], bool)
-    eligible = _outside_furniture(lines, landmarks) & ~links
-    if not eligible.any():
+    links = np.array([_leads_elsewhere(line) for line in lines], bool)
+    trust, suspects = _trust(lines, landmarks)
+    trust[links] = _UNLIKELY
+    content = content_lines(lines, trust, sigma)
+    if not content.any():
         return ""
-    ratios = eligible * np.array([max(len(line.text) - line.link_chars, 1) / max(line.tags, 1) for line in lines])
+    region = _article_region(lines, content, trust > _UNLIKELY)
+    # Once the region is known, what was slipped into it stands out, and the lines are judged again.
+    trust[_insets(lines, region & (trust > _UNLIKELY), links)] = _UNLIKELY
+    content = content_lines(lines, trust * region, sigma)
+    content_in = _totals(content)
+    flowing = (trust > _UNLIKELY) & ~_covered((one for one in suspects if not content_in(one)), len(lines))
+    return "\n".join(line.text for line, keep in zip(lines, region & (content | flowing)) if keep)
+
+
+def content_lines(lines: list[Line], trust: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
+    """Marks the lines whose smoothed text-to-tag ratio, scaled by their ``trust``, lies in the upper cluster.
+
+    Half the scaling comes before the smoothing and half after it, so that a distrusted line neither
+    lends density to its neighbours nor borrows theirs.
+    """
+    if not lines:
+        return np.zeros(0, bool)
+    ratios = np.array([max(len(line.text) - line.link_chars, 1) / min(max(line.tags, 1), _MAX_TAGS) for line in lines])
     # The root keeps one very long paragraph from forming the upper cluster all by itself.
-    density = smoothed(np.sqrt(ratios), sigma) * eligible
-    threshold = cluster_threshold(density)
-    region = _article_region(lines, density >= threshold, eligible)
-    # The upper cluster's centre lies at twice the threshold.
-    kept = eligible & region & ~_insets(lines, region & eligible, links, np.sqrt(ratios) < 2 * threshold)
-    return "\n".join(line.text for line, keep in zip(lines, kept) if keep)
+    density = smoothed(np.sqrt(ratios * trust), sigma) * np.sqrt(trust)
+    return density >= max(cluster_threshold(density), MIN_DENSITY)
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -76,15 +99,21 @@ def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def cluster_threshold(values: np.ndarray) -> float:
-    """The border between two k-means clusters of ``values``, the lower of which is centred on zero."""
-    threshold = values.mean() / 2
-    while (moved := values[values >= threshold].mean() / 2) > threshold:
-        threshold = moved
-    return threshold
+    """The border between the two best k-means clusters of ``values``, the lower of which is centred on zero."""
+    sums, sizes = np.sort(values)[::-1].cumsum(), np.arange(1, len(values) + 1)
+    return (sums / sizes)[np.argmax(sums**2 / sizes)] / 2
+
+
+def _ends_a_sentence(line: Line) -> bool:
+    return line.text.rstrip("\"'”’)").endswith(tuple(".!?。")) and line.link_chars < len(line.text)
 
 
-def _is_link(line: Line) -> bool:
-    return line.link_chars > MAX_LINK_SHARE * len(line.text) and line.block.tag != "h1"
+def _leads_elsewhere(line: Line) -> bool:
+    """Whether a line is links and nothing but signs between them. A linked heading, cell or sentence is text."""
+    if not line.link_chars or _ends_a_sentence(line):
+        return False
+    is_text = line.block.tag == "h1" or (line.block.tag in (*HEADINGS, "td", "th") and line.block.in_content)
+    return not is_text and line.link_chars >= len(" ".join(re.findall(r"\w+", line.text))) - line.tags + 1
 
 
 def _covered(elements: Iterable[Element], size: int) -> np.ndarray:
@@ -102,21 +131,25 @@ def _totals(per_line: np.ndarray) -> Callable[[Element], float]:
     return lambda element: running[element.end] - running[element.first]
 
 
-def _outside_furniture(lines: list[Line], landmarks: list[Element]) -> np.ndarray:
-    """Marks the lines that stand in no menu, advert or the like.
+def _trust(lines: list[Line], landmarks: list[Element]) -> tuple[np.ndarray, list[Element]]:
+    """How far the markup lets each line's density count, and the elements that it leaves in doubt.
 
     An element with the headline or the main content, and with more text than stands free, is only a
-    wrapper, whatever it is called. The header of an article or section keeps its headings.
+    wrapper, whatever it is called. So is a section that is named after its heading. An ambiguous name
+    counts for little within an article, and an article's header does not taint its headings.
     """
-    furniture = [element for element in landmarks if element.furniture]
+    suspects = [one for one in landmarks if one.suspect and one.first < one.end]
     plain = np.array([len(line.text) - line.link_chars for line in lines], int)
     central = np.array([line.block.tag == "h1" for line in lines], bool)
     central[[element.first for element in landmarks if element.is_main and element.first < element.end]] = True
-    free, plain_in, central_in = plain[~_covered(furniture, len(lines))].sum(), _totals(plain), _totals(central)
-    furniture = [one for one in furniture if one.tag == "header" or not (central_in(one) and plain_in(one) > free)]
-    in_header = _covered(filter(_heads_an_article, furniture), len(lines))
+    free, plain_in, central_in = plain[~_covered(suspects, len(lines))].sum(), _totals(plain), _totals(central)
+    suspects = [one for one in suspects if one.tag == "header" or not (central_in(one) and plain_in(one) > free)]
+    suspects = [one for one in suspects if not one.is_named_after(lines[one.first])]
+    headers = set(filter(_heads_an_article, suspects))
+    doubtful = {one for one in suspects if one.in_content and not one.furniture} - headers
     is_heading = np.array([line.block.tag in HEADINGS for line in lines], bool)
-    return ~_covered(filterfalse(_heads_an_article, furniture), len(lines)) & (~in_header | is_heading)
+    unlikely = _covered(set(suspects) - doubtful - headers, len(lines)) | (_covered(headers, len(lines)) & ~is_heading)
+    return np.select([unlikely, _covered(doubtful, len(lines))], [_UNLIKELY, _DOUBTFUL], 1.0), list(doubtful)
 
 
 def _heads_an_article(element: Element) -> bool:
@@ -152,20 +185,22 @@ def _article_region(lines: list[Line], content: np.ndarray, eligible: np.ndarray
     return region & np.array([line.block.article in (None, core.article) for line in lines])
 
 
-def _insets(lines: list[Line], article: np.ndarray, links: np.ndarray, thin: np.ndarray) -> np.ndarray:
-    """Marks what was slipped into the ``article``: labels among its paragraphs, and boxes of links and labels.
+def _insets(lines: list[Line], article: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Marks what looks slipped into the ``article``: boxes of links and signatures, and labels among its paragraphs.
 
-    A label is a thin line that stands loose in a ``div``, like an advert's slogan or a commenter's name.
+    A label is a few words that stand loose in a ``div``, like an advert's slogan, and a signature is a
+    label with a link, like a commenter's name. Where the page itself marks the article, labels are its own.
     """
     lengths = article * np.array([len(line.text) for line in lines])
     loose = np.array([line.block.tag == "div" for line in lines])
-    labels = loose & thin & article
+    labels = loose & article & (lengths <= _LABEL_CHARS)
     opening = next((at for at in np.flatnonzero(article & ~labels) if lines[at].block.tag not in HEADINGS), len(lines))
-    clutter_in = _totals(links | labels)
+    unmarked = np.array([not line.block.in_content and not _ends_a_sentence(line) for line in lines])
+    clutter_in = _totals(links | (labels & (unmarked | np.array([line.link_chars > 0 for line in lines]))))
     boxes = {box for line in lines for box in islice(line.block.lineage(), 4) if box.tag in ("div", "section")}
-    boxes = (box for box in boxes if opening < box.first < box.end - 1)
-    boxes = (box for box in boxes if clutter_in(box) >= _BOX_SHARE * (box.end - box.first))
-    return _covered(boxes, len(lines)) | (labels & (lengths[loose].sum() < lengths.sum() / 3))
+    boxes = (box for box in boxes if opening < box.first)
+    boxes = (box for box in boxes if clutter_in(box) >= max(_BOX_SHARE * (box.end - box.first), 2))
+    return _covered(boxes, len(lines)) | (labels & unmarked & (lengths[loose].sum() < lengths.sum() / 3))
 
 
 def _holder(block: Element) -> Element:

@@ -21,17 +21,22 @@ _BLOCKS = _CONTAINERS | HEADINGS | frozenset(
     "address blockquote br caption dd details dl dt fieldset figcaption figure hgroup hr legend li ol p pre summary "
     "table tbody tfoot th thead tr ul".split()
 )
+_BOXES = frozenset("center div ol p table td ul".split())
 # Start tags that end an open element of these names, for which HTML needs no end tag.
 _IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 
-# ARIA roles, and words in a class or id, that mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense adv advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
-    "byline comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion disqus foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter "
-    "notice pager pagination paywall popup promo recommended related replies reply respond search share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget".split()
+# ARIA roles, and words in a class or id, that mark readers' comments, adverts and the other things around an article.
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies respond".split())
+_ADVERT_WORDS = frozenset("ad ads adsense adv advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | _ADVERT_WORDS | frozenset(
+    "advertising alertdialog banner breadcrumb breadcrumbs byline complementary consent contentinfo cookie cookies "
+    "dialog footer gdpr login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination "
+    "paywall popup share sharing sidebar signup subscribe toolbar topbar widget".split()
+)
+# Words that may mark such things too, but also name the parts of articles.
+_AMBIGUOUS_WORDS = frozenset(
+    "alert copyright disclaimer discussion foot header recommended related reply search side social trending".split()
 )
 # Class names that describe the layout or the subject of a page, such as "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_NAME = re.compile(r"(?:has|no|with|without|tag|category)[-_]")
@@ -48,11 +53,13 @@ class Element:
         self.tag, self.parent, self.first, self.end = tag, parent, first, first
         self.classes = attributes.get("class") or ""
         self.name = (attributes.get("id") or "").rstrip("0123456789") if tag == "div" else ""
-        self.furniture = tag in _FURNITURE or (bool(attributes) and tag != "body" and _named_as_furniture(attributes))
+        self.words = _name_words(attributes) if attributes else frozenset()
+        self.furniture = tag in _FURNITURE or not self.words.isdisjoint(_FURNITURE_WORDS)
+        self.suspect = self.furniture or (tag in _BOXES and not self.words.isdisjoint(_AMBIGUOUS_WORDS))
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         inline_furniture = self.furniture and tag not in _BLOCKS and not parent.in_code
-        self.unseen = bool(tag in _UNSEEN or (hidden and tag != "body") or inline_furniture or parent and parent.unseen)
-        self.in_link = bool((tag == "a" and "href" in attributes) or parent and parent.in_link)
+        self.unseen = bool(tag in _UNSEEN or (hidden and tag != "body") or parent and parent.unseen)
+        self.in_link = bool((tag == "a" and "href" in attributes) or inline_furniture or parent and parent.in_link)
         self.in_code = bool(tag in ("pre", "code") or parent and parent.in_code)
         self.is_main = tag == "main" or attributes.get("role") == "main"
         self.in_content = bool(self.is_main or tag in ("article", "section") or parent and parent.in_content)
@@ -60,6 +67,11 @@ class Element:
         self.block = self if tag in _BLOCKS else parent.block
         self.container = self if tag in _CONTAINERS else parent.container
 
+    def is_named_after(self, line: "Line") -> bool:
+        """Whether its name merely repeats a heading, as the anchors of an article's sections do."""
+        spelled = line.block.tag in HEADINGS and self.words.issuperset(_NAME_WORD.findall(line.text.lower()) or [""])
+        return spelled and self.tag not in _FURNITURE and self.words.isdisjoint(_COMMENT_WORDS | _ADVERT_WORDS)
+
     def lineage(self) -> Iterator["Element"]:
         """This element and those around it, from the inside out."""
         element = self
@@ -69,7 +81,10 @@ class Element:
 
 
 class Line(NamedTuple):
-    """The text between two block boundaries, and the number of tags since the line before."""
+    """The text between two block boundaries, and the number of tags since the line before.
+
+    ``link_chars`` counts what stands in links, or in inline elements that are named like furniture.
+    """
 
     text: str
     link_chars: int
@@ -77,10 +92,10 @@ class Line(NamedTuple):
     block: Element
 
 
-def _named_as_furniture(attributes: dict[str, str | None]) -> bool:
+def _name_words(attributes: dict[str, str | None]) -> frozenset[str]:
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
     words = (word for name in names if not _DESCRIPTIVE_NAME.match(name) for word in _NAME_WORD.findall(name))
-    return any(word.lower() in _FURNITURE_WORDS for word in words)
+    return frozenset(map(str.lower, words))
 
 
 class _LineReader(HTMLParser):
@@ -106,7 +121,7 @@ class _LineReader(HTMLParser):
             attributes = {key: value for key, value in attrs if key != "id" or tag not in HEADINGS}
             self._current = Element(tag, attributes, self._current, len(self.lines))
             self._open[tag] += 1
-            if self._current.is_main or (self._current.furniture and tag in _BLOCKS):
+            if self._current.is_main or (self._current.suspect and tag in _BLOCKS):
                 self.landmarks.append(self._current)
 
     def handle_endtag(self, tag):
@@ -151,7 +166,7 @@ class _LineReader(HTMLParser):
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """A page's visible lines in order, and the elements that its markup calls main content or furniture."""
+    """A page's visible lines in order, and the elements that look like main content or like furniture."""
     reader = _LineReader()
     for start in range(0, len(html), _FEED_CHARACTERS):
         reader.feed(html[start : start + _FEED_CHARACTERS])

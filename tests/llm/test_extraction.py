@@ -1,13 +1,16 @@
 """Articles come out whole and alone from pages of many layouts. All pages are made up for the tests."""
 
 import html
+import math
+import random
 import re
 
 import numpy as np
 import pytest
 
-from formguide.llm import queries
-from formguide.llm.extraction import cluster_threshold, extract_main_text, main_text, smoothed
+from formguide.llm import extraction, queries
+from formguide.llm.extraction import cluster_threshold, content_lines, extract_main_text, main_text, smoothed
+from formguide.llm.page_lines import read_lines
 from formguide.llm.tables import read_text_table
 from tests.compare import assert_same_rows, tuples
 from tests.llm.samples import prose, table
@@ -49,6 +52,66 @@ def test_only_the_article_is_left(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    ("markup", "kept"),
+    [
+        *((f"<section id='{name}'><p>A part.</p></section>", "A part.") for name in ("discussion", "related-work")),
+        ("<div id='side-effects'><h2>Side effects</h2><p>None.</p></div>", "Side effects\nNone."),
+        ("<section id='navigation'><h2>Navigation</h2><p>By the stars.</p></section>", "Navigation\nBy the stars."),
+        (f"<div class='discussion'>{OTHER}</div>", OTHER),
+        ("<table><tr class='header'><th>City<tr><td><a href='/p'>Paris</a></table>", "City\nParis"),
+        ("<p>He won the <span class='search-term'>gold</span> medal.</p>", "He won the gold medal."),
+        ("<p>Open the <span class='menu'>File</span> entry.</p>", "Open the File entry."),
+        ("<h2><a href='#next'>A linked heading</a></h2>", "A linked heading"),
+        ("<p>See <a href='/r'>the full report of the committee</a>.</p>", "See the full report of the committee."),
+        ("<p>Source: <a href='/r'>the report of the committee</a></p>", "Source: the report of the committee"),
+        ("<div>A short line</div>", "A short line"),
+    ],
+)
+def test_names_links_and_short_lines_veto_nothing_within_an_article(markup, kept):
+    page = f"<nav>{MENU}</nav><article>{HEAD}{OPENING}{markup}{REST}</article><footer>{OTHER}</footer>"
+    assert main_text(page) == "\n".join([*ARTICLE[:3], kept, *ARTICLE[3:]])
+
+
+PARAGRAPHS = [prose(14, seed) for seed in range(6)]
+STORY = f"<div>{''.join(f'<p>{one}</p>' for one in PARAGRAPHS)}</div>"
+# Without any name or headline. Each rival has more text than the story: in thin lines, or in lines far apart.
+RIVALS = {
+    "cluster_threshold": "".join(f"<p><b>Team {n}</b> <i>{n} points</i>{'<img src=s>' * 5}</p>" for n in range(50)),
+    "smoothed": "".join(f"{MENU}<p><i>{prose(14, seed)}</i></p>" for seed in range(10, 20)) + MENU,
+}
+
+
+@pytest.mark.parametrize(("step", "disabled"), [("cluster_threshold", lambda _: 0), ("smoothed", lambda raw, _: raw)])
+def test_unnamed_layouts_need_both_the_smoothing_and_the_clustering(monkeypatch, step, disabled):
+    page = f"<div>{RIVALS[step]}</div>{STORY}"
+    assert main_text(page).split("\n") == PARAGRAPHS
+    monkeypatch.setattr(extraction, step, disabled)
+    assert main_text(page).split("\n") != PARAGRAPHS
+
+
+@pytest.mark.parametrize("layout", ["named", "interrupted", "inset"])
+def test_named_furniture_goes_only_because_it_falls_below_the_threshold(monkeypatch, layout):
+    monkeypatch.setattr(extraction, "content_lines", lambda lines, *_: np.ones(len(lines), bool))
+    assert main_text(LAYOUTS[layout].replace(HEAD, "")).split("\n") != ARTICLE[1:]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_plain_version_of_the_method_marks_the_same_lines(seed):
+    draw = random.Random(seed)
+    blocks = [("<b></b>" * draw.randrange(6), prose(draw.choice([1, 2, 3, 20, 90]), at)) for at in range(40)]
+    roots = [math.sqrt(len(text) / (1 + tags.count("<b>"))) for tags, text in blocks]
+    bell = {gap: math.exp(-gap * gap / 2) for gap in range(-3, 4)}
+    blurred = [sum(bell.get(other - at, 0) * root for other, root in enumerate(roots)) for at in range(len(roots))]
+
+    def scatter(upper):
+        return sum((value - (value in upper) * sum(upper) / len(upper)) ** 2 for value in blurred)
+
+    upper = min(([value for value in blurred if value >= border] for border in blurred), key=scatter)
+    lines, _ = read_lines("".join(f"<p>{tags}{text}</p>" for tags, text in blocks))
+    assert content_lines(lines, np.ones(len(lines))).tolist() == [value in upper for value in blurred]
+
+
 def test_text_is_decoded_once_and_tidied_within_blocks():
     page = "<article><p>\n Fish &amp;amp;\tch<b>ip</b>s &lt;b&gt; &#x1F332; at <a href='/'>ours</a> <br>next</article>"
     assert main_text(page) == "Fish &amp; chips <b> 🌲 at ours\nnext"
