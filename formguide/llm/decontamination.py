@@ -4,12 +4,16 @@ Items and documents are reduced to templates, in which those values are typed pl
 windows of the templates are joined to find the offsets at which an item may stand. There the whole
 item is compared, which shows how much of it is covered and which value took the place of which.
 Other values count only if that substitution is consistent.
+
+Many items may open with the same phrase. An item's commonest windows therefore propose nothing, as
+long as they cover too little of it to be a match by themselves. They are looked at only in the
+documents in which another of its windows has been found.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formguide.llm.arrays import bind, computed_once, indices
@@ -37,9 +41,14 @@ FUNCTION_WORDS = (
     "of on she so suppose that the their then there these they this to we what when where which while who why with you"
 ).split()
 
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%°$€£¥]"
+# Further words that say nothing about the subject of a question.
+EMPTY_WORDS = "a are be been can did do does had has have many much not or was were whom whose will would".split()
+
+# Thai, Lao, Myanmar, Khmer, kana and Han are written without spaces, so each of their letters is a token.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF\x{20000}-\x{3FFFF}"
+_TOKEN = rf"(?:[a-zA-Z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])++|\p{{L}}\p{{M}}*+|[0-9]++(?:[.,][0-9]++)*+|[%°$€£¥]"
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
-_DOCUMENT, _ITEM = ("doc_id", "text_hash"), ("item_id", "item_hash", "item_tokens")
+_DOCUMENT, _ITEM = ("doc_id", "text_hash"), ("item_hash", "item_tokens")
 _FORMS = ("words", "template")
 
 
@@ -48,11 +57,12 @@ class Matching:
     """When a document holds an item.
 
     Matching windows of ``window`` tokens must cover ``enough_tokens`` of the item, or ``enough_share``
-    of it. A shorter item is one window, unless it has fewer than ``min_words`` tokens: those cannot
-    be told from ordinary text. Likewise a match with other values must cover that many plain words,
-    or else the whole item. An item without a plain word is nothing but its values, so it must match
-    literally. A substitution is consistent if the item's distinct values number at least
-    ``min_consistency`` times the distinct pairs of a value and its replacement.
+    of it. A shorter item is one window. One of fewer than ``min_words`` tokens is hard to tell from
+    ordinary text, so it must stand verbatim, and on a line of its own if it is a single bare word.
+
+    A match with other values must cover ``min_words`` plain words, or else the whole item, and one of
+    them must say something, unlike "who" or "is". A substitution is consistent if the item's distinct
+    values number at least ``min_consistency`` times the distinct pairs of a value and its replacement.
     """
 
     window: int = 8
@@ -77,6 +87,7 @@ def find_contamination(
     nothing. Texts of any length are read whole. Items that match equally well are all listed, a
     repeated item once, and an item without an id counts but is not listed. Repeated rows and null
     ids are judged by their own text. No documents give no rows; no items leave all documents clean.
+    Further columns of either table are ignored, whatever they are called.
     """
     found = item_matches(documents, benchmark, matching, max_broadcast_windows).groupBy(*_DOCUMENT).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -105,43 +116,80 @@ def item_matches(
     max_broadcast_windows: int = MAX_BROADCAST_WINDOWS,
 ) -> DataFrame:
     """``doc_id``, ``text_hash``, ``item_id``, ``coverage`` and ``reparameterised`` for each item in a document."""
-    items = benchmark.select("item_id", valid_text()).distinct().withColumn("item_hash", F.xxhash64("text"))
-    items = materialize(_tokenised(items).withColumn("item_tokens", F.size("words")))
-    index = materialize(_item_windows(items, matching))
+    listed = materialize(benchmark.select("item_id", valid_text(), text_hash().alias("item_hash")).distinct())
+    items = _tokenised(listed.select("item_hash", "text").distinct().withColumn("verbatim", _as_it_must_stand()))
+    items = items.withColumn("item_tokens", F.size("words"))
+    items = materialize(items.withColumn("verbatim", F.when(F.size("words") < matching.min_words, F.col("verbatim"))))
+    index = materialize(_with_proposers(_item_windows(items, matching), matching))
     sizes = dict(index.groupBy("length").count().collect())
+    # Every token lies in a window, but a window may stand for a long word.
+    small = max(sum(sizes.values()), _windows_worth(listed)) <= max_broadcast_windows
+
+    def with_benchmark(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        if small:
+            return rows.join(F.broadcast(table), key)
+        return lookup(sifted(rows, table, key)[0], table, [key], "inner")
+
     texts = id_and_text(documents, text_hash())
     windows = _windows(_tokenised(texts), sorted(sizes) or [matching.window]).select(*_DOCUMENT, "position", "window")
-    items = items.withColumnsRenamed({form: f"item_{form}" for form in _FORMS})
-    if sum(sizes.values()) <= max_broadcast_windows:
-        matches, items = windows.join(F.broadcast(index), "window"), F.broadcast(items)
-    else:
-        matches = lookup(sifted(windows, index, "window")[0], index, ["window"], "inner")
-
-    place = F.struct(*_ITEM, (F.col("position") - F.col("item_position")).alias("offset"))
-    candidates = materialize(matches.groupBy(*_DOCUMENT).agg(F.collect_set(place).alias("places")))
-    alignments = _compared(lookup(_stretches(texts, candidates), items, _ITEM, "inner", match_nulls=True), matching)
+    hits = materialize(with_benchmark(windows, index.select("window").distinct(), "window"))
+    place = F.struct(*_ITEM, "verbatim", (F.col("position") - F.col("item_position")).alias("offset"))
+    offsets = _offsets(hits, index, with_benchmark)
+    candidates = materialize(offsets.groupBy(*_DOCUMENT).agg(F.collect_set(place).alias("places")))
+    items = items.select("item_hash", *(F.col(form).alias(f"item_{form}") for form in _FORMS))
+    alignments = _compared(with_benchmark(_stretches(texts, candidates), items, "item_hash"), matching)
     found = alignments.groupBy(*_DOCUMENT, *_ITEM).agg(
-        *(F.size(_union(F.col(places))).alias(places) for places in ("covered", "plain", "literal")),
+        *(F.size(_union(F.col(places))).alias(places) for places in ("covered", "plain", "telling", "literal")),
         F.max("reparameterised").alias("reparameterised"),
     )
     whole = F.col("covered") == F.col("item_tokens")
-    telling = F.col("plain") >= F.when(whole, 1).otherwise(matching.min_words)
-    covered = F.when(telling, F.col("covered")).otherwise(F.col("literal"))
-    coverage, reparameterised = covered / F.col("item_tokens"), telling & F.col("reparameterised")
-    found = found.where((covered >= matching.enough_tokens) | (coverage >= matching.enough_share))
+    convincing = (F.col("telling") > 0) & (whole | (F.col("plain") >= matching.min_words))
+    covered = F.when(convincing, F.col("covered")).otherwise(F.col("literal"))
+    found = with_benchmark(found.where(_is_enough(covered, matching)), listed.drop("text"), "item_hash")
+    coverage, reparameterised = covered / F.col("item_tokens"), convincing & F.col("reparameterised")
     return found.select(*_DOCUMENT, "item_id", coverage.alias("coverage"), reparameterised.alias("reparameterised"))
 
 
+def _is_enough(covered: Column, matching: Matching) -> Column:
+    return (covered >= matching.enough_tokens) | (covered / F.col("item_tokens") >= matching.enough_share)
+
+
+def _windows_worth(listed: DataFrame) -> float:
+    """How many windows take as much room as the items, their words and their ids."""
+    return listed.agg(F.sum(F.octet_length("text") / 50 + 1)).first()[0] or 0
+
+
+def _as_it_must_stand() -> Column:
+    text = F.btrim("text", F.lit(" \t\r\n"))
+    return F.when(text.rlike(rf"\A(?:{_TOKEN})\z"), F.concat(F.lit("\n"), text, F.lit("\n"))).otherwise(text)
+
+
+def _offsets(hits: DataFrame, index: DataFrame, join: Callable[[DataFrame, DataFrame, str], DataFrame]) -> DataFrame:
+    """The ``position`` and ``item_position`` of all shared windows of each document and each item proposed for it."""
+    proposed = join(hits, index.where("proposes"), "window")
+    common = index.where("NOT proposes")
+    if common.isEmpty():
+        return proposed
+    wanted = join(proposed.select(*_DOCUMENT, "item_hash").distinct(), common, "item_hash")
+    return proposed.unionByName(lookup(wanted, hits.distinct(), [*_DOCUMENT, "window"], "inner", match_nulls=True))
+
+
 def _stretches(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each of the candidates' ``places``, those ``words`` and ``template`` tokens that the item would lie on."""
+
+    def stands(place: Column) -> Column:
+        lines = F.concat(F.lit("\n"), F.replace("text", F.lit("\r")), F.lit("\n"))
+        return place["verbatim"].isNull() | lines.contains(place["verbatim"])
+
     suspects = lookup(sifted(texts, candidates, "text_hash")[0], candidates, _DOCUMENT, "inner", match_nulls=True)
+    suspects = suspects.withColumn("places", F.filter("places", stands))
     places = _tokenised(suspects).select(*_DOCUMENT, *_FORMS, F.inline("places"))
     start, length = F.greatest("offset", F.lit(0)) + 1, F.col("item_tokens") + F.least("offset", F.lit(0))
     return places.withColumns({form: F.slice(form, start, length) for form in _FORMS})
 
 
 def _compared(stretches: DataFrame, matching: Matching) -> DataFrame:
-    """The places of the item that each stretch has ``covered``, and those of them that are ``plain`` or ``literal``.
+    """The item's places that each stretch has ``covered``, and which are ``plain``, ``telling`` or ``literal``.
 
     Where the substitution is inconsistent, only what matches literally is covered.
     """
@@ -155,6 +203,9 @@ def _compared(stretches: DataFrame, matching: Matching) -> DataFrame:
     def is_slot(at: Column) -> Column:
         return F.get("item_template", at).startswith("<")
 
+    def is_telling(at: Column) -> Column:
+        return ~is_slot(at) & ~F.get("item_words", at).isin(*FUNCTION_WORDS, *EMPTY_WORDS)
+
     def replacement(at: Column) -> Column:
         return F.struct(F.get("item_words", at).alias("old"), found("words", at).alias("new"))
 
@@ -172,6 +223,7 @@ def _compared(stretches: DataFrame, matching: Matching) -> DataFrame:
         "literal",
         covered.alias("covered"),
         F.filter(covered, lambda at: ~is_slot(at)).alias("plain"),
+        F.filter(covered, is_telling).alias("telling"),
         (consistent & F.exists("replacements", lambda pair: pair["old"] != pair["new"])).alias("reparameterised"),
     )
 
@@ -236,9 +288,27 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
     One of placeholders alone would match every list of values, and is not needed: a match with other
     values covers a plain word, and is found by the windows around that.
     """
-    windows = _windows(items, list(range(min(matching.min_words, matching.window), matching.window + 1)))
+    windows = _windows(items, list(range(1, matching.window + 1)))
     position, length = F.col("position"), F.col("length")
     whole = (length == F.least("item_tokens", F.lit(matching.window))) & (position + length <= F.col("item_tokens"))
     worded = F.exists(F.slice("template", position + 1, length), lambda token: ~token.startswith("<"))
-    windows = windows.where(whole & (F.col("literal") | worded))
-    return windows.select("window", *_ITEM, position.alias("item_position"), "length").distinct()
+    windows = windows.where(whole & (F.col("literal") | (worded & F.isnull("verbatim"))))
+    return windows.select("window", *_ITEM, "verbatim", position.alias("item_position"), "length").distinct()
+
+
+def _with_proposers(windows: DataFrame, matching: Matching) -> DataFrame:
+    """Add whether a window ``proposes`` its item.
+
+    A token is as common as the commonest window over it. Taking an item's tokens from the commonest
+    down, some token first makes them enough for a match. Windows commoner than that one cover too
+    little together, so every match has a window that proposes.
+    """
+    windows = materialize(windows)
+    sharing = windows.groupBy("window").agg(F.count_distinct("item_hash").alias("sharing"))
+    windows = lookup(windows, sharing, ["window"], "inner")
+    token = F.explode(F.sequence("item_position", F.col("item_position") + F.col("length") - 1)).alias("token")
+    tokens = windows.select(*_ITEM, "sharing", token).groupBy(*_ITEM, "token").agg(F.max("sharing").alias("sharing"))
+    tokens = tokens.withColumn("taken", F.row_number().over(Window.partitionBy("item_hash").orderBy(F.desc("sharing"))))
+    limits = tokens.where(_is_enough(F.col("taken"), matching)).groupBy("item_hash").agg(F.max("sharing").alias("most"))
+    proposes = F.coalesce(F.col("sharing") <= F.col("most"), F.lit(False))
+    return lookup(windows, limits, ["item_hash"]).withColumn("proposes", proposes).drop("sharing", "most")

@@ -1,10 +1,13 @@
 """Benchmark items hidden in documents. The questions are made up for the tests."""
 
+import random
 import re
+from itertools import groupby
+from unittest.mock import patch
 
 import pytest
 
-from formguide.llm import queries
+from formguide.llm import decontamination, queries
 from formguide.llm.decontamination import drop_contaminated, find_contamination
 from formguide.llm.tables import read_text_table
 from tests.compare import assert_same_rows, final_plan, tuples
@@ -15,7 +18,7 @@ ORIGINAL = QUESTION.format("Tom", 3, "miles", "Tom", 5, "miles", "miles", "Tom")
 RECAST = QUESTION.format("Ines", "1,200", "metres", "Ines", "seven", "metres", "metres", "Ines")
 MUDDLED = QUESTION.format("Ann", 3, "hours", "Ben", 5, "kg", "euros", "Cy")
 PASSAGE, SHORT = prose(60, 50, "bb"), "Which planet is the largest?"
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, PASSAGE), (3, PASSAGE), (4, SHORT), (5, None), (6, ""), (7, "one")]
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, PASSAGE), (3, PASSAGE), (4, SHORT), (5, None), (6, ""), (7, "ka")]
 
 
 def within(passage):
@@ -79,6 +82,82 @@ def test_items_that_are_dense_in_values_are_compared_whole(spread_out, broadcast
     assert_same_rows(found.drop("contaminated"), [(doc_id, *case[1:]) for doc_id, case in enumerate(cases)])
 
 
+def test_short_and_unspaced_items_are_found_and_empty_templates_accuse_nobody(spark):
+    riddle = "小明有{}个苹果，他又买了{}个，现在一共有多少个苹果？".format
+    items = [(1, "Define photosynthesis briefly."), (2, "Osmosis"), (3, riddle(3, 5)), (4, "Who is Barack Obama?")]
+    cases = [
+        (within("Define photosynthesis briefly."), [1]),
+        (within("we define photosynthesis, briefly, as"), []),
+        ("Terms:\r\nOsmosis\r\nMore", [2]),
+        (within("Osmosis"), []),
+        (f"这是今天的作业{riddle(3, 5)}请写出过程", [3]),
+        (riddle(12, 7), [3]),
+        ("小明有3个朋友", []),
+        (within("who is BARACK OBAMA"), [4]),
+        ("Our guest, who is Mary Jones, bakes bread.", []),
+    ]
+    found = find_contamination(documents(spark, list(enumerate(text for text, _ in cases))), benchmark(spark, items))
+    assert tuples(found, "doc_id", "item_ids") == list(enumerate(ids for _, ids in cases))
+
+
+def test_an_opening_that_all_items_share_proposes_none_and_still_counts_towards_a_match(spark):
+    opening = "which of the following statements is true regarding this"
+    endings = [" ".join(f"w{chr(97 + n // 26)}{chr(97 + n % 26)}{mark}" for mark in "abcdefghijkl") for n in range(600)]
+    items = [(n, f"{opening} {ending}") for n, ending in enumerate(endings)]
+    split = f"{opening} (see the figure) {endings[7][:39]}"
+    given = documents(spark, [*((n, f"{opening} {prose(9, n)}") for n in range(100)), (100, split)])
+    with patch.object(decontamination, "_stretches", wraps=decontamination._stretches) as stretches:
+        found = find_contamination(given, benchmark(spark, items))
+    assert tuples(found.where("contaminated"), "doc_id", "item_ids", "coverage") == [(100, [7], 17 / 21)]
+    assert [len(row.places) for row in stretches.call_args.args[1].collect()] == [2]
+
+
+VALUES = {"<number>": ["2", "3", "45", "600"], "<name>": ["Ann", "Bo", "Cy"], "<unit>": ["kg", "miles", "hours"]}
+PLAIN_WORDS = "the of is buys sells apples pears road lake total".split()
+
+
+def plain_coverage(item, text):
+    """The share of an item that a text covers, by laying its template on the text at every offset."""
+    kinds = {value: kind for kind, values in VALUES.items() for value in values}
+
+    def in_runs(offset, form):
+        laid = {at - offset: form(token) for at, token in enumerate(text)}
+        runs = groupby(range(len(item)), lambda at: form(item[at]) == laid.get(at))
+        runs = [list(run) for agrees, run in runs if agrees]
+        return {at for run in runs if len(run) >= min(8, len(item)) for at in run}
+
+    covered, literal = set(), set()
+    for offset in range(-len(item), len(text)):
+        same, alike = in_runs(offset, str), in_runs(offset, lambda token: kinds.get(token, token))
+        pairs = {(item[at], text[at + offset]) for at in alike if item[at] not in PLAIN_WORDS}
+        covered |= alike if len(dict(pairs)) >= 0.8 * len(pairs) else same
+        literal |= same
+    plain = [item[at] for at in covered if item[at] in PLAIN_WORDS]
+    count = len(covered if set(plain) - {"the", "of", "is"} and (len(covered) == len(item) or plain[3:]) else literal)
+    return count / len(item) if count >= min(13, 0.7 * len(item)) else None
+
+
+def test_a_template_aligner_agrees_on_random_items_with_other_values(spread_out):
+    draw, tokens = random.Random(0), [*PLAIN_WORDS * 2, *(value for values in VALUES.values() for value in values)]
+    opening = draw.choices(tokens, k=10)
+    items = [opening * (n % 2) + draw.choices(tokens, k=draw.randrange(5, 22)) for n in range(16)]
+
+    def disguised(item):
+        renamed = {old: new for values in VALUES.values() for old, new in zip(values, draw.sample(values, len(values)))}
+        muddled = {old: values for values in VALUES.values() for old in values} if draw.random() < 0.3 else {}
+        copy = [draw.choice(muddled.get(token, [renamed.get(token, token)])) for token in item]
+        cut = draw.randrange(2 * len(copy))
+        return [*draw.choices(tokens, k=5), *copy[:cut], "aside", *copy[cut + draw.choice([0, 0, 4, 30]) :]]
+
+    texts = [disguised(draw.choice(items)) for _ in range(120)]
+    covers = [(doc, n, plain_coverage(item, text)) for doc, text in enumerate(texts) for n, item in enumerate(items)]
+    expected = [cover for cover in covers if cover[2]]
+    given, asked = (list(enumerate(map(" ".join, rows))) for rows in (texts, items))
+    found = decontamination.item_matches(documents(spread_out, given), benchmark(spread_out, asked))
+    assert_same_rows(found.select("doc_id", "item_id", "coverage"), expected)
+    assert 40 < len(expected) < 110
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     kept = drop_contaminated(documents(spark, [*odd_rows(), (4, RECAST), (None, RECAST)]), benchmark(spark))
     assert_same_rows(kept, documents(spark, odd_rows()))
