@@ -7,34 +7,36 @@ normalised, hashed and joined to the message that first said them, which shows w
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formguide.llm.arrays import bind
+from formguide.llm.arrays import bind, indices
 from formguide.llm.reply_order import depth_first
 from formguide.llm.tables import valid_text
-from formguide.operators.joins import lookup
-from formguide.operators.ordering import numbered
+from formguide.operators.joins import lookup, sifted
+from formguide.operators.ordering import first_few, numbered
 from formguide.sources.scratch import materialize
 
-# A passage with fewer letters and digits, such as "Thanks.", does not show where it comes from.
-MIN_PASSAGE_CHARS = 8
 MESSAGES_PER_PART = 1000
 
 # The line with which a mail program introduces a quotation, in English, German, Spanish and French.
-_ATTRIBUTION = r"(?m)^.{0,200}\b(?:wrote|writes|schrieb.{0,80}|escribió|a écrit) ?:[ \t]*+\n(?=\s*+>)"
+_ATTRIBUTION = r"(?md)^(?=.*+\n\s*+>).*\b(?:wrote|writes|schrieb.*|escribió|a écrit) ?:[ \t]*+\n"
 _SENTENCE_BREAK = r"(?<=[.!?])\s|\n[ \t]*+\n"
+_MARKS = r"(?md)^[ \t]*+>[ \t>]*+"
 _MESSAGE = ["conv_id", "message"]
 
 
-def thread_messages(messages: DataFrame, min_passage_chars: int = MIN_PASSAGE_CHARS) -> DataFrame:
+def thread_messages(messages: DataFrame) -> DataFrame:
     """Put the rows of ``conv_id``, ``turn``, ``role`` and ``text`` into reply order, and remove their quotations.
 
     Returns these columns with ``position`` and ``depth`` in the conversation's tree, ``reply_to``
-    (the position of the message replied to) and ``linked``. A linked message replies to the earlier
-    one that it quotes least deeply; among those the most quoted wins, and then the latest. Any other
-    message replies to the turn before it. Lines within ``` fences are never quotations.
+    (the position of the message replied to), ``linked`` and ``untraced``. A linked message replies to
+    the earlier one that it quotes least deeply; among those the most quoted wins, and then the latest.
+    A passage of any length links, unless several earlier messages have said it. Any other message
+    replies to the turn before it. ``untraced`` keeps, as they were written, the quotations of which no
+    earlier message has said anything. Lines within ``` fences are never quotations.
 
     A null text, or one of quotations only, becomes empty. Null ids form one conversation. Null turns
     come last, and tied turns go by role and then by a hash of the text. Repeated rows count once.
-    Texts and conversations of any length are read whole, and an empty table gives no rows.
+    Texts and conversations of any length are read whole, and an empty table gives no rows. Further
+    columns are ignored, whatever they are called.
     """
     rows = messages.select("conv_id", "turn", "role", valid_text())
     rows = rows.withColumn("row_hash", F.xxhash64(F.to_json(F.struct("turn", "role")), "text"))
@@ -42,22 +44,41 @@ def thread_messages(messages: DataFrame, min_passage_chars: int = MIN_PASSAGE_CH
     in_turn = [F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "row_hash"]
     numbers = materialize(numbered(rows.drop("text").distinct(), ["conv_id"], in_turn, "message"))
 
-    passages = rows.select(*row_keys, F.inline(bind(_lines(F.col("text")), _passages)))
-    passages = passages.where(F.col("chars") >= min_passage_chars)
-    passages = materialize(lookup(passages, numbers.select(*row_keys, "message"), row_keys, "inner", match_nulls=True))
+    def numbered_passages(some: DataFrame, quoted: bool) -> DataFrame:
+        passages = some.select(*row_keys, F.inline(_passages(_blocks(F.col("text")), quoted)))
+        passages = passages.where("chars > 0").withColumn("passage", F.xxhash64("conv_id", "passage"))
+        passages = passages if quoted else sifted(passages, quotes, "passage")[0]
+        return lookup(passages, numbers.select(*row_keys, "message"), row_keys, "inner", match_nulls=True)
+
+    # What a message says itself is shuffled only if a sieve finds that it may have been quoted.
+    quotes = materialize(numbered_passages(rows.where(F.col("text").contains(">")), quoted=True).drop("row_hash"))
+    links = _links(quotes, numbered_passages(sifted(rows, quotes, "conv_id")[0], quoted=False))
     previous = F.when(F.col("message") > 1, F.col("message") - 1)
-    replies = lookup(numbers, _quoted_messages(passages), _MESSAGE, match_nulls=True)
+    replies = lookup(numbers, links, _MESSAGE, match_nulls=True)
     replies = materialize(replies.withColumn("parent", F.coalesce("quoted", previous)))
 
-    order = depth_first(replies)
+    order = materialize(depth_first(replies))
     parents = order.select("conv_id", F.col("message").alias("parent"), F.col("position").alias("reply_to"))
     replies = lookup(replies, order, _MESSAGE, match_nulls=True)
     replies = lookup(replies, parents, ["conv_id", "parent"], match_nulls=True)
     # One key serves both to drop repeated rows and to join, so the texts are shuffled once.
     row = F.struct(*row_keys).alias("row")
-    own_texts = rows.select(row, _own_text(_lines(F.col("text"))).alias("text")).dropDuplicates(["row"])
-    return own_texts.join(replies.select("*", row), "row").select(
-        "conv_id", "position", "turn", "role", "text", "depth", "reply_to", F.col("quoted").isNotNull().alias("linked")
+    threaded = rows.select(row, "text").dropDuplicates(["row"]).join(replies.select("*", row), "row")
+
+    def is_untraced(block: Column, number: Column) -> Column:
+        return (block["level"] > 0) & ~F.array_contains(F.coalesce("traced_blocks", F.array()), number)
+
+    own_text = F.array_join(F.filter("blocks", lambda block: block["level"] == 0)["text"], "")
+    return threaded.withColumn("blocks", _blocks(F.col("text"))).select(
+        "conv_id",
+        "position",
+        "turn",
+        "role",
+        F.btrim(own_text, F.lit(" \t\n")).alias("text"),
+        "depth",
+        "reply_to",
+        F.col("quoted").isNotNull().alias("linked"),
+        F.filter("blocks", is_untraced)["text"].alias("untraced"),
     )
 
 
@@ -65,67 +86,80 @@ def format_chats(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART
     """The conversations of :func:`thread_messages`, as a list of ``messages`` and as a ``text`` with role tags.
 
     A conversation takes as many rows, numbered in ``part``, as it needs at ``messages_per_part``
-    each. A null role is written as 'unknown'.
+    each. A null role is written as 'unknown'. So that no message can forge a turn, a backslash is put
+    into each '<|' that it holds.
     """
-    message = F.struct("position", "turn", "role", F.col("text").alias("content"), "reply_to", "depth", "linked")
+    content = F.col("text").alias("content")
+    message = F.struct("position", "turn", "role", content, "reply_to", "depth", "linked", "untraced")
     part = F.floor(F.col("position") / messages_per_part).alias("part")
     parts = threaded.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(message)).alias("messages"))
 
     def tagged(message: Column) -> Column:
-        return F.format_string("<|%s|>\n%s<|end|>", F.coalesce(message["role"], F.lit("unknown")), message["content"])
+        values = F.coalesce(message["role"], F.lit("unknown")), message["content"]
+        return F.format_string("<|%s|>\n%s<|end|>", *(F.replace(one, F.lit("<|"), F.lit("<\\|")) for one in values))
 
     return parts.withColumn("text", F.array_join(F.transform("messages", tagged), "\n"))
 
 
-def _lines(text: Column) -> Column:
-    """Each line's quotation ``level`` and its ``body``, with the line feed and without the marks."""
+def _blocks(text: Column) -> Column:
+    """The ``text`` of each run of lines with the same quotation ``level``."""
 
     def parse(line: Column, fenced: Column) -> Column:
-        marks = F.when(fenced | ~line.contains(">"), "").otherwise(F.regexp_extract(line, r"^[ \t]*+>[ \t>]*+", 0))
-        return bind(
-            marks,
-            lambda found: F.struct(
-                (F.length(found) - F.length(F.replace(found, F.lit(">")))).alias("level"),
-                F.substr(line, F.length(found) + 1).alias("body"),
-            ),
-        )
+        marks = F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">"))
+        return F.struct(F.when(fenced | ~line.contains(">"), 0).otherwise(marks).alias("level"), line.alias("text"))
 
     def parse_stretch(stretch: Column, at: Column) -> Column:
         return F.transform(F.regexp_extract_all(stretch, F.lit(r"[^\n]*+\n"), 0), lambda line: parse(line, at % 2 == 1))
 
-    framed = F.concat(F.lit("\n"), F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\n"))
-    bare = F.when(text.contains(">"), F.regexp_replace(framed, _ATTRIBUTION, "")).otherwise(framed)
-    return F.flatten(F.transform(F.split(bare, r"(?<=\n)(?=```)"), parse_stretch))
+    def in_runs(lines: Column) -> Column:
+        def level(at: Column) -> Column:
+            return F.get(lines, at)["level"]
+
+        def between(starts: Column) -> Column:
+            def run(start: Column, number: Column) -> Column:
+                some = F.slice(lines, start + 1, F.coalesce(F.get(starts, number + 1), F.size(lines)) - start)
+                return F.struct(level(start).alias("level"), F.array_join(some["text"], "").alias("text"))
 
+            return F.transform(starts, run)
 
-def _own_text(lines: Column) -> Column:
-    joined = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["body"], "")
-    return F.btrim(joined, F.lit(" \t\n"))
+        return bind(F.filter(indices(F.size(lines)), lambda at: ~level(at).eqNullSafe(level(at - 1))), between)
+
+    framed = F.concat(F.lit("\n"), F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\n"))
+    stretches = F.split(F.regexp_replace(framed, _ATTRIBUTION, ""), r"(?<=\n)(?=```)")
+    lines = F.flatten(F.transform(stretches, parse_stretch))
+    unquoted = F.array(F.struct(F.lit(0).alias("level"), framed.alias("text")))
+    return F.when(text.contains(">"), bind(lines, in_runs)).otherwise(unquoted)
 
 
-def _passages(lines: Column) -> Column:
-    """The ``level``, ``passage`` hash and ``chars`` of every sentence and every line, reduced to letters and digits.
+def _passages(blocks: Column, quoted: bool) -> Column:
+    """``block``, ``level``, ``passage`` and ``chars`` of each sentence and line, of the quotations or of the rest.
 
-    Sentences survive a quotation being wrapped anew, and lines serve where there is no punctuation.
+    Passages are reduced to letters and digits. Sentences survive a quotation being wrapped anew, and
+    lines serve where there is no punctuation.
     """
 
-    def at_level(level: Column) -> Column:
-        said = F.array_join(F.transform(lines, lambda line: F.when(line["level"] == level, line["body"])), "", "\n")
-        pieces = bind(F.lower(said), lambda text: F.concat(F.split(text, _SENTENCE_BREAK), F.split(text, "\n")))
+    def of_block(block: Column, number: Column) -> Column:
+        def described(passage: Column) -> Column:
+            names = {"block": number, "level": block["level"], "passage": passage, "chars": F.length(passage)}
+            return F.struct(*(value.alias(name) for name, value in names.items()))
+
+        said = F.lower(F.regexp_replace(block["text"], _MARKS, "") if quoted else block["text"])
+        pieces = bind(said, lambda text: F.array_union(F.split(text, _SENTENCE_BREAK), F.split(text, "\n")))
         normalised = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"[^\p{L}\p{N}]++", ""))
-        return F.transform(
-            normalised,
-            lambda one: F.struct(level.alias("level"), F.xxhash64(one).alias("passage"), F.length(one).alias("chars")),
-        )
-
-    return F.flatten(F.transform(F.array_distinct(lines["level"]), at_level))
-
-
-def _quoted_messages(passages: DataFrame) -> DataFrame:
-    """For each message with a traceable quotation, the number of the ``quoted`` message that it replies to."""
-    same_passage = ["conv_id", "passage"]
-    originals = passages.where("level = 0").groupBy(*same_passage).agg(F.min("message").alias("quoted"))
-    traced = lookup(passages.where("level > 0"), originals, same_passage, "inner", match_nulls=True)
-    sources = traced.where("quoted < message").groupBy(*_MESSAGE, "level", "quoted").agg(F.sum("chars").alias("chars"))
-    preference = F.struct(-F.col("level"), "chars", "quoted")
-    return sources.groupBy(*_MESSAGE).agg(F.max_by("quoted", preference).alias("quoted"))
+        return F.when((block["level"] > 0) == quoted, F.transform(normalised, described)).otherwise(F.array())
+
+    return F.flatten(F.transform(blocks, of_block))
+
+
+def _links(quotes: DataFrame, said: DataFrame) -> DataFrame:
+    """For each message that quotes earlier ones: its ``traced_blocks``, and the ``quoted`` one if that is clear."""
+    sayers = first_few(said.select("passage", "message").distinct(), ["passage"], ["message"], 2, "place")
+    firsts = (F.min(F.when(F.col("place") == place, F.col("message"))) for place in (1, 2))
+    sayers = sayers.groupBy("passage").agg(*firsts).toDF("passage", "quoted", "repeated")
+    traced = lookup(quotes, sayers, ["passage"], "inner").where("quoted < message")
+    telling = F.sum(F.when(F.isnull("repeated") | (F.col("repeated") >= F.col("message")), F.col("chars")))
+    sources = traced.groupBy(*_MESSAGE, "level", "quoted")
+    sources = sources.agg(telling.alias("chars"), F.collect_set("block").alias("blocks"))
+    preference = F.when(F.isnotnull("chars"), F.struct(-F.col("level"), "chars", "quoted"))
+    traced_blocks = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("traced_blocks")
+    return sources.groupBy(*_MESSAGE).agg(F.max(preference)["quoted"].alias("quoted"), traced_blocks)

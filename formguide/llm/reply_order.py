@@ -1,25 +1,48 @@
-"""Depth-first order in trees of replies, without gathering a tree or a path in one row.
+"""Depth-first order in trees of replies.
 
-A walk round a tree enters and leaves each message once. Every step knows the step before it, and
-pointer doubling counts the steps back to the start, in passes logarithmic in the tree's size.
+A small tree is gathered in one row, where its messages are sorted by their paths from the root. A large
+one never is. A walk round it enters and leaves each message once. Every step knows the step before
+it, and pointer doubling counts the steps back to the start, in passes logarithmic in the tree's size.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formguide.operators.joins import lookup
 from formguide.operators.ordering import looking_ahead, numbered
 from formguide.sources.scratch import materialize
 
+SMALL_TREE = 64
 
-def depth_first(replies: DataFrame) -> DataFrame:
+
+def depth_first(replies: DataFrame, small_tree: int = SMALL_TREE) -> DataFrame:
     """``conv_id``, ``message``, its ``position`` and its ``depth``, both from 0.
 
-    In ``replies``, a stored table, each ``message`` is a positive number and its ``parent`` another
-    or null. A message is followed by its replies, the lowest-numbered first, each with its own.
+    In ``replies``, a stored table, ``message`` numbers each conversation from 1, and ``parent`` is a
+    lower number or null. A message is followed by its replies, the lowest-numbered first, each with its own.
     """
+    large = materialize(replies.where(F.col("message") == small_tree + 1).select("conv_id"))
+    if large.isEmpty():
+        return _by_paths(replies)
+    few, many = (lookup(replies, large, ["conv_id"], how, match_nulls=True) for how in ("left_anti", "left_semi"))
+    return _by_paths(few).union(_by_doubling(materialize(many)))
+
+
+def _by_paths(replies: DataFrame) -> DataFrame:
+    def extended(paths: Column, reply: Column) -> Column:
+        above = F.coalesce(F.get(paths, (reply["parent"] - 1).cast("int")), F.array())
+        return F.concat(paths, F.array(F.concat(above, F.array(reply["message"]))))
+
+    trees = replies.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("message", "parent"))).alias("tree"))
+    paths = F.sort_array(F.aggregate("tree", F.array().cast("array<array<bigint>>"), extended))
+    return trees.select("conv_id", F.posexplode(paths).alias("position", "path")).selectExpr(
+        "conv_id", "element_at(path, -1) AS message", "bigint(position) AS position", "size(path) - 1L AS depth"
+    )
+
+
+def _by_doubling(replies: DataFrame) -> DataFrame:
     steps, finished = materialize(_steps(replies)), []
     is_open, enters = F.col("before").isNotNull(), F.col("step") > 0
     while True:
