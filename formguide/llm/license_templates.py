@@ -8,18 +8,28 @@ _NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "BUSL-1.1": ["Business Source License 1.1"],
     "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
     "CC-BY-NC-SA-4.0": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
     "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["Creative Commons CC0 1.0 Universal"],
+    "EPL-1.0": ["Eclipse Public License v 1.0"],
+    "EPL-2.0": ["Eclipse Public License v 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPL v3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2", "LGPL v2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL v3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1"],
     "MPL-2.0": ["Mozilla Public License Version 2.0"],
     "Unlicense": ["Unlicense"],
 }
@@ -62,6 +72,8 @@ _TEXTS = [
     ("Apache-2.0", "http://www.apache.org/licenses/LICENSE-2.0"),
     ("BSD-2-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}"),
+    ("GPL-1.0", _GNU_NOTICE.format("General", "1")),
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989"),
     ("GPL-2.0", _GNU_NOTICE.format("General", "2")),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-3.0", _GNU_NOTICE.format("General", "3")),
@@ -71,6 +83,8 @@ _TEXTS = [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    ("LGPL-2.0", _GNU_NOTICE.format("Library General", "2")),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
     ("LGPL-2.1", _GNU_NOTICE.format("Lesser General", "2.1")),
     ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
     ("LGPL-3.0", _GNU_NOTICE.format("Lesser General", "3")),

@@ -1,8 +1,9 @@
 """Licence scans with Spark's own expressions only: TF-IDF cosine to templates, then inheritance along paths.
 
 The passages of a file are compared, as sparse vectors of words and word pairs, with the templates.
-Only those that cannot be similar enough to any template are passed over. A file without a licence of
-its own takes that of the licence files in the nearest directory above it.
+Only those that cannot be similar enough to any template are passed over. Relatives differ in a word or
+a number, which a cosine barely feels, so the best match is then checked for these. A file without a
+licence of its own takes that of the licence files in the nearest directory above it.
 """
 
 import json
@@ -32,6 +33,11 @@ _WORD = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
 _IGNORED_WORD = "^(?:the|[0-9]{4})$"
 # Beside these, a word such as 'mit' names a licence in whatever case it is written.
 _LICENSING = "(?i)licen|copyright|rights reserved|redistribut|public domain|creative commons|cc by|cc0 "
+# What tells related licences apart: their versions, and the words for further conditions.
+_VERSION = r"(?:\bversion\W{0,9}|\bv\.? ?|(?<=[a-z])[ /-](?=[0-9]\.[0-9]))([0-9](?:\.[1-9])?)(?:\.0)?(?![.-]?[0-9])"
+_CONDITION = r"\b(affero|(?:lesser|library)(?=\W++general)|non-?commercial|no-?deriv|share-?alike|(?<=-)(?:nc|nd|sa)\b)"
+# A declaration by an SPDX expression.
+_DECLARATION = r"SPDX-License-Identifier:[ \t]*+(\(*+\w[\w.+:-]*+\)*+(?: ++(?i:AND|OR|WITH) ++\(*+[\w.+:-]++\)*+)*+)"
 _DIRECTORY = ["repository", "directory"]
 # Cosines are rounded, so that the order of summing cannot decide a tie.
 _DECIMALS = 9
@@ -52,12 +58,17 @@ def scan_licenses(
     licence file that matches nothing is 'NOASSERTION' and hides those above it. The licences of
     several such files in one directory are joined by ' AND '.
 
+    A best passage that names another version or a further condition than its licence has is
+    'NOASSERTION' too. A text's first SPDX declaration outranks all passages. It keeps its operators,
+    and each identifier without a template becomes 'NOASSERTION'. So a declaring file never inherits.
+
     A wording of one word may also be an ordinary word, as 'MIT' is in German. Unless the file is a
     licence file or the passage speaks of licensing, it is told from that word by its case.
 
     A null or empty text has no licence of its own, and texts of any length are read whole. A null
     path inherits nothing, and null repositories count as one. Repeated rows and null ids are
-    returned as they come, and an empty table gives no rows.
+    returned as they come, and an empty table gives no rows. Further columns are ignored, whatever
+    they are called.
     """
     terms = _template_terms(files.sparkSession, templates)
     may_match = _prefilter(terms, min_similarity)
@@ -71,6 +82,7 @@ def scan_licenses(
             "text_hash",
             F.array_join(F.slice("names", 1, F.greatest(F.size("names") - 1, F.lit(0))), "/").alias("directory"),
             F.try_element_at("names", F.lit(-1)).rlike(_LICENSE_FILE).alias("is_license_file"),
+            _declared(F.col("text"), {name for name, _ in templates}).alias("declared"),
             "text",
         )
         .withColumn("passages", computed_once(_passages(F.col("text"), F.col("is_license_file"), may_match)))
@@ -81,15 +93,19 @@ def scan_licenses(
     passages = passages.withColumn("passage_hash", F.xxhash64("passage"))
     matches = _cosines(passages.select("passage_hash", "passage").distinct(), terms)
     matches = matches.where(F.col("similarity") >= min_similarity)
-    passages = passages.withColumn("named", _named(F.col("passage"), F.col("is_license_file"), terms)).drop("passage")
+    matches = matches.join(F.broadcast(_traits_by_license(terms)), "license")
+    named = _named(F.col("passage"), F.col("is_license_file"), terms)
+    passages = passages.withColumns({"named": named, "traits": _traits(F.col("passage"))}).drop("passage")
     meant = F.isnull("lone_word") | F.array_contains("named", F.col("lone_word"))
     rank = F.struct(F.col("license") == NO_GRANT, -F.col("similarity"), "place", "license")
     best = lookup(passages, matches, ["passage_hash"], "inner").where(meant).groupBy(*same_text)
-    best = materialize(best.agg(F.min_by(F.struct("license", "similarity"), rank).alias("own")))
+    checked = F.when(_contradicts(F.col("traits"), F.col("known_traits")), UNRECOGNISED).otherwise(F.col("license"))
+    best = materialize(best.agg(F.min_by(F.struct(checked.alias("license"), "similarity"), rank).alias("own")))
 
     unrecognised = F.struct(F.lit(UNRECOGNISED).alias("license"), F.lit(None).cast("double").alias("similarity"))
     rows = lookup(rows.drop("passages"), best, same_text, match_nulls=True)
-    rows = materialize(rows.withColumn("own", F.coalesce("own", F.when(F.col("is_license_file"), unrecognised))))
+    own = F.coalesce("declared", "own", F.when(F.col("is_license_file"), unrecognised))
+    rows = materialize(rows.withColumn("own", own))
     rows = lookup(rows, _nearest_licenses(rows), _DIRECTORY, match_nulls=True)
     has_own, found = F.col("own").isNotNull(), F.coalesce("own", "nearest.found")
     return rows.select(
@@ -125,6 +141,7 @@ def _template_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     wordings = wordings.selectExpr("template", "pair[0] AS license", "pair[1] AS passage")
     spelled = F.regexp_extract_all("passage", F.lit(_WORD), 0)
     wordings = wordings.withColumn("lone_word", F.when(F.size(spelled) == 1, F.get(spelled, 0)))
+    wordings = wordings.withColumn("traits", _traits(F.col("passage")))
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     terms = _term_weights(wordings).withColumn("rarity", 1 + F.log(len({name for name, _ in templates}) / users))
     weight = F.col("frequency") * F.col("rarity")
@@ -188,6 +205,43 @@ def _named(passage: Column, is_license_file: Column, terms: DataFrame) -> Column
     return F.when(is_license_file | passage.rlike(_LICENSING), lone_words).otherwise(by_case)
 
 
+def _traits(passage: Column) -> Column:
+    """The ``versions`` and the further ``conditions`` that a passage names."""
+    versions, conditions = (F.regexp_extract_all(F.lower(passage), F.lit(one), 1) for one in (_VERSION, _CONDITION))
+    conditions = F.transform(conditions, lambda word: F.replace(word, F.lit("-")))
+    return F.struct(versions.alias("versions"), conditions.alias("conditions"))
+
+
+def _traits_by_license(terms: DataFrame) -> DataFrame:
+    """The ``known_traits`` of each ``license``: those of all its wordings together."""
+    kinds = ("versions", "conditions")
+    joined = (F.array_distinct(F.flatten(F.collect_set(f"traits.{kind}"))).alias(kind) for kind in kinds)
+    return terms.groupBy("license").agg(F.struct(*joined).alias("known_traits"))
+
+
+def _contradicts(found: Column, known: Column) -> Column:
+    both_have_versions = (F.size(found["versions"]) > 0) & (F.size(known["versions"]) > 0)
+    other_version = both_have_versions & ~F.arrays_overlap(found["versions"], known["versions"])
+    return other_version | (F.size(F.array_except(found["conditions"], known["conditions"])) > 0)
+
+
+def _declared(text: Column, licenses: set[str]) -> Column:
+    """The ``license`` of a text's SPDX expression, with a ``similarity`` of 1; null if it has none."""
+    known = F.from_json(F.lit(json.dumps({name.lower(): name for name in sorted(licenses)})), "map<string, string>")
+
+    def resolved(token: Column) -> Column:
+        identifier = F.regexp_replace(F.lower(token), r"(?:-only|-or-later|\+)?[.-]*\z", "")
+        operand = F.coalesce(known[identifier], F.lit(UNRECOGNISED))
+        return F.when(token.rlike(r"\A[ ()]"), token).otherwise(operand)
+
+    expression = F.when(text.contains("SPDX-License-Identifier:"), F.regexp_extract(text, _DECLARATION, 1))
+    tokens = F.regexp_extract_all(expression, F.lit(r"(?i) ++WITH ++[^ ()]++| ++(?:AND|OR) ++|[()]|[^ ()]++"), 0)
+    return bind(
+        F.array_join(F.transform(tokens, resolved), ""),
+        lambda found: F.when(found != "", F.struct(found.alias("license"), F.lit(1.0).alias("similarity"))),
+    )
+
+
 def _passages(text: Column, is_license_file: Column, may_match: Callable[[Column], Column]) -> Column:
     """The whole text of a licence file or else the opening comment, then the paragraphs and lines that may match."""
 

@@ -52,6 +52,27 @@ def test_files_have_their_own_licence_or_that_of_the_nearest_directory(spread_ou
     assert not re.search("Python|Arrow|Cartesian", final_plan(scanned))
 
 
+def test_declarations_keep_their_operators_and_relatives_are_not_mistaken_for_each_other(spark):
+    declared = {
+        "MIT OR Apache-2.0": "MIT OR Apache-2.0",
+        "(GPL-2.0-only WITH Linux-syscall-note) AND Zed-9 */": "(GPL-2.0 WITH Linux-syscall-note) AND NOASSERTION",
+        "LicenseRef-Ours": "NOASSERTION",
+        **{name: name for name in ("EPL-2.0", "BUSL-1.1", "CC-BY-NC-ND-4.0")},
+    }
+    cases = {
+        **{f"/* SPDX-License-Identifier: {expression}": found for expression, found in declared.items()},
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\n   Version 2, June 1991": "LGPL-2.0",
+        "MOZILLA PUBLIC LICENSE\n   Version 1.1": "MPL-1.1",
+        "This work is licensed under CC BY-SA 3.0": "NOASSERTION",
+        wording("GPL-2.0").replace("version 2", "version 4"): "NOASSERTION",
+        "This work is licensed under Creative Commons Attribution-NoDerivs-ShareAlike 4.0 International": "NOASSERTION",
+    }
+    rows = [(doc_id, "one", "src/a.c", f"{text}\n\n{prose(50, 1)}") for doc_id, text in enumerate(cases)]
+    scanned = scan_licenses(files(spark, [*rows, (-1, "one", "LICENSE", wording("ISC"))])).where("doc_id >= 0")
+    assert tuples(scanned, "doc_id", "license", "origin") == [(*case, "own") for case in enumerate(cases.values())]
+
+
 def test_notices_need_not_speak_of_licensing(spark):
     cases = [
         ("LICENSE", wording("MIT"), "MIT", "own"),
