@@ -2,7 +2,8 @@
 
 The network reads windows of words. A word's input joins its own embedding, the mean embedding of
 its character n-grams and a few given figures. A window's logit comes from its pooled states, and a
-text's from the log of the sum of its windows' odds, so one bad passage is not diluted by the rest.
+text's from the mean of its windows' odds. One bad passage still outweighs thousands of others, but a
+long text gains nothing from having many windows.
 """
 
 from collections.abc import Iterator
@@ -47,7 +48,7 @@ def text_logits(weights: Weights, inputs: WordInputs) -> np.ndarray:
         windows = inputs.windows[:, start : start + _WINDOWS_AT_ONCE]
         passes = map(_steps, gates, weights["recurrent"], (windows[order] for order in _DIRECTIONS))
         logits.append(_pool(weights, _states([[step[0] for step in steps] for steps in passes]), windows)[0])
-    return np.logaddexp.reduceat(np.concatenate(logits).astype(float), inputs.first_windows)
+    return np.logaddexp.reduceat(np.concatenate(logits).astype(float), inputs.first_windows) - np.log(_sizes(inputs))
 
 
 def gradients(weights: Weights, inputs: WordInputs, labels: np.ndarray) -> Weights:
@@ -59,9 +60,9 @@ def gradients(weights: Weights, inputs: WordInputs, labels: np.ndarray) -> Weigh
     states = _states([[step[0] for step in steps] for steps in passes])
     logits, attention, opinions = _pool(weights, states, windows)
 
-    per_text = np.diff(inputs.first_windows, append=len(logits))
+    per_text = _sizes(inputs)
     totals = np.logaddexp.reduceat(logits, inputs.first_windows)
-    errors = (sigmoid(totals) - labels.astype(totals.dtype)) / len(labels)
+    errors = (sigmoid(totals - np.log(per_text, dtype=totals.dtype)) - labels.astype(totals.dtype)) / len(labels)
     by_logit = np.repeat(errors, per_text) * np.exp(logits - np.repeat(totals, per_text))
     by_opinion = attention * by_logit
     by_score = by_opinion * (opinions - (logits - weights["output_bias"]))
@@ -85,6 +86,10 @@ def gradients(weights: Weights, inputs: WordInputs, labels: np.ndarray) -> Weigh
     return slopes
 
 
+def _sizes(inputs: WordInputs) -> np.ndarray:
+    return np.diff(inputs.first_windows, append=inputs.windows.shape[1])
+
+
 def _word_vectors(weights: Weights, inputs: WordInputs) -> np.ndarray:
     grams = sum(weights["grams"].take(grams % EMBEDDING_ROWS, axis=0) for grams in inputs.grams)
     spellings = np.add.reduceat(grams, inputs.lengths.cumsum() - inputs.lengths)

@@ -28,10 +28,15 @@ _PACES = {"words": 0.05, "grams": 0.05}
 
 @dataclass(frozen=True)
 class Training:
-    """The sample's bounds, ``texts_per_label`` whole texts of ``chars_per_label`` in all, and Adam's settings."""
+    """The bounds of the labelled sample, and Adam's settings.
+
+    The sample has up to ``texts_per_label`` whole texts of ``chars_per_label`` in all. Texts of over
+    ``longest_text`` characters are not drawn, lest a few use up that room; they are scored like all others.
+    """
 
     texts_per_label: int = 1500
     chars_per_label: int = 4_000_000
+    longest_text: int = 400_000
     steps: int = 200
     batch_per_label: int = 6
     rate: float = 0.03
@@ -54,7 +59,7 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Weight
 
     Without examples of both labels nothing can be learnt, and the model scores every text 0.5.
     """
-    usable = examples.where(F.col("toxic").isin(0, 1) & (F.length("text") <= training.chars_per_label / 10))
+    usable = examples.where(F.col("toxic").isin(0, 1) & (F.length("text") <= training.longest_text))
     sample = labelled_sample(usable, "toxic", training.texts_per_label)
     chars = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
     sample = sample.withColumn("chars", chars).where(F.col("chars") <= training.chars_per_label)
@@ -68,7 +73,8 @@ def score_toxicity(documents: DataFrame, model: Weights) -> DataFrame:
 
     A null or wordless text scores 0 under a trained model. A text of any length is read whole, in
     overlapping windows. Repeated rows and null ids are returned as they come, equal texts score
-    alike up to rounding, and an empty table gives no rows. Nothing is shuffled.
+    alike up to rounding, and an empty table gives no rows. Further columns are ignored, whatever
+    they are called. Nothing is shuffled.
     """
     shared_model = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -52,6 +52,50 @@ def test_overlapping_windows_cover_every_word(size):
     assert (windows[STRIDE:, :-1] == windows[: WINDOW_WORDS - STRIDE, 1:]).all()
 
 
+def plain_logit(weights, text, evidence):
+    """The network's equations, applied word by word to one window after another."""
+
+    def vector(word):
+        alone = read_words(pa.array([word])).with_evidence(evidence)
+        grams = alone.grams[:, -alone.lengths[-1] :].ravel() % recurrent.EMBEDDING_ROWS
+        own = weights["words"][alone.words[-1] % recurrent.EMBEDDING_ROWS]
+        return np.concatenate([own, weights["grams"][grams].mean(axis=0), alone.evidence[-1]])
+
+    def states(vectors, way):
+        state = np.zeros(recurrent.STATE_SIZE)
+        for one in vectors:
+            given = one @ weights["input"][way] + weights["input_bias"][way, :, 0]
+            kept = state @ weights["recurrent"][way]
+            update, reset = 1 / (1 + np.exp(-given[:2] - kept[:2]))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * kept[2])
+            yield state
+
+    words, odds = text.replace(".", "").split(), []
+    for start in range(0, max(len(words) - WINDOW_WORDS + STRIDE, 1), STRIDE):
+        vectors = [vector(word) for word in (words[start:] + [""] * WINDOW_WORDS)[:WINDOW_WORDS]]
+        both = np.hstack([list(states(vectors, 0)), list(states(vectors[::-1], 1))[::-1]])[: len(words) - start]
+        pooled = np.average(both, axis=0, weights=np.exp(both @ weights["attention"]))
+        odds.append(np.exp(pooled @ weights["output"] + weights["output_bias"]))
+    return np.log(np.mean(odds))
+
+
+def test_a_batch_scores_as_each_window_read_word_by_word_and_length_alone_adds_nothing():
+    draw = np.random.default_rng(1)
+    weights = {name: draw.normal(0, 0.4, values.shape) for name, values in recurrent.initial_weights(draw).items()}
+    repeating = [" ".join((prose(STRIDE, 0).split() * 99)[: WINDOW_WORDS + more * STRIDE]) for more in (0, 20)]
+    evidence, texts = draw.random(2**HASH_BITS), [*repeating, *(prose(size, size) for size in (1, 65, 200))]
+    logits = recurrent.text_logits(weights, read_words(pa.array(texts)).with_evidence(evidence))
+    assert logits == pytest.approx([plain_logit(weights, text, evidence) for text in texts])
+    assert logits[0] == pytest.approx(logits[1])
+
+
+def test_a_score_on_the_threshold_counts_as_toxic(spark, small_tables, monkeypatch):
+    scores = spark.createDataFrame([(1, 0.7), (2, float(np.nextafter(0.7, 0)))], ["doc_id", "score"])
+    monkeypatch.setattr(queries, "fit_toxicity", lambda _: {})
+    monkeypatch.setattr(queries, "score_toxicity", lambda *_: scores)
+    assert tuples(queries.document_toxicity(spark, small_tables), "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
 def test_unseen_insults_are_found_even_at_the_end_of_a_long_text(spark, model):
     toxic = [insulting(90, 500), insulting(50, 501).upper(), f"{prose(30_000, 502)} {insulting(60, 503)}"]
     rows = [*((1, text) for text in toxic), *((0, prose(size, size)) for size in (5, 200, 30_000))]
