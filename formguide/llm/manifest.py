@@ -81,7 +81,7 @@ class Manifest:
         leaves = _positioned(hashed, ["tree"], ["key", "digest"])
         lower = _tiers_above(leaves, layout)
         subroots = _positioned(lower[-1].select("tree", "digest"), [], ["tree"])
-        crown = subroots.withColumn("tree", F.lit(""))
+        crown = materialize(subroots.withColumn("tree", F.lit("")))
         upper = _tiers_above(crown, layout)
 
         from_root = upper[-1].select("tree", "position", F.array().cast(_PROOF).alias("above"))
