@@ -2,29 +2,37 @@
 
 Cells are small, so that many can be ruled out. They are stored in large regions, and a query travels
 to a region once, however many of its cells it searches there.
+
+Some centres serve as pivots. Each cell records how far its examples reach towards each pivot, which
+fences it in far more tightly than the planes halfway between centres do (Ramaswamy and Rose, "Adaptive
+cluster distance bounding for high-dimensional indexing", TKDE 2011).
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from formguide.operators.blocks import group_into_lists, to_matrix
+from formguide.operators.blocks import group_into_lists, to_lists, to_matrix
 from formguide.operators.distances import Search, nearest_rows
 from formguide.schemas import BIGINT, DOUBLE, INT, schema
 from formguide.session import ship_with_tasks
 from formguide.sources.inputs import small_table
 from formguide.sources.scratch import materialize
 
-# This bounds all that is collected or broadcast here: a centre and a few figures per cell.
+# These bound all that is collected or broadcast here: a few figures per cell, and one per cell and pivot.
 MAX_CELLS = 32_768
+MAX_MARGINS = 2**22
 
+_PIVOTS_PER_QUERY = 3
 _SAMPLE_PER_CELL = 50
 _TILE_ROWS = 256
 # One task compares one shard of a region's examples with one party of its visitors.
@@ -42,26 +50,78 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1), 0)
 
 
-def _remoteness(points: np.ndarray, homes: np.ndarray, radius: np.ndarray, centres: np.ndarray, extents: np.ndarray):
-    """For each point and cell, a lower bound on their distance, as a share of the point's radius.
+def _centres(examples: DataFrame, size: int, count: int) -> np.ndarray:
+    """Up to ``count`` k-means centres of a sample. Its points are distinct, since equal seeds would collapse."""
+    sample = examples.sample(min(count * _SAMPLE_PER_CELL / size, 1.0), seed=0)
+    points = materialize(sample.select("features").distinct())
+    if (distinct := points.count()) <= count:
+        return to_matrix(points.toArrow()["features"])
+    clustering = KMeans(k=count, initMode="random", maxIter=10, seed=0, solver="row")
+    vectors = points.repartition(ceil(distinct * count / 2**24), "features").select(array_to_vector("features"))
+    return np.array(clustering.fit(vectors.toDF("features")).clusterCenters())
+
 
-    A cell lies within its extent of its centre, and beyond the plane halfway between that and the
-    point's home centre. These Euclidean bounds hold for Manhattan distances too, which are never shorter.
+class _Fences(NamedTuple):
+    """Where the cells lie. Each is within its extent of its centre.
+
+    The first centres are the pivots. A cell's margin for a pivot is the least by which the squared
+    distance of one of its examples to that pivot exceeds that to its own centre.
     """
-    squares, spans = _squared_distances(points, centres), _squared_distances(homes, centres)
-    error = 1e-9 * (squares + spans).max(axis=1, keepdims=True)
-    beyond = squares - ((points - homes) ** 2).sum(axis=1, keepdims=True) - error
-    with np.errstate(divide="ignore", invalid="ignore"):
-        bound = np.fmax(beyond / (2 * np.sqrt(spans + error)), np.sqrt(squares - error) - extents)
-        return np.fmax(bound / radius[:, None], 0)
 
+    centres: np.ndarray
+    extents: np.ndarray
+    margins: np.ndarray
+
+    def distances(self, points: np.ndarray, homes: np.ndarray, cells: np.ndarray | slice) -> np.ndarray:
+        """For each point and each of ``cells``, a lower bound on their distance.
 
-def _search_cells(visitors: pa.Table, examples: pa.Table, search: Search, remoteness: dict, reach: float) -> pa.Array:
+        A cell lies beyond the plane halfway to the point's home centre, and by its margin beyond
+        that halfway to each of the point's nearest pivots. These Euclidean bounds hold for Manhattan
+        distances too, which are never shorter.
+        """
+        squares = _squared_distances(points, self.centres[cells])
+        pivots = _squared_distances(points, self.centres[: len(self.margins) or 1])[:, : len(self.margins)]
+        nearest = pivots.argsort(axis=1)[:, :_PIVOTS_PER_QUERY].T
+        with np.errstate(divide="ignore", invalid="ignore"):
+            bound = np.fmax(np.sqrt(squares - 1e-9 * squares.max(axis=1, keepdims=True)) - self.extents[cells], 0)
+            for others, margins in [(homes, 0), *((pivot, self.margins[:, cells][pivot]) for pivot in nearest)]:
+                spans = _squared_distances(self.centres[others], self.centres[cells])
+                error = 1e-9 * (squares + spans + np.abs(margins)).max(axis=1, keepdims=True)
+                beyond = squares - ((points - self.centres[others]) ** 2).sum(axis=1, keepdims=True) + margins
+                bound = np.fmax(bound, (beyond - error) / (2 * np.sqrt(spans + error)))
+        return bound
+
+
+def _margins(placed: DataFrame, centres: np.ndarray, pivots: int) -> np.ndarray:
+    """The margin of each cell for each pivot, rounded down, with a row per pivot."""
+    shared = placed.sparkSession.sparkContext.broadcast(centres)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[tile] for batch in batches for tile in _tiles(len(batch))):
+            squares = _squared_distances(to_matrix(rows["features"]), shared.value[:pivots])
+            excess = squares - rows["offset"].to_numpy()[:, None] ** 2 - 1e-9 * squares.max(axis=1, keepdims=True)
+            cells, firsts = np.unique(rows["cell"], return_index=True)
+            yield pa.record_batch({"cell": cells, "margins": to_lists(np.minimum.reduceat(excess, firsts))})
+
+    margins = np.zeros((pivots, len(centres)))
+    if pivots:
+        by_cell = placed.repartitionByRange("cell", "row_id").sortWithinPartitions("cell")
+        measured = by_cell.select("cell", "offset", "features").mapInArrow(measure, "cell LONG, margins ARRAY<DOUBLE>")
+        least = measured.select("cell", F.posexplode("margins")).groupBy("pos", "cell").min("col").toArrow()
+        margins[least["pos"].to_numpy(), least["cell"].to_numpy()] = least[2].to_numpy()
+    return margins
+
+
+def _search_cells(
+    visitors: pa.Table, examples: pa.Table, search: Search, remoteness: dict, reach: float, compared: Accumulator
+) -> pa.Array:
     """Each visitor's k nearest examples, among those of the cells whose ``remoteness`` from it is within ``reach``."""
-    examples, parts = examples.sort_by("row_id"), []
+    examples, parts = examples.sort_by([("cell", "ascending"), ("row_id", "ascending")]), []
+    visitors, cells = visitors.combine_chunks(), examples["cell"].to_numpy()
     for cell, distances in remoteness.items():
-        near = np.flatnonzero(distances <= reach)
-        query, found = nearest_rows(visitors.take(near), examples.filter(examples["cell"].to_numpy() == cell), search)
+        near, members = np.flatnonzero(distances <= reach), examples[slice(*cells.searchsorted([cell, cell + 1]))]
+        query, found = nearest_rows(visitors.take(near), members, search)
+        compared.add(len(near) * len(members))
         parts.append(pa.table({"query": near[query], **found, "remoteness": distances[near[query]]}))
     found = pa.concat_tables(parts).sort_by([(name, "ascending") for name in ("query", "distance", "neighbour_id")])
     query = found["query"].to_numpy()
@@ -72,21 +132,22 @@ def _search_cells(visitors: pa.Table, examples: pa.Table, search: Search, remote
 
 
 class Cells:
-    """Examples grouped around ``count`` k-means centres. A region with a crowded cell is cut into shards."""
+    """Examples grouped around ``count`` k-means centres. A region with a crowded cell is cut into shards.
+
+    ``compared`` counts the pairs of a query and an example whose distance the searches have measured.
+    """
 
-    def __init__(self, examples: DataFrame, size: int, count: int, region_rows: int, task_rows: int):
+    def __init__(self, examples: DataFrame, size: int, count: int, pivots: int, region_rows: int, task_rows: int):
         self._spark, self._region_rows, self._task_rows = examples.sparkSession, region_rows, task_rows
-        count = min(count, MAX_CELLS)
-        sample = examples.sample(min(count * _SAMPLE_PER_CELL / size, 1.0), seed=0)
-        clustering = KMeans(k=count, initMode="random", maxIter=10, seed=0, solver="block").fit(
-            materialize(sample.select("features")).select(array_to_vector("features").alias("features"))
-        )
-        self._centres = self._spark.sparkContext.broadcast(np.array(clustering.clusterCenters()))
-        placed = examples.withColumn("place", self._closest(np.arange(len(self._centres.value))))
+        context, centres = self._spark.sparkContext, _centres(examples, size, min(count, MAX_CELLS))
+        self._centres, self.compared = context.broadcast(centres), context.accumulator(0)
+        placed = examples.withColumn("place", self._closest(np.arange(len(centres))))
         placed = materialize(placed.select(*examples.columns, "place.*"))
-        self._sizes, self._extents = np.zeros((2, len(self._centres.value)))
+        self._sizes, extents = np.zeros((2, len(centres)))
         for cell, *figures in placed.groupBy("cell").agg(F.count("*"), F.max("offset")).collect():
-            self._sizes[cell], self._extents[cell] = figures
+            self._sizes[cell], extents[cell] = figures
+        margins = _margins(placed, centres, min(pivots, len(centres), MAX_MARGINS // len(centres)))
+        self._fences = context.broadcast((centres, extents, margins))
         earlier = (self._sizes.cumsum() - self._sizes).astype(int)
         self._regions = np.minimum(earlier, size - 1) * ceil(size / region_rows) // size
         self._examples = placed.drop("offset")
@@ -98,12 +159,12 @@ class Cells:
         """
         roomy = self._sizes >= min(2 * search.k, self._sizes.max())
         housed = materialize(queries.withColumn("home", self._closest(np.flatnonzero(roomy))["cell"]))
-        columns = housed.columns
+        columns, compared = housed.columns, self.compared
 
         def measure(visitors: pa.Table, examples: pa.Table) -> pa.Table:
             homes = visitors["home"].to_numpy()
             away = {cell: (homes != cell).astype(float) for cell in np.unique(homes)}
-            found = _search_cells(visitors, examples, search, away, 0.0)
+            found = _search_cells(visitors, examples, search, away, 0.0, compared)
             full, radius = found.value_lengths().to_numpy() == search.k, np.full(len(visitors), np.inf)
             radius[full] = found.values.field("distance").to_numpy()[found.offsets.to_numpy()[1:][full] - 1]
             return visitors.select(columns).append_column("radius", pa.array(radius))
@@ -118,12 +179,15 @@ class Cells:
 
         Only cells nearer than ``reach`` times the query's radius are searched; a reach of 1 misses nothing.
         """
-        centres, extents, regions = self._centres, self._extents, self._regions
+        fences, regions, compared = self._fences, self._regions, self.compared
         names, first_cells = np.unique(regions, return_index=True)
 
         def remoteness(visitors: pa.Table, cells: np.ndarray | slice) -> np.ndarray:
-            homes, radii = centres.value[visitors["home"].to_numpy()], visitors["radius"].to_numpy() + search.rounding
-            return _remoteness(to_matrix(visitors["features"]), homes, radii, centres.value[cells], extents[cells])
+            """The least distance between each visitor and cell, as a share of the visitor's radius."""
+            points, homes = to_matrix(visitors["features"]), visitors["home"].to_numpy()
+            radii = visitors["radius"].to_numpy()[:, None] + search.rounding
+            with np.errstate(divide="ignore", invalid="ignore"):
+                return np.fmax(_Fences(*fences.value).distances(points, homes, cells) / radii, 0)
 
         @F.arrow_udf(ArrayType(BIGINT))
         def itinerary(features: pa.Array, home: pa.Array, radius: pa.Array) -> pa.Array:
@@ -135,7 +199,8 @@ class Cells:
 
         def gather(visitors: pa.Table, examples: pa.Table) -> pa.Table:
             cells = np.flatnonzero(regions == visitors["region"][0].as_py())
-            found = _search_cells(visitors, examples, search, dict(zip(cells, remoteness(visitors, cells).T)), reach)
+            by_cell = np.vstack([remoteness(visitors[tile], cells) for tile in _tiles(len(visitors))]).T
+            found = _search_cells(visitors, examples, search, dict(zip(cells, by_cell)), reach, compared)
             return pa.table({"row_id": visitors["row_id"], "found": found}).filter(found.value_lengths().to_numpy() > 0)
 
         planned = materialize(queries.withColumn("region", itinerary("features", "home", "radius")))

@@ -30,12 +30,13 @@ _LEAST_CELLS = 16
 
 @dataclass(frozen=True)
 class Sizes:
-    """Row counts that bound the work of one task. They change the plan, never an exact result."""
+    """Counts that bound the work of one task. They change the plan, never an exact result."""
 
     broadcast_rows: int = 200_000
-    cell_rows: int = 8_000
+    cell_rows: int = 1_000
     task_rows: int = 50_000
     region_rows: int = 200_000
+    pivots: int = 1_024
 
 
 class NeighbourIndex:
@@ -68,11 +69,17 @@ class NeighbourIndex:
         queries, search = materialize(queries), replace(self.search, power=power or self.search.power)
         if self._broadcast and recall >= 1:
             return self._by_broadcast(queries, search)
-        return self._by_cells(self._cells or self._split_into_cells(), queries, search, recall)
+        self._cells = self._cells or self._split_into_cells()
+        return self._by_cells(self._cells, queries, search, recall)
+
+    @property
+    def pairs_compared(self) -> int:
+        """How many distances the searches by cells have measured so far, which shows how well they prune."""
+        return self._cells.compared.value if self._cells else 0
 
     def _split_into_cells(self) -> Cells:
         count = max(ceil(self._size / self.sizes.cell_rows), min(self._size // (4 * self.search.k), _LEAST_CELLS), 2)
-        return Cells(self._examples, self._size, count, self.sizes.region_rows, self.sizes.task_rows)
+        return Cells(self._examples, self._size, count, self.sizes.pivots, self.sizes.region_rows, self.sizes.task_rows)
 
     def _by_broadcast(self, queries: DataFrame, search: Search) -> DataFrame:
         examples = self._broadcast

@@ -38,7 +38,10 @@ def all_pairs(queries, examples, search):
 
 
 def joined(spark, queries, examples, search, sizes, recall=1.0):
-    index = NeighbourIndex(spark.createDataFrame(examples), search, sizes)
+    return found_by(NeighbourIndex(spark.createDataFrame(examples), search, sizes), spark, queries, recall)
+
+
+def found_by(index, spark, queries, recall=1.0):
     lists = index.nearest(spark.createDataFrame(queries), recall).select("row_id", "neighbours").collect()
     assert all(one.label == one.neighbour_id % 4 for _, neighbours in lists for one in neighbours)
     return {row_id: [(one.distance, one.neighbour_id) for one in neighbours] for row_id, neighbours in lists}
@@ -57,6 +60,29 @@ def test_few_examples_are_all_found(spark, examples, sizes):
     assert joined(spark, queries, examples, Search(7), sizes) == all_pairs(queries, examples, Search(7))
 
 
+@pytest.mark.parametrize(("distinct", "partitions"), [(70, 1), (70, 7), (1, 3)])
+def test_heavily_repeated_examples_are_searched_exactly_and_approximately(spark, distinct, partitions):
+    random, search = np.random.default_rng(partitions), Search(26, decimals=9)
+    examples = points(np.tile(random.normal(size=(distinct, 18)), (40, 1)))
+    queries = points(random.normal(size=(60, 18)))
+    index = NeighbourIndex(spark.createDataFrame(examples).repartition(partitions), search, Sizes(broadcast_rows=0))
+    exact = all_pairs(queries, examples, search)
+    assert found_by(index, spark, queries) == exact
+    rough = found_by(index, spark, queries, recall=0.95)
+    assert np.mean([len(set(rough[row_id]) & set(exact[row_id])) for row_id in exact]) >= 0.9 * search.k
+
+
+def test_pivots_rule_out_more_pairs_and_lose_no_neighbour(spark):
+    random, search = np.random.default_rng(0), Search(5, decimals=9)
+    queries, examples = points(random.normal(size=(200, 8))), points(random.normal(size=(6000, 8)))
+    exact, shares = all_pairs(queries, examples, search), []
+    for pivots in (0, 1024):
+        index = NeighbourIndex(spark.createDataFrame(examples), search, Sizes(0, cell_rows=100, pivots=pivots))
+        assert found_by(index, spark, queries) == exact
+        shares.append(index.pairs_compared / len(queries) / len(examples))
+    assert 0 < shares[1] < min(0.8 * shares[0], 0.5)
+
+
 def test_the_approximate_join_gives_full_lists_of_mostly_true_neighbours(spark):
     random = np.random.default_rng(0)
     queries, examples = points(random.normal(size=(1500, 18))), points(random.normal(size=(4000, 18)))
