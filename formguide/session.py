@@ -1,14 +1,14 @@
 """Starting a session and sharing it between independent pieces of work."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Generator, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_ACTIONS = 8
+DEFAULT_AT_ONCE = 8
 # Fitting or shipping a model takes room in the application's JVM, so a small heap runs fewer at once.
 _HEAP_PER_ACTION = 400 * 2**20
 
@@ -33,12 +33,24 @@ def start_session(app_name: str = "formguide") -> SparkSession:
     return spark
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_ACTIONS) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int) -> Generator[Any, None, None]:
+    """Run independent Spark actions, and yield their results in order as they come.
+
+    Up to ``at_once`` run together, as far as the heap allows. When one fails or the generator is
+    closed, those that have not begun are dropped.
+    """
     room = max(spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // _HEAP_PER_ACTION, 1)
-    with ThreadPoolExecutor(min(at_once, room, MAX_CONCURRENT_ACTIONS)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    pool = ThreadPoolExecutor(min(at_once, room))
+    try:
+        for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            yield running.result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = DEFAULT_AT_ONCE) -> list[Any]:
+    """Run independent Spark actions side by side and return their results in order."""
+    return list(side_by_side(spark, actions, at_once))
 
 
 def ship_with_tasks(module_name: str) -> None:

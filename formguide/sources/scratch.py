@@ -1,8 +1,8 @@
 """Working space in the shared folder that the session names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
 from uuid import uuid4
@@ -43,10 +43,15 @@ def temporary_path(spark: SparkSession) -> str:
     return f"{_scope.get() or _intermediates(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
+def short_lived_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared one, which goes away when the block ends."""
+    return folders.short_lived(spark, _intermediates(spark, shared_folder(spark)))
+
+
 @contextmanager
 def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
     """Let what this thread materialises within the block last only until the block ends."""
-    with folders.short_lived(spark, _intermediates(spark, shared_folder(spark))) as folder:
+    with short_lived_folder(spark) as folder:
         token = _scope.set(folder)
         try:
             yield
@@ -60,7 +65,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives lost executors. It also gives later steps column pruning
     and its true size, by which Spark decides whether a join may broadcast it.
     """
-    path = temporary_path(rows.sparkSession)
+    return _stored(rows, temporary_path(rows.sparkSession))
+
+
+def in_turn(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply ``steps``, at least one, in order, and materialise each result for the next step to read.
+
+    A step's intermediates are released when its result is written, and that result when the next
+    one is. However many steps there are, the disk thus holds two results at most.
+    """
+    spark, last = rows.sparkSession, temporary_path(rows.sparkSession)
+    with ExitStack() as latest:
+        for number, step in enumerate(steps, 1):
+            with latest.pop_all(), releasing_intermediates(spark):
+                path = last if number == len(steps) else f"{latest.enter_context(short_lived_folder(spark))}/rows"
+                rows = _stored(step(rows), path)
+    return rows
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -123,3 +123,14 @@ def test_a_derived_table_follows_appends_and_replacements(store, table, rows):
     assert names() == names() == [("a",), ("b",)]
     table.replace(rows(("c", 3)))
     assert names() == [("c",)]
+
+
+def test_steps_in_turn_keep_two_results_at_most_and_leave_only_the_last(spark):
+    def step(rows):
+        seen.append(len(list(Path(scratch.shared_folder(spark)).rglob("_SUCCESS"))))
+        return scratch.materialize(rows).selectExpr("id + 1 AS id")
+
+    seen = []
+    result = scratch.in_turn(spark.range(3), [step] * 4)
+    assert tuples(step(result)) == [(5,), (6,), (7,)]
+    assert [count - seen[0] for count in seen] == [0, 1, 1, 1, 1]
