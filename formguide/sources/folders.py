@@ -51,6 +51,14 @@ def read_text(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_head(spark: SparkSession, uri: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, unpacked if its name says that it is compressed."""
+    file_system, path = _resolve(spark, spark._jvm.java.net.URI(uri))
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(path)
+    with closing(file_system.open(path)) as stream:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+
+
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a small folder; fails if the target exists."""
     if exists(spark, target):

@@ -1,9 +1,14 @@
 """CSV files from other programs lose no record unnoticed. All records and their damage are made up for the tests."""
 
+import csv
+import gzip
+import io
 from math import inf
+from random import Random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from formguide.jobs.archive import CsvArchive, import_lines
 from formguide.jobs.modelling import import_export
@@ -12,6 +17,8 @@ from formguide.plans.csv_lines import accepted
 from formguide.plans.csv_tables import EARLIER_NAMES, describe_columns
 from formguide.schemas import TRAINING_DATA
 from formguide.sources.csv_files import read_fields
+from formguide.sources.csv_records import read_records
+from formguide.sources.formats import CSV_WITH_HEADER
 from formguide.sources.inputs import read_table, table_path
 from tests.compare import assert_same_rows, stored, tuples
 from tests.samples import frame
@@ -75,6 +82,44 @@ def test_columns_get_the_narrowest_kind_that_fits(spark, tmp_path):
         describe_columns(header, records, "other")
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_quoting_compression_and_byte_order_marks_change_nothing(spark, store, tmp_path, line_end):
+    path = written(tmp_path, '\ufeff"a","b"', '"x",1', "", '"y",20', line_end=line_end)
+    (tmp_path / "csv" / "more.csv.gz").write_bytes(gzip.compress(f"a,b{line_end}a,3".encode()))
+    expected = [("a", "text", 3, 3, None, None, "y"), ("b", "integer", 3, 3, 20, None, None)]
+    assert tuples(describe_columns(*read_fields(spark, path))) == expected
+    quoted = ",".join(f'"{name}"' for name in TRAINING_DATA.names)
+    (tmp_path / "export.csv").write_bytes(f"{quoted}{line_end}{record(goals='2')}{line_end}".encode())
+    assert tuples(import_export(str(tmp_path / "export.csv"), store), "goals") == [(2.0,)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_read_one_file_as_a_sequential_parser_does(spark, tmp_path, line_end):
+    dice = Random(line_end)
+
+    def field():
+        content = "".join(dice.choices(['""', ",", "\n", "\r\n", "\n\n", "é", " ", "\\", "#"], k=dice.randrange(1, 9)))
+        return dice.choice([f'"{content}"', f'"{content}"', '5" nail', "plain", 'x""'])
+
+    tangled = [",".join(field() for _ in range(3)) for _ in range(400)]
+    spanning = 'long,"' + "a line without a quote\n" * 300 + '",end'
+    text = line_end.join(["a,b,c", *tangled[:200], *['1,"2,3",4'] * 500, spanning, "a,b,c", *tangled[200:]])
+    (tmp_path / "one.csv").write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    header, records = read_fields(session, str(tmp_path / "one.csv"))
+    expected = list(csv.reader(io.StringIO(text, newline="")))
+    assert [header, *sorted(row.fields for row in records.collect())] == [expected[0], *sorted(expected[1:])]
+    assert read_records(session, str(tmp_path / "one.csv")).select(F.count_distinct("place.block")).first()[0] > 10
+
+
+def test_the_librarys_own_exports_read_back_unchanged(spark, tmp_path):
+    texts = [None, "", " ", "a\r", "\r\n", '"', ",", "#a", "a\\", "\x00"]
+    rows = [(left, right) for left in texts for right in texts]
+    CSV_WITH_HEADER.writer(spark.createDataFrame(rows, "a STRING, b STRING")).save(path := str(tmp_path / "csv"))
+    assert_same_rows(read_fields(spark, path)[1].selectExpr("fields[0]", "fields[1]"), rows)
+
+
 def test_the_archive_keeps_records_with_quoted_line_breaks(spark, store):
     names = ["Ash", '"A\nsh"', '"A\r\nsh\r"', '"stray', 'stray"']
     texts = [f"{match},2021-08-01,{name},h" + "," * 13 for match, name in enumerate(names)]
