@@ -1,8 +1,9 @@
-"""Two Unicode helpers that Spark has no built-in for. Both only ever see short strings."""
+"""Decoding HTML's character references, and folding names."""
 
 import html
+import json
 import unicodedata
-from collections.abc import Callable
+from html.entities import html5
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -10,20 +11,62 @@ from pyspark.sql import functions as F
 
 from formguide.schemas import STRING
 
+# Spark searches a map from its start, and the short names are the common ones.
+_NAMED = {name: html5[name] for name in sorted(html5, key=len) if name.endswith(";")}
+# The oldest names also count without their semicolon, even as the start of a longer word.
+_BARE = {name: html5[name] for name in sorted(html5, key=len, reverse=True) if not name.endswith(";")}
+# Among the control codes, HTML gives some the meaning that they have in Windows-1252 and drops most others.
+_CONTROLS = {str(code): read for code in range(0xA0) if (read := html.unescape(f"&#{code};")) != chr(code)}
 
-def _per_string(convert: Callable[[str], str], text: Column) -> Column:
-    @F.arrow_udf(STRING)
-    def converted(texts: pa.Array) -> pa.Array:
-        return pa.array([value and convert(value) for value in texts.to_pylist()], texts.type)
 
-    return converted(text)
+def _table(entries: dict[str, str]) -> Column:
+    """A constant map, which the optimizer builds once."""
+    return F.from_json(F.lit(json.dumps(entries)), "map<string, string>")
+
+
+def _character(code: Column) -> Column:
+    """What a numeric reference stands for. Null stands for a number that is too long to be read."""
+    no_code_point = code.isNull() | (code > 0x10FFFF) | code.between(0xD800, 0xDFFF)
+    no_character = code.between(0xFDD0, 0xFDEF) | (code % 0x10000 >= 0xFFFE)
+    spelled = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32")
+    usual = F.coalesce(_table(_CONTROLS)[code.cast("string")], spelled)
+    return F.when(no_code_point, "�").when(no_character, "").otherwise(usual)
+
+
+def _decoded(piece: Column) -> Column:
+    """A piece of text with its one possible reference, at its start, decoded."""
+
+    def found(pattern: str) -> Column:
+        return F.regexp_extract(piece, pattern, 1)
+
+    def replaced(pattern: str, character: Column) -> Column:
+        return F.when(piece.rlike(pattern), F.concat(character, F.regexp_replace(piece, pattern, "")))
+
+    decimal, hexadecimal = r"\A&#([0-9]++);?", r"\A&#[xX]0*(\p{XDigit}{1,7})\p{XDigit}*+;?"
+    named, bare = r"\A&([A-Za-z0-9]++;)", rf"\A&({'|'.join(_BARE)})"
+    return F.coalesce(
+        replaced(named, _table(_NAMED)[found(named)]),
+        replaced(decimal, _character(found(decimal).try_cast("int"))),
+        replaced(hexadecimal, _character(F.conv(found(hexadecimal), 16, 10).try_cast("int"))),
+        replaced(bare, _table(_BARE)[found(bare)]),
+        piece,
+    )
 
 
 def decode_entities(text: Column) -> Column:
-    """``text`` with HTML's named and numeric character codes turned into their characters."""
-    return _per_string(html.unescape, text)
+    """``text`` with HTML's named and numeric character references decoded, once, by Spark's own expressions."""
+    return F.array_join(F.transform(F.split(text, "(?=&)"), _decoded), "")
 
 
 def folded_name(name: Column) -> Column:
-    """A name without differences of Unicode form, case or outer white space. Accents stay."""
-    return _per_string(lambda value: unicodedata.normalize("NFC", value).lower().strip(" \t\r\n"), name)
+    """A name without differences of Unicode form, case or outer white space. Accents stay.
+
+    Spark cannot normalise Unicode, so this runs in Python and is best applied after rows have been summed up.
+    """
+
+    @F.arrow_udf(STRING)
+    def fold(names: pa.Array) -> pa.Array:
+        folded = (one and unicodedata.normalize("NFC", one).lower().strip(" \t\r\n") for one in names.to_pylist())
+        return pa.array(folded, names.type)
+
+    return fold(name)

@@ -1,9 +1,11 @@
 """The column expressions that read pages. The damaged markup and JSON here are made up for the tests."""
 
+import html
 import json
 import math
 import re
 from datetime import date, datetime
+from html.entities import html5
 from random import Random
 
 import pytest
@@ -91,6 +93,14 @@ def test_labels(check):
     )
 
 
+def test_character_references_are_decoded_as_by_the_standard_library(check):
+    codes = [*range(300), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F332, 0x1FFFF, 0x10FFFD, 0x110000, 2**70]
+    every = [*(f"&{name}" for name in html5), *(f"&#{code};x&#X0{code:x}" for code in codes)]
+    pieces = [*"&&&#;;xX09fé \n", "amp", "not", "notin", "lt", "&#", "&#x", "0000000"]
+    texts = {*every, *random_texts(pieces, 8)}
+    check(text.decode_entities, {one: html.unescape(one) for one in texts} | {None: None})
+
+
 def test_title_dates(check):
     found = dict.fromkeys(["A (August 08 2015) (x)", "(august 8 2015)", "(AUGUST  8  2015)"], date(2015, 8, 8))
     absent = ["(Aug 8 2015)", "(February 29 2015)", "(B) (May 1 2015)", ") (May 1 2015)", "(May 1 15)", "May 1 2015"]

@@ -37,6 +37,7 @@ def test_copies_are_reduced_before_the_shuffle_and_parsed_once_after_it(spark, s
         assert "partial_max(" in before_shuffle and "from_json" not in before_shuffle
         # One pass each to decode the payload, to check it and to read it.
         assert after_shuffle.count("from_json(") == 3
+        assert "Python" not in after_shuffle + before_shuffle
 
 
 def test_filtering_archive_lines_does_not_parse_them_again(spark, small_tables):
