@@ -3,20 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formguide.operators.joins import sifted
 from formguide.operators.ordering import first_few
 from formguide.plans.form import LAGGED_MEASURES
 from formguide.plans.totals import TOTAL_KEY, latest_first, team_totals
-from formguide.schemas import LAGS
+from formguide.schemas import LAGS, MEASURES
+from formguide.sources.scratch import materialize
 from formguide.sources.store import Store
-from formguide.streaming.batches import catch_up, keep_current
+from formguide.streaming.batches import catch_up
 
 _REMEMBERED = max(back for _, back in LAGS.values())
 _TOTAL = (*TOTAL_KEY, *LAGGED_MEASURES)
 
 
 def follow_team_totals(arriving: DataFrame, store: Store) -> DataFrame:
-    """Keep a table of each team's totals per match, and return it."""
-    return keep_current(team_totals(arriving), store, "team_match_totals", TOTAL_KEY)
+    """Keep a table of each team's totals per match, and return it.
+
+    The stream has no state of its own. Each batch is summed and added to the stored totals that it
+    touches, which a sieve picks out without shuffling the others.
+    """
+    table = store.table("team_match_totals", team_totals(arriving).schema, key=TOTAL_KEY)
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        totals = team_totals(batch)
+        if table.locations():
+            added = materialize(totals)
+            touched = sifted(table.read(), added, "match_id")[0].join(added, list(TOTAL_KEY), "left_semi")
+            sums = (F.sum(name).alias(name) for name in ("entries", *MEASURES))
+            totals = added.unionByName(touched).groupBy(*TOTAL_KEY).agg(*sums)
+        table.upsert(totals, tag=tag)
+
+    catch_up(arriving, store, "team_match_totals", handle)
+    return table.read()
 
 
 def _form(rows: DataFrame) -> DataFrame:
