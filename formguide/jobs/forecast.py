@@ -7,7 +7,7 @@ from formguide.jobs import ingest
 from formguide.models import outlook, ratings, rows
 from formguide.models.ensemble import GoalModels
 from formguide.models.forest import ForestSettings
-from formguide.models.scaling import Scaler
+from formguide.models.scaling import PopulationScaler
 from formguide.plans import form, pages, totals
 from formguide.schemas import BIGINT, BOOLEAN, DOUBLE, FEATURES, STRING, schema
 from formguide.session import concurrently
@@ -40,7 +40,7 @@ def predict_fixtures(
         return materialize(sides.withColumns({"row_id": F.monotonically_increasing_id(), "complete": complete}))
 
     learning = rows.model_rows(training_rows)
-    scaler = Scaler.fit(learning)
+    scaler = PopulationScaler().fit(learning)
     scaled = materialize(scaler.transform(learning))
     sides, models = concurrently(store.spark, features, lambda: GoalModels.fit(scaled, settings))
     usable = scaler.transform(rows.encoded(sides.where("complete").select("row_id", *FEATURES)))

@@ -4,14 +4,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formguide.jobs.features import EXPORT_ORDER
-from formguide.models import forest_search, knn, metrics, regression, rows, saved
+from formguide.models import forest_search, knn, metrics, pipelines, regression, rows
 from formguide.models.ensemble import PREDICTIONS, GoalModels
-from formguide.models.forest import Forest, ForestSettings
-from formguide.models.scaling import Scaler, scaled_per_split
+from formguide.models.forest import ForestSettings
+from formguide.models.ledger import trial_ledger
+from formguide.models.scaling import PopulationScaler, scaled_per_split
 from formguide.models.splits import held_out_part, training_part, with_split
 from formguide.operators.distances import Search
 from formguide.operators.ordering import numbered
@@ -29,17 +31,16 @@ _TEST_RESULTS = ("row_id", "match_id", "team", *FEATURES, "goal_pred", LABEL, "k
 
 @dataclass(frozen=True)
 class Experiment:
-    """Model rows that are split into training and test rows, and scaled by the training rows."""
+    """Model rows that are split into training and test rows, ``unscaled`` and as scaled by the training rows."""
 
+    unscaled: DataFrame
     rows: DataFrame
-    scaler: Scaler
 
     @classmethod
     def on(cls, model_rows: DataFrame) -> "Experiment":
         """Split and scale ``model_rows``."""
         split = with_split(model_rows)
-        scaler = Scaler.fit(training_part(split))
-        return cls(materialize(scaler.transform(split)), scaler)
+        return cls(split, materialize(PopulationScaler().fit(training_part(split)).transform(split)))
 
     @property
     def training(self) -> DataFrame:
@@ -91,26 +92,28 @@ def prepare(training_rows: DataFrame, store: Store) -> DataFrame:
 
 def train_forest(
     experiment: Experiment, store: Store, settings: ForestSettings = ForestSettings()
-) -> tuple[Forest, str]:
-    """Fit a forest to the training rows and save it with its scaling; return it and the model's path."""
-    forest, path = Forest.fit(experiment.training, settings), store.new_model_path("forest")
-    saved.save_forest_model(forest, experiment.scaler, path)
-    store.report_figures("forest_settings", **asdict(forest.settings), path=path)
-    return forest, path
+) -> tuple[PipelineModel, str]:
+    """Fit encoding, scaling and forest to the training rows and save them as one model; return it and its path."""
+    model = pipelines.forest_pipeline(settings).fit(training_part(experiment.unscaled))
+    model.save(path := store.new_model_path("forest"))
+    store.report_figures("forest_settings", **asdict(settings.effective()), path=path)
+    return model, path
 
 
 def train_knn(experiment: Experiment, store: Store) -> str:
-    """Save the training rows, which are the nearest-neighbour model, with their scaling; return its path."""
-    path = store.new_model_path("knn")
-    saved.save_knn_model(experiment.training, experiment.scaler, path)
+    """Save encoding, scaling and the training rows as one nearest-neighbour model; return its path."""
+    pipelines.knn_pipeline().fit(training_part(experiment.unscaled)).save(path := store.new_model_path("knn"))
     return path
 
 
 def search_forest(
     experiment: Experiment, store: Store, name: str, candidates: Sequence[ForestSettings]
 ) -> forest_search.Outcome:
-    """Cross-validate ``candidates`` on the training rows, and report their scores under ``name``."""
-    outcome = forest_search.cross_validate(experiment.training, candidates)
+    """Cross-validate ``candidates`` on the training rows, and report their scores under ``name``.
+
+    Finished trials are kept in the store, so the same call resumes a search that was stopped.
+    """
+    outcome = forest_search.cross_validate(experiment.training, candidates, trial_ledger(store))
     store.report(name, outcome.scores)
     return outcome
 

@@ -4,15 +4,18 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import TypeConverters
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.models.metrics import accuracy, mean_squared_error, with_best
 from formguide.models.rows import feature_vector
 from formguide.models.splits import with_folds
+from formguide.models.stages import Stage, param
 from formguide.operators.distances import Search
 from formguide.operators.neighbours import NeighbourIndex, Sizes
-from formguide.schemas import FEATURES, INT, LABEL, schema
+from formguide.schemas import BIGINT, DOUBLE, FEATURES, INT, LABEL, schema
 from formguide.session import concurrently
 from formguide.sources.inputs import small_table
 from formguide.sources.scratch import materialize
@@ -25,6 +28,8 @@ SEARCH_FOLDS = 10
 # Features are mostly whole or short decimals, so many distances are equal but for rounding noise.
 SEARCH_DECIMALS = 9
 
+_EXAMPLES = schema(row_id=BIGINT, **dict.fromkeys((*FEATURES, LABEL), DOUBLE))
+
 
 def _examples(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.select("row_id", feature_vector(), F.col(LABEL).alias("label"), *keep)
@@ -43,7 +48,7 @@ class KnnClassifier:
     """Predicts the commonest label among the nearest training rows, each of which has one vote."""
 
     def __init__(self, training: DataFrame, search: Search = DEFAULT_SEARCH, sizes: Sizes = Sizes()):
-        self._index = NeighbourIndex(_examples(training), search, sizes)
+        self.search, self._index = search, NeighbourIndex(_examples(training), search, sizes)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``neighbour_labels``, ``knn_goal_pred`` and its ``votes``."""
@@ -68,6 +73,48 @@ class KnnClassifier:
         )
 
 
+class _KnnStage(Stage):
+    k = param("k", "the number of neighbours that vote", TypeConverters.toInt)
+    power = param("power", "1 for Manhattan and 2 for Euclidean distance", TypeConverters.toInt)
+    decimals = param("decimals", "to how many decimals distances are compared; None for all")
+    defaults = {"k": DEFAULT_SEARCH.k, "power": DEFAULT_SEARCH.power, "decimals": None}
+
+
+class KnnModel(_KnnStage, Model):
+    """The classifier as a stage of a pipeline. It is saved with its ``examples``, and indexes them on first use."""
+
+    examples: DataFrame | None = None
+    _classifier: KnnClassifier | None = None
+
+    def save_files(self, spark: SparkSession, path: str) -> None:
+        """Write the examples as a table."""
+        self.examples.write.parquet(f"{path}/examples")
+
+    def open_files(self, spark: SparkSession, path: str) -> None:
+        """Open the table of examples."""
+        self.examples = spark.read.schema(_EXAMPLES).parquet(f"{path}/examples")
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        search = Search(*map(self.getOrDefault, ("k", "power", "decimals")))
+        if self._classifier is None or self._classifier.search != search:
+            self._classifier = KnnClassifier(self.examples, search)
+        return self._classifier.predict(rows)
+
+
+class KnnLearner(_KnnStage, Estimator[KnnModel]):
+    """Remembers the labelled rows, which need a unique ``row_id`` and numeric features."""
+
+    @classmethod
+    def of(cls, search: Search) -> "KnnLearner":
+        """A learner for this search."""
+        return cls(k=search.k, power=search.power, decimals=search.decimals)
+
+    def _fit(self, training: DataFrame) -> KnnModel:
+        model = self._copyValues(KnnModel())
+        model.examples = materialize(training.dropna(subset=LABEL).to(_EXAMPLES))
+        return model
+
+
 def calibration(predicted: DataFrame) -> DataFrame:
     """Predictions grouped by their winning votes: the share of the vote beside how often they are right."""
     return predicted.groupBy("votes").agg(

@@ -1,57 +1,46 @@
 """Standardising features by mean and population deviation; MLlib's scaler uses the sample's."""
 
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formguide.models.splits import held_out_part, training_part
-from formguide.schemas import DOUBLE, FEATURES, STRING, schema
+from formguide.models.stages import Stage, param
+from formguide.schemas import FEATURES
 from formguide.session import concurrently
-from formguide.sources.inputs import small_table
 
-_SAVED = schema(feature=STRING, mean=DOUBLE, deviation=DOUBLE)
 
+class Scaling(Stage, Model):
+    """Scales columns in place. One that has seen no rows can scale none, and returns none."""
 
-@dataclass(frozen=True)
-class Scaler:
-    """The mean and deviation of each feature. A constant feature has deviation 1, and so becomes 0."""
+    figures = param("figures", "the mean and the deviation of each column, by its name")
 
-    figures: dict[str, tuple[float, float]]
-
-    @classmethod
-    def fit(cls, rows: DataFrame) -> "Scaler":
-        """Measure the features of ``rows`` in one pass."""
-        # Rounding can give equal values a tiny deviation, so their extremes are compared instead.
-        figures = "if(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), array(min({0}), 1)) AS {0}"
-        measured = rows.selectExpr(*map(figures.format, FEATURES)).first().asDict()
-        return cls({name: (mean, deviation) for name, (mean, deviation) in measured.items() if mean is not None})
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Scale the feature columns in place. A scaler that has seen no rows can scale none."""
-        if not self.figures:
-            return rows.limit(0)
+    def _transform(self, rows: DataFrame) -> DataFrame:
         scaled = {}
-        for name, (mean, deviation) in self.figures.items():
-            offset, unit = f"({name} - double('{mean!r}'))", f"double('{deviation!r}')"
+        for name, (mean, deviation) in self.getOrDefault("figures").items():
+            offset, unit = f"(`{name}` - double('{mean!r}'))", f"double('{deviation!r}')"
             # A value equal to the mean would otherwise come out as rounding noise.
             scaled[name] = F.expr(f"if(abs({offset}) <= 1e-9 * {unit}, 0, {offset} / {unit})")
-        return rows.withColumns(scaled)
+        return rows.withColumns(scaled) if scaled else rows.limit(0)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the figures as a table with one row per feature."""
-        rows = [(name, *figures) for name, figures in self.figures.items()]
-        small_table(spark, rows, _SAVED).coalesce(1).write.parquet(path)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Scaler":
-        """Read what ``save`` wrote."""
-        saved = spark.read.schema(_SAVED).parquet(path).collect()
-        return cls({feature: (mean, deviation) for feature, mean, deviation in saved})
+class PopulationScaler(Stage, Estimator[Scaling], HasInputCols):
+    """Measures ``inputCols`` in one pass. A constant column gets the deviation 1, and so becomes 0."""
+
+    defaults = {"inputCols": list(FEATURES)}
+
+    def _fit(self, rows: DataFrame) -> Scaling:
+        # Rounding can give equal values a tiny deviation, so their extremes are compared instead.
+        figures = "if(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), array(min({0}), 1)) AS {0}"
+        measured = rows.selectExpr(*(figures.format(f"`{name}`") for name in self.getInputCols())).first().asDict()
+        return Scaling(figures={name: pair for name, pair in measured.items() if pair[0] is not None})
 
 
 def scaled_per_split(rows: DataFrame) -> DataFrame:
     """Each split scaled by its own figures, so that neither influences the other."""
-    train, test = training_part(rows), held_out_part(rows)
-    of_train, of_test = concurrently(rows.sparkSession, lambda: Scaler.fit(train), lambda: Scaler.fit(test))
+    train, test = parts = training_part(rows), held_out_part(rows)
+    of_train, of_test = concurrently(rows.sparkSession, *(partial(PopulationScaler().fit, part) for part in parts))
     return of_train.transform(train).union(of_test.transform(test))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from formguide.jobs import forecast, modelling, weekly
 from formguide.jobs.modelling import Experiment
-from formguide.models import backtests, forest_search, knn, metrics, rows, saved
+from formguide.models import backtests, forest_search, knn, metrics, pipelines, rows
 from formguide.models.forest import Forest, ForestSettings
 from formguide.models.knn import KnnClassifier
+from formguide.models.ledger import SETTINGS
 from formguide.models.splits import held_out_part
-from formguide.schemas import HISTORY_TABLES, LABEL
+from formguide.schemas import FEATURES, HISTORY_TABLES, LABEL
 from formguide.sources.inputs import read_table, read_tables
 from formguide.sources.store import Store
 
@@ -65,13 +66,19 @@ def forest_goal_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All model rows with the prediction of a forest that was trained, saved and loaded again."""
     experiment = _experiment(spark, data_dir)
     _, path = modelling.train_forest(experiment, Store.scratch(spark))
-    forest = saved.load_forest_model(spark, path).model
-    return forest.predict(experiment.rows).select("row_id", "split", LABEL, "goal_pred")
+    predicted = pipelines.load_model(spark, path).transform(experiment.unscaled)
+    return predicted.select("row_id", "split", LABEL, "goal_pred")
+
+
+def goal_count_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every row with usable features, labelled or not, a saved forest's chance of each goal count."""
+    _, path = modelling.train_forest(_experiment(spark, data_dir), Store.scratch(spark))
+    return pipelines.goal_chances(path, read_table(spark, data_dir, "training_rows").select("row_id", *FEATURES))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by how much the trained forest relies on them."""
-    return Forest.fit(_experiment(spark, data_dir).training).importances()
+    return Forest.fit(_experiment(spark, data_dir).training).importances(spark)
 
 
 def _search_and_refit(spark: SparkSession, data_dir: str, candidates: Sequence[ForestSettings]) -> DataFrame:
@@ -94,9 +101,10 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_tuned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out rows predicted by the forest that wins a random search and a grid around it."""
     experiment, store = _experiment(spark, data_dir), Store.scratch(spark)
-    forest, _ = modelling.train_forest(experiment, store, modelling.tune_forest(experiment, store))
-    chosen = (F.lit(getattr(forest.settings, name)).alias(name) for name in forest_search.SETTINGS.names)
-    return forest.predict(experiment.held_out).select("row_id", *chosen, LABEL, "goal_pred")
+    best = modelling.tune_forest(experiment, store)
+    model, _ = modelling.train_forest(experiment, store, best)
+    chosen = (F.lit(getattr(best.effective(), name)).alias(name) for name in SETTINGS.names)
+    return model.transform(held_out_part(experiment.unscaled)).select("row_id", *chosen, LABEL, "goal_pred")
 
 
 def knn_goal_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,3 +179,8 @@ SELECT (SELECT count(*) FROM ({MATCH_HISTORY_AFTER_INGEST})) AS history_rows,
        avg((knn_goal_pred = goals)::INT) FILTER (split = 'test') AS knn_accuracy
 FROM ({_EACH_SPLIT_PREDICTIONS})
 """
+
+SCORED_GOAL_COUNTS = f"""
+SELECT row_id, unnest((SELECT list(DISTINCT goals) FROM ({STANDARDIZE_FEATURES}) WHERE split = 'train')) AS goal_count
+FROM training_rows WHERE h_a IN ('h', 'a') AND NOT ({" OR ".join(map(missing, FEATURES))})
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formguide.jobs import modelling
 from formguide.models import forest_search, knn, rows
-from formguide.models.scaling import Scaler, scaled_per_split
+from formguide.models.scaling import PopulationScaler, scaled_per_split
 from formguide.models.splits import training_part, with_folds, with_split
 from formguide.plans import profiles
 from formguide.schemas import FEATURES, LABEL
@@ -69,7 +69,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All model rows scaled by the training rows, whose figures are saved for later scoring."""
     split = with_split(_model_rows(spark, data_dir))
-    scaler = Scaler.fit(training_part(split))
+    scaler = PopulationScaler().fit(training_part(split))
     scaler.save(spark, Store.scratch(spark).new_model_path("scaler"))
     return scaler.transform(split).select("row_id", "split", *FEATURES, LABEL)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formguide.models import rows
-from formguide.models.saved import load_knn_model
+from formguide.models.pipelines import load_model
 from formguide.schemas import BIGINT, DOUBLE, FEATURES, STRING, schema
 from formguide.sources.scratch import materialize
 from formguide.sources.store import Store
@@ -18,14 +18,13 @@ def score_arriving_rows(arriving: DataFrame, model_path: str, store: Store) -> D
 
     A row that cannot be scored is kept, with 'incomplete' or 'bad_side' as its status.
     """
-    model = load_knn_model(store.spark, model_path)
+    model = load_model(store.spark, model_path)
     table = store.table("goal_scores", _SCORES)
 
     def handle(batch: DataFrame, tag: str) -> None:
         status = F.coalesce(rows.fault(batch, FEATURES), F.lit("scored"))
         checked = materialize(batch.select("row_id", "match_id", "team", status.alias("status"), *FEATURES))
-        usable = rows.encoded(checked.where(F.col("status") == "scored").select("row_id", *FEATURES))
-        predictions = model.predict(usable).select("row_id", "knn_goal_pred")
+        predictions = model.transform(checked.select("row_id", *FEATURES)).select("row_id", "knn_goal_pred")
         table.append(materialize(checked.drop(*FEATURES).join(predictions, "row_id", "left")), tag)
 
     catch_up(arriving, store, "goal_scores", handle)

@@ -81,3 +81,11 @@ def model_frame(spark, features, labels):
     """Model rows numbered from 0, from a matrix of the 18 features and their labels."""
     columns = {"row_id": np.arange(len(labels)), **dict(zip(FEATURES, features.T)), LABEL: np.asarray(labels, float)}
     return spark.createDataFrame(pa.table(columns), schema(row_id=BIGINT, **dict.fromkeys((*FEATURES, LABEL), DOUBLE)))
+
+
+def ruled_rows(spark, size, seed):
+    """Model rows labelled 0, 2.5 or 5 by the signs of two features. The last ten repeat the first ten."""
+    features = np.random.default_rng(seed).normal(size=(size, len(FEATURES)))
+    features[:, 0] = 1.0
+    features[-10:] = features[:10]
+    return model_frame(spark, features, 2.5 * (features[:, 1] > 0) + 2.5 * (features[:, 4] > 0))

@@ -11,7 +11,7 @@ from formguide.jobs.modelling import Experiment
 from formguide.models import metrics, rows
 from formguide.models.forest import ForestSettings
 from formguide.models.knn import KnnClassifier
-from formguide.models.scaling import Scaler
+from formguide.models.scaling import PopulationScaler
 from formguide.models.splits import with_split
 from formguide.plans import profiles
 from formguide.queries import models_sql
@@ -44,7 +44,7 @@ def test_constant_columns_are_recognised_despite_rounding_across_partitions(spar
     # The mean of a partition of 11 times 0.2 is merged as something other than 0.2.
     constant = spark.range(0, 33, 1, 3).select("id", *(F.lit(0.2).alias(name) for name in FEATURES))
     assert constant.select(F.stddev_pop("h_a")).first()[0] > 0
-    assert set(Scaler.fit(constant).transform(constant).drop("id").first()) == {0.0}
+    assert set(PopulationScaler().fit(constant).transform(constant).drop("id").first()) == {0.0}
     assert set(tuples(profiles.densities(constant), "column_name")) == {("id",)}
     assert profiles.drift(constant, "id").isEmpty()
     assert set(tuples(profiles.moments(constant, "h_a"), "h_a_correlation")) == {(None,)}

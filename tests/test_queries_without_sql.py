@@ -99,6 +99,19 @@ def test_the_full_forest_beats_the_constant_guess(spark, medium_tables):
     assert ((tested.goals - tested.goal_pred) ** 2).mean() < ((tested.goals - learned.goals.mode()[0]) ** 2).mean()
 
 
+@pytest.mark.slow
+def test_the_chances_of_goal_counts_beat_the_shares_of_the_training_labels(spark, medium_tables):
+    found = models.goal_count_chances(spark, medium_tables)
+    assert_matches_sql(found.drop("chance"), models_sql.SCORED_GOAL_COUNTS, medium_tables)
+    chances = found.toPandas().pivot(index="row_id", columns="goal_count", values="chance")
+    assert chances.sum(axis=1).to_numpy() == pytest.approx(1, abs=1e-6) and chances.min(axis=None) >= 0
+    with duck(medium_tables) as connection:
+        split = connection.sql(preparation_sql.TRAIN_TEST_SPLIT).df()
+    happened, tested = split.goals.to_numpy()[:, None] == chances.columns.to_numpy(), split.split == "test"
+    errors = (chances.loc[split.row_id[tested]].to_numpy() - happened[tested]) ** 2
+    assert errors.mean() < ((happened[~tested].mean(axis=0) - happened[tested]) ** 2).mean()
+
+
 def test_approximate_neighbours_are_mostly_but_not_all_exact(spark, medium_tables):
     found = models.approx_knn_neighbours(spark, medium_tables).toPandas()
     with duck(medium_tables) as connection:
