@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from formguide import site
-from formguide.jobs import features, forecast, ingest, modelling, upkeep, weekly
+from formguide.jobs import features, forecast, ingest, modelling, typed_history, upkeep, weekly
 from formguide.models.forest import ForestSettings
+from formguide.models.pipelines import goal_chances
 from formguide.plans import audits, csv_tables
 from formguide.plans.league_pages import Competitions
 from formguide.plans.training_table import OpponentLookup
@@ -59,15 +60,37 @@ def run_weekly(spark: SparkSession, args: Arguments) -> DataFrame:
     return weekly.weekly_run(_pages(spark, args), _store(spark, args), args.league, _competitions(args), _forest(args))
 
 
-def run_ingest(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Refresh league and player history and append new matches. Fails if a league page stops it."""
-    summary = ingest.weekly_ingest(_pages(spark, args), _store(spark, args), _competitions(args))
-    stopped = [line.table_name for line in summary.collect() if line.action == "stopped"]
-    if stopped:
+def _unless_stopped(summary: DataFrame, args: Arguments) -> DataFrame:
+    actions = dict(summary.select("table_name", "action").collect())
+    if stopped := [table for table in HISTORY_TABLES if actions[table] == "stopped"]:
         raise SystemExit(f"{', '.join(stopped)} left as before; see {args.store}/reports/{stopped[0]}_problems")
     return summary
 
 
+def run_ingest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Refresh league and player history and append new matches. Fails if a league page stops it."""
+    return _unless_stopped(ingest.weekly_ingest(_pages(spark, args), _store(spark, args), _competitions(args)), args)
+
+
+def run_ingest_crawl(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Ingest a crawler's folder of fetched files, and account for every URL. Fails if a league page stops it."""
+    outcome = ingest.ingest_crawl(args.crawl, _store(spark, args), _competitions(args))
+    _unless_stopped(outcome.summary, args)
+    return outcome.account
+
+
+def run_type_fields(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the pages' history with a typed column for every payload field, and list the added columns."""
+    store = _store(spark, args)
+    typed_history.store_typed_history(_pages(spark, args), store, _competitions(args))
+    return typed_history.added_fields(store)
+
+
+def run_link(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the league history with the id of each row's match, and count the rows by status."""
+    return upkeep.link_league_history(_store(spark, args)).groupBy("status").count()
+
+
 def run_revise(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring stored matches in line with their newest pages."""
     return upkeep.merge_revisions(_pages(spark, args), _store(spark, args))
@@ -110,6 +133,11 @@ def run_score(spark: SparkSession, args: Arguments) -> DataFrame:
     return scoring.score_arriving_rows(arriving, args.model, _store(spark, args))
 
 
+def run_chances(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give the chance of every goal count for unscaled feature rows, by a saved forest."""
+    return goal_chances(args.model, read_files(spark, args.rows, "training_rows"))
+
+
 def run_stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Catch up with the files that have arrived since the stream last ran."""
     table, job = _STREAMS[args.stream]
@@ -117,10 +145,11 @@ def run_stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run Spark SQL on the store's three history tables."""
+    """Run Spark SQL on the store's three history tables, and on typed_NAME for those with every payload field."""
     store = _store(spark, args)
     for table in HISTORY_TABLES:
         store.history(table).read().createOrReplaceTempView(table)
+        typed_history.read_typed_history(store, table).createOrReplaceTempView(f"typed_{table}")
     return spark.sql(args.statement)
 
 
@@ -157,6 +186,8 @@ _ARGUMENTS = {
     "--store": {"required": True, "help": "the folder of the stored tables, reports and models"},
     "--start-from": {"metavar": "DATA", "help": "a folder of history tables to begin an empty store with"},
     "--pages": {"required": True, "help": "Parquet files of fetched pages"},
+    "--crawl": {"required": True, "help": "a folder of fetched files, with the logs of the fetches in log/"},
+    "--rows": {"required": True, "help": "Parquet files of feature rows, which need no label"},
     "--fixtures": {"required": True, "help": "Parquet files of announced matches"},
     "--source": {"required": True, "help": "the folder in which Parquet files arrive"},
     "--files-per-batch": {"type": int, "help": "by default, all waiting files form one batch"},
@@ -169,7 +200,7 @@ _ARGUMENTS = {
     "--trees": {"type": int, "default": ForestSettings.trees},
     "--max-depth": {"type": int, "default": ForestSettings.max_depth},
     "--min-leaf": {"type": int, "default": ForestSettings.min_leaf},
-    "--tune": {"action": "store_true", "help": "also run the parameter searches and report them"},
+    "--tune": {"action": "store_true", "help": "also run, or resume, the parameter searches and report them"},
     "--output": {"help": "a new folder for the result as Parquet; by default its first rows are shown"},
 }
 _STORE = ("--store", "--start-from")
@@ -179,6 +210,9 @@ _ARRIVALS = ("--source", "--files-per-batch")
 _COMMANDS = {
     "weekly": (run_weekly, *_STORE, "--pages", *_COVERED, "--league", *_FOREST),
     "ingest": (run_ingest, *_STORE, "--pages", *_COVERED),
+    "ingest-crawl": (run_ingest_crawl, *_STORE, "--crawl", *_COVERED),
+    "type-fields": (run_type_fields, *_STORE, "--pages", *_COVERED),
+    "link": (run_link, *_STORE),
     "revise": (run_revise, *_STORE, "--pages"),
     "repair": (run_repair, *_STORE),
     "features": (run_features, *_STORE, "--league", "--opponent-lookup"),
@@ -186,6 +220,7 @@ _COMMANDS = {
     "save-models": (run_save_models, *_STORE, "--export", *_FOREST),
     "forecast": (run_forecast, *_STORE, "--fixtures", "--export", *_FOREST),
     "score": (run_score, *_STORE, "--model", *_ARRIVALS),
+    "chances": (run_chances, "--model", "--rows"),
     "stream": (run_stream, "stream", *_STORE, *_ARRIVALS),
     "sql": (run_sql, "statement", *_STORE),
     "name-tables": (run_name_tables, *_STORE, "--database"),

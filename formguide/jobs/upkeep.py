@@ -1,4 +1,4 @@
-"""Correcting match history, which the ingest only ever appends to."""
+"""Correcting match history, which the ingest only ever appends to, and linking the league history to it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formguide.functions import payloads
 from formguide.jobs.ingest import extract_rosters
 from formguide.operators.joins import lookup, sifted
-from formguide.plans import changes, pages
+from formguide.plans import changes, linking, pages
 from formguide.schemas import MATCH_HISTORY
 from formguide.sources.scratch import materialize
 from formguide.sources.store import Store
@@ -43,3 +43,9 @@ def drop_repeated_rows(store: Store) -> DataFrame:
     if not shrunk.isEmpty():
         history.replace(clean.union(singles.drop("copies")))
     return shrunk
+
+
+def link_league_history(store: Store) -> DataFrame:
+    """Store and return the league history with a ``status`` and, where it is beyond doubt, a ``match_id`` per row."""
+    histories = (store.history(table).read() for table in ("table_history", "match_history"))
+    return store.keep("linked_table_history", linking.with_match_ids(*histories))

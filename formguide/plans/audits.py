@@ -225,3 +225,27 @@ def estimated_counts(match_history: DataFrame) -> DataFrame:
         .unionByName(overall)
         .withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted})
     )
+
+
+def crawl_account(
+    newest: DataFrame,
+    listings: DataFrame,
+    table_history: DataFrame,
+    player_history: DataFrame,
+    match_history: DataFrame,
+) -> DataFrame:
+    """Each crawled URL with what came of it: a sitemap's listings, or the stored rows of its match or league season.
+
+    A count is null where it does not apply to the kind of page.
+    """
+    counted = {
+        "listings": ("sitemap", listings, ["url"]),
+        "roster_rows": ("match", match_history, ["match_id"]),
+        "team_rows": ("league", table_history, ["league", "season"]),
+        "player_rows": ("league", player_history, ["league", "season"]),
+    }
+    account = pages.with_url_keys(newest.drop("html"))
+    for name, (kind, rows, keys) in counted.items():
+        account = lookup(account, rows.groupBy(*keys).agg(F.count("*").alias(name)), keys)
+        account = account.withColumn(name, F.when(F.col("kind") == kind, F.coalesce(name, F.lit(0))))
+    return account.select("url", "kind", "copies", "fetched_at", "html_md5", *counted)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formguide.jobs import forecast, ingest, upkeep
 from formguide.models import outlook
-from formguide.plans import audits, standings
+from formguide.plans import audits, linking, standings
 from formguide.schemas import HISTORY_TABLES
 from formguide.sources.inputs import read_table, read_tables
 from formguide.sources.scratch import materialize
@@ -24,6 +24,12 @@ def repair_double_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.drop_repeated_rows(Store.scratch(spark).start_from(data_dir, "match_history"))
 
 
+def link_league_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct entry of the league history with its match id, or with why it has none."""
+    linked = upkeep.link_league_history(Store.scratch(spark).start_from(data_dir, "table_history", "match_history"))
+    return linked.select(*linking.ENTRY, "status", "match_id").distinct()
+
+
 def unmatched_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team names that find no league rows, and so have no form, with the name probably meant."""
     return audits.unmatched_names(*read_tables(spark, data_dir, "match_history", "table_history"))

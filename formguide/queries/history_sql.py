@@ -37,6 +37,33 @@ JOIN (SELECT match_id, count(*) AS rows_after, {total("goals")} AS goals_after
 WHERE rows_after < rows_before
 """
 
+LINK_LEAGUE_MATCHES = rf"""
+WITH entries AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS entry
+    FROM (SELECT DISTINCT league, season, team_id, team, kickoff, h_a, scored, missed FROM table_history)
+), scores AS (
+    SELECT match_id, {total("if(h_a = 'h', goals, own_goals)")} AS home,
+           {total("if(h_a = 'a', goals, own_goals)")} AS away
+    FROM match_history WHERE h_a IN ('h', 'a') GROUP BY match_id
+), pairs AS (
+    SELECT entry, match_id, h_a, min(abs(match_date - kickoff::DATE)) AS days,
+           bool_or(scored = if(h_a = 'h', home, away) AND missed = if(h_a = 'h', away, home)) IS NOT TRUE AS differs
+    FROM entries JOIN match_history AS roster USING (h_a) JOIN scores USING (match_id)
+    WHERE h_a IN ('h', 'a') AND abs(match_date - kickoff::DATE) <= 1
+      AND trim(lower(nfc_normalize(entries.team)), E' \t\r\n') = trim(lower(nfc_normalize(roster.team)), E' \t\r\n')
+    GROUP BY entry, match_id, h_a
+), judged AS (
+    SELECT entry, match_id, count(*) OVER (PARTITION BY entry ORDER BY differs, days) = 1
+                        AND count(*) OVER (PARTITION BY match_id, h_a ORDER BY differs, days) = 1 AS linked
+    FROM pairs
+)
+SELECT entries.* EXCLUDE (entry), coalesce(status, 'unmatched') AS status, match_id
+FROM entries LEFT JOIN (
+    SELECT entry, if(bool_or(linked), 'linked', 'ambiguous') AS status, max(match_id) FILTER (linked) AS match_id
+    FROM judged GROUP BY entry
+) USING (entry)
+"""
+
 UNMATCHED_TEAM_NAMES = r"""
 WITH known AS (SELECT DISTINCT team AS name FROM table_history),
 strangers AS (

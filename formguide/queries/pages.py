@@ -1,12 +1,14 @@
 """Queries on fetched pages: what they hold, what is wrong with them, and loading them."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.functions import urls
-from formguide.jobs import ingest, upkeep
-from formguide.plans import audits, changes, league_pages, match_pages, pages
-from formguide.schemas import HISTORY_TABLES
+from formguide.jobs import ingest, typed_history, upkeep
+from formguide.plans import audits, changes, league_pages, match_pages, pages, typed_fields
+from formguide.schemas import HISTORY_TABLES, INPUT_TABLES
 from formguide.sources.inputs import read_table
 from formguide.sources.store import Store
 
@@ -65,6 +67,19 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.field_census(page_payloads(spark, data_dir))
 
 
+def store_all_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of an undeclared payload field, read back from tables in which each has a typed column."""
+    store, keys = Store.scratch(spark), ("season", "team_id", "kickoff", "match_id", "player_id")
+    typed_history.store_typed_history(_pages(spark, data_dir), store)
+    values = []
+    for name in HISTORY_TABLES:
+        rows = typed_history.read_typed_history(store, name)
+        own_keys = [key for key in keys if key in INPUT_TABLES[name].names]
+        values.append(typed_fields.added_values(rows, own_keys).withColumn("table_name", F.lit(name)))
+    values = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), values)
+    return values.select("table_name", *keys, *values.drop("table_name", *keys).columns)
+
+
 def match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title, team names and date on the newest page of each match."""
     newest = pages.newest_per_match(_pages(spark, data_dir))

@@ -1,5 +1,7 @@
 """DuckDB SQL for the queries on fetched pages."""
 
+from formguide.plans.league_pages import HISTORY_FIELDS, PLAYER_FIELDS, PRESSING_FIELDS, PRESSING_PARTS
+from formguide.plans.match_pages import ENTRY_FIELDS
 from formguide.schemas import MATCH_HISTORY
 from formguide.site import BASE_URL, LEAGUES, SEASONS
 
@@ -105,8 +107,8 @@ def _real(record: str, path: str) -> str:
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
-def roster_rows(checked: str) -> str:
-    """The match history in the accepted pages of ``with_reason``."""
+def roster_rows(checked: str, also: str = "") -> str:
+    """The match history in the accepted pages of ``with_reason``, and ``also`` any columns made of each entry."""
     return f"""
     WITH accepted AS MATERIALIZED (FROM ({checked}) WHERE reason IS NULL)
     SELECT match_id, match_date, team, entry ->> 'h_a' AS h_a,
@@ -116,14 +118,14 @@ def roster_rows(checked: str) -> str:
            {_real("entry", "shots")} AS shots, {_real("entry", "xG")} AS xg,
            {_real("entry", "key_passes")} AS key_passes, {_real("entry", "assists")} AS assists,
            {_real("entry", "xA")} AS xa, {_real("entry", "xGChain")} AS xg_chain,
-           {_real("entry", "xGBuildup")} AS xg_buildup
+           {_real("entry", "xGBuildup")} AS xg_buildup, {also}
     FROM (SELECT match_id, match_date, home_team AS team, unnest(payload -> '$.h.*') AS entry FROM accepted
           UNION ALL
           SELECT match_id, match_date, away_team, unnest(payload -> '$.a.*') FROM accepted)
     """
 
 
-def history_rows(pages: str) -> str:
+def history_rows(pages: str, also: str = "") -> str:
     """The league history in the teams payloads of ``with_payload``, with each row's url and fetched_at."""
     return f"""
     WITH good AS MATERIALIZED (FROM ({pages}) WHERE payload_type = 'OBJECT'),
@@ -139,22 +141,41 @@ def history_rows(pages: str) -> str:
            {_real("game", "xG")} AS xg, {_real("game", "xGA")} AS xga,
            {_whole("game", "ppda.att", "BIGINT")} AS ppda_att, {_whole("game", "ppda.def", "BIGINT")} AS ppda_def,
            {_whole("game", "ppda_allowed.att", "BIGINT")} AS ppda_allowed_att,
-           {_whole("game", "ppda_allowed.def", "BIGINT")} AS ppda_allowed_def
+           {_whole("game", "ppda_allowed.def", "BIGINT")} AS ppda_allowed_def, {also}
     FROM games
     """
 
 
-def listings(pages: str) -> str:
-    """One row of match_id and fetched_at for each match URL in the sitemaps among ``pages``."""
+def listings(pages: str, also: str = "") -> str:
+    """One row of match_id, fetched_at and ``also`` for each match URL in the sitemaps among ``pages``."""
     return rf"""
     SELECT TRY_CAST(regexp_extract(split_part(trim(location, E' \t\r\n'), '?', 1), '/match/(\d{{1,18}})$', 1)
-                    AS BIGINT) AS match_id, fetched_at
-    FROM (SELECT unnest(regexp_extract_all(html, '(?s)<!--.*?-->|<loc>([^<]*)</loc>', 1)) AS location, fetched_at
+                    AS BIGINT) AS match_id, fetched_at, {also}
+    FROM (SELECT unnest(regexp_extract_all(html, '(?s)<!--.*?-->|<loc>([^<]*)</loc>', 1)) AS location, fetched_at, url
           FROM ({pages}) WHERE kind = 'sitemap')
     WHERE match_id IS NOT NULL
     """
 
 
+def crawl_account(fetches: str) -> str:
+    """Each URL of some keyed ``fetches``, with its newest copy and what the history holds of it after the ingest."""
+    newest = f"FROM ({fetches}) QUALIFY row_number() OVER (PARTITION BY url {NEWEST_FIRST}) = 1"
+
+    def count(kind: str, rows: str, keys: str) -> str:
+        same = " AND ".join(f"counted.{key} = page.{key}" for key in keys.split())
+        return f"CASE WHEN kind = '{kind}' THEN (SELECT count(*) FROM {rows} AS counted WHERE {same}) END"
+
+    return f"""
+    WITH listed AS MATERIALIZED ({listings(newest, "url")}), rosters AS MATERIALIZED ({MATCH_HISTORY_AFTER_INGEST}),
+         teams AS MATERIALIZED ({TABLE_HISTORY_AFTER_INGEST}), players AS MATERIALIZED ({PLAYER_HISTORY_AFTER_INGEST})
+    SELECT url, kind, copies, fetched_at, md5(html) AS html_md5, {count("sitemap", "listed", "url")} AS listings,
+           {count("match", "rosters", "match_id")} AS roster_rows,
+           {count("league", "teams", "league season")} AS team_rows,
+           {count("league", "players", "league season")} AS player_rows
+    FROM ({newest}) AS page JOIN (SELECT url, count(*) AS copies FROM ({fetches}) GROUP BY url) USING (url)
+    """
+
+
 LATEST_PAGES = f"""
 SELECT url, kind, match_id, league, season, fetched_at, length(html)::INT AS html_length, copies
 FROM ({_NEWEST_PER_URL}) JOIN (SELECT url, count(*) AS copies FROM raw_pages GROUP BY url) USING (url)
@@ -230,14 +251,48 @@ REFRESH_TABLE_HISTORY = f"""
 SELECT * EXCLUDE (url, fetched_at) FROM ({history_rows(with_payload(_NEWEST_LEAGUE_PAGES, "'teamsData'"))})
 """
 
-REFRESH_PLAYER_HISTORY = f"""
+_PLAYER_RECORDS = f"""
 WITH good AS MATERIALIZED (FROM ({with_payload(_NEWEST_LEAGUE_PAGES, "'playersData'")}) WHERE payload_type = 'ARRAY')
+SELECT league, season, unnest(payload -> '$[*]') AS record FROM good
+"""
+
+REFRESH_PLAYER_HISTORY = f"""
 SELECT {_whole("record", "id", "BIGINT")} AS player_id, record ->> 'player_name' AS player,
        record ->> 'team_title' AS team, league, season,
        {_whole("record", "games")} AS games, {_whole("record", "time")} AS minutes_played,
        {_whole("record", "goals")} AS goals, {_whole("record", "assists")} AS assists,
        {_whole("record", "shots")} AS shots, {_real("record", "xG")} AS xg, {_real("record", "xA")} AS xa
-FROM (SELECT league, season, unnest(payload -> '$[*]') AS record FROM good)
+FROM ({_PLAYER_RECORDS})
+"""
+
+STORE_ALL_PAYLOAD_FIELDS = rf"""
+WITH elements AS MATERIALIZED ({history_rows(with_payload(_NEWEST_LEAGUE_PAGES, "'teamsData'"), "game")}),
+records AS (
+    SELECT 'table_history' AS table_name, season, team_id, kickoff, game AS record, '' AS prefix,
+           {[*HISTORY_FIELDS.values(), *PRESSING_FIELDS]} AS declared FROM elements
+    UNION ALL
+    SELECT 'table_history', season, team_id, kickoff, game -> parent, parent || '_', {list(PRESSING_PARTS)}
+    FROM (SELECT *, unnest({list(PRESSING_FIELDS)}) AS parent FROM elements)
+    UNION ALL BY NAME
+    SELECT 'player_history' AS table_name, season, {_whole("record", "id", "BIGINT")} AS player_id, record,
+           {list(PLAYER_FIELDS.values())} AS declared FROM ({_PLAYER_RECORDS})
+    UNION ALL BY NAME
+    SELECT 'match_history' AS table_name, match_id, player_id, entry AS record,
+           {list(ENTRY_FIELDS.values())} AS declared FROM ({roster_rows(_CHECKED, "entry")})
+), members AS (
+    SELECT *, regexp_full_match(text, '-?(0|[1-9]\d*)') AND TRY_CAST(text AS BIGINT) IS NOT NULL AS whole,
+           regexp_full_match(text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
+           AND isfinite(TRY_CAST(text AS DOUBLE)) IS TRUE AS finite
+    FROM (SELECT *, unnest(json_keys(record)) AS name, unnest(record ->> '$.*') AS text FROM records)
+    WHERE text IS NOT NULL AND NOT list_contains(declared, name)
+)
+SELECT table_name, season, team_id, kickoff, match_id, player_id, concat(prefix, name) AS field,
+       CASE WHEN bool_and(whole) OVER own THEN 'bigint' WHEN bool_and(finite) OVER own THEN 'double'
+            ELSE 'string' END AS column_type,
+       CASE WHEN column_type = 'bigint' THEN TRY_CAST(text AS BIGINT) END AS integer_value,
+       CASE WHEN column_type = 'double' THEN TRY_CAST(text AS DOUBLE) END AS number_value,
+       CASE WHEN column_type = 'string' THEN text END AS text_value
+FROM members WINDOW own AS (PARTITION BY table_name, prefix, name)
 """
 
 _WITH_TEAMS = with_payload(f"FROM ({KEYED_PAGES}) WHERE {COVERED}", "'teamsData'", "teams")

@@ -28,9 +28,17 @@ def test_from_pages_to_forecasts_and_scores(run, store, small_tables):
     assert tuples(run("train", *at, "--trees", "5"), "split") == [("test",), ("train",)]
     forecast = run("forecast", *at, "--trees", "5", "--fixtures", f"{small_tables}/upcoming_fixtures.parquet")
     assert not forecast.dropna().isEmpty()
-    model = run("save-models", *at, "--trees", "5").first().knn
-    scores = run("score", *at, "--model", model, "--source", f"{small_tables}/training_rows.parquet")
-    assert not scores.dropna().isEmpty()
+    models, rows = run("save-models", *at, "--trees", "5").first(), f"{small_tables}/training_rows.parquet"
+    scores = run("score", *at, "--model", models.knn, "--source", rows).where("status = 'scored'")
+    chances = run("chances", "--model", models.forest, "--rows", rows)
+    assert tuples(chances.where("goal_count = 1"), "row_id") == tuples(scores.dropna(subset="knn_goal_pred"), "row_id")
+    assert not scores.isEmpty() and dict(tuples(run("link", *at)))["linked"] > 0
+
+
+def test_a_new_payload_field_can_be_queried_by_its_name(run, store, small_tables):
+    added = run("type-fields", "--store", store.folder, "--pages", f"{small_tables}/raw_pages.parquet").first()
+    statement = f"SELECT count({added.column_name}) AS n FROM typed_{added.table_name}"
+    assert run("sql", "--store", store.folder, statement).first().n > 0
 
 
 def test_an_ingest_that_stops_fails_the_command(run, store, small_tables):
