@@ -26,7 +26,21 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from formguide.llm.batches import send_small_batches, text_blocks, utf8_texts
-from formguide.llm.sparse import PARCELS, by_part, gather, pack, pack_sorted, scatter, sum_by_key, unpack, unpack_sorted
+from formguide.llm.sparse import (
+    FAN_OUT,
+    PARCELS,
+    Leg,
+    gather,
+    pack,
+    pack_sorted,
+    relayed,
+    route,
+    scatter,
+    sum_by_key,
+    summed_on_the_way,
+    unpack,
+    unpack_sorted,
+)
 from formguide.session import ship_with_tasks
 from formguide.sources.scratch import materialize
 
@@ -65,10 +79,11 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Keys:
-    """How bigrams are hashed, and which range of hashes each shard holds."""
+    """How bigrams are hashed, which range of hashes each shard holds, and to how many receivers a task may send."""
 
     word_bits: int
     shards: int
+    fan_out: int = FAN_OUT
 
     def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The key of the bigram that ends at each word, and the number of words of each text."""
@@ -87,6 +102,14 @@ class Keys:
         """The shard that holds each key."""
         return keys // -(-(4**self.word_bits) // self.shards)
 
+    def word_part(self, words: np.ndarray) -> np.ndarray:
+        """The part that adds up the figures of each word hash."""
+        return words * self.shards >> self.word_bits
+
+    def document_part(self, doc_ids: np.ndarray) -> np.ndarray:
+        """The part that adds up the scores of each document. Runs of ids stay together, and so compress well."""
+        return (((doc_ids >> 10).view(np.uint64) * np.uint64(_MIXER) >> 32) % self.shards).view(np.int64)
+
     def _of_words(self, text: bytes) -> np.ndarray:
         words = text.split()
         hashes = word_hashes(words) % (2**self.word_bits - 2) + 2
@@ -111,41 +134,46 @@ class BigramModel:
     lanes: dict[int, int]
 
 
-def count_bigrams(texts: DataFrame, word_bits: int = WORD_BITS, shard_bytes: int = SHARD_BYTES) -> BigramModel:
+def count_bigrams(
+    texts: DataFrame, word_bits: int = WORD_BITS, shard_bytes: int = SHARD_BYTES, fan_out: int = FAN_OUT
+) -> BigramModel:
     """The model of every word of the non-null column ``text``, with a shard per ``shard_bytes`` of it."""
     if not 8 <= word_bits <= 26:
         raise ValueError("word_bits must be from 8 to 26")
     send_small_batches(texts.sparkSession)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    keys = Keys(word_bits, math.ceil(size / shard_bytes))
+    keys = Keys(word_bits, math.ceil(size / shard_bytes), fan_out)
+    legs = route(keys.shards, fan_out)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             bigrams, counts = np.unique(keys.of_texts(block["text"])[0], return_counts=True)
-            yield from scatter(keys.shard(bigrams), bigrams, counts[None]).to_batches()
+            yield from scatter(keys.shard(bigrams), bigrams, counts[None], legs[0]).to_batches()
 
     def merge(parcels: pa.Table) -> pa.Table:
         bigrams, (counts,) = gather(parcels)
         words, figures = _word_figures(keys, bigrams, counts)
         shard = {
             "part": parcels["part"][0].as_py(),
+            "lane": 0,
             "keys": pack_sorted(bigrams[counts > 1]),
             "values": pack(counts[counts > 1]),
             "occurrences": int(counts.sum()),
             "counts_of_counts": [int((counts == times).sum()) for times in range(1, 5)],
         }
-        by_word = scatter(words * keys.shards >> word_bits, words, figures)
+        by_word = scatter(keys.word_part(words), words, figures, legs[0])
         nested = pa.array([by_word.to_pylist()], pa.list_(pa.struct(by_word.schema)))
         return pa.Table.from_pylist([shard]).append_column("words", nested)
 
     columns = f"{PARCELS}, occurrences BIGINT, counts_of_counts ARRAY<BIGINT>, words ARRAY<STRUCT<{PARCELS}>>"
-    parcels = texts.select("text").mapInArrow(count, PARCELS)
+    parcels = summed_on_the_way(texts.select("text").mapInArrow(count, PARCELS), legs, keys.shard, 1)
     with _releasing_shuffles(texts.sparkSession):
         shards = materialize(parcels.groupBy("part").applyInArrow(merge, columns))
     sums = [F.sum("occurrences"), *(F.sum(F.col("counts_of_counts")[index]) for index in range(4))]
     occurrences, *counts_of_counts = (figure or 0 for figure in shards.agg(*sums).first())
     lanes = shards.select("part", F.floor(F.col("occurrences") / max(occurrences / keys.shards, 1)).alias("lanes"))
-    smoothing = texts.sparkSession.sparkContext.broadcast(_smoothing(shards, np.array(counts_of_counts), word_bits))
+    by_word = summed_on_the_way(shards.select(F.inline("words")), legs, keys.word_part, _WORD_MEASURES)
+    smoothing = texts.sparkSession.sparkContext.broadcast(_smoothing(by_word, np.array(counts_of_counts), word_bits))
     shared = dict(lanes.where("lanes > 1").collect())
     return BigramModel(keys, shards.select("part", "keys", "values"), smoothing, shared)
 
@@ -165,26 +193,31 @@ def log_perplexities(texts: DataFrame, model: BigramModel, waves: int = WAVES) -
 
 def _scores(texts: DataFrame, model: BigramModel) -> DataFrame:
     keys, smoothing, lanes = model.keys, model.smoothing, model.lanes
+    outward, back = route(keys.shards, keys.fan_out, lanes), route(keys.shards, keys.fan_out)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            if requests := list(_requests(block, keys, lanes)):
-                yield pa.RecordBatch.from_pylist(requests)
+            bigrams, lengths = keys.of_texts(block["text"])
+            doc_ids, rows = np.unique(block["doc_id"].to_numpy(), return_inverse=True)
+            yield from _requests(bigrams, doc_ids, np.repeat(rows, lengths), keys, outward[0]).to_batches()
+
+    def pass_on(requests: pa.Table, leg: Leg) -> pa.Table:
+        bigrams, askers = zip(*((bigrams, doc_ids[owners]) for bigrams, doc_ids, owners in _opened(requests)))
+        return _requests(np.hstack(bigrams), *np.unique(np.hstack(askers), return_inverse=True), keys, leg)
 
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
         figures = _with_word_arrays(smoothing.value)
         listed, (counts,) = gather(shard)
         listed, counts = np.append(listed, np.iinfo(np.int64).max), np.append(counts, 1)
         doc_ids, sums = [np.empty(0, np.int64)], [np.empty((3, 0), np.int64)]
-        for request in requests.to_pylist():
-            bigrams, owners = unpack_sorted(request["keys"]), unpack(request["owners"])
+        for bigrams, askers, owners in _opened(requests):
             at = np.searchsorted(listed, bigrams)
             chances = _chances(*keys.words(bigrams), np.where(listed[at] == bigrams, counts[at], 1), figures)
             surprisals = [np.bincount(owners, np.rint(-np.log(by_order) * _UNITS_PER_NAT)) for by_order in chances]
-            doc_ids.append(unpack_sorted(request["doc_ids"]))
+            doc_ids.append(askers)
             sums.append(np.stack([np.bincount(owners), *surprisals]).astype(np.int64))
         doc_ids, sums = sum_by_key(np.hstack(doc_ids), np.hstack(sums))
-        return scatter(_spread(doc_ids >> 10, keys.shards), doc_ids, sums)
+        return scatter(keys.document_part(doc_ids), doc_ids, sums, back[0])
 
     def average(parcels: pa.Table) -> pa.Table:
         doc_ids, sums = gather(parcels, measures=3)
@@ -193,32 +226,26 @@ def _scores(texts: DataFrame, model: BigramModel) -> DataFrame:
 
     lane_counts = F.map_from_arrays(F.lit(list(lanes)), F.lit(list(lanes.values()))).cast("map<long, long>")
     lane = F.explode(F.sequence(F.lit(0), F.coalesce(F.try_element_at(lane_counts, "part"), F.lit(1)) - 1))
-    requests = texts.select("doc_id", "text").mapInArrow(ask, _REQUESTS).groupBy("part", "lane")
-    answers = requests.cogroup(model.shards.withColumn("lane", lane).groupBy("part", "lane"))
-    sums = answers.applyInArrow(answer, PARCELS).groupBy("part")
+    requests = relayed(texts.select("doc_id", "text").mapInArrow(ask, _REQUESTS), outward, pass_on)
+    answers = requests.groupBy("part", "lane").cogroup(model.shards.withColumn("lane", lane).groupBy("part", "lane"))
+    sums = summed_on_the_way(answers.applyInArrow(answer, PARCELS), back, keys.document_part, 3).groupBy("part")
     return sums.applyInArrow(average, "doc_id BIGINT, log_perplexity DOUBLE, word_log_perplexity DOUBLE")
 
 
-def _requests(block: pa.RecordBatch, keys: Keys, lanes: dict[int, int]) -> Iterator[dict]:
-    """For each shard, the block's keys that it holds in order, each with the document that it stands in."""
-    bigrams, lengths = keys.of_texts(block["text"])
-    doc_ids, rows = np.unique(block["doc_id"].to_numpy(), return_inverse=True)
-    order = np.argsort(bigrams)
-    bigrams, owners = bigrams[order], np.repeat(rows, lengths)[order]
-    salt = xxh3_64_intdigest(doc_ids.tobytes() + lengths.tobytes())
-    for part, at in by_part(keys.shard(bigrams)):
+def _requests(bigrams: np.ndarray, doc_ids: np.ndarray, owners: np.ndarray, keys: Keys, leg: Leg) -> pa.Table:
+    """For each receiver, its share of ``bigrams`` in order, each with the place in ``doc_ids`` of its owner."""
+    order, requests = np.argsort(bigrams), []
+    bigrams, owners = bigrams[order], owners[order]
+    for address, at in leg.addresses(keys.shard(bigrams), np.append(doc_ids, len(bigrams))):
         present = np.bincount(owners[at], minlength=len(doc_ids)) > 0
-        yield {
-            "part": part,
-            "lane": salt % lanes.get(part, 1),
-            "keys": pack_sorted(bigrams[at]),
-            "doc_ids": pack_sorted(doc_ids[present]),
-            "owners": pack((present.cumsum() - 1)[owners[at]]),
-        }
+        askers = {"doc_ids": pack_sorted(doc_ids[present]), "owners": pack((present.cumsum() - 1)[owners[at]])}
+        requests.append(address | {"keys": pack_sorted(bigrams[at])} | askers)
+    return pa.Table.from_pylist(requests)
 
 
-def _spread(numbers: np.ndarray, parts: int) -> np.ndarray:
-    return ((numbers.view(np.uint64) * np.uint64(_MIXER) >> 32) % parts).view(np.int64)
+def _opened(requests: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for request in requests.to_pylist():
+        yield unpack_sorted(request["keys"]), unpack_sorted(request["doc_ids"]), unpack(request["owners"])
 
 
 def _word_figures(keys: Keys, bigrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -237,7 +264,7 @@ def _word_figures(keys: Keys, bigrams: np.ndarray, counts: np.ndarray) -> tuple[
     return words, figures
 
 
-def _smoothing(shards: DataFrame, counts_of_counts: np.ndarray, word_bits: int) -> dict:
+def _smoothing(by_word: DataFrame, counts_of_counts: np.ndarray, word_bits: int) -> dict:
     """The discounts of both orders, and three compressed arrays with a place for every word hash."""
 
     def add_up(parcels: pa.Table) -> pa.Table:
@@ -246,7 +273,7 @@ def _smoothing(shards: DataFrame, counts_of_counts: np.ndarray, word_bits: int)
 
     bigram_discounts = discounts(counts_of_counts)
     uses, reserves, contexts = word_arrays = np.zeros((3, 2**word_bits), np.float32)
-    for parcel in shards.select(F.inline("words")).groupBy("part").applyInArrow(add_up, PARCELS).collect():
+    for parcel in by_word.groupBy("part").applyInArrow(add_up, PARCELS).collect():
         words, figures = unpack_sorted(parcel["keys"]), unpack(parcel["values"]).reshape(_WORD_MEASURES, -1)
         uses[words], reserves[words], contexts[words] = figures[0], bigram_discounts[1:] @ figures[1:4], figures[4]
     word_discounts = discounts(np.array([(contexts == times).sum() for times in range(1, 5)]))

@@ -1,20 +1,25 @@
 """Shuffling sorted hash arrays as compressed parcels.
 
 A Spark row per n-gram costs some twenty bytes in a shuffle. A task that sorts its hashes and sends
-each receiver one parcel of their differences needs three or four.
+each receiver one parcel of their differences needs three or four. That holds only while parcels are large,
+so beyond a few hundred receivers they travel through hubs, which merge and split them again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from xxhash import xxh3_64_intdigest
 
 from formguide.llm.batches import release_memory, run_starts, runs
 from formguide.session import ship_with_tasks
 
-PARCELS = "part BIGINT, keys BINARY, values BINARY"
-_PARCEL_TYPES = pa.schema({"part": pa.int64(), "keys": pa.binary(), "values": pa.binary()})
+FAN_OUT = 256
+PARCELS = "part BIGINT, lane BIGINT, keys BINARY, values BINARY"
+_PARCEL_TYPES = pa.schema({"part": pa.int64(), "lane": pa.int64(), "keys": pa.binary(), "values": pa.binary()})
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -55,13 +60,63 @@ def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[order[starts]], np.add.reduceat(values[:, order], starts, axis=1)
 
 
-def scatter(parts: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
-    """A parcel for each part, holding its share of the ascending ``keys`` and of each row of ``values``."""
-    shares = by_part(parts)
-    parcels = [{"part": part, "keys": pack_sorted(keys[at]), "values": pack(values[:, at])} for part, at in shares]
+@dataclass(frozen=True)
+class Leg:
+    """One shuffle on the way to the parts. Its receivers each stand for ``width`` neighbouring parts.
+
+    A receiver is shared by a task, or lane, for each part that it stands for, and by more for the
+    parts in ``crowded``, which says how many lanes these need.
+    """
+
+    width: int = 1
+    crowded: Mapping[int, int] = field(default_factory=dict)
+
+    def addresses(self, parts: np.ndarray, content: np.ndarray) -> Iterator[tuple[dict[str, int], np.ndarray]]:
+        """The ``part`` and ``lane`` of each receiver, with the positions that go there. ``content`` picks the lanes."""
+        salt, lanes = xxh3_64_intdigest(np.ascontiguousarray(content)), {}
+        for part, needed in self.crowded.items():
+            lanes[part // self.width] = lanes.get(part // self.width, self.width) + needed - 1
+        for receiver, at in by_part(parts // self.width):
+            yield {"part": receiver, "lane": salt % lanes.get(receiver, self.width)}, at
+
+
+def route(parts: int, fan_out: int, crowded: Mapping[int, int] | None = None) -> list[Leg]:
+    """The fewest legs by which ``parts`` are reached with at most ``fan_out`` parcels from any one sender."""
+    legs = next(count for count in range(1, 64) if fan_out**count >= parts)
+    even_fan_out = next(size for size in range(1, fan_out + 1) if size**legs >= parts)
+    return [Leg(even_fan_out**left, crowded or {}) for left in reversed(range(legs))]
+
+
+def relayed(parcels: DataFrame, legs: list[Leg], resend: Callable[[pa.Table, Leg], pa.Table]) -> DataFrame:
+    """Take ``parcels``, which are addressed for the first of ``legs``, through the hubs before each further one."""
+
+    def hub(leg: Leg) -> Callable[[pa.Table], pa.Table]:
+        return lambda arrived: resend(arrived, leg)
+
+    for leg in legs[1:]:
+        parcels = parcels.groupBy("part", "lane").applyInArrow(hub(leg), parcels.schema)
+    return parcels
+
+
+def scatter(parts: np.ndarray, keys: np.ndarray, values: np.ndarray, leg: Leg = Leg()) -> pa.Table:
+    """A parcel for each receiver, holding its share of the ascending ``keys`` and of each row of ``values``."""
+    shares = leg.addresses(parts, np.append(keys, values[0]))
+    parcels = [address | {"keys": pack_sorted(keys[at]), "values": pack(values[:, at])} for address, at in shares]
     return pa.Table.from_pylist(parcels, _PARCEL_TYPES)
 
 
+def summed_on_the_way(
+    parcels: DataFrame, legs: list[Leg], part_of: Callable[[np.ndarray], np.ndarray], measures: int
+) -> DataFrame:
+    """Relay the parcels of :func:`scatter`, adding up the values of equal keys in each hub."""
+
+    def resend(arrived: pa.Table, leg: Leg) -> pa.Table:
+        keys, values = gather(arrived, measures)
+        return scatter(part_of(keys), keys, values, leg)
+
+    return relayed(parcels, legs, resend)
+
+
 def gather(parcels: pa.Table, measures: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Open parcels and sum their values by key."""
     release_memory()

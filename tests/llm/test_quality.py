@@ -47,9 +47,21 @@ def test_the_sharded_model_agrees_with_a_recount_also_when_one_bigram_is_a_third
     assert whole.keys.shards == 1 and not whole.lanes and sharded.lanes
     scores = tuples(kneser_ney.log_perplexities(given, sharded))
     assert scores == tuples(kneser_ney.log_perplexities(given, whole))
+    relayed = kneser_ney.count_bigrams(given, shard_bytes=900, fan_out=3)
+    assert relayed.keys.shards > 3 and scores == tuples(kneser_ney.log_perplexities(given, relayed, waves=1))
     assert np.array(scores)[:, 1:] == pytest.approx(np.array(plain_log_perplexities(texts)), abs=1e-3)
 
 
+@pytest.mark.parametrize("parts", [1, 256, 257, 40_000, 4_000_000])
+def test_no_sender_makes_more_parcels_than_the_fan_out(parts):
+    keys = np.linspace(0, parts - 1, 100_000).astype(np.int64)
+    for leg in sparse.route(parts, sparse.FAN_OUT):
+        parcels = sparse.scatter(keys, keys, keys[None], leg)
+        assert len(parcels) <= sparse.FAN_OUT
+        keys, _ = sparse.gather(parcels[:1])
+    assert keys.tolist() == [0]
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert kneser_ney.discounts(np.array([100, 50, 20, 10])) == pytest.approx([0, 0.5, 1.4, 2.0])
     assert tuple(kneser_ney.discounts(np.array([9, 0, 0, 0]))) == kneser_ney.FALLBACK_DISCOUNTS
