@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, with any further ones unchanged, whatever
+they are called. Every stage reads texts of any length whole, and gives no rows for an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,31 +16,51 @@ from formguide.llm.pii import redact_personal_data
 from formguide.llm.quality import drop_low_quality
 from formguide.llm.simhash import drop_near_duplicates
 from formguide.llm.tables import read_text_table
-from formguide.sources.scratch import materialize
+from formguide.sources.scratch import in_turn
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules."""
+    """The documents that pass the quality rules.
+
+    Null and empty texts go. Each row is judged by its own text, so repeated rows stay or go together,
+    whatever their id. A null language has bands of its own, and a perplexity on a band's limit stays.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates: that with the least id, where null is the greatest.
+
+    Of repeated rows one stays, and rows that tie in their id are chosen between by a hash. Null and
+    empty texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the benchmark table."""
+    """The documents that hold no item of the benchmark table.
+
+    Null and empty texts stay, as do all if there are no items. Each row is judged by its own text, so
+    repeated rows stay or go together, whatever their id. Coverage exactly on a limit is a match.
+    """
     return drop_contaminated(docs, read_text_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with placeholders for their personal data and ``n_chars`` to match."""
+    """All documents, with placeholders for their personal data and ``n_chars`` to match.
+
+    A null text stays null, as does its ``n_chars``, and an empty one stays empty. Repeated rows and
+    null ids are kept. Overlapping spans become one placeholder.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each with its place in a training sequence."""
+    """The documents' token ids in pieces, each with its place in a training sequence.
+
+    A null or empty text is the end token alone. Every row is packed, also a repeated one or one with
+    a null id, and equally long pieces are placed by id. Only the id and the text are read.
+    """
     return pack_documents(docs)
 
 
@@ -51,8 +74,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents table. Each result is written to the shared folder and read again."""
-    docs = read_text_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the documents table.
+
+    Each result is written to the shared folder and read again, and is released once the next is written.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return in_turn(read_text_table(spark, sf_dir, "documents"), steps)

@@ -58,7 +58,7 @@ def identify_languages(
     A null text or one without a letter is 'und' in both columns with margin 0, as is every text if
     there are no dictionaries. A tie goes to the language that sorts first, with margin 0. Texts of
     any length are read whole, repeated rows and null ids are returned as they come, and an empty
-    table gives no rows.
+    table gives no rows. Further columns are ignored, whatever they are called.
     """
     languages = sorted(dictionaries)
     contents = documents.sparkSession.sparkContext.broadcast([dictionaries[language] for language in languages])

@@ -24,6 +24,8 @@ END_OF_DOCUMENT = 1
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Text per group. It fills over a thousand sequences, of which only the last few are left part empty.
 GROUP_BYTES = 8 * 2**20
+# Beyond this many groups, a task packs several in turn.
+MAX_PARTITIONS = 100_000
 
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 
@@ -73,7 +75,8 @@ def pack_documents(
     Each document ends with ``end_id``, so a null or empty text is a piece of one token. A long text
     becomes full pieces and a remainder. Repeated rows are packed as often as they occur, and a null
     id is carried as it is. Equal lengths are placed in order of id, start and tokens, so unless rows
-    repeat, the result is independent of the partitioning. An empty table gives no pieces.
+    repeat, the result is independent of the partitioning. An empty table gives no pieces. Further
+    columns are ignored, whatever they are called.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -92,7 +95,7 @@ def pack_documents(
 
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     pieces = _cut_into_pieces(texts, path.read_text(encoding="utf-8"), capacity, end_id)
-    dealt = pieces.withColumn("group", group).drop("copy").repartitionById(groups, "group")
+    dealt = pieces.withColumn("group", group).drop("copy").repartitionById(min(groups, MAX_PARTITIONS), "group")
     return dealt.groupBy("group").applyInArrow(pack, f"{_PIECES}, sequence_id BIGINT, offset BIGINT")
 
 

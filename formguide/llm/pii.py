@@ -59,7 +59,8 @@ def find_personal_data(documents: DataFrame, model: SpanModel | None = None, thr
     ``threshold``. Spans may overlap. They are ordered by start, and ties by the order of ``PROPOSERS``.
 
     A null or empty text has no spans, and texts of any length are read whole. Repeated rows and null
-    ids are returned as they come, and an empty table gives no rows.
+    ids are returned as they come, and an empty table gives no rows. Further columns are ignored,
+    whatever they are called.
     """
     model = model or fit_span_model(documents)
     spans = bind(valid_text(), lambda text: _spans(text, model, threshold))

@@ -83,7 +83,7 @@ def assess_quality(
     A null text has no words: its counts are 0, its perplexities null, and it fails the base rules.
     Texts of any length are read whole. A null language has bands of its own. Repeated rows are all
     counted and all returned, and rows with a null or repeated id are judged by their own text. An
-    empty table gives no rows.
+    empty table gives no rows. Further columns are ignored, whatever they are called.
     """
 
     def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

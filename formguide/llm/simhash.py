@@ -58,7 +58,7 @@ def near_duplicate_groups(
     shingle is one shingle. A null or wordless text has fingerprint zero and links like any other,
     and a bit set in exactly half the hashes is zero. Texts of any length are read whole. Repeated
     rows share a group, a group of null ids only has a null ``component_id``, and an empty table
-    gives no rows.
+    gives no rows. Further columns are ignored, whatever they are called.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")

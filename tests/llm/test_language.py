@@ -1,12 +1,14 @@
 """Language identification, on made-up languages and on held-out sample documents."""
 
+import re
 import zlib
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from formguide.llm import queries
-from formguide.llm.language import fit_dictionaries, identify_languages
+from formguide.llm.language import _compressor, fit_dictionaries, identify_languages
 from formguide.llm.tables import labelled_sample, read_text_table
 from tests.compare import assert_same_rows, tuples
 from tests.llm.samples import documents, prose
@@ -34,6 +36,20 @@ def test_unseen_and_odd_texts(spread_out, dictionaries):
     assert all(0 <= margin <= 1 for (margin,) in tuples(found, "margin"))
 
 
+def test_compressing_each_text_afresh_with_each_dictionary_gives_the_same_verdicts(spark, dictionaries):
+    def size(text, name):
+        words = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} ".encode()
+        frames = (words[start : start + 4096] + bytes(32) for start in range(0, len(words), 4096))
+        return sum(len(_compressor(dictionaries[name]).compress(frame)) for frame in frames)
+
+    mixes = product(LANGUAGES, LANGUAGES, (3, 12, 60, 2000))
+    texts = [f"{prose(words, words, main)} 42, {prose(12, 99, other).upper()}" for main, other, words in mixes]
+    rankings = (sorted((size(text, name), name) for name in LANGUAGES) for text in texts)
+    expected = [(doc_id, best[1], 1 - best[0] / second[0]) for doc_id, (best, second, _) in enumerate(rankings)]
+    found = identify_languages(documents(spark, list(enumerate(texts))), dictionaries)
+    assert_same_rows(found.drop("language"), expected)
+
+
 def test_a_narrow_margin_is_rejected_and_a_tie_goes_to_the_first_language(spark, dictionaries):
     unknown = documents(spark, [(1, "これはどの辞書にもない言葉です")])
     assert tuples(identify_languages(unknown, dictionaries)) == [(1, "und", "aa", 0.0)]
