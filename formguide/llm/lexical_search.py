@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from formguide.llm.batches import text_blocks
-from formguide.llm.max_score import intersection, score_lists, search_segments
+from formguide.llm.max_score import HITS, PAIRS, intersect_segment, search_segments
 from formguide.llm.postings import TERM_PATTERN, Saturation, invert, term_counts
 from formguide.llm.tables import id_and_text, valid_text
 from formguide.operators.joins import lookup, sifted
@@ -37,7 +38,6 @@ _PARTS = ("documents", "postings", "pairs")
 _SEGMENT_ROWS = (
     "segment BIGINT, term STRING, df INT, top INT, slots ARRAY<INT>, impacts ARRAY<INT>, doc_ids ARRAY<BIGINT>"
 )
-_PAIRS = "segment BIGINT, term STRING, other STRING, top BIGINT, slots ARRAY<INT>, impacts ARRAY<BIGINT>"
 _ROWS_PER_BATCH = 50_000
 
 
@@ -97,7 +97,8 @@ class LexicalIndex:
         weighted = materialize(lookup(asked, _weights(self.postings, self.size, asked), ["term"], "inner"))
         singles = lookup(sifted(self.postings, weighted, "term")[0], weighted, ["term"], "inner").drop("df")
         wanted = asked.select("term", "block")
-        doubles = lookup(self.pairs, wanted, ["term"], "inner").withColumn("weight", F.lit(1))
+        doubles = self.pairs.withColumn("kth", F.zeroifnull(F.get("scores", k - 1))).drop("slots", "scores")
+        doubles = lookup(doubles, wanted, ["term"], "inner")
         doubles = lookup(doubles, wanted.withColumnRenamed("term", "other"), ["other", "block"], "left_semi")
         directories = self.documents.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         rows = singles.unionByName(doubles, True).unionByName(directories, True)
@@ -108,7 +109,7 @@ class LexicalIndex:
         # Spare partitions keep the parts, which are dealt by their hash, from meeting in one task.
         parts = rows.withColumn("shard", F.pmod(F.xxhash64("segment"), F.lit(shards)))
         parts = parts.repartition(2 * blocks * shards, "block", "shard").groupBy("block", "shard")
-        hits = parts.applyInArrow(search_part, "item_id BIGINT, doc_id BIGINT, score BIGINT")
+        hits = parts.applyInArrow(search_part, from_arrow_schema(HITS))
         ranked = first_few(hits, ["item_id"], [F.desc("score"), "doc_id"], k, "rank")
         return ranked.select("item_id", "rank", "doc_id", "score")
 
@@ -178,18 +179,8 @@ def _neighbours(weighted_terms: DataFrame) -> DataFrame:
 
 def _intersections(postings: DataFrame, size: int, terms: DataFrame) -> DataFrame:
     """For each pair of neighbouring query ``terms`` and each segment with both, the joint scores and their ``top``."""
-
-    def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = (score_lists(pa.RecordBatch.from_struct_array(batch[side])) for side in ("rarer", "commoner"))
-            slots, joint, _, tops = zip(*map(intersection, *sides))
-            lists = pa.array(slots, pa.list_(pa.int32())), pa.array(joint, pa.list_(pa.int64()))
-            columns = [*batch.select(["segment", "term", "other"]).columns, pa.array(tops, pa.int64()), *lists]
-            yield pa.record_batch(columns, ["segment", "term", "other", "top", "slots", "impacts"])
-
     weights = materialize(_weights(postings, size, terms))
-    lists = lookup(sifted(postings, weights, "term")[0], weights, ["term"], "inner")
-    lists = materialize(lists.select("segment", "term", F.struct("slots", "impacts", "weight", "top").alias("rarer")))
-    pairs = lookup(lists, materialize(_neighbours(lookup(terms, weights, ["term"], "inner"))), ["term"], "inner")
-    commoner = lists.withColumnsRenamed({"term": "other", "rarer": "commoner"})
-    return pairs.join(commoner.hint("merge"), ["segment", "other"]).mapInArrow(intersect, _PAIRS)
+    partners = _neighbours(lookup(terms, weights, ["term"], "inner")).groupBy("term")
+    wanted = materialize(weights.join(partners.agg(F.collect_list("other").alias("others")), "term", "left"))
+    lists = lookup(sifted(postings, wanted, "term")[0], wanted, ["term"], "inner")
+    return lists.groupBy("segment").applyInArrow(intersect_segment, from_arrow_schema(PAIRS))

@@ -20,10 +20,20 @@ import pyarrow.compute as pc
 from formguide.session import ship_with_tasks
 
 HITS = pa.schema({"item_id": pa.int64(), "doc_id": pa.int64(), "score": pa.int64()})
+PAIRS = pa.schema(
+    {
+        "segment": pa.int64(),
+        "term": pa.string(),
+        "other": pa.string(),
+        "top": pa.int64(),
+        "slots": pa.list_(pa.int32()),
+        "scores": pa.list_(pa.int64()),
+    }
+)
 
 
 class ScoreList(NamedTuple):
-    """The ascending slots of the documents with a term or a pair of terms, what it adds to each, and the most."""
+    """The ascending slots of the documents with a term, what it adds to each, and the most."""
 
     slots: np.ndarray
     impacts: np.ndarray
@@ -41,7 +51,7 @@ class ScoreList(NamedTuple):
         return held, self.scores(at[held])
 
 
-def score_lists(rows: pa.Table | pa.RecordBatch) -> Iterator[ScoreList]:
+def score_lists(rows: pa.Table) -> Iterator[ScoreList]:
     """Rows of ``slots``, ``impacts``, ``weight`` and ``top`` as lists, without copying each."""
     slots, impacts = (np.asarray(pc.list_flatten(rows[name])) for name in ("slots", "impacts"))
     ends = np.cumsum(pc.list_value_length(rows["slots"]).to_numpy(), dtype=np.int64).tolist()
@@ -49,14 +59,32 @@ def score_lists(rows: pa.Table | pa.RecordBatch) -> Iterator[ScoreList]:
         yield ScoreList(slots[start:end], impacts[start:end], weight, weight * top)
 
 
-def intersection(rarer: ScoreList, commoner: ScoreList) -> ScoreList:
-    """The documents of both lists, with their joint scores."""
+class Pair(NamedTuple):
+    """What a search needs of an intersection list: its greatest joint score, and its k-th, or 0 if it is shorter."""
+
+    top: int
+    kth: int
+
+
+def intersection(rarer: ScoreList, commoner: ScoreList) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of the documents in both lists and their joint scores, the best first."""
     held, added = commoner.find(rarer.slots)
     joint = rarer.scores(held) + added
-    return ScoreList(rarer.slots[held], joint, 1, int(joint.max(initial=0)))
+    order = np.argsort(-joint)
+    return rarer.slots[held][order], joint[order]
+
+
+def intersect_segment(rows: pa.Table) -> pa.Table:
+    """The intersection of the list of each ``term`` of a segment with that of each of its ``others`` there."""
+    lists, pairs = dict(zip(rows["term"].to_pylist(), score_lists(rows))), []
+    for segment, term, others in zip(*rows.select(["segment", "term", "others"]).to_pydict().values()):
+        for other in filter(lists.__contains__, others or ()):
+            slots, scores = intersection(lists[term], lists[other])
+            pairs.append((segment, term, other, int(scores.max(initial=0)), slots, scores))
+    return pa.Table.from_struct_array(pa.array(pairs, pa.struct(PAIRS)))
 
 
-def remaining_bounds(lists: Sequence[ScoreList], pairs: Sequence[ScoreList | None]) -> list[int]:
+def remaining_bounds(lists: Sequence[ScoreList], pairs: Sequence[Pair | None]) -> list[int]:
     """For each place in ``lists`` and their end, the most that the lists from there on can add to a document.
 
     ``pairs`` has the intersection of each list with the next, or None if that is not stored. Each
@@ -85,14 +113,13 @@ class Ranking:
         self.threshold, self.read = 1, 0
 
     def search(
-        self, lists: Sequence[ScoreList], pairs: Sequence[ScoreList | None], documents: int
+        self, lists: Sequence[ScoreList], pairs: Sequence[Pair | None], documents: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The slots and scores of a segment's best documents that reach the threshold; ties go to earlier slots."""
         bounds, totals, essential = remaining_bounds(lists, pairs), np.zeros(documents, np.int64), 0
         # Until k documents have been scored, parts of scores show what it takes at the least.
         priming = len(self._best) < self._k
-        for pair in filter(None, pairs if priming else ()):
-            self._raise_to(pair.impacts)
+        self.threshold = max([self.threshold, *(pair.kth for pair in pairs if pair)])
         while bounds[essential] >= self.threshold:
             totals[lists[essential].slots] += lists[essential].scores()
             self.read += len(lists[essential].slots)
@@ -126,7 +153,7 @@ def search_segments(rows: pa.Table, k: int) -> pa.Table:
     """The documents of some segments that may be among the ``k`` best of each query.
 
     Each segment has a row with its ``doc_ids``, a list for each ``term`` with the ``askers`` of it,
-    and a list for each stored pair of a ``term`` and an ``other``.
+    and the ``top`` and ``kth`` score of each stored pair of a ``term`` and an ``other``.
     """
     rankings, found = defaultdict(lambda: Ranking(k)), []
     for number in np.unique(rows["segment"]):
@@ -139,12 +166,12 @@ def search_segments(rows: pa.Table, k: int) -> pa.Table:
     return pa.Table.from_struct_array(pa.array(hits, pa.struct(HITS)))
 
 
-def _queries(segment: pa.Table) -> Iterator[tuple[int | None, list[ScoreList], list[ScoreList | None]]]:
+def _queries(segment: pa.Table) -> Iterator[tuple[int | None, list[ScoreList], list[Pair | None]]]:
     """Each query with a term in the segment, its lists from the rarest term on, and the pairs of neighbours."""
     singles = segment.filter(pc.is_valid(segment["askers"])).sort_by([("weight", "descending"), ("term", "ascending")])
-    doubles = segment.filter(pc.is_valid(segment["other"]))
+    doubles = segment.filter(pc.is_valid(segment["other"])).select(["term", "other", "top", "kth"])
     lists = dict(zip(singles["term"].to_pylist(), score_lists(singles)))
-    pairs = dict(zip(zip(doubles["term"].to_pylist(), doubles["other"].to_pylist()), score_lists(doubles)))
+    pairs = {(term, other): Pair(top, kth) for term, other, top, kth in zip(*doubles.to_pydict().values())}
     terms_of = defaultdict(list)
     for term, askers in zip(lists, singles["askers"].to_pylist()):
         for asker in askers:
