@@ -56,7 +56,7 @@ def test_ranks_that_are_no_merge_list_are_refused(ranks):
 
 @pytest.mark.parametrize("shard_bytes", [2**25, 3000])
 def test_odd_texts_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, vocabulary, library, shard_bytes):
-    signs = [*" \t\n\r\x00\x1c\x85\xa0 　'stlS09²½Ⅷéßж中文🌲́‍.-", "'ll", "<|endoftext|>", "  "]
+    signs = [*" \t\n\r\x00\x1c\x85\xa0\u2028\u3000'stlS09²½Ⅷéßж中文🌲\u0301\u200d.-", "'ll", "<|endoftext|>", "  "]
     mixed = [(100 + seed, "".join(random.Random(seed).choices(signs, k=80))) for seed in range(200)]
     any_character = "".join(f"{chr(code)}'s" for code in range(0, 0x34000, 7) if not 0xD800 <= code < 0xE000)
     rows = [*odd_rows(), *mixed, (98, any_character), (99, "ka ri, to\n" * 110_000)]

@@ -57,7 +57,7 @@ def plainly_verified(rows, presented, arity=2):
 def many_rows():
     """A large group, groups of one to nine rows, odd texts and ids, and a third of all rows under a null id."""
     rows = [(doc_id, "web", "en", 1, f"text {doc_id}") for doc_id in range(-20, 45)]
-    names = [None, "", "de", "Z", "é", "￿", "🌲", "fr", "x"]
+    names = [None, "", "de", "Z", "é", "\uffff", "🌲", "fr", "x"]
     rows += [(100 * size + at, None, name, None, "t") for size, name in enumerate(names, 1) for at in range(size)]
     rows += [(doc_id and 2000 + doc_id, "", "en", 0, text) for doc_id, text in odd_rows()]
     return rows + [(None, "hot", "en", at % 40, "same") for at in range(60)]
