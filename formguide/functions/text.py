@@ -30,7 +30,7 @@ def _character(code: Column) -> Column:
     no_character = code.between(0xFDD0, 0xFDEF) | (code % 0x10000 >= 0xFFFE)
     spelled = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32")
     usual = F.coalesce(_table(_CONTROLS)[code.cast("string")], spelled)
-    return F.when(no_code_point, "�").when(no_character, "").otherwise(usual)
+    return F.when(no_code_point, "\ufffd").when(no_character, "").otherwise(usual)
 
 
 def _decoded(piece: Column) -> Column:

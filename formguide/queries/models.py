@@ -12,6 +12,7 @@ from formguide.models.forest import Forest, ForestSettings
 from formguide.models.knn import KnnClassifier
 from formguide.models.ledger import SETTINGS
 from formguide.models.splits import held_out_part
+from formguide.operators.neighbours import Sizes
 from formguide.schemas import FEATURES, HISTORY_TABLES, LABEL
 from formguide.sources.inputs import read_table, read_tables
 from formguide.sources.store import Store
@@ -120,6 +121,12 @@ def knn_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return KnnClassifier(experiment.training).neighbours(experiment.held_out)
 
 
+def partitioned_knn_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact neighbours again, found by a join over cells, for executors with no room for a broadcast."""
+    experiment = _experiment(spark, data_dir)
+    return KnnClassifier(experiment.training, sizes=Sizes(broadcast_rows=0)).neighbours(experiment.held_out)
+
+
 def approx_knn_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar training fixtures for each held-out row, at least nine in ten of them among the nearest."""
     experiment = _experiment(spark, data_dir)

@@ -184,3 +184,5 @@ SCORED_GOAL_COUNTS = f"""
 SELECT row_id, unnest((SELECT list(DISTINCT goals) FROM ({STANDARDIZE_FEATURES}) WHERE split = 'train')) AS goal_count
 FROM training_rows WHERE h_a IN ('h', 'a') AND NOT ({" OR ".join(map(missing, FEATURES))})
 """
+
+PARTITIONED_KNN_NEIGHBOURS = KNN_NEIGHBOURS

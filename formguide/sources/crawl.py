@@ -76,8 +76,9 @@ class Crawl:
         fetches = materialize(self.fetches())
         lasts = fetches.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"), F.count("*").alias("copies"))
         lasts = materialize(lookup(fetches, lasts, ["url", "fetched_at"], "inner").distinct())
-        copies = lasts.join(sifted(self.files(), lasts, "file")[0], "file", "left")
-        copies = copies.withColumn("content", F.coalesce("content", F.lit(b"")))
+        # Every fetch also enters as empty, which any content beats. So the join is inner, and can broadcast.
+        copies = lookup(sifted(self.files(), lasts, "file")[0], lasts, ["file"], "inner")
+        copies = copies.unionByName(lasts.withColumn("content", F.lit(b"")))
         is_xml = (urls.kind(F.col("url")) == "sitemap") & F.col("file").endswith(".xml")
         html = F.when(~is_xml, F.make_valid_utf8(F.col("content").cast("string")))
         newest = greatest_per_key(copies, ["url"], ["content", "file"])

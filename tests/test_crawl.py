@@ -28,7 +28,7 @@ FETCHES = [
     match_page(4, home="Ash"),
     match_page(4, home="Yew"),
     match_page(9),
-    page("search?q=" + "é" * 400, "﻿🌲"),
+    page("search?q=" + "é" * 400, "\ufeff🌲"),
 ]
 
 

@@ -142,7 +142,7 @@ def test_parsing(check, kind, readable, unreadable):
 
 
 def test_folded_names(check):
-    check(text.folded_name, {"\tÉTOILE \n": "étoile", "A  B": "a  b", "": "", None: None})
+    check(text.folded_name, {"\tE\u0301TOILE \n": "étoile", "A  B": "a  b", "": "", None: None})
 
 
 def test_outcome_chances_agree_with_a_table_of_scores(spark):

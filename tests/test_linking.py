@@ -10,7 +10,7 @@ from tests.samples import entry, frame
 
 def test_scores_rank_before_dates_and_only_mutual_single_bests_are_linked(spread_out):
     rosters = [
-        entry(1, " ÉTOILE", "h", day=1, goals=1.0),
+        entry(1, " E\u0301TOILE", "h", day=1, goals=1.0),
         entry(1, "Birch", "a", day=1, own_goals=1.0),
         entry(2, "Ash", "h", day=10, goals=1.0),
         entry(3, "Ash", "h", day=11, goals=3.0),
