@@ -30,7 +30,8 @@ def _contents(page: Column, pattern: str) -> Column:
     return F.regexp_extract_all(page, F.lit(pattern), 1)
 
 
-def _text(content: Column) -> Column:
+def plain_text(content: Column) -> Column:
+    """An element's content without its inner tags, and with its character references decoded."""
     return decode_entities(F.regexp_replace(content, _ANY_TAG, ""))
 
 
@@ -44,17 +45,17 @@ def visible(page: Column) -> Column:
     return F.regexp_replace(page, f"{_COMMENT}|{_element('script')}", "")
 
 
-def title_text(page: Column) -> Column:
-    """The text of the first title element; null if there is none."""
-    return _text(F.get(_contents(page, _element("title")), 0))
+def title_content(page: Column) -> Column:
+    """The content of the first title element; null if there is none."""
+    return F.get(_contents(page, _element("title")), 0)
 
 
-def label_text(page: Column, target: str) -> Column:
-    """The text of the last label whose ``for`` attribute is ``target``; empty if there is none."""
+def label_content(page: Column, target: str) -> Column:
+    """The content of the last label whose ``for`` attribute is ``target``; empty if there is none."""
     value = re.escape(target)
     attribute = rf"""(?<=[\s"'])(?i:for)\s*+=\s*+(?:"{value}"|'{value}'|{value}(?=[\s>]))"""
     last = F.try_element_at(_contents(page, _element("label", attribute)), F.lit(-1))
-    return _text(F.coalesce(last, F.lit("")))
+    return F.coalesce(last, F.lit(""))
 
 
 def title_date(title: Column) -> Column:

@@ -32,16 +32,18 @@ _SIDE = "map<string, map<string, string>>"
 def with_header(copies: DataFrame) -> DataFrame:
     """Add each page's title, home_team, away_team and match_date."""
     page = F.col("_visible")
-    texts = {
-        "title": markup.title_text(page),
-        "home_team": markup.label_text(page, "team-home"),
-        "away_team": markup.label_text(page, "team-away"),
+    contents = {
+        "title": markup.title_content(page),
+        "home_team": markup.label_content(page, "team-home"),
+        "away_team": markup.label_content(page, "team-away"),
     }
     return (
         copies.withColumn("_visible", markup.visible(F.col("html")))
-        .withColumns(texts)
+        # Decoding all three in one expression puts the large table of character names into the plan once.
+        .withColumn("_texts", F.transform(F.array(*contents.values()), markup.plain_text))
+        .withColumns({name: F.get("_texts", at) for at, name in enumerate(contents)})
         .withColumn("match_date", markup.title_date(F.col("title")))
-        .drop("_visible")
+        .drop("_visible", "_texts")
     )
 
 

@@ -76,12 +76,12 @@ def test_the_payload_is_in_the_last_closed_script_with_the_marker(check):
 def test_a_page_of_megabytes_is_read_to_its_end(check):
     page = "<p>x</p>" * 100_000 + "<script>data('" + "<'\\x41" * 300_000 + "')</script><title>End</title>"
     check(lambda one: F.length(payloads.embedded_json(markup.scripts(one), "data")), {page: 900_000})
-    check(lambda one: markup.title_text(markup.visible(one)), {page: "End"})
+    check(lambda one: markup.title_content(markup.visible(one)), {page: "End"})
 
 
 def test_labels(check):
     check(
-        lambda page: markup.label_text(markup.visible(page), "team-home"),
+        lambda page: markup.plain_text(markup.label_content(markup.visible(page), "team-home")),
         {
             '<label>x</label><label for="team-home">A</label><label for="team-home"> B </label>': " B ",
             "<LABEL class='a>b' FOR = 'team-home'><i></i>A <b>&amp;</b> B&#x27;s &Eacute;</label>": "A & B's É",
