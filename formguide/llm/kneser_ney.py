@@ -2,13 +2,14 @@
 
 A bigram's key is a reversible hash of its two word hashes. The model is a table of shards, each a
 sorted array of keys with their counts. It grows with the corpus and is never gathered in one place:
-to be scored, texts send their keys to the shards. Only the figures per word hash are broadcast, and
-their size is fixed by ``word_bits``.
+to be scored, texts send their keys to the shards. The figures per word are added up in parts too, and
+each shard is sent those of its own words. So the word hashes can widen with the corpus, and nothing
+but the discounts is known outside the tasks.
 
 The corpus is scored by its own model, so each bigram is predicted as if that one occurrence had not
 been counted. A bigram seen once is then as good as unseen, and the shards need not list it. Lest the
 model learn to expect the corpus's own junk, words with one of ``SYMBOLS`` stay out of its vocabulary:
-they are counted as one unknown word, whose chance is shared evenly among all word hashes.
+they are counted as one unknown word, whose chance is shared evenly among ``POSSIBLE_WORDS``.
 """
 
 import math
@@ -19,13 +20,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from formguide.llm.batches import send_small_batches, text_blocks, utf8_texts
+from formguide.llm.batches import run_starts, send_small_batches, text_blocks, utf8_texts
 from formguide.llm.sparse import (
     FAN_OUT,
     PARCELS,
@@ -45,9 +44,12 @@ from formguide.session import ship_with_tasks
 from formguide.sources.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
-WORD_BITS = 22
+POSSIBLE_WORDS = 2**22
+# There is a word hash for every so many bytes of text, so hashes multiply faster than words do.
+BYTES_PER_WORD_HASH = 256
+WORD_BITS = range(22, 32)
 SHARD_BYTES = 24 * 2**20
-WAVES = 2
+WAVES = 3
 # Discounts for counts of 0, 1, 2 and more, where a corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
@@ -58,6 +60,9 @@ _UNITS_PER_NAT = 1024
 # Per word: bigrams that start with it; distinct ones of these seen once, twice and more; distinct ones that end in it.
 _WORD_MEASURES = 5
 _KEYS_AT_ONCE = 2**18
+# A shard's figures for a word travel under the word and then the shard, and come back the other way round.
+_SHARD_BITS, _HASH_BITS = 24, 32
+_SUMMARY = f"total BIGINT, tally ARRAY<BIGINT>, sent ARRAY<STRUCT<{PARCELS}>>"
 _REQUESTS = "part BIGINT, lane BIGINT, keys BINARY, doc_ids BINARY, owners BINARY"
 
 
@@ -102,9 +107,9 @@ class Keys:
         """The shard that holds each key."""
         return keys // -(-(4**self.word_bits) // self.shards)
 
-    def word_part(self, words: np.ndarray) -> np.ndarray:
-        """The part that adds up the figures of each word hash."""
-        return words * self.shards >> self.word_bits
+    def word_part(self, entries: np.ndarray) -> np.ndarray:
+        """The part that adds up the figures of the word in each pair of a word hash and a shard."""
+        return (entries >> _SHARD_BITS) * self.shards >> self.word_bits
 
     def document_part(self, doc_ids: np.ndarray) -> np.ndarray:
         """The part that adds up the scores of each document. Runs of ids stay together, and so compress well."""
@@ -121,27 +126,41 @@ class Keys:
         return (numbers * np.uint64(factor) & np.uint64(4**self.word_bits - 1)).view(np.int64)
 
 
+@dataclass(frozen=True)
+class Smoothing:
+    """The discounts of both orders, and the sums of the lower order's counts and of their discounts."""
+
+    bigram_discounts: np.ndarray
+    word_discounts: np.ndarray
+    distinct_bigrams: int
+    word_reserve: float
+
+
 @dataclass(frozen=True)
 class BigramModel:
-    """``shards`` holds the repeated bigrams; ``smoothing`` the discounts and the figures per word hash.
+    """``shards`` has parcels of each shard's repeated bigrams and, marked ``of_words``, of its words' figures.
 
     ``lanes`` names the shards that hold a very common bigram, with the number of tasks to share each.
     """
 
     keys: Keys
     shards: DataFrame
-    smoothing: Broadcast
+    smoothing: Smoothing
     lanes: dict[int, int]
 
 
 def count_bigrams(
-    texts: DataFrame, word_bits: int = WORD_BITS, shard_bytes: int = SHARD_BYTES, fan_out: int = FAN_OUT
+    texts: DataFrame, word_bits: int | None = None, shard_bytes: int = SHARD_BYTES, fan_out: int = FAN_OUT
 ) -> BigramModel:
-    """The model of every word of the non-null column ``text``, with a shard per ``shard_bytes`` of it."""
-    if not 8 <= word_bits <= 26:
-        raise ValueError("word_bits must be from 8 to 26")
+    """The model of every word of the non-null column ``text``, with a shard per ``shard_bytes`` of it.
+
+    Words are hashed to ``word_bits``, by default to the fewest of ``WORD_BITS`` that suit the corpus's size.
+    """
+    if word_bits not in (None, *WORD_BITS):
+        raise ValueError(f"word_bits must be in {WORD_BITS}")
     send_small_batches(texts.sparkSession)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    word_bits = word_bits or next((bits for bits in WORD_BITS if 2**bits * BYTES_PER_WORD_HASH >= size), WORD_BITS[-1])
     keys = Keys(word_bits, math.ceil(size / shard_bytes), fan_out)
     legs = route(keys.shards, fan_out)
 
@@ -151,31 +170,50 @@ def count_bigrams(
             yield from scatter(keys.shard(bigrams), bigrams, counts[None], legs[0]).to_batches()
 
     def merge(parcels: pa.Table) -> pa.Table:
-        bigrams, (counts,) = gather(parcels)
+        part, (bigrams, (counts,)) = parcels["part"][0].as_py(), gather(parcels)
         words, figures = _word_figures(keys, bigrams, counts)
-        shard = {
-            "part": parcels["part"][0].as_py(),
-            "lane": 0,
-            "keys": pack_sorted(bigrams[counts > 1]),
-            "values": pack(counts[counts > 1]),
-            "occurrences": int(counts.sum()),
-            "counts_of_counts": [int((counts == times).sum()) for times in range(1, 5)],
-        }
-        by_word = scatter(keys.word_part(words), words, figures, legs[0])
-        nested = pa.array([by_word.to_pylist()], pa.list_(pa.struct(by_word.schema)))
-        return pa.Table.from_pylist([shard]).append_column("words", nested)
-
-    columns = f"{PARCELS}, occurrences BIGINT, counts_of_counts ARRAY<BIGINT>, words ARRAY<STRUCT<{PARCELS}>>"
+        entries = words << _SHARD_BITS | part
+        repeated = {"keys": pack_sorted(bigrams[counts > 1]), "values": pack(counts[counts > 1])}
+        return _summary(counts, scatter(keys.word_part(entries), entries, figures, legs[0]), part=part, **repeated)
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        entries, figures = gather(parcels, _WORD_MEASURES)
+        words, senders = entries >> _SHARD_BITS, entries % 2**_SHARD_BITS
+        starts, order = run_starts(words), np.argsort(senders, kind="stable")
+        totals = np.add.reduceat(figures, starts, axis=1)
+        # A shard needs the figures of a first word, or of a second, only if it has the word in that place.
+        needed = np.repeat(totals, np.diff(starts, append=len(words)), axis=1) * (figures[[0, 0, 0, 0, 4]] > 0)
+        replies = scatter(senders[order], (senders << _HASH_BITS | words)[order], needed[:, order], legs[0])
+        return _summary(totals[4], replies)
+
     parcels = summed_on_the_way(texts.select("text").mapInArrow(count, PARCELS), legs, keys.shard, 1)
     with _releasing_shuffles(texts.sparkSession):
-        shards = materialize(parcels.groupBy("part").applyInArrow(merge, columns))
-    sums = [F.sum("occurrences"), *(F.sum(F.col("counts_of_counts")[index]) for index in range(4))]
-    occurrences, *counts_of_counts = (figure or 0 for figure in shards.agg(*sums).first())
-    lanes = shards.select("part", F.floor(F.col("occurrences") / max(occurrences / keys.shards, 1)).alias("lanes"))
-    by_word = summed_on_the_way(shards.select(F.inline("words")), legs, keys.word_part, _WORD_MEASURES)
-    smoothing = texts.sparkSession.sparkContext.broadcast(_smoothing(by_word, np.array(counts_of_counts), word_bits))
-    shared = dict(lanes.where("lanes > 1").collect())
-    return BigramModel(keys, shards.select("part", "keys", "values"), smoothing, shared)
+        shards = parcels.groupBy("part").applyInArrow(merge, f"part BIGINT, keys BINARY, values BINARY, {_SUMMARY}")
+        shards = materialize(shards)
+        by_word = summed_on_the_way(shards.select(F.inline("sent")), legs, keys.word_part, _WORD_MEASURES)
+        vocabulary = materialize(by_word.groupBy("part").applyInArrow(add_up, _SUMMARY))
+    replies = vocabulary.select(F.inline("sent"))
+    replies = summed_on_the_way(replies, legs, lambda entries: entries >> _HASH_BITS, _WORD_MEASURES)
+    (occurrences, *bigram_tally), (distinct_bigrams, *word_tally) = _tallied(shards), _tallied(vocabulary)
+    word_discounts = discounts(np.array(word_tally[:4]))
+    word_reserve = word_discounts[[1, 2, 3, 3, 3]] @ word_tally
+    smoothing = Smoothing(discounts(np.array(bigram_tally[:4])), word_discounts, distinct_bigrams, word_reserve)
+    lanes = shards.select("part", F.floor(F.col("total") / max(occurrences / keys.shards, 1)).alias("lanes"))
+    tables = shards.selectExpr("part", "keys", "values", "false AS of_words")
+    tables = tables.union(replies.selectExpr("part", "keys", "values", "true"))
+    return BigramModel(keys, tables, smoothing, dict(lanes.where("lanes > 1").collect()))
+
+
+def _summary(counts: np.ndarray, sent: pa.Table, **own: int | bytes) -> pa.Table:
+    """A row with the ``total`` of ``counts``, a ``tally`` of those from 1 to 4 and above, and parcels ``sent``."""
+    figures = {"total": int(counts.sum()), "tally": np.bincount(np.minimum(counts, 5), minlength=6)[1:].tolist()}
+    nested = pa.array([sent.to_pylist()], pa.list_(pa.struct(sent.schema)))
+    return pa.Table.from_pylist([own | figures]).append_column("sent", nested)
+
+
+def _tallied(summaries: DataFrame) -> list[int]:
+    sums = summaries.agg(F.sum("total"), *(F.sum(F.col("tally")[index]) for index in range(5)))
+    return [figure or 0 for figure in sums.first()]
 
 
 def log_perplexities(texts: DataFrame, model: BigramModel, waves: int = WAVES) -> DataFrame:
@@ -205,14 +243,10 @@ def _scores(texts: DataFrame, model: BigramModel) -> DataFrame:
         bigrams, askers = zip(*((bigrams, doc_ids[owners]) for bigrams, doc_ids, owners in _opened(requests)))
         return _requests(np.hstack(bigrams), *np.unique(np.hstack(askers), return_inverse=True), keys, leg)
 
-    def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        figures = _with_word_arrays(smoothing.value)
-        listed, (counts,) = gather(shard)
-        listed, counts = np.append(listed, np.iinfo(np.int64).max), np.append(counts, 1)
-        doc_ids, sums = [np.empty(0, np.int64)], [np.empty((3, 0), np.int64)]
+    def answer(requests: pa.Table, parcels: pa.Table) -> pa.Table:
+        shard, doc_ids, sums = _Shard(parcels, keys, smoothing), [np.empty(0, np.int64)], [np.empty((3, 0), np.int64)]
         for bigrams, askers, owners in _opened(requests):
-            at = np.searchsorted(listed, bigrams)
-            chances = _chances(*keys.words(bigrams), np.where(listed[at] == bigrams, counts[at], 1), figures)
+            chances = shard.chances(bigrams)
             surprisals = [np.bincount(owners, np.rint(-np.log(by_order) * _UNITS_PER_NAT)) for by_order in chances]
             doc_ids.append(askers)
             sums.append(np.stack([np.bincount(owners), *surprisals]).astype(np.int64))
@@ -251,60 +285,38 @@ def _opened(requests: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 def _word_figures(keys: Keys, bigrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words of some distinct bigrams, and what those bigrams add to each word's measures."""
     stretches = [slice(start, start + _KEYS_AT_ONCE) for start in range(0, len(bigrams), _KEYS_AT_ONCE)]
-    present = np.zeros(2**keys.word_bits, bool)
-    for stretch in stretches:
-        present[np.hstack(keys.words(bigrams[stretch]))] = True
-    words, places = np.flatnonzero(present), present.cumsum(dtype=np.int32) - 1
+    words = np.sort(np.hstack([np.hstack(keys.words(bigrams[stretch])).astype(np.int32) for stretch in stretches]))
+    words = words[run_starts(words)]
     figures = np.zeros((_WORD_MEASURES, len(words)), np.int64)
     for stretch in stretches:
-        firsts, seconds = (places[hashes] for hashes in keys.words(bigrams[stretch]))
+        firsts, seconds = (words.searchsorted(hashes.astype(np.int32)) for hashes in keys.words(bigrams[stretch]))
         np.add.at(figures[0], firsts, counts[stretch])
         np.add.at(figures, (np.minimum(counts[stretch], 3), firsts), 1)
         np.add.at(figures[4], seconds, 1)
-    return words, figures
-
-
-def _smoothing(by_word: DataFrame, counts_of_counts: np.ndarray, word_bits: int) -> dict:
-    """The discounts of both orders, and three compressed arrays with a place for every word hash."""
-
-    def add_up(parcels: pa.Table) -> pa.Table:
-        words, figures = gather(parcels, _WORD_MEASURES)
-        return scatter(np.full(len(words), parcels["part"][0].as_py()), words, figures)
-
-    bigram_discounts = discounts(counts_of_counts)
-    uses, reserves, contexts = word_arrays = np.zeros((3, 2**word_bits), np.float32)
-    for parcel in by_word.groupBy("part").applyInArrow(add_up, PARCELS).collect():
-        words, figures = unpack_sorted(parcel["keys"]), unpack(parcel["values"]).reshape(_WORD_MEASURES, -1)
-        uses[words], reserves[words], contexts[words] = figures[0], bigram_discounts[1:] @ figures[1:4], figures[4]
-    word_discounts = discounts(np.array([(contexts == times).sum() for times in range(1, 5)]))
-    return {
-        "bigram_discounts": bigram_discounts,
-        "word_discounts": word_discounts,
-        "word_arrays": zstandard.compress(word_arrays.tobytes(), 1),
-        "distinct_bigrams": contexts.sum(dtype=float),
-        "word_reserve": word_discounts[np.minimum(contexts, 3).astype(np.uint8)].sum(),
-    }
-
-
-def _with_word_arrays(smoothing: dict) -> dict:
-    arrays = np.frombuffer(zstandard.decompress(smoothing["word_arrays"]), np.float32).reshape(3, -1)
-    return smoothing | dict(zip(("uses", "reserves", "contexts"), arrays))
-
-
-def _chances(firsts: np.ndarray, seconds: np.ndarray, counts: np.ndarray, smoothing: dict) -> np.ndarray:
-    """The chances of each second word after the first and on its own, with one of the bigram's ``counts`` left out."""
-    contexts, even_share = smoothing["contexts"][seconds].astype(np.int64), 1 / len(smoothing["contexts"])
-    word_chances = _interpolate(
-        contexts,
-        contexts - (counts == 1),
-        smoothing["distinct_bigrams"],
-        smoothing["word_reserve"],
-        smoothing["word_discounts"],
-        even_share,
-    )
-    uses, reserves = smoothing["uses"][firsts], smoothing["reserves"][firsts]
-    chances = _interpolate(counts, counts - 1, uses, reserves, smoothing["bigram_discounts"], word_chances)
-    return np.stack([chances, word_chances]) * np.where(seconds == _UNKNOWN, even_share, 1)
+    return words.astype(np.int64), figures
+
+
+class _Shard:
+    """The part of the model that one task holds."""
+
+    def __init__(self, parcels: pa.Table, keys: Keys, smoothing: Smoothing):
+        self._keys, self._smoothing, of_words = keys, smoothing, np.asarray(parcels["of_words"])
+        entries, figures = gather(parcels.filter(of_words), _WORD_MEASURES)
+        self._words, self._uses, self._contexts = entries.astype(np.int32), figures[0].copy(), figures[4].copy()
+        self._reserves = smoothing.bigram_discounts[1:] @ figures[1:4]
+        listed, (counts,) = gather(parcels.filter(~of_words))
+        self._listed, self._counts = np.append(listed, np.iinfo(np.int64).max), np.append(counts, 1)
+
+    def chances(self, bigrams: np.ndarray) -> np.ndarray:
+        """The chances of each second word after the first and on its own, with one of the bigram's counts left out."""
+        smoothing, at, even_share = self._smoothing, self._listed.searchsorted(bigrams), 1 / POSSIBLE_WORDS
+        counts, hashes = np.where(self._listed[at] == bigrams, self._counts[at], 1), self._keys.words(bigrams)
+        firsts, seconds = (self._words.searchsorted(some.astype(np.int32)) for some in hashes)
+        contexts, lower = self._contexts[seconds], (smoothing.distinct_bigrams, smoothing.word_reserve)
+        word_chances = _interpolate(contexts, contexts - (counts == 1), *lower, smoothing.word_discounts, even_share)
+        upper = self._uses[firsts], self._reserves[firsts]
+        chances = _interpolate(counts, counts - 1, *upper, smoothing.bigram_discounts, word_chances)
+        return np.stack([chances, word_chances]) * np.where(hashes[1] == _UNKNOWN, even_share, 1)
 
 
 def _interpolate(counted, left, total, reserve, taken_off, lower_order):

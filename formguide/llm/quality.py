@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formguide.llm.batches import text_blocks, utf8_texts
-from formguide.llm.kneser_ney import SHARD_BYTES, SYMBOLS, WORD_BITS, count_bigrams, log_perplexities, word_hashes
+from formguide.llm.kneser_ney import SHARD_BYTES, SYMBOLS, count_bigrams, log_perplexities, word_hashes
 from formguide.llm.selection import text_hash, without
 from formguide.llm.tables import id_and_text
 from formguide.operators.joins import lookup, sifted
@@ -69,7 +69,7 @@ def _words_in_repeated_windows(words: np.ndarray) -> int:
 
 
 def assess_quality(
-    documents: DataFrame, bands: Bands = Bands(), word_bits: int = WORD_BITS, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame, bands: Bands = Bands(), word_bits: int | None = None, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Judge each row of ``doc_id``, ``text`` and ``lang`` by a language model counted over all of them.
 

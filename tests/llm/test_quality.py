@@ -28,7 +28,7 @@ def plain_log_perplexities(texts):
     counted = Counter(bigram for text in bigrams for bigram in text)
     tallies = (Counter(counted.values()), Counter(Counter(second for _, second in counted).values()))
     upper, lower = (kneser_ney.discounts(np.array([tally[n] for n in (1, 2, 3, 4)])) for tally in tallies)
-    even = 2.0**-kneser_ney.WORD_BITS
+    even = 1 / kneser_ney.POSSIBLE_WORDS
 
     def surprisals(first, second):
         left = counted - Counter([(first, second)])
@@ -47,7 +47,7 @@ def test_the_sharded_model_agrees_with_a_recount_also_when_one_bigram_is_a_third
     assert whole.keys.shards == 1 and not whole.lanes and sharded.lanes
     scores = tuples(kneser_ney.log_perplexities(given, sharded))
     assert scores == tuples(kneser_ney.log_perplexities(given, whole))
-    relayed = kneser_ney.count_bigrams(given, shard_bytes=900, fan_out=3)
+    relayed = kneser_ney.count_bigrams(given, word_bits=31, shard_bytes=900, fan_out=3)
     assert relayed.keys.shards > 3 and scores == tuples(kneser_ney.log_perplexities(given, relayed, waves=1))
     assert np.array(scores)[:, 1:] == pytest.approx(np.array(plain_log_perplexities(texts)), abs=1e-3)
 
