@@ -113,7 +113,8 @@ def search_forest(
 
     Finished trials are kept in the store, so the same call resumes a search that was stopped.
     """
-    outcome = forest_search.cross_validate(experiment.training, candidates, trial_ledger(store))
+    source = training_part(experiment.unscaled)
+    outcome = forest_search.cross_validate(experiment.training, candidates, trial_ledger(store), source=source)
     store.report(name, outcome.scores)
     return outcome
 
