@@ -272,7 +272,9 @@ def _term_weights(passages: DataFrame) -> DataFrame:
 
 def _nearest_licenses(rows: DataFrame) -> DataFrame:
     """For each directory with licence files in or above it, the ``nearest`` such ancestor and what was found there."""
-    expression = F.array_join(F.sort_array(F.collect_set("own.license")), " AND ")
+    several = F.sort_array(F.collect_set("own.license"))
+    grouped = F.transform(several, lambda one: F.regexp_replace(one, r"(?i)\A.* OR .*", "($0)"))
+    expression = F.array_join(F.when(F.size(several) > 1, grouped).otherwise(several), " AND ")
     found = F.struct(expression.alias("license"), F.min("own.similarity").alias("similarity")).alias("found")
     declared = rows.where("is_license_file").groupBy("repository", F.col("directory").alias("ancestor")).agg(found)
     directories = rows.select(*_DIRECTORY).dropna(subset="directory").distinct()

@@ -45,6 +45,9 @@ def test_files_have_their_own_licence_or_that_of_the_nearest_directory(spread_ou
         (None, "a/LICENSE-MIT", wording("MIT"), "MIT", "own", None),
         (None, "a/LICENSE-APACHE", wording("Apache-2.0"), "Apache-2.0", "own", None),
         (None, "a/b/main.rs", code, "Apache-2.0 AND MIT", "inherited", "a"),
+        (None, "b/LICENSE", "SPDX-License-Identifier: MIT OR ISC", "MIT OR ISC", "own", None),
+        (None, "b/COPYING", wording("GPL-2.0"), "GPL-2.0", "own", None),
+        (None, "b/main.rs", code, "GPL-2.0 AND (MIT OR ISC)", "inherited", "b"),
     ]
     scanned = scan_licenses(files(spread_out, [(doc_id, *case[:3]) for doc_id, case in enumerate(cases)]))
     expected = [(doc_id, *case[3:]) for doc_id, case in enumerate(cases)]
