@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 def main_text(html: str, sigma: float = SIGMA) -> str:
     """The article of one page."""
     lines, landmarks = read_lines(html)
-    links = np.array([_leads_elsewhere(line) for line in lines], bool)
+    links = _links(lines)
     trust, suspects = _trust(lines, landmarks)
     trust[links] = _UNLIKELY
     content = content_lines(lines, trust, sigma)
@@ -72,8 +72,8 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     # Once the region is known, what was slipped into it stands out, and the lines are judged again.
     trust[_insets(lines, region & (trust > _UNLIKELY), links)] = _UNLIKELY
     content = content_lines(lines, trust * region, sigma)
-    content_in = _totals(content)
-    flowing = (trust > _UNLIKELY) & ~_covered((one for one in suspects if not content_in(one)), len(lines))
+    prose_in = _totals(content | np.array([_ends_a_sentence(line) for line in lines]))
+    flowing = (trust > _UNLIKELY) & ~_covered((one for one in suspects if not prose_in(one)), len(lines))
     return "\n".join(line.text for line, keep in zip(lines, region & (content | flowing)) if keep)
 
 
@@ -112,10 +112,20 @@ def _leads_elsewhere(line: Line) -> bool:
     """Whether a line is links and nothing but signs between them. A linked heading, cell or sentence is text."""
     if not line.link_chars or _ends_a_sentence(line):
         return False
-    is_text = line.block.tag == "h1" or (line.block.tag in (*HEADINGS, "td", "th") and line.block.in_content)
+    is_text = line.block.tag in HEADINGS or (line.block.tag in ("td", "th") and line.block.in_content)
     return not is_text and line.link_chars >= len(" ".join(re.findall(r"\w+", line.text))) - line.tags + 1
 
 
+def _links(lines: list[Line]) -> np.ndarray:
+    """Marks the lines that lead elsewhere, except the linked items of an article's list that has plain ones too."""
+    links = np.array([_leads_elsewhere(line) for line in lines], bool)
+    plain_in = _totals(~links)
+    for at in np.flatnonzero(links):
+        block = lines[at].block
+        links[at] = not (block.tag == "li" and block.in_content and plain_in(block.parent))
+    return links
+
+
 def _covered(elements: Iterable[Element], size: int) -> np.ndarray:
     """Marks the lines that stand in any of ``elements``."""
     depth = np.zeros(size + 1, int)

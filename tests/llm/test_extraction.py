@@ -65,6 +65,8 @@ def test_only_the_article_is_left(layout):
         ("<h2><a href='#next'>A linked heading</a></h2>", "A linked heading"),
         ("<p>See <a href='/r'>the full report of the committee</a>.</p>", "See the full report of the committee."),
         ("<p>Source: <a href='/r'>the report of the committee</a></p>", "Source: the report of the committee"),
+        ("<div id='side-effects'><p>None known.</p></div><div class='social'>Post it</div>", "None known."),
+        ("<ul><li><a href='/p'>Paris</a><li>Rome</ul>", "Paris\nRome"),
         ("<div>A short line</div>", "A short line"),
     ],
 )
