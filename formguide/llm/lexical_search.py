@@ -28,9 +28,9 @@ from formguide.sources import folders
 from formguide.sources.scratch import materialize
 
 SEGMENT_BYTES = 12 * 2**20
-# One task runs about this many queries through about this many segments.
+# One task runs about this many queries through at most this many segments.
 BLOCK_QUERIES = 1000
-TASK_SEGMENTS = 8
+TASK_SEGMENTS = 4
 
 # A term is paired with this many of the next commoner ones of its query, since a segment may lack the very next.
 _PAIR_REACH = 2
@@ -77,6 +77,7 @@ class LexicalIndex:
         segments = materialize(_segments(texts, saturation, (size, terms), segment_bytes))
         postings = segments.where(F.isnotnull("term")).drop("doc_ids")
         directory = materialize(segments.where(F.isnull("term")).select("segment", "doc_ids"))
+        directory = materialize(numbered(directory, [], ["segment"], "number"))
         return cls(size, directory, postings, materialize(_intersections(postings, size, _query_terms(workload))))
 
     def search(
@@ -90,7 +91,8 @@ class LexicalIndex:
         """
         terms = _query_terms(queries)
         blocks = ceil(terms.select("item_id").distinct().count() / block_queries) or 1
-        shards = ceil(self.documents.count() / task_segments) or 1
+        segments, cores = self.documents.count(), queries.sparkSession.sparkContext.defaultParallelism
+        shards = max(ceil(segments / task_segments), min(segments, ceil(cores / blocks)), 1)
         asked = terms.groupBy("term", F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int").alias("block"))
         asked = materialize(asked.agg(F.collect_list(F.struct("item_id")).alias("askers")))
 
@@ -101,14 +103,14 @@ class LexicalIndex:
         doubles = lookup(doubles, wanted, ["term"], "inner")
         doubles = lookup(doubles, wanted.withColumnRenamed("term", "other"), ["other", "block"], "left_semi")
         directories = self.documents.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        rows = singles.unionByName(doubles, True).unionByName(directories, True)
+        rows = singles.unionByName(doubles, True).unionByName(directories.drop("number"), True)
 
         def search_part(part: pa.Table) -> pa.Table:
             return search_segments(part, k)
 
-        # Spare partitions keep the parts, which are dealt by their hash, from meeting in one task.
-        parts = rows.withColumn("shard", F.pmod(F.xxhash64("segment"), F.lit(shards)))
-        parts = parts.repartition(2 * blocks * shards, "block", "shard").groupBy("block", "shard")
+        rows = lookup(rows, self.documents.select("segment", "number"), ["segment"], "inner")
+        part = (F.col("block") * shards + F.col("number") % shards).cast("int")
+        parts = rows.withColumn("part", part).drop("number").repartitionById(blocks * shards, "part").groupBy("part")
         hits = parts.applyInArrow(search_part, from_arrow_schema(HITS))
         ranked = first_few(hits, ["item_id"], [F.desc("score"), "doc_id"], k, "rank")
         return ranked.select("item_id", "rank", "doc_id", "score")

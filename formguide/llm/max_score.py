@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from formguide.llm.batches import release_memory
 from formguide.session import ship_with_tasks
 
 HITS = pa.schema({"item_id": pa.int64(), "doc_id": pa.int64(), "score": pa.int64()})
@@ -76,6 +77,7 @@ def intersection(rarer: ScoreList, commoner: ScoreList) -> tuple[np.ndarray, np.
 
 def intersect_segment(rows: pa.Table) -> pa.Table:
     """The intersection of the list of each ``term`` of a segment with that of each of its ``others`` there."""
+    release_memory()
     lists, pairs = dict(zip(rows["term"].to_pylist(), score_lists(rows))), []
     for segment, term, others in zip(*rows.select(["segment", "term", "others"]).to_pydict().values()):
         for other in filter(lists.__contains__, others or ()):
@@ -157,6 +159,7 @@ def search_segments(rows: pa.Table, k: int) -> pa.Table:
     """
     rankings, found = defaultdict(lambda: Ranking(k)), []
     for number in np.unique(rows["segment"]):
+        release_memory()
         segment = rows.filter(pc.field("segment") == number)
         doc_ids = segment["doc_ids"].drop_null()[0].values
         for item, lists, pairs in _queries(segment):
