@@ -70,7 +70,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All model rows scaled by the training rows, whose figures are saved for later scoring."""
     split = with_split(_model_rows(spark, data_dir))
     scaler = PopulationScaler().fit(training_part(split))
-    scaler.save(spark, Store.scratch(spark).new_model_path("scaler"))
+    scaler.save(Store.scratch(spark).new_model_path("scaler"))
     return scaler.transform(split).select("row_id", "split", *FEATURES, LABEL)
 
 
