@@ -14,6 +14,8 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import SparkSession
 
+from formguide.sources import folders
+
 
 def param(name: str, doc: str, convert: Callable[[Any], Any] | None = None) -> Param:
     """A parameter to declare in the body of a stage's class."""
@@ -50,7 +52,9 @@ class _Writer(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         """The parameters come last, so a stage whose files are incomplete cannot be loaded."""
         self.instance.save_files(self.sparkSession, path)
-        super().saveImpl(path)
+        # The base class would start a Python worker for each core to write this one line.
+        description = self._get_metadata_to_save(self.instance, self.sparkSession)
+        folders.write_text(self.sparkSession, f"{path}/metadata/part-00000", description)
 
 
 class _Reader(DefaultParamsReader):

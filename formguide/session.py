@@ -33,13 +33,18 @@ def start_session(app_name: str = "formguide") -> SparkSession:
     return spark
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The most memory that the application's JVM may use."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int) -> Generator[Any, None, None]:
     """Run independent Spark actions, and yield their results in order as they come.
 
     Up to ``at_once`` run together, as far as the heap allows. When one fails or the generator is
     closed, those that have not begun are dropped.
     """
-    room = max(spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // _HEAP_PER_ACTION, 1)
+    room = max(heap_bytes(spark) // _HEAP_PER_ACTION, 1)
     pool = ThreadPoolExecutor(min(at_once, room))
     try:
         for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
