@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+from collections import Counter
 from math import inf
 from random import Random
 
@@ -113,6 +114,17 @@ def test_many_tasks_read_one_file_as_a_sequential_parser_does(spark, tmp_path, l
     assert read_records(session, str(tmp_path / "one.csv")).select(F.count_distinct("place.block")).first()[0] > 10
 
 
+@pytest.mark.parametrize("stray", ['7,"stray,8', '"two\nlines","stray'])
+def test_a_quote_that_is_never_closed_damages_only_its_own_record(spark, tmp_path, stray):
+    before, after = ['1,"a\nb",2'] * 100, ['3,"",4', '5,x"",6'] * 300
+    written(tmp_path, "a,b,c", *before, name="sound.csv")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    _, records = read_fields(session, written(tmp_path, "a,b,c", *before, stray, *after))
+    found = Counter(misshapen or tuple(fields) for fields, misshapen in records.collect())
+    assert found == {("1", "a\nb", "2"): 200, stray: 1, ("3", "", "4"): 300, ("5", 'x""', "6"): 300}
+
+
 def test_the_librarys_own_exports_read_back_unchanged(spark, tmp_path):
     texts = [None, "", " ", "a\r", "\r\n", '"', ",", "#a", "a\\", "\x00"]
     rows = [(left, right) for left in texts for right in texts]
