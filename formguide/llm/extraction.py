@@ -105,7 +105,11 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _ends_a_sentence(line: Line) -> bool:
-    return line.text.rstrip("\"'”’)").endswith(tuple(".!?。")) and line.link_chars < len(line.text)
+    """A link's own '!', '?' or '...' is a teaser's. Its full stop counts, in a paragraph of the marked content."""
+    text = line.text.rstrip("\"'”’)")
+    if line.link_chars < len(line.text):
+        return text.endswith(tuple(".!?。"))
+    return line.block.tag == "p" and line.block.in_content and text.endswith(tuple(".。")) and not text.endswith("..")
 
 
 def _leads_elsewhere(line: Line) -> bool:

@@ -64,6 +64,8 @@ def test_only_the_article_is_left(layout):
         ("<p>Open the <span class='menu'>File</span> entry.</p>", "Open the File entry."),
         ("<h2><a href='#next'>A linked heading</a></h2>", "A linked heading"),
         ("<p>See <a href='/r'>the full report of the committee</a>.</p>", "See the full report of the committee."),
+        ("<p><a href='/r'>The committee has reported.</a></p>", "The committee has reported."),
+        ("<p>All is well.</p><p><a href='/r'>Read on...</a></p><p><a href='/s'>Buy now!</a></p>", "All is well."),
         ("<p>Source: <a href='/r'>the report of the committee</a></p>", "Source: the report of the committee"),
         ("<div id='side-effects'><p>None known.</p></div><div class='social'>Post it</div>", "None known."),
         ("<ul><li><a href='/p'>Paris</a><li>Rome</ul>", "Paris\nRome"),
