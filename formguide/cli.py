@@ -1,12 +1,12 @@
 """The command line: one subcommand for each job that a scheduler or an analyst starts."""
 
 import argparse
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formguide import site
+from formguide.commands import Arguments, run_command
 from formguide.jobs import features, forecast, ingest, modelling, typed_history, upkeep, weekly
 from formguide.models.forest import ForestSettings
 from formguide.models.pipelines import goal_chances
@@ -15,14 +15,11 @@ from formguide.plans.league_pages import Competitions
 from formguide.plans.training_table import OpponentLookup
 from formguide.queries.catalog import QUERIES
 from formguide.schemas import HISTORY_TABLES
-from formguide.session import start_session
 from formguide.sources.csv_files import read_fields
 from formguide.sources.inputs import read_files, stream_files
 from formguide.sources.store import Store
 from formguide.streaming import pages, rosters, scoring
 
-Arguments = argparse.Namespace
-
 # Each stream with the kind of files that it reads.
 _STREAMS = {
     "new-matches": ("raw_pages", pages.append_new_matches),
@@ -201,7 +198,6 @@ _ARGUMENTS = {
     "--max-depth": {"type": int, "default": ForestSettings.max_depth},
     "--min-leaf": {"type": int, "default": ForestSettings.min_leaf},
     "--tune": {"action": "store_true", "help": "also run, or resume, the parameter searches and report them"},
-    "--output": {"help": "a new folder for the result as Parquet; by default its first rows are shown"},
 }
 _STORE = ("--store", "--start-from")
 _COVERED = ("--leagues", "--seasons")
@@ -230,24 +226,7 @@ _COMMANDS = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="formguide", description="Football history, team form and goal predictions.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (run, *arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for argument in (*arguments, "--output"):
-            command.add_argument(argument, **_ARGUMENTS[argument])
-    return parser
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, and show or write its result."""
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("formguide").setLevel(logging.INFO)
-    result = args.run(start_session(), args)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    parser = argparse.ArgumentParser(prog="formguide", description="Football history, team form and goal predictions.")
+    run_command(parser, _COMMANDS, _ARGUMENTS, argv)
