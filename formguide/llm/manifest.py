@@ -59,6 +59,18 @@ def leaf_digest(columns: Sequence[str]) -> Column:
     return F.sha2(F.concat(*fields), 256)
 
 
+def is_proved(root: str | None, layout: Layout = Layout(), proof: str = "proof") -> Column:
+    """Whether a row leads to ``root`` by the siblings in its column ``proof``, as :meth:`Manifest.verify` lists them.
+
+    Whoever is sent some rows with their proofs thus needs only the root. A null proof or root proves nothing.
+    """
+
+    def parent(node: Column, step: Column) -> Column:
+        return F.sha2(F.concat(step["left"], node, step["right"]), 256)
+
+    return F.coalesce(F.aggregate(proof, leaf_digest(layout.columns), parent) == F.lit(root), F.lit(False))
+
+
 @dataclass(frozen=True)
 class Manifest:
     """The ``root`` of a table, its ``leaves`` with their positions, and each tile's way to the root."""
@@ -132,6 +144,22 @@ class Manifest:
         gone = self.leaves.select("key", "digest").exceptAll(rows.select(*_keyed_digest(self.layout)))
         return gone.toDF(self.layout.key, "leaf")
 
+    def changes_to(self, newer: "Manifest") -> DataFrame:
+        """Each key whose rows differ in ``newer``, with how many were ``removed`` and ``added``.
+
+        A changed row counts as both, and each copy of a repeated row counts. Null is a key like any other.
+        No text is read, and the leaves of groups with equal subroots are not compared.
+        """
+        if len({(tuple(one.layout.columns), one.layout.key, one.layout.group) for one in (self, newer)}) > 1:
+            raise ValueError(f"the manifests cover different things: {self.layout} and {newer.layout}")
+        before, after = (one.ways.where("tile = 0").select("tree", "subroot") for one in (self, newer))
+        unchanged = materialize(before.intersect(after).select("tree"))
+        signed = self.leaves.withColumn("sign", F.lit(-1)).unionByName(newer.leaves.withColumn("sign", F.lit(1)))
+        signed = lookup(signed, unchanged, ["tree"], "left_anti", match_nulls=True)
+        gains = signed.groupBy("key", "digest").agg(F.sum("sign").alias("gain")).where("gain != 0")
+        counts = F.expr("sum(greatest(-gain, 0)) AS removed"), F.expr("sum(greatest(gain, 0)) AS added")
+        return gains.groupBy(F.col("key").alias(self.layout.key)).agg(*counts)
+
     def save(self, path: str) -> None:
         """Write the manifest to a new folder. The file with the root comes last and marks it complete."""
         self.leaves.write.parquet(f"{path}/leaves")

@@ -1,6 +1,8 @@
 """The Merkle manifest against whole trees built in a list. Rows and their tampering are made up for the tests."""
 
 import zlib
+from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formguide.llm import queries
-from formguide.llm.manifest import Layout, Manifest
+from formguide.llm.manifest import Layout, Manifest, is_proved
 from formguide.llm.midstates import MidstateTree
 from formguide.llm.tables import read_text_table
 from tests.compare import assert_same_rows, tuples
@@ -93,10 +95,34 @@ def test_a_saved_manifest_of_one_row_finds_added_and_deleted_rows(spark, tmp_pat
     assert tuples(manifest.missing_from(table(spark, [stranger], **COLUMNS))) == [(1, own)]
 
 
+def test_a_row_and_its_proof_need_only_the_root(spark):
+    rows = many_rows()
+    _, _, _, roots, proofs, _, _ = zip(*plainly_verified(rows, rows))
+    sent = [(*row, proof, True) for row, proof in zip(rows, proofs)]
+    sent += [(*row[:4], f"{row[4]}!", proof, False) for row, proof in zip(rows, proofs)]
+    sent += [(*rows[0], proof, False) for proof in (proofs[1], proofs[0][:-1], [], None)]
+    columns = "doc_id BIGINT, source STRING, lang STRING, n_chars BIGINT, text STRING"
+    received = spark.createDataFrame(sent, f"{columns}, proof ARRAY<STRUCT<left STRING, right STRING>>, sound BOOLEAN")
+    verdicts = received.select("sound", is_proved(roots[0]), is_proved(None))
+    assert set(tuples(verdicts)) == {(True, True, False), (False, False, False)}
+
+
+def test_two_manifests_differ_by_exactly_the_rows_that_their_tables_do(spread_out):
+    rows = many_rows()
+    edited = [(*row[:2], "en", *row[3:]) if row[2] in (None, "de") else row for row in rows[3:-25]] + [rows[9]] * 2
+    older, newer = (Manifest.build(table(spread_out, some, **COLUMNS)) for some in (rows, edited))
+    differences = Counter(rows) - Counter(edited), Counter(edited) - Counter(rows)
+    removed, added = (Counter(row[0] for row in difference.elements()) for difference in differences)
+    assert_same_rows(older.changes_to(newer), [(key, removed[key], added[key]) for key in removed | added])
+    assert older.changes_to(older).isEmpty()
+    with pytest.raises(ValueError, match="different things"):
+        older.changes_to(replace(newer, layout=Layout(columns=["text"])))
+
+
 def test_an_empty_table_has_no_root(spark):
     nothing = table(spark, [], **COLUMNS)
     manifest = Manifest.build(nothing)
-    assert manifest.root is None and manifest.verify(nothing).isEmpty()
+    assert manifest.root is None and manifest.verify(nothing).isEmpty() and manifest.changes_to(manifest).isEmpty()
 
 
 def test_the_audit_fails_exactly_the_tampered_sample_documents(spark, small_tables):
