@@ -89,6 +89,8 @@ class LexicalIndex:
         Equal scores rank by ``doc_id``, null first. Rows with one ``item_id``, which may be null,
         form one query. A null or empty text finds nothing, and so does an empty index.
         """
+        if k < 1:
+            raise ValueError(f"k must be at least 1, got {k}")
         terms = _query_terms(queries)
         blocks = ceil(terms.select("item_id").distinct().count() / block_queries) or 1
         segments, cores = self.documents.count(), queries.sparkSession.sparkContext.defaultParallelism
