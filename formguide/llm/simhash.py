@@ -70,9 +70,9 @@ def near_duplicate_groups(
 
     texts = id_and_text(documents, text_hash())
     rows = materialize(texts.mapInArrow(add_fingerprints, "doc_id BIGINT, text_hash BIGINT, fingerprint BIGINT"))
-    rows = lookup(rows, fingerprint_roots(rows, max_distance), ["fingerprint"])
+    rows = lookup(rows, fingerprint_roots(rows, max_distance).hint("merge"), ["fingerprint"])
     rows = rows.withColumn("root", F.coalesce("root", "fingerprint"))
-    return lookup(rows, rows.groupBy("root").agg(F.min("doc_id").alias("component_id")), ["root"])
+    return lookup(rows, rows.groupBy("root").agg(F.min("doc_id").alias("component_id")).hint("merge"), ["root"])
 
 
 def drop_near_duplicates(
@@ -86,7 +86,8 @@ def drop_near_duplicates(
     rows = materialize(near_duplicate_groups(documents, shingle_words, max_distance))
     rows = rows.groupBy("root", "component_id", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
     leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    rows = lookup(rows, rows.where(leads).groupBy("root").agg(F.min("text_hash").alias("kept_hash")), ["root"])
+    kept = rows.where(leads).groupBy("root").agg(F.min("text_hash").alias("kept_hash"))
+    rows = lookup(rows, kept.hint("merge"), ["root"])
     rows = rows.withColumn("stays", leads & (F.col("text_hash") == F.col("kept_hash")))
     affected = materialize(rows.where(~F.col("stays") | (F.col("copies") > 1)).select("doc_id", "text_hash", "stays"))
     untouched, repeated = without(documents, affected), affected.where("stays")
@@ -152,7 +153,9 @@ def _tiles(visits: DataFrame, side: int) -> DataFrame:
     )
     own = F.pmod(F.xxhash64("fingerprint"), F.when(resides, F.col("rows")).otherwise(F.col("columns")))
     across = F.sequence(F.lit(0), F.when(resides, F.col("columns")).otherwise(F.col("rows")) - 1)
-    spread = lookup(visits, grids, ["anchor"], "inner").withColumn("own", own).withColumn("other", F.explode(across))
+    # Spark sizes both sides by the fingerprints before they were copied, and would broadcast millions of visits.
+    spread = lookup(visits, grids.hint("merge"), ["anchor"], "inner")
+    spread = spread.withColumn("own", own).withColumn("other", F.explode(across))
     row = F.when(resides, F.col("own")).otherwise(F.col("other"))
     column = F.when(resides, F.col("other")).otherwise(F.col("own"))
     tiles = spread.groupBy("anchor", row.alias("row"), column.alias("column")).agg(

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from formguide.llm import queries
 from formguide.llm.components import connected_roots
-from formguide.llm.simhash import anchor_visits, drop_near_duplicates, fingerprint_roots, near_duplicate_groups
+from formguide.llm.simhash import _tiles, anchor_visits, drop_near_duplicates, fingerprint_roots, near_duplicate_groups
 from formguide.llm.tables import read_text_table
-from tests.compare import assert_same_rows, tuples
+from formguide.sources.scratch import materialize
+from tests.compare import assert_same_rows, final_plan, tuples
 from tests.llm.samples import documents, odd_rows, prose
 
 
@@ -100,3 +101,13 @@ def test_one_row_of_each_group_stays(spread_out):
     rows = [(3, one), (2, one.upper()), (None, one), *[(5, other), (None, third)] * 2, (7, None), (8, "")]
     expected = documents(spread_out, [(2, one.upper()), (5, other), (None, third), (7, None)])
     assert_same_rows(drop_near_duplicates(documents(spread_out, rows)), expected)
+
+
+def test_visits_are_never_broadcast_however_small_the_stored_fingerprints_look(spark):
+    fingerprints = materialize(spark.range(500).select(F.col("id").alias("fingerprint")))
+    assert "Broadcast" not in final_plan(_tiles(anchor_visits(fingerprints), 16))
+
+
+def test_groups_are_attached_to_the_documents_without_a_broadcast(spark):
+    rows = [(1, prose(3000, 1)), (2, prose(3000, 1) + " a"), (3, prose(80, 2))]
+    assert "Broadcast" not in final_plan(near_duplicate_groups(documents(spark, rows)))
