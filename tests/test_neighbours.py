@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from formguide.operators.blocks import to_lists
-from formguide.operators.distances import Search, nearest_rows
+from formguide.operators.distances import NearestSoFar, Search, nearest_rows
 from formguide.operators.neighbours import NeighbourIndex, Sizes
+from tests.traffic import traffic
 
 PARTITIONED = Sizes(broadcast_rows=0, cell_rows=60, task_rows=80, region_rows=70)
 SHARDED = Sizes(broadcast_rows=0, cell_rows=60, task_rows=200, region_rows=12)
@@ -101,3 +102,26 @@ def test_screening_in_single_precision_loses_no_neighbour(power, scale, offset):
     queries, examples, search = points(features[:100]), points(features), Search(9, power)
     expected = [row_id for found in all_pairs(queries, examples, search).values() for _, row_id in found]
     assert nearest_rows(queries, examples, search)[1]["neighbour_id"].tolist() == expected
+
+
+@pytest.mark.parametrize("power", [1, 2])
+@pytest.mark.parametrize(("scale", "offset"), [(1, 0), (1e-9, 1), (1e-30, 0), (1, 1e9), (1e30, 0)])
+def test_examples_offered_in_blocks_shrink_the_radius_and_lose_no_neighbour(power, scale, offset):
+    features = np.random.default_rng(0).normal(size=(700, 6)) * scale
+    features[::2] += offset
+    queries, examples, search = points(features[:100]), points(np.tile(features, (2, 1))), Search(9, power)
+    best = NearestSoFar(queries.append_column("radius", pa.array([np.inf] * 100)), search)
+    for start in reversed(range(0, len(examples), 100)):
+        best.offer(examples.slice(start, 100), np.arange(100), np.zeros(100))
+    expected = [[row_id for _, row_id in found] for found in all_pairs(queries, examples, search).values()]
+    assert [[one["neighbour_id"] for one in found] for found in best.lists().to_pylist()] == expected
+    assert np.isfinite(best.radius).all()
+
+
+def test_a_query_is_shuffled_a_fixed_number_of_times_however_many_regions_it_searches(spark):
+    random, search = np.random.default_rng(0), Search(5, decimals=9)
+    queries, examples = points(random.normal(size=(1000, 18))), points(random.normal(size=(1000, 18)))
+    index = NeighbourIndex(spark.createDataFrame(examples), search, Sizes(0, cell_rows=50, region_rows=50))
+    with traffic(spark) as moved:
+        assert found_by(index, spark, queries) == all_pairs(queries, examples, search)
+    assert 0 < moved.shuffled_rows < 5 * len(queries) + 2 * len(examples)
