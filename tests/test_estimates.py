@@ -12,6 +12,7 @@ from formguide.queries.features_sql import TEAM_MATCH_TOTALS
 from formguide.sources.store import Store
 from tests.compare import assert_same_rows, duck, stored, tuples
 from tests.samples import entry, frame, write_file
+from tests.traffic import traffic
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,13 @@ def test_a_fit_that_is_cut_short_says_so(spark):
     assert not ratings.rate_teams(totals.team_totals(match.union(return_match)), max_iterations=1).converged
 
 
+def test_a_fit_broadcasts_neither_teams_nor_links(spark):
+    sides = [(1, "Ash", "h", 9.0), (1, "Elm", "a", 0.0), (2, "Elm", "h", 1.0), (2, "Ash", "a", 4.0)]
+    with traffic(spark) as moved:
+        fit = ratings.rate_teams(spark.createDataFrame(sides, ["match_id", "team", "h_a", "goals"]), max_iterations=2)
+    assert (fit.iterations, moved.broadcasts) == (2, 0) and moved.shuffled_rows > 0
+
+
 def test_odds_follow_the_ratings(spark, rated):
     fit, _ = rated
     home, away = fit.teams.orderBy("team").take(2)
