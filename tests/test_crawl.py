@@ -2,8 +2,11 @@
 
 import json
 from hashlib import md5
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from formguide.functions import markup
@@ -12,6 +15,7 @@ from formguide.plans.league_pages import Competitions
 from formguide.schemas import HISTORY_TABLES
 from formguide.site import BASE_URL
 from formguide.sources.crawl import Crawl, read_sitemap_files
+from formguide.sources.file_trees import FileTree
 from formguide.sources.store import Store
 from tests.compare import assert_same_rows, stored, tuples
 from tests.samples import club, frame, league_page, match_page, page, sitemap
@@ -69,6 +73,26 @@ def test_a_folder_of_files_gives_the_history_that_the_page_table_gives_also_when
     assert tuples(stored(store, "reports/unlogged_files")) == [("stray.html",)]
 
 
+def test_only_the_newest_sitemap_is_handed_to_a_source_that_lists_its_files_centrally(spark, tmp_path):
+    crawl = Crawl(spark, crawled(tmp_path, FETCHES))
+    with patch.object(DataFrameReader, "load", autospec=True, side_effect=DataFrameReader.load) as loads:
+        assert crawl.sitemap_locations(crawl.newest_pages()).count() == 5
+        assert crawl.unlogged_files().isEmpty()
+    assert [[Path(path).name for path in call.args[1]] for call in loads.call_args_list] == [["2é.xml"]]
+
+
+def test_tasks_find_the_pages_and_files_that_the_file_source_finds(spark, tmp_path):
+    in_tasks, by_source = Crawl(spark, crawled(tmp_path / "a 1%#", FETCHES)), Crawl(spark, str(tmp_path / "a 1%#"))
+    for name in ("top.gz", "a/b/deep", ".hidden", "_hidden/page", "_week=1/page", "page._COPYING_"):
+        (path := tmp_path / "a 1%#" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(name)
+    assert FileTree.at(spark, in_tasks.folder)
+    with patch.object(FileTree, "at", return_value=None):
+        files, pages = by_source.files(), by_source.newest_pages()
+    assert_same_rows(in_tasks.files(), files)
+    assert_same_rows(in_tasks.newest_pages().select(*pages.columns), pages)
+
+
 def test_a_log_line_without_a_file_fails_the_read(spark, tmp_path):
     (tmp_path / "log").mkdir()
     (tmp_path / "log" / "fetches.jsonl").write_text('{"url": "u", "fetched_at": "2021-10-04T03:00:00"}')
