@@ -49,7 +49,9 @@ def connected_roots(links: DataFrame, links_per_group: int = LINKS_PER_GROUP) ->
             break
         size = links.count()
         next_roots = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next_root"))
-        links = lookup(links, next_roots, ["root"]).select("node", F.coalesce("next_root", "root").alias("root"))
+        # Stored links compress so well that Spark would collect a row per node for a broadcast.
+        links = lookup(links, next_roots.hint("merge"), ["root"])
+        links = links.select("node", F.coalesce("next_root", "root").alias("root"))
     return links
 
 

@@ -14,6 +14,7 @@ from formguide.llm.tables import read_text_table
 from formguide.sources.scratch import materialize
 from tests.compare import assert_same_rows, final_plan, tuples
 from tests.llm.samples import documents, odd_rows, prose
+from tests.traffic import traffic
 
 
 def plain_fingerprint(text):
@@ -111,3 +112,10 @@ def test_visits_are_never_broadcast_however_small_the_stored_fingerprints_look(s
 def test_groups_are_attached_to_the_documents_without_a_broadcast(spark):
     rows = [(1, prose(3000, 1)), (2, prose(3000, 1) + " a"), (3, prose(80, 2))]
     assert "Broadcast" not in final_plan(near_duplicate_groups(documents(spark, rows)))
+
+
+def test_chains_are_followed_across_groups_without_a_broadcast(spark):
+    links = spark.range(1, 12).selectExpr("id AS node", "id - 1 AS root")
+    with traffic(spark) as moved:
+        roots = tuples(connected_roots(links, links_per_group=6))
+    assert (roots, moved.broadcasts) == ([(node, 0) for node in range(1, 12)], 0)
