@@ -125,3 +125,11 @@ def test_a_query_is_shuffled_a_fixed_number_of_times_however_many_regions_it_sea
     with traffic(spark) as moved:
         assert found_by(index, spark, queries) == all_pairs(queries, examples, search)
     assert 0 < moved.shuffled_rows < 5 * len(queries) + 2 * len(examples)
+
+
+def test_manhattan_searches_rule_out_cells_by_manhattan_distance(spark):
+    random, search = np.random.default_rng(0), Search(5, power=1, decimals=9)
+    queries, examples = points(random.normal(size=(200, 8))), points(random.normal(size=(6000, 8)))
+    index = NeighbourIndex(spark.createDataFrame(examples), search, Sizes(0, cell_rows=100))
+    assert found_by(index, spark, queries) == all_pairs(queries, examples, search)
+    assert index.pairs_compared / len(queries) / len(examples) < 0.75
