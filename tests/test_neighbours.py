@@ -7,6 +7,7 @@ import pytest
 from formguide.operators.blocks import to_lists
 from formguide.operators.distances import NearestSoFar, Search, nearest_rows
 from formguide.operators.neighbours import NeighbourIndex, Sizes
+from formguide.operators.votes import running_winners
 from tests.traffic import traffic
 
 PARTITIONED = Sizes(broadcast_rows=0, cell_rows=60, task_rows=80, region_rows=70)
@@ -133,3 +134,14 @@ def test_manhattan_searches_rule_out_cells_by_manhattan_distance(spark):
     index = NeighbourIndex(spark.createDataFrame(examples), search, Sizes(0, cell_rows=100))
     assert found_by(index, spark, queries) == all_pairs(queries, examples, search)
     assert index.pairs_compared / len(queries) / len(examples) < 0.75
+
+
+def test_the_winners_for_all_neighbour_counts_come_from_one_pass(spark):
+    random = np.random.default_rng(0)
+    lists = [random.choice([-1.0, 0.0, 2.5, 7.0], size).tolist() for size in [0, 1, 2, *[29] * 200, 0]]
+    rows = spark.createDataFrame(pa.table({"labels": lists}))
+    for some in (rows, rows.where("size(labels) = 0")):
+        found = some.select("labels", running_winners(some["labels"])).collect()
+        assert len(found) == some.count()
+        for labels, winners in found:
+            assert winners == [max(sorted(labels[:k]), key=labels[:k].count) for k in range(1, len(labels) + 1)]
