@@ -145,3 +145,16 @@ def test_the_winners_for_all_neighbour_counts_come_from_one_pass(spark):
         assert len(found) == some.count()
         for labels, winners in found:
             assert winners == [max(sorted(labels[:k]), key=labels[:k].count) for k in range(1, len(labels) + 1)]
+
+
+def test_labels_are_found_exactly_without_shuffling_distances_and_ids(spark):
+    random, search = np.random.default_rng(0), Search(26, decimals=9)
+    queries, examples = points(random.normal(size=(1000, 2))), points(random.normal(size=(500, 2)))
+    index = NeighbourIndex(spark.createDataFrame(examples), search, Sizes(broadcast_rows=0))
+    with traffic(spark) as whole:
+        exact = found_by(index, spark, queries)
+    with traffic(spark) as slim:
+        labels = index.nearest_labels(spark.createDataFrame(queries)).select("row_id", "neighbour_labels").collect()
+    assert exact == all_pairs(queries, examples, search)
+    assert dict(labels) == {row_id: [other % 4 for _, other in found] for row_id, found in exact.items()}
+    assert slim.shuffled_bytes < 0.6 * whole.shuffled_bytes
