@@ -7,7 +7,7 @@ from uuid import uuid4
 
 @contextmanager
 def traffic(spark):
-    """After the block: its jobs' ``shuffled_rows`` and ``shuffled_bytes``, and their ``broadcasts`` of tables."""
+    """After the block: ``shuffled_rows``, ``shuffled_bytes``, ``collected_bytes`` and ``broadcasts`` of tables."""
     context, tag, figures = spark.sparkContext, uuid4().hex, SimpleNamespace()
     context.addJobTag(tag)
     try:
@@ -20,4 +20,5 @@ def traffic(spark):
     stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
     figures.shuffled_rows = sum(records.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
     figures.shuffled_bytes = sum(records.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    figures.collected_bytes = sum(records.lastStageAttempt(stage).resultSize() for stage in stages)
     figures.broadcasts = sum("broadcast exchange" in records.job(job).jobTags().toString() for job in jobs)
