@@ -161,7 +161,7 @@ def test_labels_are_found_exactly_without_shuffling_distances_and_ids(spark):
 
 
 def test_splitting_into_cells_collects_nothing_per_pair_of_centres(spark):
-    examples = spark.createDataFrame(points(np.random.default_rng(0).normal(size=(4000, 2))))
+    examples = spark.createDataFrame(points(np.random.default_rng(0).normal(size=(4000, 18))))
     with traffic(spark) as moved:
         NeighbourIndex(examples, Search(1), Sizes(0, cell_rows=10, pivots=0))
     assert 0 < moved.collected_bytes < 5_000_000

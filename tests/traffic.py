@@ -1,9 +1,11 @@
 """What the Spark jobs of a piece of code send around, as the session's own records have it."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from types import SimpleNamespace
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+
 
 @contextmanager
 def traffic(spark):
@@ -18,7 +20,12 @@ def traffic(spark):
     core.listenerBus().waitUntilEmpty()
     jobs, records = list(core.statusTracker().getJobIdsForTag(tag)), core.statusStore()
     stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
-    figures.shuffled_rows = sum(records.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
-    figures.shuffled_bytes = sum(records.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
-    figures.collected_bytes = sum(records.lastStageAttempt(stage).resultSize() for stage in stages)
+    attempts = []
+    for stage in stages:
+        # A long session forgets its skipped stages first, and those have moved nothing.
+        with suppress(Py4JJavaError):
+            attempts.append(records.lastStageAttempt(stage))
+    figures.shuffled_rows = sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    figures.shuffled_bytes = sum(attempt.shuffleWriteBytes() for attempt in attempts)
+    figures.collected_bytes = sum(attempt.resultSize() for attempt in attempts)
     figures.broadcasts = sum("broadcast exchange" in records.job(job).jobTags().toString() for job in jobs)
