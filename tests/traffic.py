@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 
 @contextmanager
 def traffic(spark):
-    """After the block: ``shuffled_rows``, ``shuffled_bytes``, ``collected_bytes`` and ``broadcasts`` of tables."""
+    """Afterwards: ``jobs``, ``shuffled_rows``, ``shuffled_bytes``, ``collected_bytes`` and table ``broadcasts``."""
     context, tag, figures = spark.sparkContext, uuid4().hex, SimpleNamespace()
     context.addJobTag(tag)
     try:
@@ -25,6 +25,7 @@ def traffic(spark):
         # A long session forgets its skipped stages first, and those have moved nothing.
         with suppress(Py4JJavaError):
             attempts.append(records.lastStageAttempt(stage))
+    figures.jobs = len(jobs)
     figures.shuffled_rows = sum(attempt.shuffleWriteRecords() for attempt in attempts)
     figures.shuffled_bytes = sum(attempt.shuffleWriteBytes() for attempt in attempts)
     figures.collected_bytes = sum(attempt.resultSize() for attempt in attempts)
